@@ -10,10 +10,9 @@ from logwright.functions.numbers import SHORT_SECONDS
 # ``response_time`` is in seconds.
 FIELDS = ("ip", "timestamp", "method", "endpoint", "status", "bytes", "response_time")
 
-_TOKEN = re.compile(
-    r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?P<\w+>|\(\?P=(?P<backreference>\w+)\)|.", re.DOTALL
-)
-_TOKEN_OR_LAYOUT = re.compile(rf"(?P<layout>\s+|#[^\n]*)|{_TOKEN.pattern}", re.DOTALL | re.ASCII)
+# A pattern consists of escapes, character classes, group names and single characters.
+_TOKEN = r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?P<\w+>|\(\?P=\w+\)|."
+_LAYOUT = r"\s+|#[^\n]*"
 
 
 @dataclass(frozen=True)
@@ -25,15 +24,12 @@ class LineFormat:
         verbose: white space and ``#`` comments in the pattern are layout, as with ``re.VERBOSE``.
         has_latency: false for the standard formats that have no ``response_time`` and write an
             empty response's size as a dash.
-        accepts_plain_lines: a promise that the pattern reads every ``PLAIN_LINE`` as the timed
-            format does. The parser then skips the pattern for such lines.
     """
 
     name: str
     pattern: str
     verbose: bool = False
     has_latency: bool = True
-    accepts_plain_lines: bool = False
 
     def __post_init__(self) -> None:
         required = FIELDS if self.has_latency else FIELDS[:-1]
@@ -53,15 +49,23 @@ class LineFormat:
     def spark_pattern(self) -> str:
         """The pattern for Spark's regex functions: anchored, Unicode-aware and without names."""
 
-        def translate(token: re.Match) -> str:
-            if token.lastgroup == "layout":
-                return ""
-            if token.lastgroup == "backreference":
-                return rf"(?:\{self.groups[token['backreference']]})"
-            return "(" if token[0].startswith("(?P<") else token[0]
+        def translate(token: str) -> str:
+            if token.startswith("(?P="):
+                return rf"(?:\{self.groups[token[4:-1]]})"
+            return "(" if token.startswith("(?P<") else token
+
+        return rf"(?Ud)\A(?:{''.join(map(translate, self._tokens))})\z"
 
-        tokens = _TOKEN_OR_LAYOUT if self.verbose else _TOKEN
-        return rf"(?Ud)\A(?:{tokens.sub(translate, self.pattern)})\z"
+    @property
+    def accepts_plain_lines(self) -> bool:
+        """Whether the pattern is one that is known to read every ``PLAIN_LINE``."""
+        bare = "".join(self._tokens).removeprefix("^").removesuffix("$")
+        return bare in (TIMED.pattern, LOOSE.pattern, TIMED_OR_EXTENDED.pattern)
+
+    @property
+    def _tokens(self) -> list[str]:
+        layout = _LAYOUT if self.verbose else "(?!)"
+        return re.findall(f"{layout}|({_TOKEN})", self.pattern, re.DOTALL | re.ASCII)
 
 
 # The pieces of an access-log line.
@@ -80,19 +84,14 @@ PLAIN_LINE = (
     rf" [1-5]\d\d \d{{1,18}} {SHORT_SECONDS}\z"
 )
 
-TIMED = LineFormat(
-    "timed", _ANONYMOUS_CLIENT + _REQUEST + _RESPONSE + _SECONDS, accepts_plain_lines=True
-)
-LOOSE = LineFormat(
-    "loose", _ANONYMOUS_CLIENT + _REQUEST + _ANY_THREE_TOKENS, accepts_plain_lines=True
-)
+TIMED = LineFormat("timed", _ANONYMOUS_CLIENT + _REQUEST + _RESPONSE + _SECONDS)
+LOOSE = LineFormat("loose", _ANONYMOUS_CLIENT + _REQUEST + _ANY_THREE_TOKENS)
 EXTENDED = LineFormat(
     "extended", _ANONYMOUS_CLIENT + _REQUEST + _RESPONSE + _REFERRER_AND_AGENT + _SECONDS
 )
 TIMED_OR_EXTENDED = LineFormat(
     "timed_or_extended",
     _ANONYMOUS_CLIENT + _REQUEST + _RESPONSE + f"(?:{_REFERRER_AND_AGENT})?" + _SECONDS,
-    accepts_plain_lines=True,
 )
 COMMON = LineFormat("common", _ANY_CLIENT + _REQUEST + _RESPONSE_OR_DASH, has_latency=False)
 COMBINED = LineFormat("combined", COMMON.pattern + _REFERRER_AND_AGENT, has_latency=False)

@@ -28,34 +28,32 @@ _OFFSET = r"(?:[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)|Z)"
 PADDED_TIME = rf"{_EXISTING_DAY}/(?:{'|'.join(MONTHS)})/(?!0000)\d\d\d\d:{_TIME_OF_DAY} {_OFFSET}"
 LONGEST_PADDED_TIME = len("05/Jan/2024:09:03:07 +05:30")
 
+_ONLY_PADDED_TIME = rf"\A{PADDED_TIME}\z"
 _LOG_TIME = r"(?U)\A([0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}(?::[0-9]{1,2}){3})\s+(Z|[+-]\d\d:?\d\d)\z"
 _LONE_DIGIT = r"\b([0-9])\b"
 _ISO_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?"
+    r"(?:(Z)|([+-]\d\d)(?::?(\d\d))?)\z"
 )
 
 
-def _if_it_exists(padded: Column) -> Column:
-    return F.regexp_substr(padded, F.lit(rf"\A{PADDED_TIME}\z"))
-
-
 def pad_log_time(text: Column) -> Column:
-    """The padded form of a log time with one-digit fields, any month case or any white space."""
-    local = F.regexp_replace(F.regexp_extract(text, _LOG_TIME, 1), _LONE_DIGIT, "0$1")
-    month = F.initcap(F.substring_index(F.substring_index(text, "/", 2), "/", -1))
-    offset = F.regexp_extract(text, _LOG_TIME, 2)
-    return _if_it_exists(F.concat(F.overlay(local, month, 4), F.lit(" "), offset))
-
-
-def pad_iso_time(text: Column) -> Column:
-    """The padded form of an ISO 8601 time with an offset. Fractions of a second are dropped."""
-    year, month, day, hour, minute, second, offset = (
-        F.regexp_extract(text, _ISO_TIME, group) for group in range(1, 8)
-    )
-    month_name = F.get(F.lit(list(MONTHS)), month.try_cast("int") - 1)
-    full_offset = F.regexp_replace(offset, r"\A([+-]\d\d)\z", "$1:00")
-    fields = (day, month_name, year, hour, minute, F.lpad(second, 2, "0"), full_offset)
-    return _if_it_exists(F.format_string("%s/%s/%s:%s:%s:%s %s", *fields))
+    """The padded form of a log time, or null if it names no instant.
+
+    The time may have one-digit fields, a month in any case and any white space before its offset.
+    """
+    spaced = F.regexp_replace(F.regexp_replace(text, _LOG_TIME, "$1 $2"), _LONE_DIGIT, "0$1")
+    padded = F.overlay(spaced, F.initcap(F.substring(spaced, 4, 3)), 4)
+    if_it_exists = F.get(F.regexp_extract_all(padded, F.lit(_ONLY_PADDED_TIME), 0), 0)
+    return F.when(text.rlike(_ONLY_PADDED_TIME), text).when(text.rlike(_LOG_TIME), if_it_exists)
+
+
+def iso_to_log_time(text: Column) -> Column:
+    """An ISO 8601 time with an offset, rewritten as a log time in whole seconds; else null."""
+    reordered = F.regexp_replace(text, _ISO_TIME, "$3/$2/$1:$4:$5:$6 $7$8:$9")
+    filled = F.regexp_replace(F.replace(reordered, F.lit("Z:"), F.lit("Z")), r":(?!\d)", ":00")
+    month = F.get(F.lit(list(MONTHS)), F.regexp_extract(text, _ISO_TIME, 2).try_cast("int") - 1)
+    return F.when(text.rlike(_ISO_TIME), F.overlay(filled, month, 4, 2))
 
 
 def _digits(text: Column, position: Column | int, length: int = 2) -> Column:

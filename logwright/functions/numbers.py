@@ -31,10 +31,15 @@ def seconds_to_ms(text: Column, number: Column) -> Column:
     seconds = F.regexp_replace(text, _DIGITS_PAST_TWENTY, "1").try_cast("decimal(38,24)")
     rounded = (F.bround(seconds, 5) * 100_000).try_cast("bigint") / 100
     magnitude = F.abs(number)
-    return F.when(magnitude < 1e-6, 0.0).when(magnitude < 1e14, rounded)
-
-
-def short_seconds_to_ms(text: Column) -> Column:
-    """``seconds_to_ms`` without decimal arithmetic, for text that matches ``SHORT_SECONDS``."""
-    nanoseconds = F.rint(text.try_cast("double") * 1e9)
-    return F.rint(nanoseconds / 10_000) / 100
+    # Eight characters cannot spell a microsecond or more with a fraction of a nanosecond.
+    is_short = (F.octet_length(text) <= 8) & (magnitude < 1e6)
+    return (
+        F.when(magnitude < 1e-6, 0.0)
+        .when(is_short, whole_nanoseconds_to_ms(number))
+        .when(magnitude < 1e14, rounded)
+    )
+
+
+def whole_nanoseconds_to_ms(seconds: Column) -> Column:
+    """``seconds_to_ms`` without decimal arithmetic, for values within ``SHORT_SECONDS``."""
+    return F.rint(F.rint(seconds * 1e9) / 10_000) / 100

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.formats import TIMED, LineFormat
@@ -12,7 +12,7 @@ from logwright.schemas import TableSpec
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources import deliveries as files
 from logwright.sources.archive import RawArchive
-from logwright.workspace import materialize, together
+from logwright.workspace import materialize, together, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,17 @@ _FINDINGS = {
     "line_count": "BIGINT",
     "valid_lines": "BIGINT",
 }
-LEDGER = TableSpec("deliveries", _DELIVERY | _FINDINGS | {"outcome": "STRING"}, "delivery_date")
+LEDGER = TableSpec(
+    "deliveries",
+    _DELIVERY | _FINDINGS | {"outcome": "STRING"},
+    date_column="delivery_date",
+    folder_per_date=False,
+)
 REFUSED_FILES = TableSpec(
     "quarantine/deliveries",
     _DELIVERY | {"body": "BINARY", "delivery_date": "DATE", "outcome": "STRING"},
-    "delivery_date",
+    date_column="delivery_date",
+    folder_per_date=False,
 )
 
 
@@ -55,7 +61,7 @@ def inspect_files(deliveries: DataFrame, line_format: LineFormat = TIMED) -> Dat
     facts = [name for name in described.columns if name != "body"]
     readable_lines = F.when(F.isnull("defect"), files.body_lines())
     lines = described.select(*facts, F.explode_outer(readable_lines).alias("raw_line"))
-    counted = parse_lines(lines, line_format).groupBy(*facts).agg(
+    counted = parse_lines(lines, line_format, times=False).groupBy(*facts).agg(
         F.expr("IF(defect IS NULL, count(raw_line), NULL) AS line_count"),
         F.expr("IF(defect IS NULL, count_if(rejection_reason IS NULL), NULL) AS valid_lines"),
     )
@@ -137,9 +143,6 @@ def ingest(
 
 def split_and_report(deliveries: DataFrame, report_path: str) -> DataFrame:
     """The numbered lines of all UTF-8 deliveries. The others are listed at ``report_path``."""
-    seen = Observation()
-    undecodable = files.undecodable_files(deliveries).observe(seen, F.expr("count(*) AS files"))
-    undecodable.write.parquet(report_path)
-    if seen.get["files"]:
-        log.warning("%d files are not valid UTF-8; see %s", seen.get["files"], report_path)
+    if undecodable := write_and_read(files.undecodable_files(deliveries), report_path).count():
+        log.warning("%d files are not valid UTF-8; see %s", undecodable, report_path)
     return files.split_files(deliveries)

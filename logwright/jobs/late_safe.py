@@ -18,6 +18,7 @@ from logwright.operators.percentiles import LATENCY, tally
 from logwright.schemas import METRIC_KEY, TableSpec
 from logwright.sinks.table import Snapshot
 from logwright.sinks.warehouse import Warehouse
+from logwright.workspace import distinct_dates
 
 _KEY = {"window_start": "TIMESTAMP", "endpoint": "STRING", "status_category": "STRING"}
 _SUMS = {"total_bytes": "BIGINT", "late_count": "BIGINT"}
@@ -49,7 +50,7 @@ def load_late_safe(warehouse: Warehouse, requests: DataFrame, dates: Iterable[da
     loaded = set(before.notes.get("log_dates", ()))
 
     stale = before.scan(None if dates & loaded else ()).where(of_dates)
-    stale_dates = stale.selectExpr("collect_set(STRING(window_date))").first()[0]
+    stale_dates = distinct_dates(stale, "window_date")
     cleared = before
     if stale_dates:
         cleared = before.without(stale_dates).adding(before.read(stale_dates).where(~of_dates))

@@ -20,6 +20,7 @@ UNREAD_LINES = TableSpec(
         "log_format": "STRING",
         "rejection_reason": "STRING",
     },
+    folder_per_date=False,
 )
 
 

@@ -42,10 +42,10 @@ def rerun_corrected(
 
 def format_gains(lines: DataFrame, old: LineFormat, fixed: LineFormat) -> list[FormatGain]:
     """Count each date's valid lines under two formats, in one scan."""
-    before = parse_lines(lines, old).selectExpr(
+    before = parse_lines(lines, old, times=False).selectExpr(
         "log_date", "raw_line", "rejection_reason IS NULL AS was_valid"
     )
-    counts = parse_lines(before, fixed).groupBy("log_date").agg(
+    counts = parse_lines(before, fixed, times=False).groupBy("log_date").agg(
         F.count_if("was_valid"), F.count_if(F.isnull("rejection_reason")), F.count("rejection_reason")
     )
     return sorted(FormatGain(*row) for row in counts.collect())

@@ -12,13 +12,6 @@ from logwright.sources.deliveries import content_digest
 from logwright.workspace import materialize
 
 
-def shared_log_dates(left: DataFrame, right: DataFrame) -> list[str]:
-    """The ``log_date`` values that occur on both sides; the calendar bounds their number."""
-    left_dates, right_dates = (side.select("log_date").distinct() for side in (left, right))
-    both = left_dates.join(right_dates, "log_date").selectExpr("STRING(log_date)")
-    return sorted(day for day, in both.collect())
-
-
 def reconcile_counts(metrics: DataFrame, requests: DataFrame, dates: list[str]) -> DataFrame:
     """The metric keys in the windows of ``dates`` whose stored and raw request counts disagree."""
     sides = metrics.selectExpr(*METRIC_KEY, "request_count AS stored", "NULL AS raw").union(

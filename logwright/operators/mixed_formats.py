@@ -5,10 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwright.formats import COMBINED, COMMON, EXTENDED, PLAIN_LINE, TIMED
-from logwright.functions.clock import pad_iso_time
+from logwright.formats import COMBINED, COMMON, EXTENDED, FIELDS, PLAIN_LINE, TIMED
+from logwright.functions.clock import iso_to_log_time
 from logwright.functions.text import strip
-from logwright.operators.parsing import capture_fields, read_fields
+from logwright.operators.parsing import REQUEST_COLUMNS, capture_fields, computed_once, read_fields
 
 # The text formats, in the order in which a line is tried against them.
 TEXT_FORMATS = (TIMED, EXTENDED, COMBINED, COMMON)
@@ -44,10 +44,16 @@ def parse_mixed_lines(lines: DataFrame, window_hours: int = 1) -> DataFrame:
     Requests of formats without a latency have a null ``response_time_ms``. JSON that is malformed,
     or lacks a member of the right type, is a ``pattern_mismatch``.
     """
-    shaped = _stripped_with_format(lines).withColumn("_objects", _json_objects())
-    members = shaped.withColumns(_json_members()).drop("_objects")
-    parsed = read_fields(members, _fields_by_format(), window_hours)
-    return parsed.drop("_line", "_plain", *_json_members())
+    shaped = (
+        _stripped_with_format(lines)
+        .withColumn("_captured", _text_fields())
+        .withColumn("_objects", _json_objects())
+        .withColumn("_members", _json_members())
+        .withColumn("_decoded", _json_fields())
+    )
+    fields = F.when(~F.col("_plain"), F.coalesce("_captured", "_decoded", F.array()))
+    parsed = read_fields(shaped, fields, window_hours)
+    return parsed.select(*lines.columns, "log_format", "rejection_reason", *REQUEST_COLUMNS)
 
 
 def _stripped_with_format(lines: DataFrame) -> DataFrame:
@@ -80,35 +86,35 @@ def _json_objects() -> Column:
 
 
 @cache
-def _json_members() -> dict[str, Column]:
+def _json_members() -> Column:
     """The seven members as text, in the order of the pattern fields; null where one is unfit."""
 
-    def member(path: str, types: str | None = None) -> Column:
+    def member(path: str, *types: str) -> str:
         value = f"get(_objects, 0).{path}"
-        fits = "size(_objects) = 2 AND get(_objects, 1) IS NULL"
-        if types:
-            fits += f" AND substring_index(schema_of_variant({value}), '(', 1) IN ({types})"
-        return F.expr(f"IF({fits}, CAST({value} AS STRING), NULL)")
-
-    return {
-        "_json_time": member("time", "'STRING'"),
-        "_json_client": member("client", "'STRING'"),
-        "_json_method": member("request.method", "'STRING'"),
-        "_json_target": member("request.target", "'STRING'"),
-        "_json_status": member("status"),
-        "_json_bytes": member("bytes"),
-        "_json_seconds": member("seconds", "'BIGINT', 'DECIMAL', 'DOUBLE'"),
-    }
+        kind = f"substring_index(schema_of_variant({value}), '(', 1)"
+        fits = f"{kind} IN ({', '.join(map(repr, types))})" if types else "true"
+        return f"IF({fits}, CAST({value} AS STRING), NULL)"
+
+    texts = (member(path, "STRING") for path in ("client", "time", "request.method", "request.target"))
+    numbers = (member("status"), member("bytes"), member("seconds", "BIGINT", "DECIMAL", "DOUBLE"))
+    is_one_object = F.expr("size(_objects) = 2 AND get(_objects, 1) IS NULL")
+    return computed_once(F.expr(f"array({', '.join((*texts, *numbers))})"), is_one_object)
 
 
 @cache
-def _fields_by_format() -> Column:
-    time, client, *others = map(F.col, _json_members())
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _json_members()))
+def _json_fields() -> Column:
+    client, time = F.get("_members", 0), F.get("_members", 1)
     # A time that is not ISO 8601 keeps its quotes, so that it cannot pass as a log time instead.
-    log_time = F.coalesce(pad_iso_time(time), F.concat(F.lit('"'), time, F.lit('"')))
-    fields = F.when(F.col("_plain"), None).when(complete, F.array(client, log_time, *others))
+    log_time = F.coalesce(iso_to_log_time(time), F.concat(F.lit('"'), time, F.lit('"')))
+    fields = F.concat(F.array(client, log_time), F.slice("_members", 3, len(FIELDS)))
+    complete = " AND ".join(f"get(_members, {i}) IS NOT NULL" for i in range(len(FIELDS)))
+    return computed_once(fields, F.expr(complete))
+
+
+@cache
+def _text_fields() -> Column:
+    fields = F.when(F.col("_plain"), None)
     for line_format in TEXT_FORMATS:
         captured = capture_fields(F.col("_line"), line_format)
         fields = fields.when(F.col("log_format") == line_format.name, captured)
-    return fields.otherwise(F.array())
+    return computed_once(fields, ~F.col("_plain"))

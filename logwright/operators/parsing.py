@@ -42,14 +42,16 @@ BYTES_NOT_INTEGER = "invalid_field:bytes_not_integer="
 
 
 def parse_lines(
-    lines: DataFrame, line_format: LineFormat = TIMED, window_hours: int = 1
+    lines: DataFrame, line_format: LineFormat = TIMED, window_hours: int = 1, times: bool = True
 ) -> DataFrame:
     """Add ``rejection_reason`` and the ``REQUEST_COLUMNS`` to rows that have a ``raw_line``.
 
     A valid line has no reason, and a rejected line has nulls in all request columns. No line can
     fail the job. ``window_start`` begins a window of ``window_hours`` on the line's own clock.
+    Spark cannot prune the decoding of times, so a job that needs neither ``timestamp`` nor
+    ``window_start`` turns ``times`` off; lines are judged the same either way.
     """
-    return read_fields(lines, _fields_unless_plain(line_format), window_hours)
+    return read_fields(lines, _fields_unless_plain(line_format), window_hours, times)
 
 
 def requests_of(parsed: DataFrame) -> DataFrame:
@@ -73,10 +75,10 @@ def dead_letters_of(parsed: DataFrame) -> DataFrame:
 
 
 def parse_requests(
-    lines: DataFrame, line_format: LineFormat = TIMED, window_hours: int = 1
+    lines: DataFrame, line_format: LineFormat = TIMED, window_hours: int = 1, times: bool = True
 ) -> DataFrame:
     """One typed request for each valid line."""
-    return requests_of(parse_lines(lines, line_format, window_hours))
+    return requests_of(parse_lines(lines, line_format, window_hours, times))
 
 
 def capture_fields(stripped: Column, line_format: LineFormat) -> Column:
@@ -93,17 +95,30 @@ def capture_fields(stripped: Column, line_format: LineFormat) -> Column:
     return F.slice(F.split(joined, "\n"), 2, len(FIELDS))
 
 
-def read_fields(lines: DataFrame, fields: Column, window_hours: int = 1) -> DataFrame:
+def read_fields(
+    lines: DataFrame, fields: Column, window_hours: int = 1, times: bool = True
+) -> DataFrame:
     """``parse_lines`` for any array of field texts, which is null for plain lines."""
-    return (
+    checked = (
         lines.withColumn("_fields", fields)
         .withColumns(_typed_fields())
         .withColumn("_ms", _latency())
         .withColumn("_inspected", _verdict())
         .withColumns(_time_and_status())
-        .withColumns(_clock_readings())
-        .select(*lines.columns, *_request_columns(window_hours))
     )
+    if times:
+        checked = checked.withColumn("_clock", _clock_readings())
+    return checked.select(*lines.columns, *_request_columns(window_hours, times))
+
+
+def computed_once(value: Column, needed: Column) -> Column:
+    """A value that later filters and join keys refer to, instead of each receiving a copy of it.
+
+    Spark pushes filters through projections by inlining their expressions. That would repeat the
+    patterns and swell the generated method beyond what the JVM compiles. It pushes nothing through
+    a generator, so the value passes through a one-element ``explode``. Unless ``needed``, it is null.
+    """
+    return F.explode_outer(F.when(needed, F.array(value)))
 
 
 @cache
@@ -135,11 +150,7 @@ def _latency() -> Column:
 
 @cache
 def _verdict() -> Column:
-    """The reason and the values of an inspected line, and null for a plain one.
-
-    The struct passes through a one-element ``explode``. Spark does not push filters through a
-    generator, so later filters and join keys do not each receive a copy of the patterns.
-    """
+    """The reason and the values of an inspected line, and null for a plain one."""
 
     def quoting(reason: str, field: str) -> Column:
         return F.concat(F.lit(reason), _field(field))
@@ -157,7 +168,7 @@ def _verdict() -> Column:
     )
     texts = [_field(name).alias(name) for name in ("ip", "method", "endpoint")]
     verdict = F.struct(reason.alias("reason"), *texts, status, latency, time, size)
-    return F.explode_outer(F.when(F.col("_fields").isNotNull(), F.array(verdict)))
+    return computed_once(verdict, F.isnotnull("_fields"))
 
 
 def _value(inspected_field: str, from_plain_line: Column) -> Column:
@@ -182,18 +193,19 @@ def _time_and_status() -> dict[str, Column]:
 
 
 @cache
-def _clock_readings() -> dict[str, Column]:
-    time = F.col("_time")
-    return {"_local": clock.local_seconds(time), "_offset": clock.offset_seconds(time)}
+def _clock_readings() -> Column:
+    local, offset = clock.local_seconds(F.col("_time")), clock.offset_seconds(F.col("_time"))
+    readings = F.struct(local.alias("local"), offset.alias("offset"))
+    return computed_once(readings, F.isnotnull("_time"))
 
 
 @cache
-def _request_columns(window_hours: int) -> list[Column]:
+def _request_columns(window_hours: int, times: bool) -> list[Column]:
     if window_hours < 1:
         raise ValueError(f"a window must last at least one hour, not {window_hours}")
-    local, offset, status = map(F.col, ("_local", "_offset", "_status"))
+    local, offset, status = map(F.col, ("_clock.local", "_clock.offset", "_status"))
     window = clock.floor_to(local, window_hours * clock.HOUR)
-    seconds = F.substring_index("raw_line", " ", -1)
+    seconds = F.substring_index("raw_line", " ", -1).cast("double")
     columns = {
         "rejection_reason": F.col("_inspected.reason"),
         "ip": _value("ip", F.substring_index("raw_line", " ", 1)),
@@ -203,7 +215,9 @@ def _request_columns(window_hours: int) -> list[Column]:
         "status_code": status,
         "status_category": status_category(status),
         "bytes_sent": _value("_bytes", _word_from_end(2).cast("bigint")),
-        "response_time_ms": _value("_ms", numbers.short_seconds_to_ms(seconds)),
+        "response_time_ms": _value("_ms", numbers.whole_nanoseconds_to_ms(seconds)),
         "window_start": F.timestamp_seconds(window - offset),
     }
+    if not times:
+        del columns["timestamp"], columns["window_start"]
     return [column.alias(name) for name, column in columns.items()]

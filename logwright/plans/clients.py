@@ -13,12 +13,12 @@ from logwright.sources.datasets import read_dataset
 
 def client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, distinct endpoints and mean latency per file date and client."""
-    return clients.client_profile(inputs.requests(spark, data_dir))
+    return clients.client_profile(inputs.requests(spark, data_dir, times=False))
 
 
 def top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file date's ten busiest clients."""
-    return clients.top_clients(inputs.requests(spark, data_dir))
+    return clients.top_clients(inputs.requests(spark, data_dir, times=False))
 
 
 def suspicious_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scanner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that probe nonexistent paths, grouped by the paths that they have in common."""
-    return scanners.scanner_groups(inputs.requests(spark, data_dir))
+    return scanners.scanner_groups(inputs.requests(spark, data_dir, times=False))
 
 
 def bot_classifier(

@@ -13,7 +13,7 @@ from logwright.sources.datasets import read_dataset
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's median and tail latency over all dates, in bounded memory."""
-    return sketches.approximate_percentiles(inputs.requests(spark, data_dir))
+    return sketches.approximate_percentiles(inputs.requests(spark, data_dir, times=False))
 
 
 def mergeable_latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +26,13 @@ def mergeable_latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day distinct clients per endpoint, from stored daily sketches."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    summaries.store_client_sketches(warehouse, inputs.requests(spark, data_dir))
+    summaries.store_client_sketches(warehouse, inputs.requests(spark, data_dir, times=False))
     return sketches.rolling_clients(warehouse.read(summaries.CLIENT_SKETCHES))
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients with a thousandth of all requests or more, without counting every address."""
-    return sketches.heavy_clients(inputs.requests(spark, data_dir))
+    return sketches.heavy_clients(inputs.requests(spark, data_dir, times=False))
 
 
 def traffic_forecast(

@@ -23,14 +23,14 @@ _HISTORY = {
 }
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_lines(spark: SparkSession, data_dir: str, times: bool = True) -> DataFrame:
     """All access lines, parsed in the timed format."""
-    return parse_lines(read_dataset(spark, data_dir, "access_lines"))
+    return parse_lines(read_dataset(spark, data_dir, "access_lines"), times=times)
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests(spark: SparkSession, data_dir: str, times: bool = True) -> DataFrame:
     """The requests among all access lines."""
-    return requests_of(parsed_lines(spark, data_dir))
+    return requests_of(parsed_lines(spark, data_dir, times))
 
 
 def new_archive(spark: SparkSession, data_dir: str) -> RawArchive:

@@ -36,7 +36,7 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dead letters after the new ones of all dates with a valid line are added."""
     warehouse = inputs.new_warehouse(spark, data_dir, REJECTED_LOGS)
-    narrow = inputs.parsed_lines(spark, data_dir).select(
+    narrow = inputs.parsed_lines(spark, data_dir, times=False).select(
         "line_id",
         "log_date",
         "rejection_reason",
@@ -50,7 +50,7 @@ def insert_new_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rankings after those of the dates among the access lines are replaced."""
     warehouse = inputs.new_warehouse(spark, data_dir, TOP_IPS)
-    warehouse.replace_ranking(top_clients(inputs.requests(spark, data_dir)), RUN_TIME)
+    warehouse.replace_ranking(top_clients(inputs.requests(spark, data_dir, times=False)), RUN_TIME)
     return for_display(warehouse.read(TOP_IPS).drop("loaded_at"))
 
 

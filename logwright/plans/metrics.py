@@ -12,6 +12,7 @@ from logwright.operators.parsing import parse_requests
 from logwright.plans import inputs
 from logwright.settings import Settings
 from logwright.sources.datasets import read_dataset
+from logwright.workspace import distinct_dates
 
 # Incidents that are still open count as lasting until this time.
 REPORT_TIME = datetime(2024, 4, 1, tzinfo=UTC)
@@ -50,7 +51,7 @@ def late_safe_metrics(
 ) -> DataFrame:
     """The late-safe metrics table after two loads, of which the second corrects the first."""
     lines = read_dataset(spark, data_dir, "access_lines")
-    dates = set(lines.selectExpr("collect_set(log_date)").first()[0])
+    dates = set(map(date.fromisoformat, distinct_dates(lines, "log_date")))
     earlier = {day for day in dates if day < second_load_from}
     warehouse, requests = inputs.new_warehouse(spark, data_dir), parse_requests(lines)
     for load in (earlier, dates - earlier):
@@ -62,13 +63,13 @@ def reconcile_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored request counts that the raw lines contradict, on the dates that both cover."""
     stored = read_dataset(spark, data_dir, "stored_metrics")
     lines = read_dataset(spark, data_dir, "access_lines")
-    dates = audits.shared_log_dates(stored, lines)
-    return audits.reconcile_counts(stored, parse_requests(lines), dates)
+    dates = set(distinct_dates(stored, "log_date")) & set(distinct_dates(lines, "log_date"))
+    return audits.reconcile_counts(stored, parse_requests(lines), sorted(dates))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail latency per file date and endpoint."""
-    return latency.daily_percentiles(inputs.requests(spark, data_dir))
+    return latency.daily_percentiles(inputs.requests(spark, data_dir, times=False))
 
 
 def latency_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def latency_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes ranked by p95 latency, with endpoints that differ only in an id taken together."""
-    return latency.slowest_routes(inputs.requests(spark, data_dir))
+    return latency.slowest_routes(inputs.requests(spark, data_dir, times=False))
 
 
 def incident_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

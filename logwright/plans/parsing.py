@@ -18,7 +18,7 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dead letter for each malformed access line, with the first reason that applies."""
-    letters = parsing.dead_letters_of(inputs.parsed_lines(spark, data_dir))
+    letters = parsing.dead_letters_of(inputs.parsed_lines(spark, data_dir, times=False))
     return letters.select("line_id", "raw_line", "rejection_reason", "log_date")
 
 
@@ -31,17 +31,17 @@ def parse_custom_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's share of rejected lines, and how worrying it is."""
-    return health.parse_health(inputs.parsed_lines(spark, data_dir))
+    return health.parse_health(inputs.parsed_lines(spark, data_dir, times=False))
 
 
 def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's rejection reasons, most frequent first."""
-    return health.rejection_breakdown(inputs.parsed_lines(spark, data_dir))
+    return health.rejection_breakdown(inputs.parsed_lines(spark, data_dir, times=False))
 
 
 def failure_modes_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a server's bad lines on a date point to log collection or to the application."""
-    return health.failure_modes_by_server(inputs.parsed_lines(spark, data_dir))
+    return health.failure_modes_by_server(inputs.parsed_lines(spark, data_dir, times=False))
 
 
 def rejection_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring text templates among rejected lines and stored dead letters."""
-    rejected = parsing.rejects_of(inputs.parsed_lines(spark, data_dir))
+    rejected = parsing.rejects_of(inputs.parsed_lines(spark, data_dir, times=False))
     return line_templates(rejected, read_dataset(spark, data_dir, "stored_rejects"))

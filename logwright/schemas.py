@@ -24,6 +24,8 @@ class TableSpec:
         date_column: the partition column. ``window_date`` is the UTC date of ``window_start``.
         order: the sort order within a date, which lets filters on these columns skip row groups.
         optional: the columns that may be null.
+        folder_per_date: false where a date has so few rows that a load's dates should share files.
+        shuffled: false where rows arrive grouped by date, and are too many to shuffle again.
     """
 
     name: str
@@ -31,6 +33,8 @@ class TableSpec:
     date_column: str = "log_date"
     order: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    folder_per_date: bool = True
+    shuffled: bool = True
 
     @property
     def spark_types(self) -> dict[str, str]:
@@ -109,4 +113,5 @@ TOP_IPS = TableSpec(
         "loaded_at": "TIMESTAMP",
     },
     optional=("loaded_at",),
+    folder_per_date=False,
 )

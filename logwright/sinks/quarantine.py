@@ -1,7 +1,6 @@
 """Rows that would break a stored table's limits are set aside whole, and the rest are loaded."""
 
 import re
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ class Quarantine:
             name: "DOUBLE" if types[name].startswith("DECIMAL") else types[name]
             for name in spec.data_columns
         }
-        layout = replace(spec, columns=columns | {"violations": _VIOLATIONS}, date_column="log_date")
+        layout = TableSpec(spec.name, columns | {"violations": _VIOLATIONS}, folder_per_date=False)
         return Table(self.spark, f"{self.root}/{spec.name}", layout)
 
     def stage(self, spec: TableSpec, batch: DataFrame, log_dates: Dates) -> Snapshot:

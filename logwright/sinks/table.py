@@ -15,16 +15,18 @@ from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwright import filesystem
-from logwright.functions.clock import utc_date
+from logwright.functions.clock import is_one_of, utc_date
 from logwright.schemas import TableSpec, ddl
+from logwright.workspace import distinct_dates, write_and_read
 
 Dates = Iterable[date | str]
 
 
 class Part(NamedTuple):
-    """The files that one load wrote for one date."""
+    """The rows that one load wrote for one date."""
 
     date: str
     load: str
@@ -52,15 +54,15 @@ class Table:
         """The committed rows of some dates, or of all."""
         return self.snapshot().read(dates)
 
-    def folder(self, part: Part) -> str:
-        """Where a part's files lie."""
-        return f"{self.data_folder}/load={part.load}/{self.spec.date_column}={part.date}"
-
     def superseded_folders(self) -> list[str]:
         """Folders that take up storage without being in the table. Ask while no load is running."""
-        current = set(map(self.folder, self.snapshot().parts))
-        names = filesystem.find(self.spark, self.data_folder, f"load=*/{self.spec.date_column}=*")
-        return sorted({f"{self.data_folder}/{name}" for name in names} - current)
+        names = filesystem.find(self.spark, self.data_folder, self.folder_name(Part("*", "*")))
+        return sorted({f"{self.data_folder}/{name}" for name in names} - self.snapshot().folders)
+
+    def folder_name(self, part: Part) -> str:
+        """Where a part's files lie, relative to the data folder."""
+        date_folder = f"/{self.spec.date_column}={part.date}" if self.spec.folder_per_date else ""
+        return f"load={part.load}{date_folder}"
 
 
 @dataclass(frozen=True)
@@ -81,21 +83,30 @@ class Snapshot:
         """The dates that have rows, as ISO text."""
         return sorted({part.date for part in self.parts})
 
+    @property
+    def folders(self) -> set[str]:
+        """The folders that hold the rows."""
+        return {f"{self.table.data_folder}/{self.table.folder_name(part)}" for part in self.parts}
+
     def dates_before(self, cutoff: date) -> list[str]:
         """The dates with rows that are earlier than ``cutoff``. Years past 9999 carry a plus."""
         return [day for day in self.dates if day < str(cutoff) and not day.startswith("+")]
 
     def scan(self, dates: Dates | None = None) -> DataFrame:
         """Like ``read``, but always with the partition column, on which filters prune folders."""
-        table = self.table
-        types = self.types | {table.spec.date_column: "DATE"}
-        parts = self.parts if dates is None else self.parts - self.without(dates).parts
-        if not parts:
+        table, by_date = self.table, self.table.spec.date_column
+        types = self.types | {by_date: "DATE"}
+        wanted = self if dates is None else self.since(self.without(dates))
+        if not wanted.parts:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return table.spark.sql(f"SELECT {nulls} LIMIT 0")
         reader = table.spark.read.schema(ddl(types | {"load": "STRING"}))
-        folders = sorted(map(table.folder, parts))
-        return reader.option("basePath", table.data_folder).parquet(*folders).select(*types)
+        rows = reader.option("basePath", table.data_folder).parquet(*sorted(wanted.folders))
+        if not table.spec.folder_per_date:
+            parts = ", ".join(f"'{part.load}{part.date}'" for part in sorted(wanted.parts))
+            in_parts = F.expr(f"concat(load, STRING({by_date})) IN ({parts})")
+            rows = rows.where(is_one_of(by_date, wanted.dates) & in_parts)
+        return rows.select(*types)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of some dates, or of all."""
@@ -136,15 +147,19 @@ class Snapshot:
             self.table.journal.write(self.version + 1, record)
 
     def _write(self, rows: DataFrame) -> frozenset[Part]:
-        table, by_date = self.table, self.table.spec.date_column
+        spec, by_date = self.table.spec, self.table.spec.date_column
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items())
         typed = rows.selectExpr(*casts)
         if by_date not in self.types:
             typed = typed.withColumn(by_date, utc_date("window_start"))
-        # Rebalancing splits a large date over many tasks and gives a small one a single file.
-        laid_out = typed.hint("rebalance", by_date).sortWithinPartitions(by_date, *table.spec.order)
-        folder = filesystem.unique_folder(table.data_folder, "load=")
-        laid_out.write.partitionBy(by_date).parquet(folder)
-        load = folder.rpartition("=")[2]
-        names = filesystem.find(table.spark, folder, f"{by_date}=*")
-        return frozenset(Part(name.partition("=")[2], load) for name in names)
+        if spec.shuffled:
+            # Rebalancing splits a large date over many tasks and gives a small one a single file.
+            typed = typed.hint("rebalance", by_date).sortWithinPartitions(by_date, *spec.order)
+        folder = filesystem.unique_folder(self.table.data_folder, "load=")
+        if spec.folder_per_date:
+            typed.write.partitionBy(by_date).parquet(folder)
+            names = filesystem.find(self.table.spark, folder, f"{by_date}=*")
+            dates = [name.partition("=")[2] for name in names]
+        else:
+            dates = distinct_dates(write_and_read(typed, folder), by_date)
+        return frozenset(Part(day, folder.rpartition("=")[2]) for day in dates)

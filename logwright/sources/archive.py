@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright import filesystem
@@ -68,24 +68,20 @@ def write_text(
     Readers drop a byte-order mark at the start of a file. The rare lines that begin with one are
     therefore written to files of their own, which open with an extra mark for the reader to drop.
     """
-    rows = lines.withColumns(folders).select(
-        F.coalesce("raw_line", F.lit("")).alias("value"), *folders
-    )
-
-    def append(part: DataFrame) -> None:
-        writer = part.write.mode("append").partitionBy(*folders).option("maxRecordsPerFile", 0)
-        writer.text(root, compression=compression)
-
-    has_mark = F.col("value").startswith(BYTE_ORDER_MARK)
-    seen = Observation()
-    append(rows.observe(seen, F.count_if(has_mark).alias("marked")).where(~has_mark))
-    if seen.get["marked"]:
+    rows = lines.withColumns(folders).select("raw_line", *folders)
+    has_mark = F.col("raw_line").startswith(BYTE_ORDER_MARK)
+
+    def append(part: DataFrame, text: Column) -> None:
+        writer = part.select(text.alias("value"), *folders).write.partitionBy(*folders)
+        writer.mode("append").option("maxRecordsPerFile", 0).text(root, compression=compression)
+
+    append(rows.where(F.isnull("raw_line") | ~has_mark), F.coalesce("raw_line", F.lit("")))
+    if rows.where(has_mark).count():
         tasks = lines.sparkSession.sparkContext.defaultParallelism
-        task = F.pmod(F.hash("value"), F.lit(tasks))
-        opens_file = F.row_number().over(Window.partitionBy(*folders, "task").orderBy("value")) == 1
-        value = F.concat(F.when(opens_file, BYTE_ORDER_MARK).otherwise(""), "value")
-        by_task = rows.where(has_mark).withColumn("task", task).repartitionById(tasks, "task")
-        append(by_task.withColumn("value", value).drop("task"))
+        marked = rows.where(has_mark).withColumn("task", F.pmod(F.hash("raw_line"), F.lit(tasks)))
+        place = F.row_number().over(Window.partitionBy(*folders, "task").orderBy("raw_line"))
+        extra_mark = F.when(place == 1, BYTE_ORDER_MARK).otherwise("")
+        append(marked.repartitionById(tasks, "task"), F.concat(extra_mark, "raw_line"))
 
 
 class RawArchive:

@@ -36,6 +36,7 @@ ERROR_ALERTS = TableSpec(
         "error_rate": "DOUBLE",
     },
     date_column="window_date",
+    folder_per_date=False,
 )
 CLIENT_SECONDS = TableSpec(
     "client_seconds",
@@ -53,6 +54,7 @@ CLIENT_BURSTS = TableSpec(
         "peak_load": "BIGINT",
     },
     date_column="burst_date",
+    folder_per_date=False,
 )
 
 

@@ -76,8 +76,8 @@ def start_batches(
 def _release_superseded(table: Table) -> None:
     oldest_kept = table.journal.version() - READER_GRACE_COMMITS
     if oldest_kept > 1:
-        dropped = table.snapshot(oldest_kept - 1).since(table.snapshot(oldest_kept))
-        remove_own(table.spark, map(table.folder, dropped.parts))
+        dropped = table.snapshot(oldest_kept - 1).folders - table.snapshot(oldest_kept).folders
+        remove_own(table.spark, dropped)
 
 
 def is_timely() -> Column:

@@ -19,12 +19,16 @@ from logwright.workspace import together
 
 _KEY = {"window_start": "TIMESTAMP", "status_category": "STRING"}
 TRAFFIC_TALLIES = TableSpec(
-    "delivered_traffic", _KEY | {"request_count": "BIGINT", "total_bytes": "BIGINT"}, "window_date"
+    "delivered_traffic",
+    _KEY | {"request_count": "BIGINT", "total_bytes": "BIGINT"},
+    date_column="window_date",
+    folder_per_date=False,
 )
 TAKEN_CONTENT = TableSpec(
     "taken_content",
     {"digest": "BINARY", "file_id": "BIGINT", "delivery_date": "DATE"},
-    "delivery_date",
+    date_column="delivery_date",
+    folder_per_date=False,
 )
 UNREADABLE_FILES = TableSpec(
     "quarantine/streamed_deliveries",
@@ -36,7 +40,8 @@ UNREADABLE_FILES = TableSpec(
         "defect": "STRING",
         "delivery_date": "DATE",
     },
-    "delivery_date",
+    date_column="delivery_date",
+    folder_per_date=False,
 )
 
 

@@ -28,6 +28,7 @@ REQUESTS = TableSpec(
         "window_start": "TIMESTAMP",
         "log_date": "DATE",
     },
+    shuffled=False,
 )
 REJECTED_LINES = TableSpec(
     "rejected_lines", {"raw_line": "STRING", "rejection_reason": "STRING", "log_date": "DATE"}
@@ -68,7 +69,7 @@ def start_dead_letters(
     """
 
     def handle(batch: Batch) -> None:
-        letters = dead_letters_of(parse_lines(batch.rows, settings.log_format))
+        letters = dead_letters_of(parse_lines(batch.rows, settings.log_format, times=False))
         if "line_id" not in letters.columns:
             letters = letters.withColumn("line_id", F.monotonically_increasing_id())
         warehouse.insert_dead_letters(letters, datetime.now(UTC))

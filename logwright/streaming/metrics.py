@@ -34,6 +34,7 @@ LIVE_RANKING = TableSpec(
         "unique_endpoints": "BIGINT",
         "avg_response_ms": "DOUBLE",
     },
+    folder_per_date=False,
 )
 
 
@@ -76,7 +77,7 @@ def start_top_clients(
         ranking.snapshot().replacing(rank_clients(profiles, settings.top_clients)).commit()
 
     def handle(batch: Batch) -> None:
-        counted = client_tallies(parse_requests(batch.rows, settings.log_format))
+        counted = client_tallies(parse_requests(batch.rows, settings.log_format, times=False))
         batch.append_once(tallies, counted, rerank, _merge_client_tallies)
 
     return start_batches(lines, checkpoint, handle, [tallies, ranking], trigger)

@@ -14,6 +14,8 @@ from logwright.workspace import new_folder
 
 StreamJob = Callable[..., StreamingQuery]
 
+_FEWEST_FILE_ROWS = 5_000
+
 
 def _instalment(rows: DataFrame, order: Column, instalments: int) -> Column:
     """Which of some equally wide ranges of a numeric column a row falls in, from 0."""
@@ -36,7 +38,10 @@ def replay_rows(
     folder = new_folder(spark, "replay")
     waiting, landing, checkpoint = (f"{folder}/{name}" for name in ("waiting", "landing", "state"))
     numbered = rows.withColumn("instalment", _instalment(rows, order, batches))
-    numbered.write.partitionBy("instalment").parquet(waiting)
+    # A file for each core and batch, since a stream splits its work by files.
+    file_rows = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+    writer = numbered.write.option("maxRecordsPerFile", max(file_rows, _FEWEST_FILE_ROWS))
+    writer.partitionBy("instalment").parquet(waiting)
     names = sorted(filesystem.find(spark, waiting, "instalment=*"), key=lambda n: (len(n), n))
 
     for run in (names[:-1], names[-1:]):
