@@ -1,13 +1,13 @@
 """Going back to the raw archive: corrected files, format changes and a finer folder layout."""
 
 from collections.abc import Iterable
-from dataclasses import replace
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright import filesystem
 from logwright.formats import TIMED, LineFormat
 from logwright.functions.clock import utc_date, utc_hour
 from logwright.jobs.load import RunReport, load_dates
@@ -17,7 +17,7 @@ from logwright.sinks.base import Sink
 from logwright.sources.archive import RawArchive, folder_columns, write_text
 
 UNKNOWN_HOUR = "unknown"
-_HOURLY_SCHEMA = "value STRING, year STRING, month STRING, day STRING, hour STRING"
+_HOURLY_SCHEMA = "raw_line STRING, year STRING, month STRING, day STRING, hour STRING"
 
 
 class FormatGain(NamedTuple):
@@ -55,15 +55,14 @@ def reprocess_format_change(
     archive: RawArchive,
     sink: Sink,
     dates: Iterable[date],
-    fixed_format: LineFormat,
-    settings: Settings = Settings(),
+    earlier_format: LineFormat,
+    settings: Settings,
     run_time: datetime | None = None,
 ) -> tuple[list[FormatGain], RunReport]:
-    """Load again those of ``dates`` that gain valid lines over the format in ``settings``."""
-    gains = format_gains(archive.read(dates), settings.log_format, fixed_format)
+    """Load again those of ``dates`` in which the format in ``settings`` finds more valid lines."""
+    gains = format_gains(archive.read(dates), earlier_format, settings.log_format)
     affected = [gain.log_date for gain in gains if gain.valid_after > gain.valid_before]
-    fixed_settings = replace(settings, log_format=fixed_format)
-    return gains, load_dates(archive, sink, affected, fixed_settings, run_time)
+    return gains, load_dates(archive, sink, affected, settings, run_time)
 
 
 def write_hourly_layout(lines: DataFrame, root: str, line_format: LineFormat = TIMED) -> None:
@@ -83,4 +82,6 @@ def write_hourly_layout(lines: DataFrame, root: str, line_format: LineFormat = T
 
 def read_hourly_layout(spark: SparkSession, root: str) -> DataFrame:
     """``raw_line`` with its folder names. Filters on those read only the matching folders."""
-    return spark.read.schema(_HOURLY_SCHEMA).text(root).withColumnRenamed("value", "raw_line")
+    if not filesystem.find(spark, root, "year=*"):
+        return spark.createDataFrame([], _HOURLY_SCHEMA)
+    return spark.read.schema(_HOURLY_SCHEMA).text(root)

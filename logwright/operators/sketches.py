@@ -88,12 +88,13 @@ def heavy_clients(requests: DataFrame, share: float = 0.001) -> DataFrame:
     lanes = requests.groupBy(lane).agg(
         F.expr(f"approx_top_k_accumulate(ip, {tracked}) AS sketch"), F.expr("count(*) AS requests")
     )
-    merged = lanes.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(requests) AS total_requests"
+    # With a grouping key, tasks without rows emit nothing. Spark cannot serialise their sketch.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.expr("sum(requests) AS total_requests"),
     )
     return (
-        merged.where("total_requests > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_requests")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_requests")
         .where(F.col("count") >= F.col("total_requests") * (0.75 * share))
         .selectExpr("item AS ip", "count AS estimated_requests", "total_requests")
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.formats import TIMED_OR_EXTENDED
+from logwright.formats import TIMED, TIMED_OR_EXTENDED
 from logwright.jobs import load, reprocess
 from logwright.operators.clients import top_clients
 from logwright.operators.dashboards import for_display
@@ -17,6 +17,7 @@ from logwright.operators.table_checks import compare_states, contents_by_date
 from logwright.plans import inputs
 from logwright.plans.inputs import RESULT_TABLES, RUN_TIME
 from logwright.schemas import HOURLY_METRICS, REJECTED_LOGS, TOP_IPS
+from logwright.settings import Settings
 from logwright.sinks.database import Database, in_memory_database
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources.archive import RawArchive
@@ -151,8 +152,9 @@ def reprocess_format_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each date gains when referrer and user agent are accepted and it is loaded again."""
     archive, warehouse = _fresh_start(spark, data_dir)
     first = load.backfill(archive, warehouse, run_time=RUN_TIME)
+    fixed = Settings(log_format=TIMED_OR_EXTENDED)
     gains, second = reprocess.reprocess_format_change(
-        archive, warehouse, archive.dates(), TIMED_OR_EXTENDED, run_time=NEXT_RUN_TIME
+        archive, warehouse, archive.dates(), TIMED, fixed, NEXT_RUN_TIME
     )
     metric_rows = {day.log_date: day.metric_rows for day in first.days + second.days}
     return spark.createDataFrame(

@@ -24,6 +24,7 @@ class TableSpec:
         date_column: the partition column. ``window_date`` is the UTC date of ``window_start``.
         order: the sort order within a date, which lets filters on these columns skip row groups.
         optional: the columns that may be null.
+        years: the first and last year that its timestamps may lie in, if they are limited.
         folder_per_date: false where a date has so few rows that a load's dates should share files.
         shuffled: false where rows arrive grouped by date, and are too many to shuffle again.
     """
@@ -33,6 +34,7 @@ class TableSpec:
     date_column: str = "log_date"
     order: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    years: tuple[int, int] | None = None
     folder_per_date: bool = True
     shuffled: bool = True
 

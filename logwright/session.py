@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load has more generated classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

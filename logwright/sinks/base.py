@@ -54,6 +54,8 @@ class Sink(ABC):
     The ``stage_*`` methods read their batch several times, so it should be a saved result.
     """
 
+    metric_limits = HOURLY_METRICS
+
     def __init__(self, spark: SparkSession, quarantine_root: str):
         self.spark = spark
         self.quarantine = Quarantine(spark, quarantine_root)
@@ -78,7 +80,7 @@ class Sink(ABC):
     def stage_metrics(self, metrics: DataFrame, run_time: datetime) -> StagedLoad:
         """Prepare the upsert of metric rows. Raises ``ValueError`` if a date repeats a key."""
         unique = ("log_date", *METRIC_KEY)
-        return self._stage(HOURLY_METRICS, metrics, run_time, self._merge_metrics, unique)
+        return self._stage(self.metric_limits, metrics, run_time, self._merge_metrics, unique)
 
     def stage_dead_letters(self, dead_letters: DataFrame, run_time: datetime) -> StagedLoad:
         """Prepare the insert of dead letters. Of equal ones, the lowest ``line_id`` is kept."""

@@ -24,6 +24,10 @@ def _rules(spec: TableSpec) -> list[tuple[str, str, str]]:
         if sql_type.startswith("DECIMAL"):
             overflows = f"try_cast({name} AS {sql_type}) IS NULL"
             rules.append((name, "out_of_range", f"{name} IS NOT NULL AND {overflows}"))
+        if sql_type == "TIMESTAMP" and spec.years:
+            first, last = spec.years
+            span = f"TIMESTAMP '{first:04}-01-01 00:00:00Z' AND TIMESTAMP '{last}-12-31 23:59:59Z'"
+            rules.append((name, "out_of_range", f"coalesce({name} NOT BETWEEN {span}, false)"))
     return rules
 
 

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from logwright import filesystem
 from logwright.functions.clock import is_one_of
-from logwright.functions.text import BYTE_ORDER_MARK
+from logwright.functions.text import BYTE_ORDER_MARK, byte_slice
 
 log = logging.getLogger(__name__)
 
 _DAY_FOLDERS = "year=*/month=*/day=*"
 _DAY_FOLDER = re.compile(r"year=(\d{4})/month=(\d\d)/day=(\d\d)")
-_TEXT_SCHEMA = "value STRING, year INT, month INT, day INT"
-_LINE = ("make_date(year, month, day) AS log_date", "value AS raw_line")
+_LINE = ("make_date(INT(year), INT(month), INT(day)) AS log_date", "value AS raw_line")
 _READING_ORDER = (
     "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS step)"
 )
@@ -52,11 +51,15 @@ def day_folder(day: date) -> str:
 
 def folder_columns(day: Column) -> dict[str, Column]:
     """The zero-padded folder names of a date column."""
-    text = day.cast("string")
+
+    def padded(number: Column, width: int) -> Column:
+        text = number.cast("string")
+        return F.when(number >= 10 ** (width - 1), text).otherwise(F.lpad(text, width, "0"))
+
     return {
-        "year": F.substring_index(text, "-", 1),
-        "month": F.substring(text, -5, 2),
-        "day": F.substring(text, -2, 2),
+        "year": padded(F.year(day), 4),
+        "month": padded(F.month(day), 2),
+        "day": padded(F.day(day), 2),
     }
 
 
@@ -146,10 +149,9 @@ class RawArchive:
         for day in wanted:
             folders[bases[day]].append(f"{bases[day]}/{day_folder(day)}")
         columns = (*_LINE, f"{_READING_ORDER} AS line_id") if numbered else _LINE
-        scans = [
-            self.spark.read.schema(_TEXT_SCHEMA).option("basePath", base).text(paths)
-            for base, paths in folders.items()
-        ]
+        opened = (self.spark.read.option("basePath", base).text(folders[base]) for base in folders)
+        # Folders without any file give a scan without partition columns.
+        scans = [scan for scan in opened if "day" in scan.columns]
         if not scans:
             nothing = self.spark.range(0).selectExpr(
                 "CAST(NULL AS DATE) AS log_date", "CAST(id AS STRING) AS raw_line", "id AS line_id"
@@ -159,10 +161,17 @@ class RawArchive:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """``log_date`` and ``raw_line`` of the files that arrive, as a stream."""
-        reader = self.spark.readStream.schema(_TEXT_SCHEMA)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.text(self.root).selectExpr(*_LINE)
+        # The date is cut from the path, since partitions cannot be discovered in an empty archive.
+        folder = F.substring_index("_metadata.file_path", "/year=", -1)
+        fields = byte_slice(folder, 1, 4), byte_slice(folder, 12, 2), byte_slice(folder, 19, 2)
+        arriving = reader.text(f"{self.root}/year=????/month=??/day=??").select(
+            F.concat_ws("-", *fields).try_cast("date").alias("log_date"),
+            F.col("value").alias("raw_line"),
+        )
+        return arriving.where("log_date IS NOT NULL")
 
     def append(self, lines: DataFrame) -> None:
         """Add lines to the folders of their ``log_date``. A null line becomes an empty one.

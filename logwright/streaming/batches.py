@@ -50,7 +50,9 @@ class Batch:
         after = before.adding(rows).noting(batches=taken | {self.stream: self.number})
         if after.parts != before.parts:
             derive(after, after.since(before))
-        after.compacted(MAX_LOADS_PER_DATE, fold).commit()
+        compact = after.compacted(MAX_LOADS_PER_DATE, fold)
+        compact.commit()
+        remove_own(table.spark, after.folders - before.folders - compact.folders)
         return True
 
 

@@ -31,7 +31,9 @@ def _without_zones(table: pa.Table) -> pa.Table:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    # Times are compared as text, because Python's calendar ends with the year 9999.
+    columns = (c.cast(pa.string()) if pa.types.is_temporal(c.type) else c for c in ordered.columns)
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def _same(left, right) -> bool:
