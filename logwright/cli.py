@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.formats import BUILT_IN
-from logwright.jobs import intake, load, reprocess, retention
+from logwright.jobs import intake, load, reprocess, retention, summaries
 from logwright.jobs.adhoc import query_archive
 from logwright.jobs.late_safe import load_late_safe
 from logwright.jobs.upgrade import upgrade_metrics
@@ -65,7 +65,7 @@ class Commands:
 
     def rehearse(self) -> None:
         """Report what a load of some dates would count, without writing any table."""
-        report = load.rehearse(self._archive.read(self._dates, numbered=True), self.settings)
+        report = load.rehearse(self._archive.read(self._dates), self.settings)
         self._deliver(report.to_frame(self._spark))
 
     def correct(self) -> None:
@@ -85,6 +85,11 @@ class Commands:
         """Load dates into the metrics table in which late lines add to their window."""
         load_late_safe(self._warehouse, self._requests(), self._dates)
 
+    def summarise(self) -> None:
+        """Store the latency and client sketches of some dates, which outlive the raw logs."""
+        summaries.add_latency_summaries(self._warehouse, self._requests(), self._dates)
+        summaries.store_client_sketches(self._warehouse, self._requests())
+
     def measure(self) -> None:
         """Compute the configured aggregations per date, window and endpoint."""
         self._deliver(configured_metrics(self._requests(), self.settings.aggregations))
@@ -203,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.correct, folder)
     add(Commands.reprocess, span).add_argument("--earlier-format", choices=BUILT_IN, default="timed")
     add(Commands.late_safe, span)
+    add(Commands.summarise, span)
     add(Commands.measure, span, result)
     add(Commands.ingest, folder)
     add(Commands.retain).add_argument("--today", **day)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from logwright.operators.sketches import client_sketches, latency_summaries
+from logwright.functions.clock import is_one_of
+from logwright.operators.sketches import client_sketches, latency_summaries, merge_latency_summaries
 from logwright.schemas import TableSpec
+from logwright.sinks.table import Dates
 from logwright.sinks.warehouse import Warehouse
 
 LATENCY_SUMMARIES = TableSpec(
@@ -19,9 +21,16 @@ CLIENT_SKETCHES = TableSpec(
 )
 
 
-def store_latency_summaries(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Replace the summaries of each window date among ``requests``, which must hold it whole."""
-    warehouse.table(LATENCY_SUMMARIES).snapshot().replacing(latency_summaries(requests)).commit()
+def add_latency_summaries(warehouse: Warehouse, requests: DataFrame, dates: Dates) -> None:
+    """Merge the requests of some file dates into the summaries, late ones into earlier windows.
+
+    The table remembers which file dates it holds, and those are skipped.
+    """
+    before = warehouse.table(LATENCY_SUMMARIES).snapshot()
+    summarised = before.notes.get("log_dates", [])
+    if new := sorted(set(map(str, dates)).difference(summarised)):
+        after = before.adding(latency_summaries(requests.where(is_one_of("log_date", new))))
+        after.compacted(1, merge_latency_summaries).noting(log_dates=summarised + new).commit()
 
 
 def store_client_sketches(warehouse: Warehouse, requests: DataFrame) -> None:

@@ -16,7 +16,7 @@ WILDCARD = "<*>"
 
 # What varies between lines of one template, and what stands for it, in the order of masking.
 _MASKS = (
-    (r"(?U)\s+", " "),
+    (r"(?U)\s\s+|[^\S ]", " "),
     (r"\b\d\d?/\p{L}{3}/\d{4}:\d\d?:\d\d?:\d\d?|\b\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[\d.]+", "<time>"),
     (r"(?<=<time>) ?(?:Z|[+-]\d\d:?\d\d)", " <zone>"),
     (r'(?<= )"(?![A-Z]+ )[^"]*+"', "<quoted>"),
@@ -30,9 +30,9 @@ _WORD = r"\A\p{L}"
 _WILDCARD_RUN = r"<\*>(?:[-_. ]<\*>)++"
 
 
-def shape_of(line: Column | str) -> Column:
+def _shape_of(line: Column) -> Column:
     """A whole line with its times, addresses, paths, quoted texts and numbers masked."""
-    shape = F.make_valid_utf8(strip(line))
+    shape = line
     for pattern, placeholder in _MASKS:
         shape = F.regexp_replace(shape, pattern, placeholder)
     return shape
@@ -47,15 +47,17 @@ def line_templates(rejected: DataFrame, stored: DataFrame, variants: int = 3) ->
     lines = rejected.selectExpr("raw_line", "log_date", "1 AS rejected_lines", "0 AS stored_lines")
     lines = lines.union(stored.selectExpr("raw_line", "log_date", "0", "1")).withColumns(
         {
-            "template": shape_of("raw_line"),
+            "template": F.translate(F.make_valid_utf8(strip("raw_line")), "123456789", "0" * 9),
             "first_seen": F.col("log_date"),
             "last_seen": F.col("log_date"),
             "example": dead_letter_text(),
         }
     )
-    pieces = F.regexp_extract_all("template", F.lit(_PIECE), 0)
-    skeleton = F.xxhash64(F.transform("pieces", lambda p: F.when(p.rlike(_WORD), "a").otherwise(p)))
-    shapes = materialize(_merged(lines).withColumn("pieces", pieces).withColumn("skeleton", skeleton))
+    # Lines that differ only in their digits are merged first, so the masks run once for them all.
+    masked = _merged(_merged(lines).withColumn("template", _shape_of(F.col("template"))))
+    pieces = masked.withColumn("pieces", F.regexp_extract_all("template", F.lit(_PIECE), 0))
+    punctuation = F.transform("pieces", lambda piece: F.when(~piece.rlike(_WORD), piece).otherwise("a"))
+    shapes = materialize(pieces.withColumn("skeleton", F.xxhash64(punctuation)))
 
     words = shapes.select("skeleton", F.posexplode("pieces")).where(F.col("col").rlike(_WORD))
     varying = (

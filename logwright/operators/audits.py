@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.formats import LineFormat
+from logwright.formats import TIMED, LineFormat
 from logwright.functions.clock import is_one_of, utc_date
 from logwright.operators.parsing import DEAD_LETTER_LENGTH, REQUEST_COLUMNS, parse_lines
 from logwright.operators.ranking import with_group_minimum
 from logwright.schemas import METRIC_KEY
 from logwright.sources.deliveries import content_digest
-from logwright.workspace import materialize
+from logwright.workspace import distinct_dates, materialize
 
 
 def reconcile_counts(metrics: DataFrame, requests: DataFrame, dates: list[str]) -> DataFrame:
@@ -31,6 +31,31 @@ def reconcile_counts(metrics: DataFrame, requests: DataFrame, dates: list[str])
     return counts.where("stored_count IS DISTINCT FROM raw_count").withColumn("finding", finding)
 
 
+def correction_diff(
+    archived: DataFrame, corrected: DataFrame, line_format: LineFormat = TIMED
+) -> DataFrame:
+    """Per corrected date, the lines and the requests among them that would go or come.
+
+    Equal lines are matched copy for copy, and a null line equals an empty one.
+    """
+    earlier = archived.where(is_one_of("log_date", distinct_dates(corrected, "log_date")))
+    text = "coalesce(raw_line, '') AS raw_line"
+    sides = earlier.selectExpr("log_date", text, "1 AS was", "0 AS now").union(
+        corrected.selectExpr("log_date", text, "0", "1")
+    )
+    texts = sides.groupBy("log_date", "raw_line").agg(
+        F.expr("least(sum(was), sum(now)) AS kept"),
+        F.expr("greatest(sum(was - now), 0) AS removed"),
+        F.expr("greatest(sum(now - was), 0) AS added"),
+    )
+    judged = parse_lines(texts, line_format, times=False)
+    return judged.groupBy("log_date").agg(
+        *(F.expr(f"sum({fate}) AS lines_{fate}") for fate in ("kept", "removed", "added")),
+        F.expr("sum(IF(rejection_reason IS NULL, removed, 0)) AS requests_removed"),
+        F.expr("sum(IF(rejection_reason IS NULL, added, 0)) AS requests_added"),
+    )
+
+
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
     """Deliveries whose bytes came before, each with the earliest delivery of those bytes."""
     digests = deliveries.where("octet_length(body) > 0").select(
@@ -38,7 +63,8 @@ def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
         content_digest().alias("digest"),
         F.expr("BIGINT(octet_length(body)) AS size_bytes"),
     )
-    paired = with_group_minimum(materialize(digests), ["digest"], F.col("copy"), "original")
+    digests = materialize(digests)
+    paired = with_group_minimum(digests, ["digest"], F.col("copy"), "original", digests.count())
     delay = "unix_micros(copy.delivered_at) - unix_micros(original.delivered_at)"
     return paired.where("copy.file_id != original.file_id").selectExpr(
         "copy.file_id",

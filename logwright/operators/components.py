@@ -18,29 +18,33 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     ordered = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(ordered.where("high != low").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    while True:
+        ends, unsettled = _progress(edges)
+        if not unsettled:
+            return edges.toDF("node", "root")
+        edges = materialize(_small_star(_large_star(edges, ends), ends))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = "array(named_struct('node', high, 'other', low), named_struct('node', low, 'other', high))"
-    return edges.selectExpr(f"inline({ends})")
+    return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) > 1 AND min(other) < node AS open"))
-    return nodes.where("open").isEmpty()
+def _progress(edges: DataFrame) -> tuple[int, int]:
+    """The number of edge ends, and of nodes that have a smaller neighbour and another one too."""
+    nodes = _both_ways(edges).groupBy("node").agg(
+        F.expr("count(*) AS degree"), F.expr("min(other) AS smallest")
+    )
+    return nodes.selectExpr("sum(degree)", "count_if(degree > 1 AND smallest < node)").first()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, ends: int) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
-    around = with_group_minimum(_both_ways(edges), ["node"], F.col("other"), "smallest")
-    return around.where("other > node").selectExpr("other AS high", "least(node, smallest) AS low")
+    around = with_group_minimum(_both_ways(edges), ["node"], F.col("other"), "smallest", ends)
+    larger = around.where("other > node")
+    return larger.selectExpr("other AS high", "least(node, smallest) AS low").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, ends: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    below = with_group_minimum(edges, ["high"], F.col("low"), "smallest")
+    below = with_group_minimum(edges, ["high"], F.col("low"), "smallest", ends)
     return below.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()

@@ -7,6 +7,7 @@ from logwright.functions.clock import DAY, midnight_seconds
 from logwright.functions.measures import percent, rounded_percent
 from logwright.operators.parsing import EMPTY_LINE, PATTERN_MISMATCH, rejects_of
 from logwright.operators.ranking import number_rows
+from logwright.schemas import METRIC_KEY
 
 # Severity bands and the rejected percentage above which each begins, worst first.
 HEALTH_BANDS = {"critical": 50, "format_change": 15, "investigate": 5}
@@ -111,24 +112,23 @@ def delivery_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(health: DataFrame, metrics: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Per date: the lines that came in, and what was made of them for the stored tables."""
-    coverage = metrics.groupBy("log_date").agg(
-        F.expr("count(*) AS metric_rows"),
+def run_summary(parsed: DataFrame, ranked_clients: int) -> DataFrame:
+    """Per date: the lines that came in, and how many rows they make for the stored tables.
+
+    One pass groups the lines both by metric key and by client.
+    """
+    by_key, by_client = ("log_date", *METRIC_KEY), ("log_date", "ip")
+    groups = parsed.groupingSets([by_key, by_client], *by_key, "ip").agg(
+        F.expr("IF(grouping(ip) = 1, count(*), 0) AS lines")
+    )
+    ingested, rejected = F.sum("lines"), F.expr("sum(IF(endpoint IS NULL, lines, 0))")
+    return groups.groupBy("log_date").agg(
+        ingested.alias("lines_ingested"),
+        (ingested - rejected).alias("lines_parsed"),
+        rejected.alias("lines_rejected"),
+        rounded_percent(rejected, ingested).alias("rejected_pct"),
+        F.expr("count(endpoint) AS metric_rows"),
+        F.expr(f"least(count(ip), {ranked_clients}) AS top_ips_tracked"),
         F.expr("count(DISTINCT endpoint) AS endpoints_tracked"),
         F.expr("count(DISTINCT window_start) AS windows_tracked"),
     )
-    ranked = ranking.groupBy("log_date").agg(F.expr("count(*) AS top_ips_tracked"))
-    made = ("metric_rows", "top_ips_tracked", "endpoints_tracked", "windows_tracked")
-    return (
-        health.join(coverage, "log_date", "left")
-        .join(ranked, "log_date", "left")
-        .selectExpr(
-            "log_date",
-            "total_lines AS lines_ingested",
-            "valid_lines AS lines_parsed",
-            "rejected_lines AS lines_rejected",
-            "rejected_pct",
-            *(f"coalesce({name}, 0) AS {name}" for name in made),
-        )
-    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwright.functions.clock import DAY, HOUR
+from logwright.functions.clock import DAY, HOUR, utc_date
 from logwright.functions.measures import RELIABLE_SAMPLE, error_requests, hundredths, percent
 
 _HOUR_MICROS = HOUR * 1_000_000
@@ -119,3 +119,23 @@ def latency_trend(metrics: DataFrame, now: datetime, days_ahead: int = 30) -> Da
         "(mean_y - slope * mean_t) / 100 AS current_ms",
         f"(mean_y + slope * ({days_ahead * day} - mean_t)) / 100 AS projected_ms",
     )
+
+
+def error_budget(metrics: DataFrame, allowed_pct: float = 1, period_days: int = 28) -> DataFrame:
+    """Per UTC date and endpoint, server errors as a multiple of the ``allowed_pct`` of requests.
+
+    ``burn_rate`` covers the date and ``budget_used`` the period that it ends. Above 1 is too many.
+    """
+    days = metrics.groupBy(utc_date("window_start").alias("window_date"), "endpoint").agg(
+        F.expr("sum(request_count) AS request_count"),
+        F.expr("sum(IF(status_category = '5xx', request_count, 0)) AS server_errors"),
+    )
+    by_date = Window.partitionBy("endpoint").orderBy(F.unix_date("window_date"))
+    period = by_date.rangeBetween(1 - period_days, 0)
+    errors, requests = F.col("server_errors"), F.col("request_count")
+    period_pct = percent(F.sum(errors).over(period), F.sum(requests).over(period))
+    return days.select(
+        "*",
+        (percent(errors, requests) / allowed_pct).alias("burn_rate"),
+        (period_pct / allowed_pct).alias("budget_used"),
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.functions.clock import DAY
+from logwright.functions.clock import DAY, HOUR, utc_date, utc_floor
 from logwright.functions.measures import is_error
 from logwright.operators.percentiles import latency_percentiles, tally_with_distinct
 
@@ -14,6 +14,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _SPAN_BYTES = 96
 _SALTS = 16
 
+_MICROS = 1_000_000
+
 
 def failed_requests(requests: DataFrame, incidents: DataFrame, now: datetime) -> DataFrame:
     """The errors that each incident covers. An incident that is still open lasts until ``now``."""
@@ -42,10 +44,34 @@ def incident_impact(requests: DataFrame, incidents: DataFrame, now: datetime) ->
     return impact.fillna(0, [name for name in impact.columns if not name.endswith("_ms")])
 
 
+def outage_coverage(
+    requests: DataFrame, incidents: DataFrame, now: datetime, min_errors: int = 5, min_pct: int = 20
+) -> DataFrame:
+    """UTC hours in which an endpoint had many server errors, with the incidents that overlap them.
+
+    An ``incident_count`` of 0 is an outage that nobody reported.
+    """
+    hours = requests.groupBy(utc_floor("timestamp", HOUR).alias("timestamp"), "endpoint").agg(
+        F.expr("count(*) AS request_count"), F.expr("count_if(status_code >= 500) AS server_errors")
+    )
+    outages = hours.where(
+        f"server_errors >= {min_errors} AND server_errors * 100 >= request_count * {min_pct}"
+    )
+    return (
+        _covered(outages, _spans(incidents, now, days_back=[0]), HOUR * _MICROS, "left")
+        .groupBy(*outages.columns)
+        .agg(
+            F.count("incident_id").alias("incident_count"),
+            F.min("incident_id").alias("first_incident_id"),
+        )
+        .withColumnRenamed("timestamp", "hour_start")
+    )
+
+
 def _spans(incidents: DataFrame, now: datetime, days_back: list[int]) -> DataFrame:
     """One row for each UTC day that an incident's span touches, with the span in microseconds."""
     shifted = incidents.withColumn("days_back", F.explode(F.lit(days_back)))
-    shift = F.col("days_back") * (DAY * 1_000_000)
+    shift = F.col("days_back") * (DAY * _MICROS)
     spans = shifted.select(
         "incident_id",
         "days_back",
@@ -53,25 +79,24 @@ def _spans(incidents: DataFrame, now: datetime, days_back: list[int]) -> DataFra
         (F.unix_micros("started_at") - shift).alias("_from"),
         (F.unix_micros(F.coalesce("ended_at", F.lit(now))) - shift).alias("_until"),
     )
-    days = F.expr(f"sequence({_day_of('_from')}, {_day_of('_until')})")
-    return spans.where("_from < _until").withColumn("_span_day", F.explode(days))
-
+    first, last = (F.unix_date(utc_date(F.timestamp_micros(end))) for end in ("_from", "_until"))
+    return spans.where("_from < _until").withColumn("_day", F.explode(F.sequence(first, last)))
 
-def _day_of(microseconds: str) -> str:
-    return f"{microseconds} DIV {DAY * 1_000_000}"
 
+def _covered(rows: DataFrame, spans: DataFrame, lasting: int = 1, how: str = "inner") -> DataFrame:
+    """Join rows to the spans that they overlap. Each is ``lasting`` microseconds, within one day.
 
-def _covered(requests: DataFrame, spans: DataFrame) -> DataFrame:
-    """A range join, made an equi-join on day and endpoint so that it never compares all pairs.
-
-    Each request looks for spans twice: under its endpoint, and under null for the whole site.
+    This range join is made an equi-join on day and endpoint, so it never compares all pairs. Each
+    row looks for spans twice: under its endpoint, and under null for the whole site.
     """
-    probes = requests.withColumn("_probe", F.expr("explode(array(endpoint, NULL))"))
-    matches = f"""_probe <=> _scope AND {_day_of("unix_micros(timestamp)")} = _span_day
-                  AND unix_micros(timestamp) >= _from AND unix_micros(timestamp) < _until"""
-    size = spans.selectExpr(f"sum({_SPAN_BYTES} + 2 * coalesce(octet_length(_scope), 0))").first()[0]
-    if (size or 0) <= BROADCAST_BYTES:
-        return probes.join(F.broadcast(spans), F.expr(matches))
-    salted_probes = probes.withColumn("_salt", F.expr(f"pmod(hash(timestamp, ip), {_SALTS})"))
-    salted_spans = spans.withColumn("_span_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return salted_probes.join(salted_spans.hint("merge"), F.expr(f"{matches} AND _salt = _span_salt"))
+    probes = rows.withColumn("_probe", F.expr("explode(array(endpoint, NULL))"))
+    overlaps = (F.unix_date(utc_date("timestamp")) == F.col("_day")) & F.expr(
+        f"""_probe <=> _scope
+            AND unix_micros(timestamp) + {lasting} > _from AND unix_micros(timestamp) < _until"""
+    )
+    span_bytes = f"{_SPAN_BYTES} + 2 * coalesce(octet_length(_scope), 0)"
+    if spans.selectExpr(f"coalesce(sum({span_bytes}), 0)").first()[0] <= BROADCAST_BYTES:
+        return probes.join(F.broadcast(spans), overlaps, how)
+    salted = probes.withColumn("_salt", F.expr(f"pmod(hash(timestamp), {_SALTS})"))
+    copies = spans.withColumn("_copy", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted.join(copies.hint("merge"), overlaps & F.expr("_salt = _copy"), how)

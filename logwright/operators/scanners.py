@@ -28,7 +28,7 @@ def scanner_groups(requests: DataFrame) -> DataFrame:
     The probers of an endpoint are linked to the smallest of them only, never pair by pair.
     """
     probed = materialize(probes(requests))
-    links = with_group_minimum(probed, ["endpoint"], F.col("ip"), "first_ip")
+    links = with_group_minimum(probed, ["endpoint"], F.col("ip"), "first_ip", probed.count())
     roots = connected_components(links.select("ip", "first_ip")).toDF("ip", "root")
     members = (
         probed.groupBy("ip")

@@ -39,10 +39,19 @@ def latency_summaries(requests: DataFrame) -> DataFrame:
     """Per window and endpoint, a map from logarithmic latency bucket to count. Such maps add up."""
     latency = hundredths(LATENCY)
     bucket = F.when(latency > 0, F.rint(F.log(BUCKET_GROWTH, latency))).otherwise(_ZERO_BUCKET)
-    counts = requests.groupBy("window_start", "endpoint", bucket.cast("int").alias("bucket")).count()
-    return counts.groupBy("window_start", "endpoint").agg(
-        F.expr("map_from_entries(collect_list(struct(bucket, count))) AS buckets")
-    )
+    return _summarise(requests.withColumns({"bucket": bucket.cast("int"), "count": F.lit(1)}))
+
+
+def merge_latency_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary for each window and endpoint that has several."""
+    return _summarise(summaries.select("*", F.explode("buckets").alias("bucket", "count")))
+
+
+def _summarise(counts: DataFrame) -> DataFrame:
+    keys = ("window_start", "endpoint")
+    per_bucket = counts.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
+    buckets = F.map_from_entries(F.collect_list(F.struct("bucket", "count")))
+    return per_bucket.groupBy(*keys).agg(buckets.alias("buckets"))
 
 
 def daily_latency(summaries: DataFrame, percents: Sequence[int] = (95,)) -> DataFrame:

@@ -13,17 +13,19 @@ from logwright.plans import (
     loads,
     maintenance,
     metrics,
+    operations,
     parsing,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (parsing, metrics, clients, dashboards, estimates, archive, loads, maintenance, streams)
+_READING = (parsing, metrics, clients, dashboards, operations, estimates)
+_WRITING = (archive, loads, maintenance, streams)
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in _MODULES
+    for module in _READING + _WRITING
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

@@ -9,6 +9,7 @@ from logwright.models.forecast import forecast_week
 from logwright.operators import sketches
 from logwright.plans import inputs
 from logwright.sources.datasets import read_dataset
+from logwright.workspace import distinct_dates
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def mergeable_latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily p95 latency per endpoint, merged from stored hourly summaries."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    summaries.store_latency_summaries(warehouse, inputs.requests(spark, data_dir))
+    dates = distinct_dates(read_dataset(spark, data_dir, "access_lines"), "log_date")
+    summaries.add_latency_summaries(warehouse, inputs.requests(spark, data_dir), dates)
     return sketches.daily_latency(warehouse.read(summaries.LATENCY_SUMMARIES))
 
 

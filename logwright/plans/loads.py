@@ -1,6 +1,6 @@
 """Loads into the three result tables: one table at a time, whole runs, reruns and recovery."""
 
-from contextlib import suppress
+import logging
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from logwright.formats import TIMED, TIMED_OR_EXTENDED
 from logwright.jobs import load, reprocess
+from logwright.jobs.reports import report_table
 from logwright.operators.clients import top_clients
 from logwright.operators.dashboards import for_display
 from logwright.operators.metrics import window_metrics
-from logwright.operators.parsing import dead_letter_text
 from logwright.operators.table_checks import compare_states, contents_by_date
 from logwright.plans import inputs
 from logwright.plans.inputs import RESULT_TABLES, RUN_TIME
@@ -22,7 +22,9 @@ from logwright.sinks.database import Database, in_memory_database
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources.archive import RawArchive
 from logwright.sources.datasets import read_dataset
-from logwright.workspace import new_folder, scratch_tables, together, write_and_read
+from logwright.workspace import new_folder, together, write_and_read
+
+log = logging.getLogger(__name__)
 
 NEXT_RUN_TIME = RUN_TIME + timedelta(days=1)
 
@@ -37,14 +39,7 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_new_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dead letters after the new ones of all dates with a valid line are added."""
     warehouse = inputs.new_warehouse(spark, data_dir, REJECTED_LOGS)
-    narrow = inputs.parsed_lines(spark, data_dir, times=False).select(
-        "line_id",
-        "log_date",
-        "rejection_reason",
-        F.when(F.isnotnull("rejection_reason"), dead_letter_text()).alias("raw_line"),
-    )
-    with scratch_tables(spark) as save:
-        warehouse.stage_dead_letters(load.dead_letters_to_store(save(narrow)), RUN_TIME).commit()
+    load.load_dead_letters(read_dataset(spark, data_dir, "access_lines"), warehouse, RUN_TIME)
     return warehouse.read(REJECTED_LOGS)
 
 
@@ -59,7 +54,7 @@ def quarantine_unstorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the results of all dates, and list each limit that a set-aside row breaks."""
     warehouse = inputs.new_warehouse(spark, data_dir)
     with load.results_of(read_dataset(spark, data_dir, "access_lines")) as results:
-        load.store(results._replace(dead_letters=results.rejects), warehouse, RUN_TIME)
+        load.store(results, warehouse, RUN_TIME)
     no_window = ("CAST(NULL AS TIMESTAMP)", "CAST(NULL AS STRING)")
     identities = (
         ("endpoint AS subject", "window_start", "status_category"),
@@ -132,8 +127,10 @@ def resume_after_stop(
     earlier = [day for day in archive.dates() if day < stopped_from]
     later = [day for day in archive.dates() if day >= stopped_from]
     load.load_dates(archive, warehouse, earlier, run_time=RUN_TIME)
-    with suppress(load.LoadStopped):
-        load.load_dates(archive, warehouse, later, should_stop=REJECTED_LOGS.name.__eq__)
+    try:
+        load.load_dates(archive, warehouse, later, should_stop=lambda name: name != "hourly_metrics")
+    except load.LoadStopped as failure:
+        log.error("the load failed, as rehearsed: %s", failure)
     at_stop = contents_by_date(_tables(warehouse))
 
     reopened = Warehouse(spark, warehouse.root)
@@ -156,11 +153,12 @@ def reprocess_format_change(spark: SparkSession, data_dir: str) -> DataFrame:
     gains, second = reprocess.reprocess_format_change(
         archive, warehouse, archive.dates(), TIMED, fixed, NEXT_RUN_TIME
     )
-    metric_rows = {day.log_date: day.metric_rows for day in first.days + second.days}
-    return spark.createDataFrame(
-        [(*gain, gain.valid_after > gain.valid_before, metric_rows[gain.log_date]) for gain in gains],
-        """log_date DATE, valid_before BIGINT, valid_after BIGINT, still_rejected BIGINT,
-           reprocessed BOOLEAN, metric_rows BIGINT""",
+    latest = {day.log_date: day for day in first.days + second.days}
+    counts = report_table(spark, load.DayReport, [*latest.values()])
+    return (
+        report_table(spark, reprocess.FormatGain, gains)
+        .withColumn("reprocessed", F.expr("valid_after > valid_before"))
+        .join(counts.select("log_date", "metric_rows"), "log_date")
     )
 
 

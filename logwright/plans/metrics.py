@@ -1,6 +1,6 @@
 """Traffic and latency metrics computed from raw lines."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,6 @@ from logwright.settings import Settings
 from logwright.sources.datasets import read_dataset
 from logwright.workspace import distinct_dates
 
-# Incidents that are still open count as lasting until this time.
-REPORT_TIME = datetime(2024, 4, 1, tzinfo=UTC)
-
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, error rate, mean and p95 latency and bytes per hour, endpoint and status class."""
@@ -85,7 +82,7 @@ def slowest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed requests within each incident, with their clients and servers."""
     tickets = read_dataset(spark, data_dir, "incidents")
-    failed = incidents.failed_requests(inputs.requests(spark, data_dir), tickets, REPORT_TIME)
+    failed = incidents.failed_requests(inputs.requests(spark, data_dir), tickets, inputs.REPORT_TIME)
     request = ("timestamp", "ip", "method", "endpoint", "status_code", "response_time_ms")
     return failed.select("incident_id", "line_id", "server_name", *request)
 
@@ -93,4 +90,4 @@ def incident_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's errors, affected clients and p95 latency, against the day before."""
     tickets = read_dataset(spark, data_dir, "incidents")
-    return incidents.incident_impact(inputs.requests(spark, data_dir), tickets, REPORT_TIME)
+    return incidents.incident_impact(inputs.requests(spark, data_dir), tickets, inputs.REPORT_TIME)

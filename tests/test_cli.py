@@ -7,7 +7,9 @@ import pytest
 
 from logwright import cli
 from logwright.formats import TIMED
+from logwright.jobs import summaries
 from logwright.jobs.late_safe import LATE_SAFE_METRICS
+from logwright.operators.sketches import daily_latency, rolling_clients
 from logwright.schemas import DAILY_METRICS, HOURLY_METRICS, REJECTED_LOGS, TOP_IPS
 from logwright.settings import Settings
 from logwright.sinks.database import Database, in_memory_database
@@ -124,6 +126,17 @@ def test_ingested_files_reach_streams_and_late_safe_loads(run, tmp_path, warehou
     assert sum(values(warehouse.read(LATE_SAFE_METRICS), "late_count")) == 1
 
 
+def test_summaries_take_each_date_once_and_merge_late_lines(run, archive, warehouse):
+    assert run("summarise") == 0
+    put_file(archive, NEXT_DAY, GOLDEN_DAY[:1])
+    assert run("summarise") == 0
+    stored = warehouse.read(summaries.LATENCY_SUMMARIES)
+    assert stored.count() == 2
+    assert rows(daily_latency(stored), "endpoint", "request_count") == [("/a", 7), ("/b", 2)]
+    clients = rolling_clients(warehouse.read(summaries.CLIENT_SKETCHES))
+    assert rows(clients)[-1] == (NEXT_DAY, "/a", 1, 1, 3)
+
+
 def test_measures_and_named_queries_are_printed(run, awkward_dir, capsys):
     assert run("measure", aggregations=[{"name": "sent", "func": "sum", "column": "bytes"}]) == 0
     assert "1050" in capsys.readouterr().out

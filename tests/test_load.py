@@ -63,7 +63,7 @@ def test_the_daily_run_takes_yesterday_in_utc_and_reports_its_counts(archive, wa
     report = load.daily_run(archive, warehouse, run_time=evening_before)
     assert report.days == [(DAY, "loaded", 12, 8, 4, 33.33, 4, 3, 2, 2)]
     assert f"run {report.run_id}: 1 of 1 dates passed in" in caplog.text
-    assert load.rehearse(archive.read(numbered=True)).days == report.days
+    assert load.rehearse(archive.read()).days == report.days
 
 
 def test_a_rerun_only_restamps_metrics_and_ranking(archive, sink):

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from logwright.operators import ranking
 from logwright.operators.components import connected_components
 from logwright.operators.ranking import number_rows, with_group_minimum
 from tests.samples import rows
@@ -35,11 +36,16 @@ def test_rows_are_numbered_across_partitions(skewed, many_partitions):
     assert number_rows(frame.where("false"), ["value"], ["key"]).isEmpty()
 
 
-def test_every_row_learns_its_groups_minimum(skewed, many_partitions):
+@pytest.fixture(params=[10**6, 100], ids=["whole groups", "salted groups"])
+def any_task_size(request, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", request.param)
+
+
+def test_every_row_learns_its_groups_minimum(skewed, many_partitions, any_task_size):
     pairs, frame = skewed
     least = dict(reversed(pairs))
     expected = [(key, value, least[key]) for key, value in pairs]
-    assert rows(with_group_minimum(frame, ["key"], F.col("value"), "least")) == expected
+    assert rows(with_group_minimum(frame, ["key"], F.col("value"), "least", len(pairs))) == expected
 
 
 def _by_flooding(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -50,7 +56,7 @@ def _by_flooding(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return sorted(pair for pair in root.items() if pair[0] != pair[1])
 
 
-def test_components_of_chains_hubs_and_tangles(spark):
+def test_components_of_chains_hubs_and_tangles(spark, any_task_size):
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 1300), 300)
     edges = [
