@@ -29,6 +29,8 @@ from logwright.streaming import alerts, lines, metrics
 
 log = logging.getLogger(__name__)
 
+JOB_FAILURES = (load.LoadHalted, load.LoadStopped, retention.IncompleteCopy, MissingDatesError)
+
 STREAMS = {
     "routing": lines.start_routing,
     "dead-letters": lines.start_dead_letters,
@@ -206,7 +208,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.backfill, span)
     add(Commands.rehearse, span, result)
     add(Commands.correct, folder)
-    add(Commands.reprocess, span).add_argument("--earlier-format", choices=BUILT_IN, default="timed")
+    earlier = {"choices": BUILT_IN, "default": "timed", "help": "the format of the earlier loads"}
+    add(Commands.reprocess, span).add_argument("--earlier-format", **earlier)
     add(Commands.late_safe, span)
     add(Commands.summarise, span)
     add(Commands.measure, span, result)
@@ -232,7 +235,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("logwright").setLevel(logging.INFO)
     try:
         options.command(Commands(options))
-    except (load.LoadHalted, load.LoadStopped, retention.IncompleteCopy, MissingDatesError) as error:
+    except JOB_FAILURES as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     except (ValueError, FileNotFoundError) as error:

@@ -5,9 +5,6 @@ fields stand at fixed positions, which makes it much cheaper to read than with a
 Whatever follows the offset is ignored.
 """
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,9 +96,3 @@ def utc_hour(instant: Column | str) -> Column:
 def midnight_seconds(day: Column | str) -> Column:
     """The epoch second at which a date begins in UTC."""
     return F.unix_date(day).cast("bigint") * DAY
-
-
-def is_one_of(date_column: str, dates: Iterable[date | str]) -> Column:
-    """Whether a date column holds one of ``dates``, as a filter that reaches the scan."""
-    literals = ", ".join(f"DATE '{day}'" for day in dates)
-    return F.expr(f"{date_column} IN ({literals})" if literals else "false")

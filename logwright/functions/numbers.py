@@ -22,7 +22,7 @@ def read_number(text: Column) -> Column:
 
 
 def seconds_to_ms(text: Column, number: Column) -> Column:
-    """Milliseconds to two decimals, halves to even, for a text that ``read_number`` made ``number``.
+    """Milliseconds to two decimals, halves to even. ``number`` is ``read_number(text)``.
 
     Rounding works on the decimal text, because a double cannot tell whether a value lies exactly
     on a half. Digits that do not fit a Spark decimal are folded into one, which keeps the value on

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.formats import TIMED, LineFormat
-from logwright.functions.clock import is_one_of, utc_date
+from logwright.functions.clock import utc_date
+from logwright.functions.pruning import is_one_of
 from logwright.operators.parsing import parse_lines
 from logwright.schemas import TableSpec
+from logwright.sinks.table import Snapshot
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources import deliveries as files
 from logwright.sources.archive import RawArchive
@@ -74,11 +76,12 @@ def decide_outcomes(inspected: DataFrame) -> DataFrame:
     Winners are found by aggregation and joined back on their unique id, so a flood of copies of
     one file puts no load on any single task.
     """
-    arrival = "struct(delivered_at, file_id, object_key)"
-    originals = inspected.where("defect IS NULL").groupBy("digest").agg(F.expr(f"min({arrival}) AS f"))
-    newest = originals.groupBy("f.object_key").agg(F.expr("max(f).file_id AS file_id"))
+    earliest = F.expr("min(struct(delivered_at, file_id, object_key)) AS first")
+    originals = inspected.where("defect IS NULL").groupBy("digest").agg(earliest).select("first.*")
+    latest = F.expr("max(struct(delivered_at, file_id)).file_id AS file_id")
+    newest = originals.groupBy("object_key").agg(latest)
     return (
-        inspected.join(originals.selectExpr("f.file_id", "true AS original"), "file_id", "left")
+        inspected.join(originals.selectExpr("file_id", "true AS original"), "file_id", "left")
         .join(newest.selectExpr("file_id", "true AS newest"), "file_id", "left")
         .selectExpr(
             *inspected.columns,
@@ -105,11 +108,12 @@ def ingest(
     spark = warehouse.spark
     ledger = warehouse.table(LEDGER).snapshot()
     known = ledger.read()
-    if deliveries.select("file_id").join(known, "file_id", "left_anti").isEmpty():
+    unseen = deliveries.join(known, "file_id", "left_anti")
+    if (since := _first_delivery(unseen)) is None:
         log.info("intake: no new deliveries")
         return known
 
-    fresh = inspect_files(deliveries.join(known, "file_id", "left_anti"), line_format)
+    fresh = inspect_files(_delivered_since(unseen, since), line_format)
     everything = known.withColumnRenamed("outcome", "earlier").unionByName(fresh, True)
     decided = materialize(decide_outcomes(materialize(everything)))
     changed = decided.where("outcome IS DISTINCT FROM earlier")
@@ -120,7 +124,8 @@ def ingest(
     entries = decided.where(is_one_of("delivery_date", delivery_dates))
 
     def with_bodies(chosen: DataFrame) -> DataFrame:
-        return deliveries.join(chosen.drop("object_key", "delivered_at"), "file_id")
+        recent = _delivered_since(deliveries, _first_delivery(chosen))
+        return recent.join(chosen.drop("object_key", "delivered_at"), "file_id")
 
     def file_lines() -> None:
         archived = decided.where(is_one_of("log_date", log_dates)).where(f"outcome = '{ARCHIVED}'")
@@ -128,19 +133,27 @@ def ingest(
         lines = bodies.select("log_date", F.explode(files.body_lines()).alias("raw_line"))
         archive.put(lines, log_dates)
 
-    refused = with_bodies(entries.where(f"outcome != '{ARCHIVED}'"))
-    _, *staged = together(
-        spark,
-        file_lines,
-        lambda: warehouse.table(REFUSED_FILES).snapshot().without(delivery_dates).adding(refused),
-        lambda: ledger.replacing(entries),
-    )
+    def set_aside() -> Snapshot:
+        refused = with_bodies(entries.where(f"outcome != '{ARCHIVED}'"))
+        return warehouse.table(REFUSED_FILES).snapshot().without(delivery_dates).adding(refused)
+
+    _, *staged = together(spark, file_lines, set_aside, lambda: ledger.replacing(entries))
     for snapshot in staged:
         snapshot.commit()
     log.info("intake: wrote %d dates of the archive", len(log_dates))
     return warehouse.read(LEDGER)
 
 
+def _first_delivery(deliveries: DataFrame) -> int | None:
+    return deliveries.selectExpr("min(unix_micros(delivered_at))").first()[0]
+
+
+def _delivered_since(deliveries: DataFrame, microsecond: int | None) -> DataFrame:
+    """A filter that reaches the scan, so that the bodies of older deliveries are not read."""
+    since = F.timestamp_micros(F.lit(microsecond).cast("bigint"))
+    return deliveries.where(F.col("delivered_at") >= since)
+
+
 def split_and_report(deliveries: DataFrame, report_path: str) -> DataFrame:
     """The numbered lines of all UTF-8 deliveries. The others are listed at ``report_path``."""
     if undecodable := write_and_read(files.undecodable_files(deliveries), report_path).count():

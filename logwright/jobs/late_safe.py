@@ -11,14 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.functions.clock import is_one_of, utc_date
+from logwright.functions.clock import utc_date
 from logwright.functions.measures import byte_total
+from logwright.functions.pruning import distinct_dates, in_same_windows, is_one_of
 from logwright.operators.metrics import metrics_of_tallies
 from logwright.operators.percentiles import LATENCY, tally
 from logwright.schemas import METRIC_KEY, TableSpec
 from logwright.sinks.table import Snapshot
 from logwright.sinks.warehouse import Warehouse
-from logwright.workspace import distinct_dates
 
 _KEY = {"window_start": "TIMESTAMP", "endpoint": "STRING", "status_category": "STRING"}
 _SUMS = {"total_bytes": "BIGINT", "late_count": "BIGINT"}
@@ -88,9 +88,10 @@ def refresh_metrics(
     before = warehouse.table(LATE_SAFE_METRICS).snapshot()
     pairs = touched.select(_SIBLINGS).distinct()
     known = set(window_dates).intersection(before.dates)
-    needed = tallies.read(set(window_dates) - known).unionByName(
-        tallies.read(known).join(pairs, _SIBLINGS, "left_semi")
-    )
+    needed = tallies.read(set(window_dates) - known)
+    if known:
+        revisited = in_same_windows(tallies.read(known), touched).join(pairs, _SIBLINGS, "semi")
+        needed = needed.unionByName(revisited)
     fresh = metrics_of_tallies(needed, scope=(), late_count=F.sum("late_count"))
     untouched = before.read(known).join(pairs, _SIBLINGS, "left_anti")
     before.without(known).adding(untouched.unionByName(fresh)).commit()

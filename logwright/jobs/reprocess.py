@@ -12,11 +12,13 @@ from logwright.formats import TIMED, LineFormat
 from logwright.functions.clock import utc_date, utc_hour
 from logwright.jobs.load import RunReport, load_dates
 from logwright.operators.parsing import parse_lines
+from logwright.session import overridden
 from logwright.settings import Settings
 from logwright.sinks.base import Sink
 from logwright.sources.archive import RawArchive, folder_columns, write_text
 
 UNKNOWN_HOUR = "unknown"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _HOURLY_SCHEMA = "raw_line STRING, year STRING, month STRING, day STRING, hour STRING"
 
 
@@ -46,7 +48,9 @@ def format_gains(lines: DataFrame, old: LineFormat, fixed: LineFormat) -> list[F
         "log_date", "raw_line", "rejection_reason IS NULL AS was_valid"
     )
     counts = parse_lines(before, fixed, times=False).groupBy("log_date").agg(
-        F.count_if("was_valid"), F.count_if(F.isnull("rejection_reason")), F.count("rejection_reason")
+        F.expr("count_if(was_valid)"),
+        F.expr("count_if(rejection_reason IS NULL)"),
+        F.expr("count(rejection_reason)"),
     )
     return sorted(FormatGain(*row) for row in counts.collect())
 
@@ -77,7 +81,9 @@ def write_hourly_layout(lines: DataFrame, root: str, line_format: LineFormat = T
         F.coalesce(hour, F.lit(UNKNOWN_HOUR)).alias("hour"),
     )
     folders = folder_columns(F.col("date")) | {"hour": F.col("hour")}
-    write_text(placed.hint("rebalance", "date", "hour"), root, folders)
+    # Small hours cost by their number of files, so they must not be merged into few tasks by size.
+    with overridden(lines.sparkSession, _SMALLEST_TASK, "1k"):
+        write_text(placed.hint("rebalance", "date", "hour"), root, folders)
 
 
 def read_hourly_layout(spark: SparkSession, root: str) -> DataFrame:

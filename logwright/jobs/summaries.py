@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from logwright.functions.clock import is_one_of
+from logwright.functions.pruning import is_one_of
 from logwright.operators.sketches import client_sketches, latency_summaries, merge_latency_summaries
 from logwright.schemas import TableSpec
 from logwright.sinks.table import Dates

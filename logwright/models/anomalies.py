@@ -26,9 +26,8 @@ def anomaly_scores(requests: DataFrame) -> DataFrame:
     same date, so an outage makes nobody suspect, and each client counts once in it, so the busiest
     one cannot define it.
     """
-    days = materialize(behaviour(requests, ["log_date", "ip"]).select(
-        "log_date", "ip", "request_count", *SIGNALS
-    ))
+    columns = ("log_date", "ip", "request_count")
+    days = materialize(behaviour(requests, ["log_date", "ip"]).select(*columns, *SIGNALS))
     normal = days.groupBy("log_date").agg(
         F.expr("avg(ln(request_count)) AS normal_volume"),
         F.expr("greatest(stddev_pop(ln(request_count)), 0.5) AS volume_spread"),
@@ -40,7 +39,7 @@ def anomaly_scores(requests: DataFrame) -> DataFrame:
     # One short row per calendar date is always small enough to broadcast.
     return (
         days.join(F.broadcast(normal), "log_date")
-        .selectExpr("log_date", "ip", "request_count", *(f"{s} AS {n}" for n, s in surprises.items()))
+        .selectExpr(*columns, *(f"{size} AS {name}" for name, size in surprises.items()))
         .withColumn("anomaly_score", F.expr(" + ".join(surprises)))
         .withColumn("main_signal", F.expr(f"IF(anomaly_score > 0, greatest({named}).name, NULL)"))
         .drop(*surprises)

@@ -65,7 +65,7 @@ def score_bots(requests: DataFrame, labels: DataFrame, test_from: datetime) -> B
     if test_bots and test_humans:
         held_out = scores.where("split = 'test'").selectExpr("DOUBLE(label) AS label", "bot_score")
         auc = BinaryClassificationEvaluator(rawPredictionCol="bot_score").evaluate(held_out)
-    log.info("bot scores: ROC AUC %s on %d bots and %d humans held out", auc, test_bots, test_humans)
+    log.info("bot scores: ROC AUC %s on %d unseen bots and %d humans", auc, test_bots, test_humans)
     return BotScores(scores, test_bots, test_humans, auc)
 
 

@@ -19,11 +19,11 @@ def forecast_week(metrics: DataFrame, start: datetime, half_life_days: float = 2
     Only earlier rows are learned from, recent days more than old ones. A day on which the whole
     site has no row is taken as a gap in the records, not as a day without traffic.
     """
-    offset = F.floor((F.unix_seconds("window_start") - F.unix_seconds(F.lit(start))) / HOUR)
+    first_second = F.unix_seconds(F.lit(start))
+    offset = F.floor((F.unix_seconds("window_start") - first_second) / HOUR)
+    recency = f"greatest(pow(2, floor(offset / 24) / {half_life_days}D), 1E-9)"
     hours = metrics.select("endpoint", "request_count", offset.alias("offset")).selectExpr(
-        "*",
-        f"INT(pmod(offset, {WEEK})) AS slot",
-        f"IF(offset < 0, greatest(pow(2, floor(offset / 24) / {half_life_days}D), 1E-9), 0) AS weight",
+        "*", f"INT(pmod(offset, {WEEK})) AS slot", f"IF(offset < 0, {recency}, 0) AS weight"
     )
     exposure, site_load = _site_history(hours.where("offset < 0"))
 
@@ -63,7 +63,7 @@ def forecast_week(metrics: DataFrame, start: datetime, half_life_days: float = 2
     )
     return means.select(
         "endpoint",
-        F.timestamp_seconds(F.unix_seconds(F.lit(start)) + F.col("slot") * HOUR).alias("hour_start"),
+        F.timestamp_seconds(first_second + F.col("slot") * HOUR).alias("hour_start"),
         "actual_requests",
         F.expr(f"greatest(own_week * {hour_factor} * {day_factor}, 0) AS forecast_requests"),
     )

@@ -56,7 +56,7 @@ def line_templates(rejected: DataFrame, stored: DataFrame, variants: int = 3) ->
     # Lines that differ only in their digits are merged first, so the masks run once for them all.
     masked = _merged(_merged(lines).withColumn("template", _shape_of(F.col("template"))))
     pieces = masked.withColumn("pieces", F.regexp_extract_all("template", F.lit(_PIECE), 0))
-    punctuation = F.transform("pieces", lambda piece: F.when(~piece.rlike(_WORD), piece).otherwise("a"))
+    punctuation = F.transform("pieces", lambda text: F.when(text.rlike(_WORD), "a").otherwise(text))
     shapes = materialize(pieces.withColumn("skeleton", F.xxhash64(punctuation)))
 
     words = shapes.select("skeleton", F.posexplode("pieces")).where(F.col("col").rlike(_WORD))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.formats import TIMED, LineFormat
-from logwright.functions.clock import is_one_of, utc_date
+from logwright.functions.clock import utc_date
+from logwright.functions.pruning import distinct_dates, is_one_of
+from logwright.operators.hot_groups import with_group_minimum
 from logwright.operators.parsing import DEAD_LETTER_LENGTH, REQUEST_COLUMNS, parse_lines
-from logwright.operators.ranking import with_group_minimum
 from logwright.schemas import METRIC_KEY
 from logwright.sources.deliveries import content_digest
-from logwright.workspace import distinct_dates, materialize
+from logwright.workspace import materialize
 
 
 def reconcile_counts(metrics: DataFrame, requests: DataFrame, dates: list[str]) -> DataFrame:
@@ -64,7 +65,7 @@ def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
         F.expr("BIGINT(octet_length(body)) AS size_bytes"),
     )
     digests = materialize(digests)
-    paired = with_group_minimum(digests, ["digest"], F.col("copy"), "original", digests.count())
+    paired = with_group_minimum(digests, ["digest"], "copy", "original", digests.count())
     delay = "unix_micros(copy.delivered_at) - unix_micros(original.delivered_at)"
     return paired.where("copy.file_id != original.file_id").selectExpr(
         "copy.file_id",

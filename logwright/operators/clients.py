@@ -88,7 +88,8 @@ def client_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.try_sum("bytes_sent").alias("total_bytes"),
     )
     in_time = Window.partitionBy("ip").orderBy("slot")
-    pause = F.unix_seconds("entry.timestamp") - F.unix_seconds(F.lag("exit.timestamp").over(in_time))
+    previous_exit = F.lag("exit.timestamp").over(in_time)
+    pause = F.unix_seconds("entry.timestamp") - F.unix_seconds(previous_exit)
     visits = slots.withColumn("pause", pause).withColumn(
         "visit", F.count_if(F.col("pause") > gap_seconds).over(in_time)
     )

@@ -7,7 +7,7 @@ of edges never grows, and the number of steps grows only with the logarithm of a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.operators.ranking import with_group_minimum
+from logwright.operators.hot_groups import with_group_minimum
 from logwright.workspace import materialize
 
 
@@ -39,12 +39,12 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
 
 def _large_star(edges: DataFrame, ends: int) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
-    around = with_group_minimum(_both_ways(edges), ["node"], F.col("other"), "smallest", ends)
+    around = with_group_minimum(_both_ways(edges), ["node"], "other", "smallest", ends)
     larger = around.where("other > node")
     return larger.selectExpr("other AS high", "least(node, smallest) AS low").distinct()
 
 
 def _small_star(edges: DataFrame, ends: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    below = with_group_minimum(edges, ["high"], F.col("low"), "smallest", ends)
+    below = with_group_minimum(edges, ["high"], "low", "smallest", ends)
     return below.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()

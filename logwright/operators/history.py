@@ -18,7 +18,8 @@ def error_episodes(
     windows = metrics.groupBy("endpoint", "window_start").agg(
         F.sum("request_count").alias("requests"), F.sum(error_requests()).alias("errors")
     )
-    bad = windows.where(f"requests >= {min_requests} AND errors * 100 >= requests * {min_error_pct}")
+    failing = f"requests >= {min_requests} AND errors * 100 >= requests * {min_error_pct}"
+    bad = windows.where(failing)
     # Among windows at the same minute of the hour, start minus rank is constant within a run.
     start = F.unix_micros("window_start")
     in_step = Window.partitionBy("endpoint", F.pmod(start, F.lit(_HOUR_MICROS))).orderBy(start)

@@ -95,7 +95,8 @@ def _json_members() -> Column:
         fits = f"{kind} IN ({', '.join(map(repr, types))})" if types else "true"
         return f"IF({fits}, CAST({value} AS STRING), NULL)"
 
-    texts = (member(path, "STRING") for path in ("client", "time", "request.method", "request.target"))
+    strings = ("client", "time", "request.method", "request.target")
+    texts = (member(path, "STRING") for path in strings)
     numbers = (member("status"), member("bytes"), member("seconds", "BIGINT", "DECIMAL", "DOUBLE"))
     is_one_object = F.expr("size(_objects) = 2 AND get(_objects, 1) IS NULL")
     return computed_once(F.expr(f"array({', '.join((*texts, *numbers))})"), is_one_object)

@@ -116,7 +116,8 @@ def computed_once(value: Column, needed: Column) -> Column:
 
     Spark pushes filters through projections by inlining their expressions. That would repeat the
     patterns and swell the generated method beyond what the JVM compiles. It pushes nothing through
-    a generator, so the value passes through a one-element ``explode``. Unless ``needed``, it is null.
+    a generator, so the value passes through a one-element ``explode``. It is null where it is not
+    ``needed``.
     """
     return F.explode_outer(F.when(needed, F.array(value)))
 

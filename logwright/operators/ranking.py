@@ -1,6 +1,5 @@
-"""Ranks and firsts that never bring a whole group into one task."""
+"""Ranks that never bring a whole group into one task."""
 
-import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -11,9 +10,6 @@ from logwright.workspace import materialize
 
 Order = Sequence[Column | str]
 
-# How many narrow rows of one group a single task may be given.
-ROWS_PER_TASK = 500_000
-
 
 def top_rows(rows: DataFrame, order: Order, limit: int, name: str = "rank_no") -> DataFrame:
     """The first ``limit`` rows, numbered from 1. Each task passes on only its own first rows."""
@@ -47,22 +43,3 @@ def number_rows(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> Dat
         firsts = placed.groupBy(*group).agg(F.min("_place").alias("_first"))
         placed = placed.join(firsts, list(group)).withColumn("_place", F.expr("_place - _first"))
     return placed.selectExpr(*rows.columns, "CAST(_place + 1 AS INT) AS rank_no")
-
-
-def with_group_minimum(
-    rows: DataFrame, group: Sequence[str], value: Column, name: str, row_count: int
-) -> DataFrame:
-    """Every row with the smallest ``value`` of its group, whose key must not be null.
-
-    ``row_count`` bounds the number of rows. If one group could be too much for a task, rows are
-    salted by their value. Each salt's minimum is reduced to the group's, and joined back on key and
-    salt, so even a group that holds most rows is spread out. ``rows`` is then read twice.
-    """
-    whole_group = Window.partitionBy(*group)
-    salts = math.ceil(row_count / ROWS_PER_TASK)
-    if salts <= 1:
-        return rows.withColumn(name, F.min(value).over(whole_group))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
-    per_salt = salted.groupBy(*group, "_salt").agg(F.min(value).alias(name))
-    minimum = per_salt.withColumn(name, F.min(name).over(whole_group))
-    return salted.join(minimum, [*group, "_salt"]).select(*rows.columns, name)

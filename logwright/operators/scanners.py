@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions.measures import is_error
 from logwright.operators.components import connected_components
-from logwright.operators.ranking import with_group_minimum
+from logwright.operators.hot_groups import with_group_minimum, with_group_size
 from logwright.workspace import materialize
 
 NOT_FOUND = 404
@@ -28,7 +28,8 @@ def scanner_groups(requests: DataFrame) -> DataFrame:
     The probers of an endpoint are linked to the smallest of them only, never pair by pair.
     """
     probed = materialize(probes(requests))
-    links = with_group_minimum(probed, ["endpoint"], F.col("ip"), "first_ip", probed.count())
+    probe_count = probed.count()
+    links = with_group_minimum(probed, ["endpoint"], "ip", "first_ip", probe_count)
     roots = connected_components(links.select("ip", "first_ip")).toDF("ip", "root")
     members = (
         probed.groupBy("ip")
@@ -36,7 +37,5 @@ def scanner_groups(requests: DataFrame) -> DataFrame:
         .join(roots, "ip", "left")
         .withColumn("group_ip", F.coalesce("root", "ip"))
     )
-    followers = roots.groupBy(F.col("root").alias("group_ip")).count()
-    return members.join(followers, "group_ip", "left").selectExpr(
-        "ip", "group_ip", "coalesce(count, 0) + 1 AS group_size", "probed_endpoints"
-    )
+    sized = with_group_size(members, ["group_ip"], "group_size", probe_count)
+    return sized.select("ip", "group_ip", "group_size", "probed_endpoints")

@@ -55,7 +55,7 @@ def _summarise(counts: DataFrame) -> DataFrame:
 
 
 def daily_latency(summaries: DataFrame, percents: Sequence[int] = (95,)) -> DataFrame:
-    """Exact counts and estimated percentiles per UTC date and endpoint, from the summaries alone."""
+    """Exact counts and estimated percentiles per UTC date and endpoint, from summaries alone."""
     buckets = summaries.select(
         utc_date("window_start").alias("window_date"),
         "endpoint",

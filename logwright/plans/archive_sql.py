@@ -13,7 +13,8 @@ WITH_FILES = rf"""
             ), NULL) AS log_date
         FROM log_files),
     pieces AS (
-        SELECT *, string_split_regex(regexp_replace(text, '^\x{{feff}}', ''), '\r\n|\r|\n') AS pieces
+        SELECT *,
+            string_split_regex(regexp_replace(text, '^\x{{feff}}', ''), '\r\n|\r|\n') AS pieces
         FROM decoded),
     files AS MATERIALIZED (
         SELECT *, IF(pieces[-1] = '', array_pop_back(pieces), pieces) AS lines FROM pieces)"""

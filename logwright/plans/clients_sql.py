@@ -31,7 +31,8 @@ CLIENT_SESSIONS = f"""{WITH_REQUESTS},
         SELECT *, second - lag(second) OVER (PARTITION BY ip ORDER BY second, line_id) AS gap
         FROM requests),
     visits AS (
-        SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY ip ORDER BY second, line_id) AS visit
+        SELECT *,
+            count(*) FILTER (gap > 1800) OVER (PARTITION BY ip ORDER BY second, line_id) AS visit
         FROM gaps)
     SELECT ip, min("timestamp") AS session_start, max("timestamp") AS session_end,
         first(endpoint ORDER BY second, line_id) AS entry_endpoint,

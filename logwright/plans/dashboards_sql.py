@@ -12,9 +12,10 @@ METRICS_PREVIEW = f"""{_WITH_METRICS}
     FROM metrics QUALIFY row_no <= 10"""
 
 METRICS_TIME_SLICE = f"""{_WITH_METRICS}
-    SELECT * FROM metrics WHERE window_start BETWEEN '2024-02-05 12:00:00' AND '2024-02-12 14:00:00'"""
+    SELECT * FROM metrics WHERE window_start BETWEEN '2024-02-05 12:00' AND '2024-02-12 14:00'"""
 
-METRICS_ENDPOINT_SLICE = f"{_WITH_METRICS} SELECT * FROM metrics WHERE endpoint = '/api/checkout/pay'"
+METRICS_ENDPOINT_SLICE = f"""{_WITH_METRICS}
+    SELECT * FROM metrics WHERE endpoint = '/api/checkout/pay'"""
 
 METRICS_STATUS_SLICE = f"{_WITH_METRICS} SELECT * FROM metrics WHERE status_category = '5xx'"
 
@@ -35,11 +36,13 @@ WINDOW_COVERAGE = f"""{_WITH_METRICS},
         FROM metrics),
     days AS (
         SELECT window_date, count(endpoint) AS metric_rows,
-            count(DISTINCT window_start) AS window_count, count(DISTINCT endpoint) AS endpoint_count,
+            count(DISTINCT window_start) AS window_count,
+            count(DISTINCT endpoint) AS endpoint_count,
             list(DISTINCT coalesce(hour(window_start), -1)) AS seen
         FROM calendar LEFT JOIN metrics ON window_start::DATE = window_date GROUP BY window_date)
     SELECT * EXCLUDE (seen), coalesce(array_to_string(
-        [printf('%02d', h) FOR h IN range(24) IF NOT list_contains(seen, h)], ','), '') AS missing_hours
+        [printf('%02d', h) FOR h IN range(24) IF NOT list_contains(seen, h)], ','
+    ), '') AS missing_hours
     FROM days"""
 
 _PER_CLASS = ", ".join(
@@ -56,8 +59,9 @@ TRAFFIC_ROLLUP = f"""{_WITH_METRICS},
     dated AS (SELECT *, window_start::DATE AS window_date FROM metrics)
     SELECT CASE WHEN window_date IS NULL THEN IF(endpoint IS NULL, 'total', 'endpoint')
                 ELSE IF(endpoint IS NULL, 'date', 'date_endpoint') END AS grain,
-        window_date, endpoint, sum(request_count)::BIGINT AS request_count, {_ERRORS} AS error_count,
-        {_WEIGHTED_MEAN} AS avg_response_ms, sum(total_bytes)::BIGINT AS total_bytes
+        window_date, endpoint, sum(request_count)::BIGINT AS request_count,
+        {_ERRORS} AS error_count, {_WEIGHTED_MEAN} AS avg_response_ms,
+        sum(total_bytes)::BIGINT AS total_bytes
     FROM dated GROUP BY CUBE (window_date, endpoint) HAVING count(*) > 0"""
 
 ERROR_SPIKE_EPISODES = f"""{_WITH_METRICS},
@@ -74,7 +78,7 @@ ERROR_SPIKE_EPISODES = f"""{_WITH_METRICS},
         GROUP BY ALL)
     SELECT endpoint, started_at, max(window_start) + INTERVAL 1 HOUR AS ended_at,
         count(*) AS window_count, sum(requests)::BIGINT AS request_count,
-        sum(errors)::BIGINT AS error_count, max(100.0::DOUBLE * errors / requests) AS peak_error_rate
+        sum(errors)::BIGINT AS error_count, max(100 * errors / requests) AS peak_error_rate
     FROM assigned GROUP BY endpoint, started_at"""
 
 _EACH = "OVER (PARTITION BY endpoint)"

@@ -4,12 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwright.functions.pruning import distinct_dates
 from logwright.jobs import summaries
 from logwright.models.forecast import forecast_week
 from logwright.operators import sketches
 from logwright.plans import inputs
 from logwright.sources.datasets import read_dataset
-from logwright.workspace import distinct_dates
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

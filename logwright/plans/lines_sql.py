@@ -1,6 +1,6 @@
 """DuckDB SQL for what a line means and how measures are rounded, shared by the ``*_sql`` modules.
 
-Latencies are whole hundredths of a millisecond, named ``h``, and all rounding is integer arithmetic.
+Latencies are whole hundredths of a millisecond, named ``h``, and rounding is integer arithmetic.
 """
 
 _WHITE = r"\t-\r\x{85}\p{Z}"
@@ -26,8 +26,10 @@ FIELDS = ["ip", "time", "method", "target", "status", "bytes", "seconds"]
 STRIPPED = f"regexp_replace(coalesce(raw_line, ''), '^{_GAP}|{_GAP}$', '', 'g')"
 
 _CLOCK_FIELDS = ["day", "month", "year", "hour", "minute", "second", "sign", "hh", "mm"]
-_CLOCK = rf"^(\d\d?)/([A-Za-z]{{3}})/(\d{{4}}):(\d\d?):(\d\d?):(\d\d?){_GAP}(?:Z|([+-])(\d\d):?(\d\d))$"
+_WALL_CLOCK = r"(\d\d?)/([A-Za-z]{3})/(\d{4}):(\d\d?):(\d\d?):(\d\d?)"
+_CLOCK = rf"^{_WALL_CLOCK}{_GAP}(?:Z|([+-])(\d\d):?(\d\d))$"
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+_MONTH_NUMBER = f"list_position({_MONTHS}, lower(c.month))"
 
 
 def half_even(numerator: str, denominator: str) -> str:
@@ -45,7 +47,8 @@ def percentile(percent: int) -> str:
     """An aggregate: the interpolated percentile of ``h``, in milliseconds."""
     rank, ordered = f"((count(h) - 1) * {percent})", "list_sort(list(h) FILTER (h IS NOT NULL))"
     below, above = f"{ordered}[{rank} // 100 + 1]", f"{ordered}[({rank} + 99) // 100 + 1]"
-    return two_decimals(f"{below}::HUGEINT * 100 + ({above} - {below})::HUGEINT * ({rank} % 100)", "100")
+    interpolated = f"{below}::HUGEINT * 100 + ({above} - {below})::HUGEINT * ({rank} % 100)"
+    return two_decimals(interpolated, "100")
 
 
 def instant(seconds: str) -> str:
@@ -69,10 +72,11 @@ def checked(source: str, window_hours: int = 1) -> str:
     return f"""(
     WITH typed AS (
         SELECT *, regexp_extract(f.time, '{_CLOCK}', {_CLOCK_FIELDS}) AS c,
-            IF(regexp_full_match(f.status, '{integer}'), try_cast(f.status AS BIGINT), NULL) AS code,
-            IF(regexp_full_match(f.bytes, '{integer}'), try_cast(f.bytes AS BIGINT), NULL) AS size,
-            IF(regexp_full_match(f.seconds, '{number}'),
-               replace(try_cast(f.seconds AS DECIMAL(38, 22))::VARCHAR, '.', '')::HUGEINT, NULL) AS fine
+            IF(f.status SIMILAR TO '{integer}', try_cast(f.status AS BIGINT), NULL) AS code,
+            IF(f.bytes SIMILAR TO '{integer}', try_cast(f.bytes AS BIGINT), NULL) AS size,
+            IF(f.seconds SIMILAR TO '{number}',
+               replace(try_cast(f.seconds AS DECIMAL(38, 22))::VARCHAR, '.', '')::HUGEINT,
+               NULL) AS fine
         FROM {source}
     ), timed AS (
         SELECT *, try_cast({half_even("abs(fine)", str(10**17))} AS BIGINT) AS latency,
@@ -80,7 +84,7 @@ def checked(source: str, window_hours: int = 1) -> str:
                 * coalesce(try_cast(c.hh AS INT) * 60 + try_cast(c.mm AS INT), 0) AS zone,
             IF(try_cast(c.hour AS INT) < 24 AND try_cast(c.minute AS INT) < 60 AND c.year > '0000'
                    AND try_cast(c.second AS INT) < 60 AND coalesce(try_cast(c.mm AS INT), 0) < 60,
-               (try_cast(c.year || '-' || list_position({_MONTHS}, lower(c.month)) || '-' || c.day AS DATE)
+               (try_cast(c.year || '-' || {_MONTH_NUMBER} || '-' || c.day AS DATE)
                     - DATE '1970-01-01') * 86400::BIGINT + try_cast(c.hour AS INT) * 3600
                     + try_cast(c.minute AS INT) * 60 + try_cast(c.second AS INT), NULL) AS wall
         FROM typed
@@ -90,9 +94,11 @@ def checked(source: str, window_hours: int = 1) -> str:
             WHEN f IS NULL THEN 'pattern_mismatch'
             WHEN code IS NULL THEN 'invalid_field:status_not_integer=' || f.status
             WHEN code NOT BETWEEN 100 AND 599 THEN 'invalid_field:status=' || f.status
-            WHEN latency IS NULL AND f.seconds IS NOT NULL THEN 'invalid_field:response_time_not_float'
+            WHEN latency IS NULL AND f.seconds IS NOT NULL
+                THEN 'invalid_field:response_time_not_float'
             WHEN fine < 0 THEN 'invalid_field:negative_response_time'
-            WHEN wall IS NULL OR abs(zone) > 64800 THEN 'invalid_field:unparseable_timestamp=' || f.time
+            WHEN wall IS NULL OR abs(zone) > 64800
+                THEN 'invalid_field:unparseable_timestamp=' || f.time
             WHEN size IS NULL THEN 'invalid_field:bytes_not_integer=' || f.bytes
         END AS rejection_reason FROM timed
     )

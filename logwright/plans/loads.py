@@ -127,8 +127,12 @@ def resume_after_stop(
     earlier = [day for day in archive.dates() if day < stopped_from]
     later = [day for day in archive.dates() if day >= stopped_from]
     load.load_dates(archive, warehouse, earlier, run_time=RUN_TIME)
+
+    def once_metrics_are_in(next_table: str) -> bool:
+        return next_table != HOURLY_METRICS.name
+
     try:
-        load.load_dates(archive, warehouse, later, should_stop=lambda name: name != "hourly_metrics")
+        load.load_dates(archive, warehouse, later, should_stop=once_metrics_are_in)
     except load.LoadStopped as failure:
         log.error("the load failed, as rehearsed: %s", failure)
     at_stop = contents_by_date(_tables(warehouse))
@@ -140,7 +144,10 @@ def resume_after_stop(
         contents_by_date(_tables(reopened))
         .join(at_stop.selectExpr(*keys, "row_count AS stopped"), keys, "left")
         .selectExpr(
-            *keys, "coalesce(stopped, 0) AS rows_at_stop", "row_count AS rows_final", "request_total"
+            *keys,
+            "coalesce(stopped, 0) AS rows_at_stop",
+            "row_count AS rows_final",
+            "request_total",
         )
     )
 

@@ -70,9 +70,10 @@ RANKINGS_WITHOUT_IDS = f"{_WITH_BATCHES} SELECT * FROM {_ALL_RANKINGS}"
 QUARANTINE_UNSTORABLE_ROWS = f"""{_WITH_BATCHES},
     candidates AS (
         SELECT 'hourly_metrics' AS table_name, log_date, endpoint AS subject, window_start,
-            status_category, unnest([IF(length(endpoint) > 200, 'endpoint', NULL),
-                                     IF(avg_response_ms >= 1e8, 'avg_response_ms', NULL),
-                                     IF(p95_response_ms >= 1e8, 'p95_response_ms', NULL)]) AS column_name
+            status_category,
+            unnest([IF(length(endpoint) > 200, 'endpoint', NULL),
+                    IF(avg_response_ms >= 1e8, 'avg_response_ms', NULL),
+                    IF(p95_response_ms >= 1e8, 'p95_response_ms', NULL)]) AS column_name
         FROM hourly
         UNION ALL
         SELECT 'rejected_logs', log_date, rejection_reason, NULL, NULL, 'rejection_reason'
@@ -88,11 +89,12 @@ DAILY_RUN = f"""{_WITH_BATCHES},
     yesterday AS (SELECT * FROM hourly WHERE log_date = '2024-02-29')
     SELECT * FROM {_upserted(STORED_METRICS, "yesterday", "TIMESTAMP '2024-03-01 02:00:00'")}"""
 
-BACKFILL_RUN = f"{_WITH_BATCHES} SELECT * FROM {_contents(_ALL_METRICS, _ALL_LETTERS, _ALL_RANKINGS)}"
+BACKFILL_RUN = f"""{_WITH_BATCHES}
+    SELECT * FROM {_contents(_ALL_METRICS, _ALL_LETTERS, _ALL_RANKINGS)}"""
 
 RUN_GATES = f"""{WITH_REQUESTS},
     calendar AS (
-        SELECT unnest(generate_series(min(log_date), max(log_date), INTERVAL 1 DAY))::DATE AS log_date
+        SELECT unnest(range(min(log_date), max(log_date) + 1, INTERVAL 1 DAY))::DATE AS log_date
         FROM access_lines)
     SELECT log_date, count(line_id) AS lines_ingested, count(ip) AS lines_parsed,
         CASE WHEN lines_ingested = 0 THEN 'missing_file' WHEN lines_parsed = 0 THEN 'no_valid_lines'
@@ -106,13 +108,15 @@ RUN_SUMMARY = f"""{WITH_REQUESTS}
         count(rejection_reason) AS lines_rejected,
         {lines.two_decimals("10000 * lines_rejected", "lines_ingested")} AS rejected_pct,
         {_METRIC_ROWS} AS metric_rows, least(count(DISTINCT ip), 10) AS top_ips_tracked,
-        count(DISTINCT endpoint) AS endpoints_tracked, count(DISTINCT window_start) AS windows_tracked
+        count(DISTINCT endpoint) AS endpoints_tracked,
+        count(DISTINCT window_start) AS windows_tracked
     FROM parsed GROUP BY log_date HAVING count(ip) > 0"""
 
 RERUN_UNCHANGED = f"""{_WITH_BATCHES},
     names AS (SELECT unnest(['hourly_metrics', 'rejected_logs', 'top_ips']) AS table_name)
     SELECT table_name, coalesce(sum(row_count), 0)::BIGINT AS rows_first, rows_first AS rows_second,
-        0::BIGINT AS rows_differing, IF(table_name = 'rejected_logs', 0, rows_first) AS rows_restamped
+        0::BIGINT AS rows_differing,
+        IF(table_name = 'rejected_logs', 0, rows_first) AS rows_restamped
     FROM names LEFT JOIN {_FIRST_LOAD} USING (table_name) GROUP BY table_name"""
 
 RERUN_CORRECTED_DAYS = f"""{_WITH_BATCHES},
@@ -128,8 +132,9 @@ RESUME_AFTER_STOP = f"""{_WITH_BATCHES}
 
 REPROCESS_FORMAT_CHANGE = f"""{WITH_REQUESTS},
     earlier AS (SELECT log_date, count(ip) AS valid_before FROM parsed GROUP BY log_date)
-    SELECT log_date, valid_before, count(ip) AS valid_after, count(rejection_reason) AS still_rejected,
-        valid_after > valid_before AS reprocessed, {_METRIC_ROWS} AS metric_rows
+    SELECT log_date, valid_before, count(ip) AS valid_after,
+        count(rejection_reason) AS still_rejected, valid_after > valid_before AS reprocessed,
+        {_METRIC_ROWS} AS metric_rows
     FROM {lines.parsed(pattern=lines.TIMED_OR_EXTENDED)} JOIN earlier USING (log_date)
     GROUP BY log_date, valid_before"""
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwright.functions.pruning import distinct_dates
 from logwright.jobs.late_safe import LATE_SAFE_METRICS, load_late_safe
 from logwright.jobs.mixed_fleet import fleet_metrics
 from logwright.operators import audits, configured, incidents, latency
@@ -12,7 +13,6 @@ from logwright.operators.parsing import parse_requests
 from logwright.plans import inputs
 from logwright.settings import Settings
 from logwright.sources.datasets import read_dataset
-from logwright.workspace import distinct_dates
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def slowest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed requests within each incident, with their clients and servers."""
     tickets = read_dataset(spark, data_dir, "incidents")
-    failed = incidents.failed_requests(inputs.requests(spark, data_dir), tickets, inputs.REPORT_TIME)
+    requests = inputs.requests(spark, data_dir)
+    failed = incidents.failed_requests(requests, tickets, inputs.REPORT_TIME)
     request = ("timestamp", "ip", "method", "endpoint", "status_code", "response_time_ms")
     return failed.select("incident_id", "line_id", "server_name", *request)
 

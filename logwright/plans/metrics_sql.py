@@ -32,7 +32,7 @@ _MIXED_FIELDS = f"""(
             AND json_type(j, 'status') LIKE '%BIGINT' AND json_type(j, 'bytes') LIKE '%BIGINT'
             AND json_type(j, 'seconds') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN struct_pack(
             ip := j ->> 'client',
-            time := strftime(try_cast(regexp_extract(j ->> 'time', '{_ISO_TIME}', 1) AS DATE), '%d/%b/%Y')
+            time := strftime(try_cast(left(j ->> 'time', 10) AS DATE), '%d/%b/%Y')
                 || regexp_replace(j ->> 'time', '{_ISO_TIME}', ':\\2 \\3'),
             method := j ->> '$.request.method', target := j ->> '$.request.target',
             status := j ->> 'status', bytes := j ->> 'bytes', seconds := j ->> 'seconds')

@@ -80,8 +80,8 @@ DELIVERY_AUDIT = f"""{WITH_REQUESTS}
 
 DETECT_LOG_FORMATS = f"""
     SELECT log_date, server_name, log_format, count(*) AS line_count,
-        row_number() OVER (PARTITION BY log_date, server_name ORDER BY count(*) DESC, log_format) = 1
-            AS is_main
+        1 = row_number() OVER (
+            PARTITION BY log_date, server_name ORDER BY count(*) DESC, log_format) AS is_main
     FROM {LINE_FORMATS} GROUP BY log_date, server_name, log_format"""
 
 _WHOLE_FIRST_LETTERS = """(

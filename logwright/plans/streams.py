@@ -1,5 +1,7 @@
 """The streaming jobs, each fed its whole input in several batches and restarted once on the way."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,8 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rolling_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on endpoints that fail within a sliding quarter of an hour."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    checkpoint = _replay_by_date(data_dir, alerts.start_error_alerts, warehouse)
-    alerts.close_error_alerts(warehouse, checkpoint)
+    job = partial(alerts.start_error_alerts, state_partitions=spark.sparkContext.defaultParallelism)
+    alerts.close_error_alerts(warehouse, checkpoint=_replay_by_date(data_dir, job, warehouse))
     return warehouse.read(alerts.ERROR_ALERTS)
 
 

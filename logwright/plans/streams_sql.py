@@ -25,11 +25,13 @@ STREAM_DEAD_LETTERS = f"""{WITH_REQUESTS}
     WHERE length(rejection_reason) <= 200 GROUP BY log_date, raw_line"""
 
 STREAM_ROLLING_ERROR_ALERTS = f"""{_WITH_TIMELY},
-    spread AS (SELECT *, {lines.floored("second", 300)} - unnest([0, 300, 600]) AS opens FROM timely)
+    spread AS (
+        SELECT *, {lines.floored("second", 300)} - unnest([0, 300, 600]) AS opens FROM timely)
     SELECT {instant("opens")} AS window_start, {instant("opens + 900")} AS window_end, endpoint,
         count(*) AS request_count, {ERRORS} AS error_count,
         100.0::DOUBLE * error_count / request_count AS error_rate
-    FROM spread GROUP BY opens, endpoint HAVING error_count >= 5 AND 5 * error_count >= request_count"""
+    FROM spread GROUP BY opens, endpoint
+    HAVING error_count >= 5 AND 5 * error_count >= request_count"""
 
 STREAM_CLIENT_BURSTS = f"""{_WITH_TIMELY},
     loads AS (

@@ -1,5 +1,8 @@
 """A Spark session for the command line. The library itself works in any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -21,3 +24,14 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName("logwright")
     return builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int | None) -> Iterator[None]:
+    """Change a session setting for the length of a block. A value of ``None`` changes nothing."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, usual if value is None else value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright import filesystem
-from logwright.functions.clock import is_one_of, utc_date
+from logwright.functions.clock import utc_date
+from logwright.functions.pruning import distinct_dates, is_one_of
 from logwright.schemas import TableSpec, ddl
-from logwright.workspace import distinct_dates, write_and_read
+from logwright.workspace import write_and_read
 
 Dates = Iterable[date | str]
 

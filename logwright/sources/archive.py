@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright import filesystem
-from logwright.functions.clock import is_one_of
+from logwright.functions.pruning import is_one_of
 from logwright.functions.text import BYTE_ORDER_MARK, byte_slice
 
 log = logging.getLogger(__name__)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwright.functions.clock import DAY, HOUR, MINUTE, utc_date
+from logwright.functions.clock import DAY, HOUR, MINUTE, floor_to, utc_date
 from logwright.functions.measures import is_error, percent
+from logwright.functions.pruning import in_same_windows
 from logwright.operators.parsing import parse_requests
 from logwright.schemas import TableSpec
+from logwright.session import overridden
 from logwright.settings import Settings
 from logwright.sinks.table import Snapshot
 from logwright.sinks.warehouse import Warehouse
@@ -24,6 +26,7 @@ ALERT_ERRORS, ALERT_ERROR_PCT = 5, 20
 
 # A client is bursting with this many requests within a minute.
 BURST_LOAD = 20
+_CLIENT_HOUR = ["ip", "window_start"]
 
 ERROR_ALERTS = TableSpec(
     "error_alerts",
@@ -40,9 +43,9 @@ ERROR_ALERTS = TableSpec(
 )
 CLIENT_SECONDS = TableSpec(
     "client_seconds",
-    {"burst_date": "DATE", "ip": "STRING", "hour": "BIGINT", "second": "BIGINT", "count": "BIGINT"},
-    date_column="burst_date",
-    order=("hour",),
+    {"ip": "STRING", "window_start": "TIMESTAMP", "second": "BIGINT", "count": "BIGINT"},
+    date_column="window_date",
+    order=("window_start",),
 )
 CLIENT_BURSTS = TableSpec(
     "client_bursts",
@@ -64,12 +67,14 @@ def start_error_alerts(
     checkpoint: str,
     settings: Settings = Settings(),
     disorder_seconds: int = DAY + 2 * CLOCK_TOLERANCE,
+    state_partitions: int | None = None,
     **trigger: Any,
 ) -> StreamingQuery:
     """Write an alert for each failing endpoint and sliding window, once, when the window is final.
 
     A window is final when the watermark, ``disorder_seconds`` behind the newest request, passes it.
     The default allows any order within a file date; lines that arrive promptly allow much less.
+    The first start fixes ``state_partitions``, by default at the session's shuffle partitions.
     """
     table = warehouse.table(ERROR_ALERTS)
     counts = (
@@ -86,7 +91,8 @@ def start_error_alerts(
             # Spark saves a batch's state only as its rows are consumed.
             batch.rows.count()
 
-    return start_batches(_alerts_among(counts), checkpoint, handle, [table], trigger)
+    with overridden(lines.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return start_batches(_alerts_among(counts), checkpoint, handle, [table], trigger)
 
 
 def close_error_alerts(warehouse: Warehouse, checkpoint: str) -> None:
@@ -128,11 +134,13 @@ def start_client_bursts(
     seconds, bursts = warehouse.table(CLIENT_SECONDS), warehouse.table(CLIENT_BURSTS)
 
     def alert(whole: Snapshot, added: Snapshot) -> None:
-        new = added.read()
-        earlier = whole.since(added).read(added.dates)
-        context = earlier.join(new.select("ip", "hour").distinct(), ["ip", "hour"], "left_semi")
+        counts, earlier = added.read(), whole.since(added)
+        if revisited := set(added.dates).intersection(earlier.dates):
+            context = in_same_windows(earlier.read(revisited), counts)
+            touched = counts.select(_CLIENT_HOUR).distinct()
+            counts = counts.unionByName(context.join(touched, _CLIENT_HOUR, "left_semi"))
         before = bursts.snapshot()
-        found = _bursting_seconds(new.unionByName(context)).union(before.read(added.dates))
+        found = _bursting_seconds(counts).union(before.read(added.dates))
         merged = found.groupBy("ip", "burst_date").agg(
             F.min("first_burst_at").alias("first_burst_at"),
             F.max("last_burst_at").alias("last_burst_at"),
@@ -153,18 +161,22 @@ def _counts_per_second(requests: DataFrame) -> DataFrame:
     An hour's last minute also goes to the next hour, so every client-hour can be judged alone.
     """
     counts = requests.groupBy("ip", F.unix_seconds("timestamp").alias("second")).count()
-    hours = f"sequence(floor(second / {HOUR}), floor((second + {MINUTE - 1}) / {HOUR}))"
-    filed = counts.withColumn("hour", F.expr(f"explode({hours})"))
-    return filed.withColumn("burst_date", utc_date(F.timestamp_seconds(F.col("hour") * HOUR)))
+    own, reached = (floor_to(F.col("second") + ahead, HOUR) for ahead in (0, MINUTE - 1))
+    filed = counts.withColumn("hour", F.explode(F.sequence(own, reached, F.lit(HOUR))))
+    return filed.withColumn("window_start", F.timestamp_seconds("hour"))
 
 
 def _bursting_seconds(counts: DataFrame) -> DataFrame:
-    last_minute = Window.partitionBy("ip", "hour").orderBy("second").rangeBetween(1 - MINUTE, 0)
-    loads = counts.withColumn("peak_load", F.sum("count").over(last_minute))
-    return loads.where(f"peak_load >= {BURST_LOAD} AND second >= hour * {HOUR}").selectExpr(
-        "ip",
-        "burst_date",
-        "timestamp_seconds(second) AS first_burst_at",
-        "timestamp_seconds(second) AS last_burst_at",
-        "peak_load",
+    last_minute = Window.partitionBy(_CLIENT_HOUR).orderBy("second").rangeBetween(1 - MINUTE, 0)
+    moment = F.timestamp_seconds("second")
+    return (
+        counts.withColumn("peak_load", F.sum("count").over(last_minute))
+        .where(f"peak_load >= {BURST_LOAD} AND second >= unix_seconds(window_start)")
+        .select(
+            "ip",
+            utc_date("window_start").alias("burst_date"),
+            moment.alias("first_burst_at"),
+            moment.alias("last_burst_at"),
+            "peak_load",
+        )
     )

@@ -53,7 +53,8 @@ def start_hourly_metrics(
 
     def handle(batch: Batch) -> None:
         requests = parse_requests(batch.rows, settings.log_format, settings.window_size_hours)
-        batch.append_once(tallies, late_safe.tally_requests(requests), refresh, late_safe.merge_tallies)
+        counted = late_safe.tally_requests(requests)
+        batch.append_once(tallies, counted, refresh, late_safe.merge_tallies)
 
     tables = [tallies, warehouse.table(late_safe.LATE_SAFE_METRICS)]
     return start_batches(lines, checkpoint, handle, tables, trigger)

@@ -1,4 +1,4 @@
-"""Feed stored rows to a streaming job, to fill its tables from history and to rehearse a restart."""
+"""Feed stored rows to a streaming job, to fill its tables from history and rehearse a restart."""
 
 import math
 from collections.abc import Callable
@@ -44,18 +44,20 @@ def replay_rows(
     writer.partitionBy("instalment").parquet(waiting)
     names = sorted(filesystem.find(spark, waiting, "instalment=*"), key=lambda n: (len(n), n))
 
-    for run in (names[:-1], names[-1:]):
-        query = None
-        try:
-            for name in run:
-                filesystem.publish(spark, f"{waiting}/{name}", f"{landing}/{name}")
-                if query is None:
-                    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-                    query = job(reader.parquet(landing), warehouse, checkpoint)
-                query.processAllAvailable()
-        finally:
-            if query is not None:
-                query.stop()
+    def deliver(name: str) -> None:
+        filesystem.publish(spark, f"{waiting}/{name}", f"{landing}/{name}")
+
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{landing}/*")
+    query = job(arriving, warehouse, checkpoint)
+    try:
+        for name in names[:-1]:
+            deliver(name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    if names:
+        deliver(names[-1])
+        job(arriving, warehouse, checkpoint, availableNow=True).awaitTermination()
     return checkpoint
 
 

@@ -64,12 +64,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def distinct_dates(rows: DataFrame, date_column: str) -> list[str]:
-    """The values of a date column as sorted ISO text. The calendar bounds how many there are."""
-    dates = rows.select(date_column).distinct().selectExpr(f"STRING({date_column})")
-    return sorted(row[0] for row in dates.collect())
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

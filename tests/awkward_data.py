@@ -6,6 +6,7 @@ import json
 import random
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ from tests.samples import DELIVERIES, INSTANT, LINES, at, line, object_key, tabl
 
 DATES = [date(2024, 2, 28), date(2024, 2, 29), *(date(2024, 3, day) for day in (2, 4, 5, 11, 16))]
 INVALID_DATE = date(2024, 3, 13)
-ENDPOINTS = ["/api/checkout/pay", "/API/checkout/pay", "/item/17", "/item/204/", "", "/商品/🎁", "/\uffee"]
+HOT_ENDPOINT = "/api/checkout/pay"
+ENDPOINTS = [HOT_ENDPOINT, HOT_ENDPOINT.upper(), "/item/17", "/item/204/", "", "/商品/🎁", "/\uffee"]
 ZONES = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 0, 345, -210, -480)]
 
 
@@ -28,7 +30,7 @@ def _traffic(chance: random.Random, day: date, count: int) -> list[str]:
         moment = at(10, day=day) + timedelta(seconds=chance.randrange(9_000))
         moment -= timedelta(hours=chance.choice([0] * 12 + [11, 24, 48, -13, -30]))
         return line(
-            chance.choice(["10.0.0.1", f"10.0.1.{chance.randrange(25)}", f"::{chance.randrange(4)}"]),
+            chance.choice(["10.0.0.1", f"10.0.1.{chance.randrange(25)}", f"::{moment.second % 4}"]),
             moment.astimezone(timezone(chance.choice(ZONES))),
             chance.choice(["GET", "GET", "POST", "get"]),
             chance.choice(ENDPOINTS + ENDPOINTS[:1] * 2) + chance.choice(["?", "?a=1?b"]),
@@ -79,8 +81,10 @@ def _mixed(chance: random.Random, day: date) -> list[str | None]:
     }
     changes = [
         *({}, {"extra": [1, {"a": None}]}, {"seconds": 2}, {"bytes": -1}, {"status": 503}),
-        *({"time": f"{day}T10:15:00.75Z"}, {"time": f"{day}T10:15:00"}, {"time": "2024-02-30T00:00:00Z"}),
-        *({"status": "200"}, {"status": 200.0}, {"status": 99}, {"seconds": "0.5"}, {"seconds": -1}),
+        *({"time": time} for time in (f"{day}T10:15:00.75Z", f"{day}T10:15:00")),
+        {"time": "2024-02-30T00:00:00Z"},
+        *({"status": status} for status in ("200", 200.0, 99)),
+        *({"seconds": "0.5"}, {"seconds": -1}),
         *({"client": 7}, {"client": None}, {"request": "GET /"}, {"bytes": 2**63}, {"bytes": True}),
     ]
     objects = [json.dumps(dict(reversed((record | change).items()))) for change in changes]
@@ -102,7 +106,8 @@ def _deliveries(chance: random.Random) -> list[tuple]:
     bodies = [
         *sound,
         *[first] * 8,
-        *(None, b"", b"\xff\xfe", b"\xef\xbb\xbf", b"\n", b"\r\n\r\n", b"not a log", b"\xed\xa0\x80"),
+        *(None, b"", b"\xef\xbb\xbf", b"\n", b"\r\n\r\n", b"not a log"),
+        *(b"\xff\xfe", b"\xed\xa0\x80"),
         *(b"\xef\xbb\xbf" + first, b"\xef\xbb\xbf" * 2 + first, first + b"\n\n\x0c\xe2\x80\xa8x"),
     ]
     good_keys = [object_key(day, name) for day in DATES[:3] for name in "abc"]
@@ -130,7 +135,8 @@ def _stored_metrics(chance: random.Random) -> list[tuple]:
         for endpoint in ENDPOINTS[: chance.choice([1, 1, 2, 7])]:
             for category in chance.sample(["2xx", "4xx", "5xx", "1xx", "other"], 3):
                 latency = Decimal(chance.choice([1001] * 9 + [2**chance.randrange(30)])) / 100
-                measures = (chance.choice([0, 1, 4, 16, 20]), Decimal("33.33"), latency, latency, 2**33)
+                count = chance.choice([0, 1, 4, 16, 20])
+                measures = (count, Decimal("33.33"), latency, latency, 2**33)
                 stamp = chance.choice([None, start])
                 stored.append((start, endpoint, category, *measures, start.date(), stamp))
     idle = (0, Decimal(0), Decimal(5), Decimal(5), 0, date(2024, 1, 2), None)
@@ -145,12 +151,13 @@ def write_awkward_datasets(folder: Path) -> None:
         pq.write_table(table_of(content, pa.schema(schema)), folder / f"{name}.parquet")
 
     def write_lines(name: str, files: dict[date, list]) -> None:
-        dated = [(day, f"web-{chance.randrange(3)}", x) for day in sorted(files) for x in files[day]]
+        dated = [(day, chance.choice("abc"), text) for day in sorted(files) for text in files[day]]
         numbered = [(2**40 + number, *row) for number, row in enumerate(dated)]
         write(name, chance.sample(numbered, len(numbered)), LINES)
 
-    invalid = {INVALID_DATE: [*map(_extended, _traffic(chance, INVALID_DATE, 9)), line(time="?" * 300)]}
-    write_lines("access_lines", {d: _traffic(chance, d, 250) + _oddities(d) for d in DATES} | invalid)
+    archived = {day: _traffic(chance, day, 250) + _oddities(day) for day in DATES}
+    invalid = [*map(_extended, _traffic(chance, INVALID_DATE, 9)), line(time="?" * 300)]
+    write_lines("access_lines", archived | {INVALID_DATE: invalid})
     corrected = (DATES[1], INVALID_DATE, date(2024, 3, 1))
     write_lines("resent_lines", {day: _traffic(chance, day, 40) + ["new"] for day in corrected})
     write_lines("mixed_lines", {day: _mixed(chance, day) for day in DATES[:2]})
@@ -160,15 +167,15 @@ def write_awkward_datasets(folder: Path) -> None:
     write(
         "stored_metrics",
         _stored_metrics(chance),
-        {"window_start": INSTANT, "endpoint": text, "status_category": text, "request_count": number}
-        | {"error_rate": pa.decimal128(5, 2), "avg_response_ms": amount, "p95_response_ms": amount}
-        | {"total_bytes": number, "log_date": day, "loaded_at": INSTANT},
+        {"window_start": INSTANT, "endpoint": text, "status_category": text}
+        | {"request_count": number, "error_rate": pa.decimal128(5, 2), "avg_response_ms": amount}
+        | {"p95_response_ms": amount, "total_bytes": number, "log_date": day, "loaded_at": INSTANT},
     )
-    texts = ["garbage", "garbage", " ", "x" * 500, line(), *[_extended(line())] * 2, line().ljust(500)]
-    letters = [(x, d) for d in (date(2024, 1, 30), date(2024, 1, 31), DATES[1]) for x in texts]
+    texts = ["garbage", _extended(line())] * 2 + [" ", "x" * 500, line(), line().ljust(500)]
+    letters = enumerate(product([date(2024, 1, 30), date(2024, 1, 31), DATES[1]], texts))
     write(
         "stored_rejects",
-        [(i - 5, x, f"reason {i % 5}", d, at() if i % 2 else None) for i, (x, d) in enumerate(letters)],
+        [(i - 5, raw, f"reason {i % 5}", d, at() if i % 2 else None) for i, (d, raw) in letters],
         {"id": number, "raw_line": text, "rejection_reason": text}
         | {"log_date": day, "rejected_at": INSTANT},
     )
@@ -191,9 +198,10 @@ def write_awkward_datasets(folder: Path) -> None:
         [(i, *ticket) for i, ticket in enumerate(tickets)],
         {"incident_id": number, "endpoint": text, "started_at": INSTANT, "ended_at": INSTANT},
     )
-    reviews = [None, at(day=date(2024, 4, 2)), at(day=date(2024, 4, 15))]
+    verdicts = [chance.choice([True, False, None]) for _ in range(40)]
+    times = [None, at(day=date(2024, 4, 2)), at(day=date(2024, 4, 15))]
     write(
         "ip_labels",
-        [(f"10.0.1.{i % 30}", chance.choice([True, False, None]), reviews[i % 3]) for i in range(40)],
+        [(f"10.0.1.{i % 30}", verdict, times[i % 3]) for i, verdict in enumerate(verdicts)],
         {"ip": text, "is_bot": pa.bool_(), "reviewed_at": INSTANT},
     )

@@ -37,7 +37,8 @@ def run(spark, archive, warehouse, tmp_path, monkeypatch):
 
     def command(*arguments: str, **settings) -> int:
         path = tmp_path / "settings.json"
-        path.write_text(json.dumps({"archive": archive.root, "warehouse": warehouse.root} | settings))
+        places = {"archive": archive.root, "warehouse": warehouse.root}
+        path.write_text(json.dumps(places | settings))
         return cli.main(["--settings", str(path), *map(str, arguments)])
 
     return command

@@ -25,7 +25,7 @@ def data_dir(request, data_root, awkward_dir) -> str:
 
 
 def exact_groups(data_dir: str, keys: str, value: str) -> dict[tuple, list]:
-    sql = f"{WITH_REQUESTS} SELECT {keys}, list({value} ORDER BY {value}) FROM requests GROUP BY ALL"
+    sql = f"{WITH_REQUESTS} SELECT {keys}, list_sort(list({value})) FROM requests GROUP BY ALL"
     found = zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns))
     return {tuple(key): group for *key, group in found}
 
@@ -54,10 +54,11 @@ def test_merged_summaries_are_close_in_value(spark, data_dir):
 def test_distinct_clients_are_close_for_days_and_weeks(spark, data_dir):
     exact = exact_groups(data_dir, "log_date, endpoint", "ip")
     found = rows(estimates.approx_rolling_unique_clients(spark, data_dir))
-    assert {(day, path): count for day, path, count, *_ in found} == {k: len(v) for k, v in exact.items()}
+    assert [row[:3] for row in found] == sorted((*key, len(group)) for key, group in exact.items())
     for day, endpoint, _, *estimated in found:
         for days, estimate in zip((1, 7), estimated):
-            seen = {ip for back in range(days) for ip in exact.get((day - timedelta(back), endpoint), ())}
+            span = (day - timedelta(back) for back in range(days))
+            seen = {ip for past in span for ip in exact.get((past, endpoint), ())}
             assert estimate >= 1 and abs(estimate - len(seen)) <= max(2, 0.05 * len(seen))
 
 
@@ -93,7 +94,8 @@ def test_the_forecast_beats_a_flat_one_on_the_held_out_week(spark, data_root, sc
 
     forecast = estimates.traffic_forecast(spark, data_dir).toArrow().to_pandas()
     assert len(forecast) == 168 * len(flat)
-    assert forecast.actual_requests.sum() == week[week.endpoint.isin(flat.index)].request_count.sum()
+    known = week[week.endpoint.isin(flat.index)]
+    assert forecast.actual_requests.sum() == known.request_count.sum()
     error = (forecast.forecast_requests - forecast.actual_requests).abs().sum()
     assert error < 0.75 * (forecast.endpoint.map(flat) - forecast.actual_requests).abs().sum()
 
@@ -132,7 +134,7 @@ def test_bots_are_recognised_among_held_out_addresses(spark, data_root, caplog):
 @pytest.fixture
 def score(spark):
     def run(labels: list[tuple], prefix: str = ""):
-        texts = [line(f"{prefix}{n}", status=404 if n % 2 else 200) for n in range(8) for _ in range(n + 1)]
+        texts = [line(f"{prefix}{n}", status=404 if n % 2 else 200) for n in range(8)] * 3
         verdicts = [(f"{prefix}{n}", *verdict) for n, *verdict in labels]
         frame = spark.createDataFrame(verdicts, "ip STRING, is_bot BOOLEAN, reviewed_at TIMESTAMP")
         return score_bots(requests_frame(spark, texts), frame, at(12))
@@ -217,6 +219,6 @@ def test_templates_account_for_every_bad_line(spark, data_dir):
         FROM parsed"""
     (expected,) = run_sql(sql, data_dir).to_pylist()
     templates = parsing.dead_letter_templates(spark, data_dir)
-    ((fresh, stored, count),) = rows(templates, "sum(rejected_lines)", "sum(stored_lines)", "count(*)")
+    ((fresh, stored),) = rows(templates, "sum(rejected_lines)", "sum(stored_lines)")
     assert {"fresh": fresh, "stored": stored} == expected
-    assert count < fresh / 5
+    assert templates.count() < fresh / 5

@@ -11,7 +11,9 @@ BOTH_DAYS = [
 ]
 
 
-@pytest.mark.parametrize("loads", [[[DAY, NEXT_DAY]], [[DAY], [NEXT_DAY]], [[NEXT_DAY], [DAY], [DAY]]])
+@pytest.mark.parametrize(
+    "loads", [[[DAY, NEXT_DAY]], [[DAY], [NEXT_DAY]], [[NEXT_DAY], [DAY], [DAY]]]
+)
 def test_the_result_does_not_depend_on_the_loads(spark, warehouse, loads):
     for dates in loads:
         load_late_safe(warehouse, requests_frame(spark, FILES), dates)

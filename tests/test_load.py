@@ -84,7 +84,8 @@ def test_a_corrected_day_deletes_no_metric_or_dead_letter(spark, archive, sink):
     load.backfill(archive, sink)
     corrected = [text for text in GOLDEN_DAY[:8] if " 503 " not in text] + ["garbage ", " "]
     rerun_corrected(lines_frame(spark, corrected), archive, sink, Settings(top_clients=1))
-    assert rows(sink.read(HOURLY_METRICS).where("endpoint = '/a'"), "status_category", "error_rate") == [
+    metrics = sink.read(HOURLY_METRICS).where("endpoint = '/a'")
+    assert rows(metrics, "status_category", "error_rate") == [
         ("2xx", Decimal("20.00")),
         ("4xx", Decimal("20.00")),
         ("5xx", Decimal("33.33")),
@@ -141,7 +142,8 @@ def test_empty_batches_change_nothing(spark, archive, sink):
     put_file(archive, DAY, GOLDEN_DAY)
     load.daily_run(archive, sink, DAY)
     before = [rows(sink.read(spec)) for spec in TABLES]
-    requests, letters = requests_frame(spark, []), dead_letters_of(parse_lines(lines_frame(spark, [])))
+    requests = requests_frame(spark, [])
+    letters = dead_letters_of(parse_lines(lines_frame(spark, [])))
     assert sink.upsert_metrics(window_metrics(requests), SECOND_RUN) == 0
     assert sink.insert_dead_letters(letters, SECOND_RUN) == 0
     assert sink.replace_ranking(top_clients(requests), SECOND_RUN) == 0
@@ -199,7 +201,8 @@ def test_a_stopped_run_fails_and_a_fresh_one_completes_it(archive, sink):
 
 def test_the_rerun_check_notices_changed_rows(archive, warehouse):
     states = []
-    for texts, run_time in ((GOLDEN_DAY, FIRST_RUN), ([*GOLDEN_DAY, GOLDEN_DAY[6], "new"], SECOND_RUN)):
+    grown = [*GOLDEN_DAY, GOLDEN_DAY[6], "new"]
+    for texts, run_time in ((GOLDEN_DAY, FIRST_RUN), (grown, SECOND_RUN)):
         put_file(archive, DAY, texts)
         load.daily_run(archive, warehouse, run_time=run_time)
         states.append({spec.name: warehouse.read(spec) for spec in TABLES})
@@ -228,7 +231,7 @@ def test_loads_go_on_after_the_metrics_table_is_upgraded(spark, archive, warehou
 
 def test_rows_that_a_retried_task_staged_twice_are_loaded_once(archive, database, monkeypatch):
     write = Database._write
-    monkeypatch.setattr(Database, "_write", lambda self, df, table: write(self, df.union(df), table))
+    monkeypatch.setattr(Database, "_write", lambda db, df, table: write(db, df.union(df), table))
     put_file(archive, DAY, GOLDEN_DAY)
     load.daily_run(archive, database, DAY)
     assert [len(table) for table in contents(database)] == [4, 3, 3]

@@ -46,7 +46,7 @@ def test_means_on_a_half_round_to_even(spark):
 def test_percentiles_equal_exact_arithmetic_on_sorted_values(spark, partitions):
     chance, percents = random.Random(1), [0, 1, 50, 95, 99, 100]
     sizes = [*range(1, 120), 5_000]
-    groups = [sorted(chance.randrange(10 ** chance.randint(1, 10)) for _ in range(n)) for n in sizes]
+    groups = [sorted(int(10 ** chance.uniform(-1, 10)) for _ in range(size)) for size in sizes]
 
     def exact(ordered: list[int], percent: int) -> float:
         below, part = divmod((len(ordered) - 1) * percent, 100)
@@ -54,8 +54,9 @@ def test_percentiles_equal_exact_arithmetic_on_sorted_values(spark, partitions):
         return round(ordered[below] + Fraction(step * part, 100)) / 100
 
     samples = [(key, value / 100) for key, group in enumerate(groups) for value in group]
-    frame = spark.createDataFrame(samples, "key INT, response_time_ms DOUBLE").repartition(partitions)
-    assert rows(latency_percentiles(tally(frame, ["key"]), ["key"], percents)) == [
+    frame = spark.createDataFrame(samples, "key INT, response_time_ms DOUBLE")
+    tallies = tally(frame.repartition(partitions), ["key"])
+    assert rows(latency_percentiles(tallies, ["key"], percents)) == [
         (key, len(group), *(exact(group, p) for p in percents)) for key, group in enumerate(groups)
     ]
 
@@ -159,8 +160,8 @@ def test_a_trend_through_close_windows_long_ago_is_exact(spark):
 
 
 def test_a_visit_survives_a_pause_of_exactly_the_limit(spark):
-    offsets = [0, 0, 1800, 3600, 5401, 5401]
-    texts = [line(time=at(23, 59) + timedelta(0, s), target=f"/{9 - i}") for i, s in enumerate(offsets)]
+    times = [at(23, 59) + timedelta(seconds=offset) for offset in (0, 0, 1800, 3600, 5401, 5401)]
+    texts = [line(time=time, target=f"/{9 - i}") for i, time in enumerate(times)]
     visits = client_sessions(requests_frame(spark, texts))
     assert rows(visits, "request_count", "entry_endpoint", "exit_endpoint") == [
         (2, "/5", "/4"),

@@ -1,5 +1,6 @@
 """Every named query that has an exact answer, against its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -16,14 +17,28 @@ def _statement(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, data_root, awkward_dir) -> str:
     return str(data_root / "sf0.001") if request.param == "sample" else awkward_dir
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time, since one of this size leaves most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(filter(None, (test.callspec.params.get("name") for test in tests)))
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(_statement(name), data_dir))
+def test_query_equals_its_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(_statement(name), data_dir))
 
 
 def test_new_dead_letters_get_unused_ids_and_old_ones_stay(spark, data_dir):

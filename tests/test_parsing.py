@@ -1,6 +1,5 @@
 """The parser. Damaged lines here are made up for the tests."""
 
-import re
 from datetime import UTC, date, datetime, timedelta, timezone
 from fractions import Fraction
 
@@ -140,7 +139,10 @@ def test_exactly_the_dates_of_the_calendar_exist(spark):
 
     days = [(y, m, d) for y in (0, 1, 1582, 2023, 2024) for m in range(1, 13) for d in range(33)]
     days += [(year, 2, 29) for year in range(10_000)]
-    cases = {line(time=f"{d:02}/{MONTHS[m - 1]}/{y:04}:00:00:00 Z"): instant(y, m, d) for y, m, d in days}
+    cases = {
+        line(time=f"{day:02}/{MONTHS[month - 1]}/{year:04}:00:00:00 Z"): instant(year, month, day)
+        for year, month, day in days
+    }
     assert_cases(spark, cases, "timestamp")
 
 
@@ -164,7 +166,7 @@ def test_limits_of_times_and_offsets(spark):
 _DIGITS = st.text("0123456789005", min_size=1, max_size=30)
 _SECONDS = st.one_of(
     st.builds("{}.{}".format, st.integers(0, 10**7), _DIGITS),
-    st.builds("{}.{:05}5{}".format, st.integers(0, 9), st.integers(0, 99), st.sampled_from(["", "0" * 25 + "1"])),
+    st.builds("0.{:05}5{}".format, st.integers(0, 999), st.sampled_from(["", "0" * 25 + "1"])),
     st.builds("{}e{}".format, st.integers(0, 99_999), st.integers(-12, 3)),
 )
 
@@ -245,7 +247,9 @@ def test_json_times_may_take_any_iso_form_with_an_offset(spark):
         "2024-01-15T10:15:32": None,
         "15/Jan/2024:10:15:32 Z": None,
     }
-    rest = r'"client":"a\nb","request":{"method":"GET","target":"\/"},"status":200,"bytes":1,"seconds":1'
-    parsed = parse_mixed_lines(lines_frame(spark, [f'{{"time":"{t}",{rest}}}' for t in times]))
+    request = r'"client":"a\nb","request":{"method":"GET","target":"\/"}'
+    texts = [f'{{"time":"{time}",{request},"status":200,"bytes":1,"seconds":1}}' for time in times]
+    parsed = parse_mixed_lines(lines_frame(spark, texts))
     assert [time for _, time in rows(parsed, "line_id", "timestamp")] == list(times.values())
-    assert set(rows(parsed.where(F.isnull("rejection_reason")), "ip", "endpoint")) == {("a\nb", "/")}
+    requests = parsed.where(F.isnull("rejection_reason"))
+    assert set(rows(requests, "ip", "endpoint")) == {("a\nb", "/")}

@@ -4,9 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logwright.operators import ranking
+from logwright.operators import hot_groups
 from logwright.operators.components import connected_components
-from logwright.operators.ranking import number_rows, with_group_minimum
+from logwright.operators.hot_groups import with_group_minimum, with_group_size
+from logwright.operators.ranking import number_rows
 from tests.samples import rows
 
 
@@ -38,14 +39,16 @@ def test_rows_are_numbered_across_partitions(skewed, many_partitions):
 
 @pytest.fixture(params=[10**6, 100], ids=["whole groups", "salted groups"])
 def any_task_size(request, monkeypatch):
-    monkeypatch.setattr(ranking, "ROWS_PER_TASK", request.param)
+    monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", request.param)
 
 
-def test_every_row_learns_its_groups_minimum(skewed, many_partitions, any_task_size):
+def test_every_row_learns_its_groups_minimum_and_size(skewed, many_partitions, any_task_size):
     pairs, frame = skewed
-    least = dict(reversed(pairs))
-    expected = [(key, value, least[key]) for key, value in pairs]
-    assert rows(with_group_minimum(frame, ["key"], F.col("value"), "least", len(pairs))) == expected
+    least, size = dict(reversed(pairs)), Counter(key for key, _ in pairs)
+    with_least = with_group_minimum(frame, ["key"], "value", "least", len(pairs))
+    assert rows(with_group_size(with_least, ["key"], "size", len(pairs))) == [
+        (key, value, least[key], size[key]) for key, value in pairs
+    ]
 
 
 def _by_flooding(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:

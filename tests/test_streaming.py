@@ -49,8 +49,9 @@ def deliver(archive, warehouse, checkpoint):
 
 def forget_last_batch(checkpoint: Path) -> None:
     """Make Spark repeat its last batch, as after a crash just before it recorded the success."""
-    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*") if path.name.isdigit())
-    for path in (checkpoint / "commits").iterdir():
+    records = list((checkpoint / "commits").iterdir())
+    last = max(int(path.name) for path in records if path.name.isdigit())
+    for path in records:
         if path.name.strip(".").partition(".")[0] == str(last):
             path.unlink()
 
@@ -87,14 +88,15 @@ def test_live_metrics_equal_the_batch_result(spark, deliver, warehouse, checkpoi
     assert rows(warehouse.read(LATE_SAFE_METRICS).drop("late_count")) == rows(expected)
 
 
-def test_a_client_enters_the_ranking_with_its_earlier_requests(spark, deliver, warehouse, monkeypatch):
+def test_a_client_rises_with_its_earlier_requests(spark, deliver, warehouse, monkeypatch):
     monkeypatch.setattr(batches, "MAX_LOADS_PER_DATE", 1)
     monkeypatch.setattr(batches, "READER_GRACE_COMMITS", 0)
     arrivals = [[line("a"), line("a"), line("b")], [line("b", target="/other")], [line("b")]]
     for texts in arrivals:
         deliver(metrics.start_top_clients, texts, settings=Settings(top_clients=1))
     expected = top_clients(requests_frame(spark, sum(arrivals, [])), limit=1)
-    assert rows(warehouse.read(metrics.LIVE_RANKING)) == rows(expected) == [(DAY, "b", 1, 3, 2, 123.0)]
+    assert rows(expected) == [(DAY, "b", 1, 3, 2, 123.0)]
+    assert rows(warehouse.read(metrics.LIVE_RANKING)) == rows(expected)
     assert len(warehouse.table(metrics.CLIENT_TALLIES).snapshot().parts) == 1
     assert warehouse.table(metrics.LIVE_RANKING).superseded_folders() == []
     assert warehouse.table(metrics.CLIENT_TALLIES).superseded_folders() == []
@@ -145,14 +147,17 @@ def test_delivered_content_counts_once_across_restarts(
 
     def run(*deliveries: tuple) -> None:
         if deliveries:
-            pq.write_table(table_of(deliveries, DELIVERIES), landing / f"{deliveries[0][0]}.parquet")
+            name = f"{deliveries[0][0]}.parquet"
+            pq.write_table(table_of(deliveries, DELIVERIES), landing / name)
         stream = spark.readStream.schema(datasets.DELIVERIES).parquet(str(landing))
-        files.start_file_intake(stream, warehouse, str(checkpoint), availableNow=True).awaitTermination()
+        query = files.start_file_intake(stream, warehouse, str(checkpoint), availableNow=True)
+        query.awaitTermination()
 
     one, two = line().encode(), f"{line()}\n{line()}".encode()
     run((1, object_key(), at(), one), (2, object_key(), at(), one), (3, "bad key", at(), two))
     with failing_commit(files.TAKEN_CONTENT):
-        run((4, object_key(NEXT_DAY), at(day=DAY + timedelta(999)), one), (5, object_key(), at(), two))
+        very_late_copy = (4, object_key(NEXT_DAY), at(day=DAY + timedelta(999)), one)
+        run(very_late_copy, (5, object_key(), at(), two))
     run()
     assert rows(files.delivered_traffic(warehouse)) == [(at(10), "2xx", 3, 1536)]
     assert rows(warehouse.read(files.UNREADABLE_FILES), "file_id", "defect") == [(3, "bad_key")]

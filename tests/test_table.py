@@ -66,7 +66,8 @@ def test_no_change_makes_no_commit(table, frame):
 def test_compaction_folds_only_crowded_dates(table, frame):
     snapshot = table.snapshot().adding(frame((DAY, 1), (NEXT_DAY, 1), (NEXT_DAY, 1)))
     snapshot = snapshot.adding(frame((DAY, 2)))
-    compact = snapshot.compacted(1, lambda part: part.groupBy("log_date").agg(F.sum("n").alias("n")))
+    total = F.sum("n").alias("n")
+    compact = snapshot.compacted(1, lambda part: part.groupBy("log_date").agg(total))
     assert rows(compact.read()) == [(DAY, 3), (NEXT_DAY, 1), (NEXT_DAY, 1)]
 
 
