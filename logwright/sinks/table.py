@@ -107,11 +107,11 @@ class Snapshot:
             parts = ", ".join(f"'{part.load}{part.date}'" for part in sorted(wanted.parts))
             in_parts = F.expr(f"concat(load, STRING({by_date})) IN ({parts})")
             rows = rows.where(is_one_of(by_date, wanted.dates) & in_parts)
-        return rows.select(*types)
+        return rows.selectExpr(*types)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of some dates, or of all."""
-        return self.scan(dates).select(*self.types)
+        return self.scan(dates).selectExpr(*self.types)
 
     def without(self, dates: Dates) -> Snapshot:
         """Drop all rows of these dates."""
