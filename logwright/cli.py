@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.formats import BUILT_IN
@@ -25,7 +26,8 @@ from logwright.sinks.database import Database
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources.archive import MissingDatesError, RawArchive
 from logwright.sources.datasets import DELIVERIES
-from logwright.streaming import alerts, lines, metrics
+from logwright.streaming import alerts, files, lines, metrics
+from logwright.streaming.replay import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -123,14 +125,20 @@ class Commands:
         statement = self.options.statement
         self._deliver(query_archive(self._archive, statement, self.settings, self._dates))
 
+    def split_hours(self) -> None:
+        """Copy the lines of some dates into a new folder, laid out by their own UTC hour."""
+        archived = self._archive.read(self._dates)
+        reprocess.write_hourly_layout(archived, self.options.folder, self.settings.log_format)
+
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in the archive."""
-        job, every = self.options.job, self.options.every
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        arriving = self._archive.stream(self.options.files_per_batch)
-        checkpoint = f"{self._warehouse.root}/_streams/{job}"
-        query = STREAMS[job](arriving, self._warehouse, checkpoint, self.settings, **trigger)
-        query.awaitTermination()
+        name = self.options.job
+        self._follow(name, STREAMS[name], self._archive.stream(self.options.files_per_batch))
+
+    def stream_deliveries(self) -> None:
+        """Count the traffic in a growing Parquet table of deliveries, each content once."""
+        arriving = self._spark.readStream.schema(DELIVERIES).parquet(self.options.folder)
+        self._follow("deliveries", files.start_file_intake, arriving)
 
     def query(self) -> None:
         """Run a named query on a folder of Parquet data sets."""
@@ -177,6 +185,12 @@ class Commands:
         archived = self._archive.read(self._dates)
         return parse_requests(archived, self.settings.log_format, self.settings.window_size_hours)
 
+    def _follow(self, name: str, job: StreamJob, arriving: DataFrame) -> None:
+        every = self.options.every
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = f"{self._warehouse.root}/_streams/{name}"
+        job(arriving, self._warehouse, checkpoint, self.settings, **trigger).awaitTermination()
+
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -187,12 +201,13 @@ class Commands:
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    span, result, folder = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    span, result, folder, pace = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     span.add_argument("--first", **day, help="default: the archive's first date")
     span.add_argument("--last", **day, help="default: the archive's last date")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     folder.add_argument("folder")
+    pace.add_argument("--every", help="such as '1 minute'; default: catch up, then stop")
 
     parser = argparse.ArgumentParser(prog="logwright", description="Access-log analytics on Spark.")
     parser.add_argument("--settings", help="a TOML, JSON or YAML settings file")
@@ -217,9 +232,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.retain).add_argument("--today", **day)
     add(Commands.upgrade, span)
     add(Commands.sql, span, result).add_argument("statement")
-    stream = add(Commands.stream)
+    add(Commands.split_hours, span, folder)
+    add(Commands.stream_deliveries, folder, pace)
+    stream = add(Commands.stream, pace)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", help="such as '1 minute'; default: catch up, then stop")
     stream.add_argument("--files-per-batch", type=int)
     query = add(Commands.query, result)
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -238,7 +254,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except JOB_FAILURES as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
-    except (ValueError, FileNotFoundError) as error:
-        log.error("%s", error)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        # Spark appends the whole query plan to its message.
+        log.error("%s", str(error).strip().partition("\n")[0])
         return 2
     return 0

@@ -10,8 +10,8 @@ from logwright.functions.numbers import SHORT_SECONDS
 # ``response_time`` is in seconds.
 FIELDS = ("ip", "timestamp", "method", "endpoint", "status", "bytes", "response_time")
 
-# A pattern consists of escapes, character classes, group names and single characters.
-_TOKEN = r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?P<\w+>|\(\?P=\w+\)|."
+# A pattern consists of escapes, character classes, group names, counts and single characters.
+_TOKEN = r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?P<\w+>|\(\?P=\w+\)|\{[\d,]+\}|."
 _LAYOUT = r"\s+|#[^\n]*"
 
 
@@ -52,7 +52,12 @@ class LineFormat:
         def translate(token: str) -> str:
             if token.startswith("(?P="):
                 return rf"(?:\{self.groups[token[4:-1]]})"
-            return "(" if token.startswith("(?P<") else token
+            if token.startswith("(?P<"):
+                return "("
+            # Java gives a meaning to these characters where Python takes them literally.
+            if token.startswith("["):
+                return "[" + re.sub(r"(\\.)|[\[&]", lambda m: m[1] or "\\" + m[0], token[1:])
+            return r"\{" if token == "{" else token.replace("{,", "{0,")
 
         return rf"(?Ud)\A(?:{''.join(map(translate, self._tokens))})\z"
 
@@ -96,7 +101,5 @@ TIMED_OR_EXTENDED = LineFormat(
 COMMON = LineFormat("common", _ANY_CLIENT + _REQUEST + _RESPONSE_OR_DASH, has_latency=False)
 COMBINED = LineFormat("combined", COMMON.pattern + _REFERRER_AND_AGENT, has_latency=False)
 
-BUILT_IN = {
-    line_format.name: line_format
-    for line_format in (TIMED, LOOSE, EXTENDED, TIMED_OR_EXTENDED, COMMON, COMBINED)
-}
+# The formats that settings can name. A load needs a latency for each request.
+BUILT_IN = {each.name: each for each in (TIMED, LOOSE, EXTENDED, TIMED_OR_EXTENDED)}

@@ -1,6 +1,7 @@
 """Intake: check delivered log files, skip repeats, and file the sound ones in the raw archive."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,12 +102,14 @@ def ingest(
 ) -> DataFrame:
     """Bring the archive in line with ``deliveries``, the table of all deliveries so far.
 
-    Only deliveries that the ledger does not know yet are inspected, and only the dates whose set of
-    archived files changes are written, each as a whole. The ledger is committed last, so a run that
-    fails midway is simply repeated. This job must be its archive's only writer. Returns the ledger.
+    Only deliveries that the ledger does not know yet are inspected. The ledger notes the dates that
+    are about to change, and takes the new outcomes last, so a run that fails midway is simply
+    repeated. Returns the ledger.
+
+    A later delivery can make this job rewrite a whole date, so it refuses, with a ``ValueError``,
+    dates that somebody else has put in the archive.
     """
-    spark = warehouse.spark
-    ledger = warehouse.table(LEDGER).snapshot()
+    ledger = warehouse.table(LEDGER)
     known = ledger.read()
     unseen = deliveries.join(known, "file_id", "left_anti")
     if (since := _first_delivery(unseen)) is None:
@@ -116,32 +119,66 @@ def ingest(
     fresh = inspect_files(_delivered_since(unseen, since), line_format)
     everything = known.withColumnRenamed("outcome", "earlier").unionByName(fresh, True)
     decided = materialize(decide_outcomes(materialize(everything)))
-    changed = decided.where("outcome IS DISTINCT FROM earlier")
-    delivery_dates, log_dates = changed.selectExpr(
+    changes = decided.where("outcome IS DISTINCT FROM earlier").selectExpr(
         "collect_set(delivery_date)",
-        f"collect_set(log_date) FILTER (WHERE '{ARCHIVED}' IN (outcome, earlier))",
-    ).first()
+        f"collect_set(log_date) FILTER (WHERE outcome = '{ARCHIVED}')",
+        f"collect_set(log_date) FILTER (WHERE earlier = '{ARCHIVED}')",
+    )
+    delivery_dates, gaining, losing = map(set, changes.first())
+    unfinished = _claim_dates(ledger.snapshot(), archive, gaining | losing)
+    rewritten = losing | unfinished | gaining.intersection(archive.closed_dates())
     entries = decided.where(is_one_of("delivery_date", delivery_dates))
 
-    def with_bodies(chosen: DataFrame) -> DataFrame:
-        recent = _delivered_since(deliveries, _first_delivery(chosen))
-        return recent.join(chosen.drop("object_key", "delivered_at"), "file_id")
-
-    def file_lines() -> None:
-        archived = decided.where(is_one_of("log_date", log_dates)).where(f"outcome = '{ARCHIVED}'")
-        bodies = with_bodies(archived).select("log_date", "body").hint("rebalance", "log_date")
-        lines = bodies.select("log_date", F.explode(files.body_lines()).alias("raw_line"))
-        archive.put(lines, log_dates)
-
     def set_aside() -> Snapshot:
-        refused = with_bodies(entries.where(f"outcome != '{ARCHIVED}'"))
+        refused = _with_bodies(entries.where(f"outcome != '{ARCHIVED}'"), deliveries)
         return warehouse.table(REFUSED_FILES).snapshot().without(delivery_dates).adding(refused)
 
-    _, *staged = together(spark, file_lines, set_aside, lambda: ledger.replacing(entries))
+    _, *staged = together(
+        warehouse.spark,
+        lambda: _file_lines(decided, deliveries, archive, rewritten),
+        set_aside,
+        lambda: ledger.snapshot().replacing(entries).noting(unfinished=[]),
+    )
     for snapshot in staged:
         snapshot.commit()
-    log.info("intake: wrote %d dates of the archive", len(log_dates))
-    return warehouse.read(LEDGER)
+    log.info("intake: added to %d dates and rewrote %d", len(gaining - rewritten), len(rewritten))
+    return ledger.read()
+
+
+def _claim_dates(ledger: Snapshot, archive: RawArchive, dates: set[date]) -> set[date]:
+    """Note that these dates are being written, and return those that a failed run left so."""
+    claimed, unfinished = (
+        set(map(date.fromisoformat, ledger.notes.get(name, ())))
+        for name in ("claimed", "unfinished")
+    )
+    if foreign := (dates - claimed).intersection(archive.dates()):
+        raise ValueError(f"{archive.root} has files of another writer for {min(foreign)}")
+    ledger.noting(
+        claimed=sorted(map(str, claimed | dates)), unfinished=sorted(map(str, unfinished | dates))
+    ).commit()
+    return unfinished
+
+
+def _file_lines(
+    decided: DataFrame, deliveries: DataFrame, archive: RawArchive, rewritten: set[date]
+) -> None:
+    """Append the newly archived files, except on ``rewritten`` dates, which are written anew."""
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        bodies = _with_bodies(chosen, deliveries).hint("rebalance", "log_date")
+        return bodies.select("log_date", F.explode(files.body_lines()).alias("raw_line"))
+
+    archived = decided.where(f"outcome = '{ARCHIVED}'")
+    is_new, is_rewritten = F.expr("NOT outcome <=> earlier"), is_one_of("log_date", rewritten)
+    archive.append(lines_of(archived.where(is_new & ~is_rewritten)))
+    if rewritten:
+        filled = archive.replace(lines_of(archived.where(is_rewritten)))
+        archive.retire(rewritten.difference(filled))
+
+
+def _with_bodies(chosen: DataFrame, deliveries: DataFrame) -> DataFrame:
+    recent = _delivered_since(deliveries, _first_delivery(chosen))
+    return recent.join(chosen.drop("object_key", "delivered_at"), "file_id")
 
 
 def _first_delivery(deliveries: DataFrame) -> int | None:

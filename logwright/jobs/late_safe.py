@@ -40,7 +40,7 @@ LATE_SAFE_METRICS = TableSpec(
 
 
 def load_late_safe(warehouse: Warehouse, requests: DataFrame, dates: Iterable[date]) -> None:
-    """Load the requests of some file dates. Loading a date again replaces what it gave before.
+    """Load the requests of some file dates, in place of what a load or a stream took from them.
 
     The tallies are committed last. Until then a rerun starts from the same state as this run did.
     """
@@ -49,7 +49,8 @@ def load_late_safe(warehouse: Warehouse, requests: DataFrame, dates: Iterable[da
     before = warehouse.table(LATENCY_TALLIES).snapshot()
     loaded = set(before.notes.get("log_dates", ()))
 
-    stale = before.scan(None if dates & loaded else ()).where(of_dates)
+    may_be_there = dates & loaded or "batches" in before.notes
+    stale = before.scan(None if may_be_there else ()).where(of_dates)
     stale_dates = distinct_dates(stale, "window_date")
     cleared = before
     if stale_dates:

@@ -73,7 +73,10 @@ def write_hourly_layout(lines: DataFrame, root: str, line_format: LineFormat = T
     """Write each line, unchanged, into the ``year/month/day/hour`` folder of its own UTC time.
 
     A rejected line has no time, and goes under its file's date with ``hour=unknown``.
+    ``root`` must be new, because a second copy into it would double the lines.
     """
+    if filesystem.exists(lines.sparkSession, root):
+        raise ValueError(f"{root} exists already")
     hour = F.lpad(utc_hour("timestamp").cast("string"), 2, "0")
     placed = parse_lines(lines, line_format).select(
         "raw_line",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logwright.functions.clock import DAY, HOUR, utc_date
 from logwright.functions.measures import RELIABLE_SAMPLE, error_requests, hundredths, percent
 
+CLIPPING_DEVIATIONS = 3
+
 _HOUR_MICROS = HOUR * 1_000_000
 
 
@@ -38,11 +40,11 @@ def error_episodes(
     )
 
 
-def clipped_baseline(metrics: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
+def clipped_baseline(metrics: DataFrame, max_passes: int = 10) -> DataFrame:
     """Each endpoint's normal 2xx latency, found by repeatedly leaving out unusually slow hours.
 
-    A pass drops the values more than ``deviations`` standard deviations above the mean, so what
-    remains is always a prefix of the sorted values. Running sums give every prefix its own cutoff.
+    A pass drops the values more than three standard deviations above the mean, so what remains
+    is always a prefix of the sorted values. Running sums give every prefix its own cutoff.
     A pass is then just a step from one prefix to a shorter one, and needs no shuffle of its own.
     """
     values = metrics.where("status_category = '2xx'").groupBy(
@@ -64,15 +66,19 @@ def clipped_baseline(metrics: DataFrame, deviations: float = 3, max_passes: int
             "passes": F.lit(0),
         }
     ).withColumn("scatter", F.expr("greatest(n * squares - sum * sum, 0)"))
-    reach = f"sqrt({deviations**2} * n * scatter / greatest(n - 1, 1))"
-    remaining = prefixes.withColumn("cutoff", F.expr(f"lowest + (sum + {reach}) / n"))
-
+    reach = f"sqrt({CLIPPING_DEVIATIONS**2} * n * scatter / greatest(n - 1, 1))"
+    judged = prefixes.withColumn("cutoff", F.expr(f"lowest + (sum + {reach}) / n"))
+
+    # Dropping outliers only lowers the cutoff. So no pass cuts into the longest prefix that would
+    # drop nothing itself, and the passes need only the few rows from there on.
+    settled = F.expr("max(IF(value <= cutoff, value, NULL))").over(whole)
+    remaining = judged.withColumn("settled", settled).where("value >= settled")
+    longest = {"limit": F.last("cutoff").over(whole), "highest": F.last("value").over(whole)}
     for _ in range(max_passes):
-        longest = {name: F.last(name[1:]).over(whole) for name in ("_cutoff", "_value")}
         remaining = (
             remaining.withColumns(longest)
-            .where("value <= _cutoff")
-            .withColumn("passes", F.expr("passes + INT(_value > _cutoff)"))
+            .where("value <= limit")
+            .withColumn("passes", F.expr("passes + INT(highest > limit)"))
         )
     return remaining.groupBy("endpoint").agg(
         F.expr("max(window_count) AS window_count"),

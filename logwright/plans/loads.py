@@ -96,7 +96,8 @@ def run_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing counts of each date that passes, from a dry run. Its id and time are logged."""
     report = load.rehearse(read_dataset(spark, data_dir, "access_lines"))
-    return report.to_frame(spark).where(F.col("outcome") == load.LOADED).drop("outcome")
+    passed = report.to_frame(spark).where(F.col("outcome") == load.LOADED)
+    return passed.drop("outcome", "run_id", "duration_seconds")
 
 
 def rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:

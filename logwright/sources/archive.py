@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright import filesystem
-from logwright.functions.pruning import is_one_of
 from logwright.functions.text import BYTE_ORDER_MARK, byte_slice
 
 log = logging.getLogger(__name__)
@@ -123,6 +122,10 @@ class RawArchive:
         """The dates that have a folder, ascending."""
         return sorted(self._bases())
 
+    def closed_dates(self) -> list[date]:
+        """The dates that were replaced or retired. Only ``replace`` changes what they hold."""
+        return sorted(map(date.fromisoformat, self._journal.read(self._journal.version())))
+
     def available(self, dates: Iterable[date]) -> list[date]:
         """Those of ``dates`` that have a folder. The others are logged as missing."""
         wanted, archived = set(dates), self._bases().keys()
@@ -176,8 +179,7 @@ class RawArchive:
     def append(self, lines: DataFrame) -> None:
         """Add lines to the folders of their ``log_date``. A null line becomes an empty one.
 
-        Nothing is shuffled: each task writes one file for each date that it holds. Dates that were
-        replaced or retired are closed, and only ``replace`` changes what is read for them.
+        Nothing is shuffled: each task writes one file for each date that it holds.
         """
         write_text(lines, self.root, folder_columns(F.col("log_date")), self.compression)
 
@@ -189,16 +191,6 @@ class RawArchive:
         self._point(dates, base.rpartition("/")[2])
         return dates
 
-    def put(self, lines: DataFrame, dates: Iterable[date]) -> None:
-        """Make these lines the whole content of ``dates``, whether those were there or not."""
-        dates = set(dates)
-        closed = map(date.fromisoformat, self._journal.read(self._journal.version()))
-        taken = dates.intersection([*self._dates_under(self.root), *closed])
-        if dates - taken:
-            self.append(lines.where(is_one_of("log_date", dates - taken)))
-        if taken:
-            self.retire(taken.difference(self.replace(lines.where(is_one_of("log_date", taken)))))
-
     def retire(self, dates: Iterable[date]) -> None:
         """Take dates out of the archive, all at once."""
         self._point(dates, None)

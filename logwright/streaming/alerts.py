@@ -98,12 +98,12 @@ def start_error_alerts(
 def close_error_alerts(warehouse: Warehouse, checkpoint: str) -> None:
     """When a stream has ended for good, write the alerts of the windows that were still open."""
     before = warehouse.table(ERROR_ALERTS).snapshot()
-    closed = before.notes.get("closed", [])
-    if checkpoint in closed or not before.notes.get("batches"):
+    if not before.notes.get("batches"):
         return
     state = warehouse.spark.read.format("statestore").load(checkpoint)
     counts = state.selectExpr("key.*", "value.count AS request_count", "value.sum AS error_count")
-    before.adding(_alerts_among(counts)).noting(closed=[*closed, checkpoint]).commit()
+    unwritten = _alerts_among(counts).join(before.read(), ["window_start", "endpoint"], "left_anti")
+    before.adding(unwritten).commit()
 
 
 def _alerts_among(counts: DataFrame) -> DataFrame:

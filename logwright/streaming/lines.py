@@ -47,10 +47,11 @@ def start_routing(
 
     def handle(batch: Batch) -> None:
         parsed = parse_lines(batch.rows, settings.log_format, settings.window_size_hours)
+        judged = parse_lines(batch.rows, settings.log_format, times=False)
         together(
             warehouse.spark,
             lambda: batch.append_once(requests, requests_of(parsed)),
-            lambda: batch.append_once(rejected, rejects_of(parsed)),
+            lambda: batch.append_once(rejected, rejects_of(judged)),
         )
 
     return start_batches(lines, checkpoint, handle, [requests, rejected], trigger)

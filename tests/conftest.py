@@ -14,7 +14,7 @@ from tests.awkward_data import write_awkward_datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone is far from UTC, because no result may depend on it."""
+    """A session that retries failed tasks, in a zone far from UTC that must change no result."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

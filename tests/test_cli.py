@@ -14,6 +14,7 @@ from logwright.schemas import DAILY_METRICS, HOURLY_METRICS, REJECTED_LOGS, TOP_
 from logwright.settings import Settings
 from logwright.sinks.database import Database, in_memory_database
 from logwright.sources.archive import RawArchive
+from logwright.streaming.files import delivered_traffic
 from logwright.streaming.metrics import LIVE_RANKING
 from tests.samples import (
     DAY,
@@ -95,6 +96,11 @@ def test_sql_joins_raw_and_stored_data(run, spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("10.0.0.3", 2000.0)]
 
 
+def test_a_mistake_in_sql_is_reported_in_one_line(run, caplog):
+    assert run("sql", "SELECT nope FROM requests") == 2
+    assert "`nope`" in caplog.messages[-1] and "\n" not in caplog.messages[-1]
+
+
 def test_corrections_and_format_changes(run, spark, tmp_path, warehouse):
     corrected = RawArchive(spark, str(tmp_path / "corrected"))
     put_file(corrected, DAY, [line("a"), line("b", seconds='"-" "agent" 0.5')])
@@ -127,6 +133,19 @@ def test_ingested_files_reach_streams_and_late_safe_loads(run, tmp_path, warehou
     assert sum(values(warehouse.read(LATE_SAFE_METRICS), "late_count")) == 1
 
 
+def test_deliveries_can_be_followed_as_a_stream(run, tmp_path, warehouse):
+    delivery = (1, object_key(), at(), line().encode())
+    pq.write_to_dataset(table_of([delivery], DELIVERIES), tmp_path / "landing")
+    assert run("stream-deliveries", tmp_path / "landing") == 0
+    assert rows(delivered_traffic(warehouse)) == [(at(10), "2xx", 1, 512)]
+
+
+def test_hours_are_split_into_a_new_folder_only(run, tmp_path):
+    assert [run("split-hours", tmp_path / "hours") for _ in range(2)] == [0, 2]
+    folders = (tmp_path / "hours").glob("year=2024/month=01/day=15/*")
+    assert sorted(folder.name for folder in folders) == ["hour=10", "hour=11", "hour=unknown"]
+
+
 def test_summaries_take_each_date_once_and_merge_late_lines(run, archive, warehouse):
     assert run("summarise") == 0
     put_file(archive, NEXT_DAY, GOLDEN_DAY[:1])

@@ -152,6 +152,29 @@ def test_clipping_stops_after_ten_passes_and_keeps_a_value_on_the_limit(spark):
     ]
 
 
+def test_clipping_equals_repeating_the_passes_by_hand(spark):
+    chance = random.Random(5)
+    series = {
+        str(name): [int(chance.paretovariate(0.4)) % 10**6 for _ in range(chance.randint(1, 150))]
+        for name in range(300)
+    }
+
+    def by_hand(kept: list[int]) -> tuple[int, int]:
+        for passes in range(10):
+            mean = Fraction(sum(kept), len(kept))
+            variance = sum((x - mean) ** 2 for x in kept) / max(len(kept) - 1, 1)
+            fewer = [x for x in kept if x <= mean or (x - mean) ** 2 <= 9 * variance]
+            if fewer == kept:
+                return len(kept), passes
+            kept = fewer
+        return len(kept), 10
+
+    metrics = _stored(spark, [(name, at(), 1, x / 100) for name, xs in series.items() for x in xs])
+    assert rows(clipped_baseline(metrics), "endpoint", "kept_count", "rounds") == sorted(
+        (name, *by_hand(xs)) for name, xs in series.items()
+    )
+
+
 def test_a_trend_through_close_windows_long_ago_is_exact(spark):
     first = at() - timedelta(days=20_000)
     points = [("/a", first, 10**9, 100.0), ("/a", first + timedelta(minutes=15), 1, 100.01)]

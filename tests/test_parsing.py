@@ -211,6 +211,12 @@ def test_a_verbose_pattern_may_reorder_fields_and_have_further_groups(spark):
     assert parsed == [("a b", at(10, 15, 32), "PUT", "/x y", 404, "4xx", 7, 500.0, at(10))]
 
 
+def test_python_syntax_that_java_reads_differently_is_translated(spark):
+    tagged = LineFormat("tagged", r"{[^}[\]]{,5}} " + TIMED.pattern)
+    cases = {"{web} " + line(): None, "{} " + line(): None, "{a[b} " + line(): MISMATCH}
+    assert_cases(spark, cases, "rejection_reason", line_format=tagged)
+
+
 def test_patterns_that_cannot_work_are_refused():
     with pytest.raises(ValueError, match="lacks the fields bytes"):
         LineFormat("own", TIMED.pattern.replace("?P<bytes>", ""))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from logwright.jobs.late_safe import LATE_SAFE_METRICS, LATENCY_TALLIES
+from logwright.jobs.late_safe import LATE_SAFE_METRICS, LATENCY_TALLIES, load_late_safe
 from logwright.operators.clients import top_clients
 from logwright.operators.metrics import window_metrics
 from logwright.schemas import REJECTED_LOGS
@@ -88,6 +88,12 @@ def test_live_metrics_equal_the_batch_result(spark, deliver, warehouse, checkpoi
     assert rows(warehouse.read(LATE_SAFE_METRICS).drop("late_count")) == rows(expected)
 
 
+def test_a_load_replaces_what_the_stream_took_from_its_date(spark, deliver, warehouse):
+    deliver(metrics.start_hourly_metrics, GOLDEN_DAY)
+    load_late_safe(warehouse, requests_frame(spark, GOLDEN_DAY[:2]), [DAY])
+    assert values(warehouse.read(LATE_SAFE_METRICS), "request_count") == [2]
+
+
 def test_a_client_rises_with_its_earlier_requests(spark, deliver, warehouse, monkeypatch):
     monkeypatch.setattr(batches, "MAX_LOADS_PER_DATE", 1)
     monkeypatch.setattr(batches, "READER_GRACE_COMMITS", 0)

@@ -1,7 +1,9 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from logwright import filesystem, workspace
@@ -48,6 +50,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frame):
     assert rows(table.read()) == [(DAY, 1)]
 
 
+def test_tasks_that_die_halfway_and_are_retried_leave_no_trace(table):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    numbers = table.spark.range(60_000, numPartitions=2).mapInArrow(die_once, "id BIGINT")
+    for spec in (table.spec, replace(table.spec, shuffled=False)):
+        snapshot = Table(table.spark, table.root, spec).snapshot()
+        snapshot.replacing(numbers.selectExpr(f"DATE '{DAY}' AS log_date", "id AS n")).commit()
+        assert rows(table.read(), "count(*)", "count(DISTINCT n)") == [(60_000, 60_000)]
+
+
 def test_of_two_competing_writers_the_second_fails(table, frame):
     first, second = (table.snapshot().adding(frame((DAY, n))) for n in (1, 2))
     first.commit()
