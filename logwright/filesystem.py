@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths differ only in how they are written."""
+    places = (_locate(spark, path) for path in (first, second))
+    return len({file_system.makeQualified(path).toString() for file_system, path in places}) == 1
+
+
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``root``, that match a glob pattern."""
     literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)

@@ -28,8 +28,10 @@ LONGEST_PADDED_TIME = len("05/Jan/2024:09:03:07 +05:30")
 _ONLY_PADDED_TIME = rf"\A{PADDED_TIME}\z"
 _LOG_TIME = r"(?U)\A([0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}(?::[0-9]{1,2}){3})\s+(Z|[+-]\d\d:?\d\d)\z"
 _LONE_DIGIT = r"\b([0-9])\b"
+# ISO 8601 has either all separators or none.
 _ISO_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?"
+    r"\A(?=\d{4}-\d\d-\d\dT\d\d:\d\d\D|\d{8}T\d++[^:])"
+    r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?"
     r"(?:(Z)|([+-]\d\d)(?::?(\d\d))?)\z"
 )
 

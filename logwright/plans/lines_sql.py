@@ -75,7 +75,8 @@ def checked(source: str, window_hours: int = 1) -> str:
             IF(f.status SIMILAR TO '{integer}', try_cast(f.status AS BIGINT), NULL) AS code,
             IF(f.bytes SIMILAR TO '{integer}', try_cast(f.bytes AS BIGINT), NULL) AS size,
             IF(f.seconds SIMILAR TO '{number}',
-               replace(try_cast(f.seconds AS DECIMAL(38, 22))::VARCHAR, '.', '')::HUGEINT,
+               replace(try_cast(IF(try_cast(f.seconds AS DOUBLE) = 0, '0', f.seconds)
+                                AS DECIMAL(38, 22))::VARCHAR, '.', '')::HUGEINT,
                NULL) AS fine
         FROM {source}
     ), timed AS (

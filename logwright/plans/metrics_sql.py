@@ -15,9 +15,12 @@ CONFIGURED_METRICS = f"""{WITH_REQUESTS}
     FROM requests GROUP BY log_date, window_start, endpoint"""
 
 _ISO_TIME = r"^(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?(Z|[+-]\d\d:?\d\d)$"
+# DuckDB tolerates a comma before a closing bracket, which JSON does not.
+_OUTSIDE_STRINGS = r"""regexp_replace(line, '"(\\.|[^"\\])*"', '0', 'g')"""
+_WELL_FORMED = rf"json_valid(line) AND NOT regexp_matches({_OUTSIDE_STRINGS}, ',\s*[\]}}]')"
 _MIXED_FIELDS = f"""(
     WITH shaped AS (
-        SELECT *, IF(log_format = 'json' AND json_valid(line), line, NULL)::JSON AS j,
+        SELECT *, IF(log_format = 'json' AND {_WELL_FORMED}, line, NULL)::JSON AS j,
             regexp_extract(line, '^{lines.COMMON}', {lines.FIELDS[:-1]}) AS untimed
         FROM {LINE_FORMATS})
     SELECT line, CASE

@@ -250,6 +250,8 @@ def test_json_times_may_take_any_iso_form_with_an_offset(spark):
         "2024-01-15T10:15+01": at(9, 15),
         "20240115T101532-0330": at(13, 45, 32),
         "2024-13-15T10:15:32Z": None,
+        "2024-01-15T10:1532Z": None,
+        "202401-15T10:15:32Z": None,
         "2024-01-15T10:15:32": None,
         "15/Jan/2024:10:15:32 Z": None,
     }
