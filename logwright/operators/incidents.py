@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from logwright.functions.clock import DAY, HOUR, utc_date, utc_floor
 from logwright.functions.measures import is_error
-from logwright.operators.percentiles import latency_percentiles, tally_with_distinct
+from logwright.operators.percentiles import (
+    latency_percentiles,
+    tally_with_distinct,
+    with_ranks_in_bands,
+)
 
 # Spans that take more memory than this are joined through a shuffle instead of a broadcast.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -33,6 +37,7 @@ def incident_impact(requests: DataFrame, incidents: DataFrame, now: datetime) ->
         [95],
         F.sum("item_count").alias("error_count"),
         F.sum("distinct_count").alias("affected_ips"),
+        rank=with_ranks_in_bands,
     )
     during = ("request_count", "error_count", "affected_ips", "p95_response_ms")
     prior = ("request_count", "error_count", "p95_response_ms")

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from logwright.functions.clock import utc_date
 from logwright.functions.measures import RELIABLE_SAMPLE, hundredths
 from logwright.functions.text import route_of
-from logwright.operators.percentiles import LATENCY, latency_percentiles, tally, tally_with_distinct
+from logwright.operators.percentiles import (
+    LATENCY,
+    latency_percentiles,
+    tally,
+    tally_with_distinct,
+    with_ranks_in_bands,
+)
 from logwright.operators.ranking import number_rows
 
 
@@ -40,7 +46,7 @@ def slowest_routes(requests: DataFrame) -> DataFrame:
     routed = requests.withColumn("route", route_of("endpoint"))
     tallies = tally_with_distinct(routed, ["route"], F.col("endpoint"))
     endpoints = F.sum("distinct_count").alias("endpoint_count")
-    routes = latency_percentiles(tallies, ["route"], [95], endpoints)
+    routes = latency_percentiles(tallies, ["route"], [95], endpoints, rank=with_ranks_in_bands)
     reliable = routes.where(f"request_count >= {RELIABLE_SAMPLE}")
     ranked = number_rows(reliable, [F.desc("p95_response_ms"), "route"])
     return ranked.select("route", "rank_no", "request_count", "endpoint_count", "p95_response_ms")

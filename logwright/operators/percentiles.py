@@ -6,11 +6,14 @@ the log's resolution bounds however many requests there are. A running count ove
 sort that can spill, then finds the two values around each rank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwright.operators import hot_groups
+from logwright.workspace import materialize
+
 LATENCY = "response_time_ms"
 
 
@@ -52,6 +55,26 @@ def with_ranks(tallies: DataFrame, keys: Sequence[str], value: str = LATENCY) ->
     return tallies.withColumns({"_through": ranked.over(so_far), "_size": ranked.over(whole)})
 
 
+def with_ranks_in_bands(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``with_ranks`` for groups that span all history, whose distinct latencies keep growing.
+
+    Unless a count shows the tallies to be few, each group is cut into bands of latency that are too
+    narrow to overfill a task. A row's rank is its rank in its band plus the size of earlier bands.
+    """
+    tallies = materialize(tallies)
+    if tallies.count() <= hot_groups.ROWS_PER_TASK:
+        return with_ranks(tallies, keys)
+    band = F.expr(f"coalesce(floor({LATENCY} * 100 / {hot_groups.ROWS_PER_TASK}), 0)")
+    in_band = [*keys, "_band"]
+    ranked = with_ranks(tallies.withColumn("_band", band), in_band)
+    sizes = ranked.groupBy(*in_band).agg(F.max("_size").alias("request_count"))
+    bands = with_ranks(sizes, keys, "_band").selectExpr(
+        *in_band, "_through - request_count AS _earlier", "_size"
+    )
+    placed = ranked.drop("_size").join(bands, in_band)
+    return placed.withColumn("_through", F.expr("_earlier + _through"))
+
+
 def percentile(percent: int, value: str = LATENCY) -> Column:
     """An aggregate over ``with_ranks``, grouped by the same keys; null for a group without values.
 
@@ -67,9 +90,13 @@ def percentile(percent: int, value: str = LATENCY) -> Column:
 
 
 def latency_percentiles(
-    tallies: DataFrame, keys: Sequence[str], percents: Sequence[int], *measures: Column
+    tallies: DataFrame,
+    keys: Sequence[str],
+    percents: Sequence[int],
+    *measures: Column,
+    rank: Callable[[DataFrame, Sequence[str]], DataFrame] = with_ranks,
 ) -> DataFrame:
     """Per group: ``request_count``, a ``p<N>_response_ms`` for each percent, and ``measures``."""
     wanted = [percentile(percent).alias(f"p{percent}_response_ms") for percent in percents]
     requests = F.expr("sum(request_count) AS request_count")
-    return with_ranks(tallies, keys).groupBy(*keys).agg(requests, *wanted, *measures)
+    return rank(tallies, keys).groupBy(*keys).agg(requests, *wanted, *measures)

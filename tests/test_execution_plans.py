@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from logwright.jobs.adhoc import query_archive
-from logwright.operators import incidents
+from logwright.operators import hot_groups, incidents
 from logwright.operators.dashboards import metrics_slice
 from logwright.operators.mixed_formats import parse_mixed_lines
-from logwright.plans import inputs, metrics_sql
+from logwright.plans import archive_sql, clients_sql, inputs, metrics_sql, operations_sql
 from logwright.plans.catalogue import QUERIES
 from logwright.schemas import HOURLY_METRICS
 from logwright.sources.datasets import read_dataset
@@ -84,12 +84,39 @@ def test_sql_on_one_date_does_not_open_the_files_of_another(archive):
     assert rows(query_archive(archive, sql)) == [(1,)]
 
 
-@pytest.mark.parametrize("name", ["incident_failed_requests", "incident_impact"])
+@pytest.mark.parametrize(
+    "name, statements",
+    [
+        ("incident_failed_requests", metrics_sql),
+        ("incident_impact", metrics_sql),
+        ("outage_ticket_coverage", operations_sql),
+    ],
+)
 def test_too_many_incidents_to_broadcast_give_the_same_result(
-    spark, awkward_dir, explain, monkeypatch, name
+    spark, awkward_dir, explain, monkeypatch, name, statements
 ):
-    assert "BroadcastHashJoin" in explain(QUERIES[name](spark, awkward_dir))
+    joins, join = [], incidents._covered
+    monkeypatch.setattr(incidents, "_covered", lambda *args: joins.append(join(*args)) or joins[-1])
+    QUERIES[name](spark, awkward_dir)
+    assert "BroadcastHashJoin" in explain(joins[-1])
     monkeypatch.setattr(incidents, "BROADCAST_BYTES", 0)
     result = QUERIES[name](spark, awkward_dir)
-    assert re.search("SortMergeJoin.*_salt", explain(result))
-    assert_same_table(result, run_sql(getattr(metrics_sql, name.upper()), awkward_dir))
+    assert re.search("SortMergeJoin.*_salt", explain(joins[-1]))
+    assert_same_table(result, run_sql(getattr(statements, name.upper()), awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "name, statements",
+    [
+        ("slowest_routes", metrics_sql),
+        ("incident_impact", metrics_sql),
+        ("scanner_groups", clients_sql),
+        ("duplicate_deliveries", archive_sql),
+    ],
+)
+def test_groups_too_large_for_one_task_give_the_same_result(
+    spark, awkward_dir, monkeypatch, name, statements
+):
+    monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", 5)
+    expected = run_sql(getattr(statements, name.upper()), awkward_dir)
+    assert_same_table(QUERIES[name](spark, awkward_dir), expected)

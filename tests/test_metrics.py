@@ -5,13 +5,19 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from logwright.operators import hot_groups
 from logwright.operators.clients import client_sessions, top_clients
 from logwright.operators.configured import STANDARD_MEASURES, Measure, configured_metrics
 from logwright.operators.health import parse_health, rejection_rate_alerts
 from logwright.operators.history import clipped_baseline, latency_trend
 from logwright.operators.metrics import window_metrics
 from logwright.operators.parsing import parse_lines
-from logwright.operators.percentiles import latency_percentiles, tally
+from logwright.operators.percentiles import (
+    latency_percentiles,
+    tally,
+    with_ranks,
+    with_ranks_in_bands,
+)
 from tests.samples import DAY, GOLDEN_DAY, at, line, lines_frame, requests_frame, rows, values
 
 
@@ -43,7 +49,9 @@ def test_means_on_a_half_round_to_even(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_percentiles_equal_exact_arithmetic_on_sorted_values(spark, partitions):
+@pytest.mark.parametrize("rank", [with_ranks, with_ranks_in_bands])
+def test_percentiles_equal_exact_arithmetic_on_sorted_values(spark, monkeypatch, partitions, rank):
+    monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", 500)
     chance, percents = random.Random(1), [0, 1, 50, 95, 99, 100]
     sizes = [*range(1, 120), 5_000]
     groups = [sorted(int(10 ** chance.uniform(-1, 10)) for _ in range(size)) for size in sizes]
@@ -56,7 +64,7 @@ def test_percentiles_equal_exact_arithmetic_on_sorted_values(spark, partitions):
     samples = [(key, value / 100) for key, group in enumerate(groups) for value in group]
     frame = spark.createDataFrame(samples, "key INT, response_time_ms DOUBLE")
     tallies = tally(frame.repartition(partitions), ["key"])
-    assert rows(latency_percentiles(tallies, ["key"], percents)) == [
+    assert rows(latency_percentiles(tallies, ["key"], percents, rank=rank)) == [
         (key, len(group), *(exact(group, p) for p in percents)) for key, group in enumerate(groups)
     ]
 
