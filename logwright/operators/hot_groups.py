@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # How many narrow rows of one group a single task may be given.
 ROWS_PER_TASK = 500_000
 
+# Salts are hashed to tasks, so several small ones each spread more evenly than one large one.
+_SALTS_PER_TASK = 16
+
 
 def with_group_minimum(
     rows: DataFrame, group: Sequence[str], value: str, name: str, row_count: int
@@ -37,9 +40,9 @@ def _with_aggregate(
     row_count: int,
 ) -> DataFrame:
     whole_group = Window.partitionBy(*group)
-    salts = math.ceil(row_count / ROWS_PER_TASK)
-    if salts <= 1:
+    if row_count <= ROWS_PER_TASK:
         return rows.withColumn(name, combine(value).over(whole_group))
+    salts = _SALTS_PER_TASK * math.ceil(row_count / ROWS_PER_TASK)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     per_salt = salted.groupBy(*group, "_salt").agg(combine(value).alias(name))
     per_group = per_salt.withColumn(name, combine(F.col(name)).over(whole_group))

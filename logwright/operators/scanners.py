@@ -25,17 +25,20 @@ def probes(requests: DataFrame) -> DataFrame:
 def scanner_groups(requests: DataFrame) -> DataFrame:
     """Each probing client with the group that chains of shared probes tie it to.
 
-    The probers of an endpoint are linked to the smallest of them only, never pair by pair.
+    Clients are never linked pair by pair. An endpoint is stood for by its *hub*, its smallest
+    prober, and a client only ties its hubs to the smallest of them, its *anchor*. So the graph has
+    no more nodes than there are endpoints, however many clients probe them.
     """
     probed = materialize(probes(requests))
-    probe_count = probed.count()
-    links = with_group_minimum(probed, ["endpoint"], "ip", "first_ip", probe_count)
-    roots = connected_components(links.select("ip", "first_ip")).toDF("ip", "root")
+    size = probed.count()
+    hubs = materialize(with_group_minimum(probed, ["endpoint"], "ip", "hub", size).drop("endpoint"))
+    ties = with_group_minimum(hubs, ["ip"], "hub", "anchor", size)
+    roots = connected_components(ties.select("hub", "anchor")).toDF("anchor", "root")
     members = (
-        probed.groupBy("ip")
-        .agg(F.count("*").alias("probed_endpoints"))
-        .join(roots, "ip", "left")
-        .withColumn("group_ip", F.coalesce("root", "ip"))
+        hubs.groupBy("ip")
+        .agg(F.min("hub").alias("anchor"), F.count("*").alias("probed_endpoints"))
+        .join(roots, "anchor", "left")
+        .selectExpr("ip", "coalesce(root, anchor) AS group_ip", "probed_endpoints")
     )
-    sized = with_group_size(members, ["group_ip"], "group_size", probe_count)
+    sized = with_group_size(members, ["group_ip"], "group_size", size)
     return sized.select("ip", "group_ip", "group_size", "probed_endpoints")
