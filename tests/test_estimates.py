@@ -12,7 +12,12 @@ from logwright.models.anomalies import anomaly_scores
 from logwright.models.bots import score_bots
 from logwright.models.forecast import forecast_week
 from logwright.models.templates import line_templates
-from logwright.operators.sketches import heavy_clients
+from logwright.operators.sketches import (
+    approximate_percentiles,
+    client_sketches,
+    heavy_clients,
+    rolling_clients,
+)
 from logwright.plans import clients, estimates, parsing
 from logwright.plans.lines_sql import STORED_METRICS, WITH_REQUESTS
 from tests.comparison import run_sql
@@ -62,6 +67,22 @@ def test_distinct_clients_are_close_for_days_and_weeks(spark, data_dir):
             assert estimate >= 1 and abs(estimate - len(seen)) <= max(2, 0.05 * len(seen))
 
 
+def test_sketches_keep_their_bounds_on_groups_far_beyond_their_size(spark):
+    requests = spark.range(800_000, numPartitions=16).selectExpr(
+        "'/hot' AS endpoint",
+        f"date_add('{DAY}', INT(id DIV 100000)) AS log_date",
+        "STRING(id % 100000 + id DIV 100000 * 50000) AS ip",
+        "DOUBLE(id * 7919 % 800000) AS response_time_ms",
+    )
+    ((_, count, *estimated),) = rows(approximate_percentiles(requests))
+    assert estimated == pytest.approx([0.5 * count, 0.95 * count, 0.99 * count], abs=0.005 * count)
+    sketches = client_sketches(requests)
+    assert max(values(sketches, "length(clients)")) < 9_000
+    for earlier_days, (*_, daily, weekly) in enumerate(rows(rolling_clients(sketches))):
+        assert daily == pytest.approx(100_000, rel=0.05)
+        assert weekly == pytest.approx(100_000 + 50_000 * min(earlier_days, 6), rel=0.05)
+
+
 def assert_heavy_clients(found: list[tuple], counts: dict[str, int], total: int) -> None:
     assert {ip for ip, *_ in found} >= {ip for ip, count in counts.items() if count >= total / 1000}
     for ip, estimate, reported_total in found:
