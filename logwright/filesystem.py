@@ -44,6 +44,16 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def unique_folder(parent: str, prefix: str) -> str:
     """The path of a folder that nobody else uses, and that this run may therefore remove."""
     path = f"{parent}/{prefix}{uuid.uuid4().hex}"
@@ -105,10 +115,5 @@ class Journal:
     def write(self, version: int, record: dict) -> None:
         """Add a record whole or not at all. Raises ``FileExistsError`` if another writer won."""
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
-        file_system, path = _locate(self._spark, draft)
-        stream = file_system.create(path, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        write_bytes(self._spark, draft, json.dumps(record).encode())
         publish(self._spark, draft, self._path(version))
