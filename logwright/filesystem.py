@@ -21,10 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths differ only in how they are written."""
-    places = (_locate(spark, path) for path in (first, second))
-    return len({file_system.makeQualified(path).toString() for file_system, path in places}) == 1
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
