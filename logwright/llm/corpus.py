@@ -16,6 +16,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def text_bytes() -> Column:
+    """The document's text in UTF-8. Python's ``bytes.split`` cuts it into exactly its words."""
+    return whole_text().cast("binary").alias("text")
+
+
+def uniform_draw(*seeds: Column) -> Column:
+    """A number from 0 up to 1 that is fixed by a hash of the seeds."""
+    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / 2**53
+
+
 def identity() -> Column:
     """A join key that is never null, and tells documents apart even if their ids repeat.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwright.llm.corpus import WORD, doc_id, packed_row, whole_text
+from logwright.llm.corpus import WORD, doc_id, packed_row, uniform_draw, whole_text
 from logwright.llm.skew import with_lookup
 from logwright.operators.ranking import number_rows
 from logwright.workspace import materialize
@@ -71,8 +71,8 @@ def _size() -> Column:
 
 
 def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), doc_id(), whole_text()), 11)
-    drawn = docs.select(packed_row(), doc_id(), _source(), _size(), (bits / 2**53).alias("draw"))
+    draw = uniform_draw(F.lit(recipe.seed), doc_id(), whole_text()).alias("draw")
+    drawn = docs.select(packed_row(), doc_id(), _source(), _size(), draw)
     rated = with_lookup(drawn, source_targets(docs, recipe), "source", spread_by=["draw"])
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     copies = F.floor(rate).cast("int") + (F.col("draw") < rate - F.floor(rate)).cast("int")

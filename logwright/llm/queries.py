@@ -1,17 +1,29 @@
 """Named queries of ``(spark, data_dir)``: each runs one operator over a whole table.
 
 They read ``documents.parquet`` or ``embeddings.parquet`` in the folder. Where an operator returns
-texts, spans or token ids, its query adds digests by which two runs can be compared.
+texts, spans or token ids, its query gives digests by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.llm.language import identify_languages, is_held_out, train_language_model
 from logwright.llm.line_dedup import dedup_lines
 from logwright.llm.mixing import Recipe, plan_mix
+from logwright.llm.neighbours import build_index, search_index
+from logwright.llm.packing import pack_documents
 from logwright.llm.quality import score_quality
+from logwright.llm.secret_scan import FORMS, GUESSED_KIND, scan_secrets
+from logwright.llm.simhash import simhash_groups
+from logwright.llm.substring_dedup import dedup_substrings
+from logwright.llm.token_files import read_token_files, write_token_files
+from logwright.llm.tokens import Vocabulary
+from logwright.workspace import new_folder
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)
+END_ID = 1
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+STORAGE_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +31,49 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def with_ids_checksum(rows: DataFrame) -> DataFrame:
+    """Put ``ids_crc32`` in the place of the binary column ``ids``."""
+    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred earlier."""
     return dedup_lines(read_documents(spark, data_dir))
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as range-coded token files, and list what is read back for each document."""
+    path = new_folder(spark, "token-files")
+    vocabulary = Vocabulary.load(STORAGE_TOKENIZER, END_ID)
+    write_token_files(read_documents(spark, data_dir), path, vocabulary)
+    return with_ids_checksum(read_token_files(spark, path))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is held out from learning."""
+    docs = read_documents(spark, data_dir)
+    predicted = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as spans, with counts and a digest of those found by their form."""
+    by_form = F.filter("findings", lambda finding: finding["kind"] != GUESSED_KIND)
+    return scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(_count_of(kind).alias(f"n_{kind}") for kind in FORMS),
+        F.sha2(_span_list(by_form), 256).alias("base_sha256"),
+        _span_list(F.col("findings")).alias("spans"),
+        F.array_max("findings.guess_bits").alias("max_guess_bits"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated 35-word windows, and a digest of the rest."""
+    cleaned = dedup_substrings(read_documents(spark, data_dir), window=35)
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2 and 1 in turn."""
     plan = plan_mix(read_documents(spark, data_dir), TRAINING_MIX)
@@ -31,6 +81,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all embeddings, of each whose id is a multiple of 20."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return search_index(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of 4-word shingles, and its group under links of up to 4 bits."""
+    groups = simhash_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, its distances from its language, and whether it is kept."""
     return score_quality(read_documents(spark, data_dir))
+
+
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens, with related documents together."""
+    vocabulary = Vocabulary.load(PACKING_TOKENIZER, END_ID)
+    return with_ids_checksum(pack_documents(read_documents(spark, data_dir), vocabulary, 2048))
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("findings", lambda finding: finding["kind"] == kind)).cast("long")
+
+
+def _span_list(findings: Column) -> Column:
+    spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+    return F.array_join(spans, ",")
