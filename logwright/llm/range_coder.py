@@ -118,7 +118,7 @@ class _Mixture:
         self._recent = []
 
     def _rebuild_tables(self) -> None:
-        self._widths = _apportion(self._counts + (self._steps == 0), 1 << self._table_bits)
+        self._widths = _apportion(self._counts + (not self._counts.any()), 1 << self._table_bits)
         self._starts = offsets_of(self._widths).astype(np.int32)
         self._owners = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
         self._weights = _apportion(self._wins, 1 << _WEIGHT_BITS).T.copy()
