@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Words are separated by ASCII white space. Java matches a list of characters faster than a range.
+SPACE = r"[ \t\n\x0B\f\r]"
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def doc_id() -> Column:
@@ -48,10 +50,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a generator, which Catalyst does not look through.
 
     Otherwise it may copy their expressions into a later filter, or into a lambda that would then
-    evaluate them again for each element of an array.
+    evaluate them again for each element of an array. The generator is an outer one, since from an
+    inner one Catalyst infers just such a filter.
     """
-    fields = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    computed = rows.select("*", F.array(fields).alias("computed"))
+    return computed.select("*", F.inline_outer("computed")).drop("computed")
 
 
 def positions(count: Column) -> Column:

@@ -11,21 +11,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwright.llm.corpus import WORD, computed_once, doc_id, packed_row, positions, whole_text
+from logwright.llm.corpus import (
+    SPACE,
+    WORD,
+    computed_once,
+    doc_id,
+    packed_row,
+    positions,
+    whole_text,
+)
 from logwright.llm.skew import with_lookup
 from logwright.operators.ranking import top_per_group
 
-# Small and caseless letters. They are most of a text, so they are stripped before other counting.
-_PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# Further character classes. White space and all remaining characters make up two more.
+# Character classes. Small and caseless letters, and the plain space, make up two more.
 _CLASSES = {
+    "breaks": r"[\x09-\x0D]+",
     "capitals": r"[\p{Lu}\p{Lt}]+",
     "digits": r"\p{N}+",
     "punctuation": r"[\p{P}&&[^#*%&!?]]+",
     "exclamations": r"[!?]+",
     "symbols": r"[#*$%&|<>]+",
+    "others": r"[^\p{L}\p{M}]+",
 }
-_BINS = ("spaces", "plain_letters", *_CLASSES, "others")
+_BINS = ("plain_letters", "spaces", *_CLASSES)
 
 _REPEAT_WINDOW = 5
 
@@ -117,13 +125,8 @@ def _language() -> Column:
     return F.col("lang").cast("string").alias("lang")
 
 
-def _spaced() -> Column:
-    return F.regexp_replace("text", r"[\x09-\x0D]", " ")
-
-
 def _words() -> Column:
-    """Splitting at one plain character is several times faster than matching each word."""
-    return F.array_remove(F.split(_spaced(), " "), "")
+    return F.array_remove(F.split("text", SPACE), "")
 
 
 def _total(counts: Column) -> Column:
@@ -135,50 +138,63 @@ def _with_remainder(counts: Column, total: Column) -> Column:
 
 
 def _with_char_histogram(texts: DataFrame) -> DataFrame:
-    """Add ``n_chars``, ``word_chars`` and one count for each of ``_BINS``."""
-    rows = computed_once(texts, solid=F.replace(_spaced(), F.lit(" ")), n_chars=F.length("text"))
-    rest = F.regexp_replace("solid", _PLAIN_LETTERS, "")
-    rows = computed_once(rows, rest=rest, word_chars=F.length("solid"))
-    counts = {
-        name: F.length("rest") - F.length(F.regexp_replace("rest", pattern, ""))
-        for name, pattern in _CLASSES.items()
-    }
-    return computed_once(rows, **counts).withColumns(
-        {
-            "spaces": F.col("n_chars") - F.col("word_chars"),
-            "plain_letters": F.col("word_chars") - F.length("rest"),
-            "others": F.length("rest") - sum(map(F.col, _CLASSES)),
-        }
-    )
+    """Add ``n_chars`` and one count for each of ``_BINS``.
+
+    Classes are peeled off one by one, a-z and spaces first, so most patterns see little text.
+    """
+    rows = computed_once(texts, no_a_to_z=F.regexp_replace("text", "[a-z]+", ""))
+    rows = rows.withColumn("after_spaces", F.replace("no_a_to_z", F.lit(" ")))
+    counts, rest = {"spaces": F.length("no_a_to_z") - F.length("after_spaces")}, "after_spaces"
+    for name, pattern in _CLASSES.items():
+        rows = rows.withColumn(f"after_{name}", F.regexp_replace(rest, pattern, ""))
+        counts[name], rest = F.length(rest) - F.length(f"after_{name}"), f"after_{name}"
+    rows = computed_once(rows, n_chars=F.length("text"), **counts)
+    return rows.withColumn("plain_letters", F.col("n_chars") - sum(map(F.col, counts)))
+
+
+def _with_common_word_uses(rows: DataFrame) -> DataFrame:
+    """Add the ``uses`` of each ``common`` word, by two binary searches in the sorted ``hashes``."""
+    rows = computed_once(rows, in_order=F.sort_array("hashes"))
+    powers = F.sequence(F.log2(F.col("n_words") + 1).cast("int"), F.lit(0))
+    rows = computed_once(rows, strides=F.transform(powers, lambda bit: (2**bit).cast("int")))
+
+    def leading(holds):
+        def advance(count, stride):
+            return F.when(holds(F.get("in_order", count + stride - 1)), count + stride).otherwise(count)
+
+        return F.aggregate("strides", F.lit(0), advance)
+
+    def uses(word):
+        return leading(lambda other: other <= word) - leading(lambda other: other < word)
+
+    return computed_once(rows, uses=F.transform("common", uses))
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``, given ``words`` and their ``hashes``.
+    """Add ``n_repeat_words``, by comparing 64-bit digests of the windows of ``hashes``.
 
-    Hashes show cheaply that most texts repeat no window. In the others, the windows are sorted and
-    each is compared with its neighbours word for word.
+    Only the few texts that repeat a window have their windows sorted.
     """
-    hashes, windows, starts = F.col("hashes"), F.col("windows"), F.col("starts")
+    windows, starts = F.col("windows"), F.col("starts")
 
-    def window_hash(start):
-        return F.xxhash64(*(hashes[start + step] for step in range(_REPEAT_WINDOW)))
+    def window_digest(start):
+        return F.xxhash64(*(F.col("hashes")[start + step] for step in range(_REPEAT_WINDOW)))
 
-    def spelled_out(digest, start):
-        phrase = F.array_join(F.slice("words", start + 1, _REPEAT_WINDOW), " ")
-        return F.struct(digest.alias("digest"), phrase.alias("phrase"), start.alias("start"))
+    def placed(digest, start):
+        return F.struct(digest.alias("digest"), start.alias("start"))
 
     def has_twin(window, place):
-        before, after = (F.get(windows, place + step)["phrase"] for step in (-1, 1))
-        return (window["phrase"] == before) | (window["phrase"] == after)
+        before, after = (F.get(windows, place + step)["digest"] for step in (-1, 1))
+        return (window["digest"] == before) | (window["digest"] == after)
 
     def newly_covered(start, place):
         return F.least(start - F.get(starts, place - 1), F.lit(_REPEAT_WINDOW))
 
-    digests = F.transform(positions(F.size(hashes) - _REPEAT_WINDOW + 1), window_hash)
+    digests = F.transform(positions(F.col("n_words") - _REPEAT_WINDOW + 1), window_digest)
     rows = computed_once(rows, digests=digests)
-    may_repeat = F.size(F.array_distinct("digests")) < F.size("digests")
-    in_order = F.sort_array(F.transform("digests", spelled_out))
-    rows = computed_once(rows, windows=F.when(may_repeat, in_order).otherwise(F.array()))
+    repeats = F.size(F.array_distinct("digests")) < F.size("digests")
+    in_order = F.sort_array(F.transform("digests", placed))
+    rows = computed_once(rows, windows=F.when(repeats, in_order).otherwise(F.array()))
     rows = computed_once(rows, starts=F.sort_array(F.filter(windows, has_twin)["start"]))
     return computed_once(rows, n_repeat_words=_total(F.transform(starts, newly_covered)))
 
@@ -198,14 +214,8 @@ def _judged(docs: DataFrame, rules: QualityRules, reference_docs: DataFrame | No
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = computed_once(rows, words=_words(), lines=lines)
     hashes = F.transform("words", lambda word: F.xxhash64(word))
-    rows = _with_repeat_words(computed_once(rows, hashes=hashes, n_words=F.size("words")))
-
-    # One expression per common word is compiled to a tight loop, which a lambda would not be.
-    uses = (
-        F.col("n_words") - F.size(F.array_remove("hashes", F.get("common", rank)))
-        for rank in range(rules.common_words)
-    )
-    rows = computed_once(rows, uses=F.slice(F.array(*uses), 1, F.array_size("common")))
+    rows = computed_once(rows, hashes=hashes, n_words=F.size("words"))
+    rows = _with_common_word_uses(_with_repeat_words(rows))
     word_histogram = _with_remainder(F.col("uses"), F.col("n_words"))
     rows = computed_once(
         rows,
@@ -224,7 +234,7 @@ def _judged(docs: DataFrame, rules: QualityRules, reference_docs: DataFrame | No
     )
     counts = {
         "n_words": n_words,
-        "word_chars": F.col("word_chars"),
+        "word_chars": F.col("n_chars") - F.col("spaces") - F.col("breaks"),
         "n_symbols": F.col("symbols"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.col("n_repeat_words"),
