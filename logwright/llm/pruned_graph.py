@@ -29,12 +29,13 @@ class GraphSettings:
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, np.ndarray]:
     """Each node's out-neighbours, padded with ``NO_NODE``, and the nodes at which searches start.
 
-    One more coordinate lifts all vectors onto a sphere, where the largest inner product is the least
-    distance. A last edge from each node to the next makes every node reachable.
+    Distances are taken after inverting the vectors in a sphere (Zhou et al., 2019). That brings the
+    long vectors, which win inner products, together, and leaves vectors of one length as they are.
+    A last edge from each node to the next makes every node reachable.
     """
     points = vectors / np.abs(vectors).max()
-    squares = np.square(points).sum(axis=1)
-    points = np.column_stack([points, np.sqrt(squares.max() - squares)])
+    squares = np.maximum(np.square(points).sum(axis=1), 1e-200)
+    points /= squares[:, None]
     points -= np.median(points, axis=0)
     closeness = -np.square(points).sum(axis=1) / 2
     centre = closeness.argmax(keepdims=True)
