@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.text import strip
+from logwright.operators.hot_groups import join_entries
 from logwright.operators.parsing import dead_letter_text
 from logwright.workspace import materialize
 
@@ -71,7 +72,8 @@ def line_templates(rejected: DataFrame, stored: DataFrame, variants: int = 3) ->
         "pieces", lambda piece, i: F.when(F.array_contains("varying", i), WILDCARD).otherwise(piece)
     )
     template = F.regexp_replace(F.array_join(generalised, ""), _WILDCARD_RUN, WILDCARD)
-    return _merged(shapes.join(varying, "skeleton", "left").withColumn("template", template))
+    compared = join_entries(shapes, varying, ["skeleton"], "left", shapes.count())
+    return _merged(compared.withColumn("template", template))
 
 
 def _merged(rows: DataFrame) -> DataFrame:

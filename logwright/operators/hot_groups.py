@@ -1,4 +1,4 @@
-"""Give every row an aggregate of its group, when one group may hold most of the rows.
+"""Give every row an aggregate or entry of its group, when one group may hold most of the rows.
 
 A window would send each group to one task. That is done only if ``row_count``, a bound on all rows,
 shows it to be safe. Otherwise rows are salted, each salt is aggregated, the salts' results are
@@ -31,6 +31,22 @@ def with_group_size(rows: DataFrame, group: Sequence[str], name: str, row_count:
     return _with_aggregate(rows, group, F.sum, F.lit(1), name, row_count)
 
 
+def join_entries(
+    rows: DataFrame, entries: DataFrame, group: Sequence[str], how: str, row_count: int
+) -> DataFrame:
+    """Join a table with at most one row per group. Each is copied to its group's salts."""
+    if row_count <= ROWS_PER_TASK:
+        return rows.join(entries, list(group), how)
+    salted = _salted(rows, row_count)
+    copies = salted.select(*group, "_salt").distinct().join(entries, list(group))
+    return salted.join(copies, [*group, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, row_count: int) -> DataFrame:
+    salts = _SALTS_PER_TASK * math.ceil(row_count / ROWS_PER_TASK)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+
+
 def _with_aggregate(
     rows: DataFrame,
     group: Sequence[str],
@@ -42,8 +58,7 @@ def _with_aggregate(
     whole_group = Window.partitionBy(*group)
     if row_count <= ROWS_PER_TASK:
         return rows.withColumn(name, combine(value).over(whole_group))
-    salts = _SALTS_PER_TASK * math.ceil(row_count / ROWS_PER_TASK)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    salted = _salted(rows, row_count)
     per_salt = salted.groupBy(*group, "_salt").agg(combine(value).alias(name))
     per_group = per_salt.withColumn(name, combine(F.col(name)).over(whole_group))
     return salted.join(per_group, [*group, "_salt"]).select(*rows.columns, name)

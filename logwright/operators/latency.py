@@ -20,7 +20,8 @@ def daily_percentiles(requests: DataFrame) -> DataFrame:
     """Median, tail and worst latency per date and endpoint, with a warning on thin samples."""
     keys = ("log_date", "endpoint")
     slowest = F.max(LATENCY).alias("max_response_ms")
-    spread = latency_percentiles(tally(requests, keys), keys, [50, 95, 99], slowest)
+    tallies = tally(requests, keys)
+    spread = latency_percentiles(tallies, keys, [50, 95, 99], slowest, rank=with_ranks_in_bands)
     return spread.withColumn("sample_size_warning", F.col("request_count") < RELIABLE_SAMPLE)
 
 
@@ -29,7 +30,8 @@ def weekly_regressions(requests: DataFrame) -> DataFrame:
     day = utc_date("timestamp")
     keys = ("endpoint", "week_start")
     tallies = tally(requests.withColumn("week_start", F.date_sub(day, F.weekday(day))), keys)
-    weeks = latency_percentiles(tallies, keys, [95]).where(f"request_count >= {RELIABLE_SAMPLE}")
+    weeks = latency_percentiles(tallies, keys, [95], rank=with_ranks_in_bands)
+    weeks = weeks.where(f"request_count >= {RELIABLE_SAMPLE}")
     week_before = (
         Window.partitionBy("endpoint").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     )

@@ -20,6 +20,7 @@ JSON_SCHEMA = """STRUCT<time: VARIANT, client: VARIANT,
                         request: STRUCT<method: VARIANT, target: VARIANT>,
                         status: BIGINT, bytes: BIGINT, seconds: VARIANT>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DIGEST = "sha2(_line, 256)"
 
 
 def with_format(lines: DataFrame) -> DataFrame:
@@ -79,8 +80,11 @@ def _detected_format() -> Column:
 
 @cache
 def _json_objects() -> Column:
-    """The line as an array's only element, since text after a top-level object goes unnoticed."""
-    wrapped = F.concat(F.lit("["), "_line", F.lit(",null]"))
+    """The line as an array's first element, since text after a top-level object goes unnoticed.
+
+    The second holds the line's digest, which no line can supply to close the array early.
+    """
+    wrapped = F.concat(F.lit("["), "_line", F.lit(',{"client":"'), F.expr(_DIGEST), F.lit('"}]'))
     objects = F.from_json(wrapped, f"ARRAY<{JSON_SCHEMA}>", _STRICT_JSON)
     return F.when(F.col("log_format") == JSON, objects)
 
@@ -98,7 +102,7 @@ def _json_members() -> Column:
     strings = ("client", "time", "request.method", "request.target")
     texts = (member(path, "STRING") for path in strings)
     numbers = (member("status"), member("bytes"), member("seconds", "BIGINT", "DECIMAL", "DOUBLE"))
-    is_one_object = F.expr("size(_objects) = 2 AND get(_objects, 1) IS NULL")
+    is_one_object = F.expr(f"size(_objects) = 2 AND STRING(get(_objects, 1).client) <=> {_DIGEST}")
     return computed_once(F.expr(f"array({', '.join((*texts, *numbers))})"), is_one_object)
 
 

@@ -56,7 +56,7 @@ def with_ranks(tallies: DataFrame, keys: Sequence[str], value: str = LATENCY) ->
 
 
 def with_ranks_in_bands(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``with_ranks`` for groups that span all history, whose distinct latencies keep growing.
+    """``with_ranks`` for groups of a day or more, which may have millions of distinct latencies.
 
     Unless a count shows the tallies to be few, each group is cut into bands of latency that are too
     narrow to overfill a task. A row's rank is its rank in its band plus the size of earlier bands.

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwright.operators.hot_groups import with_group_minimum
 from logwright.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -40,6 +41,6 @@ def number_rows(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> Dat
     literals = ", ".join(f"{shifts.get(chunk, 0)}L" for chunk in range(max(shifts, default=0) + 1))
     placed = ordered.withColumn("_place", F.expr(f"_place + array({literals})[_chunk]"))
     if group:
-        firsts = placed.groupBy(*group).agg(F.min("_place").alias("_first"))
-        placed = placed.join(firsts, list(group)).withColumn("_place", F.expr("_place - _first"))
+        placed = with_group_minimum(placed, group, "_place", "_first", sum(c[1] for c in chunks))
+        placed = placed.withColumn("_place", F.expr("_place - _first"))
     return placed.selectExpr(*rows.columns, "CAST(_place + 1 AS INT) AS rank_no")

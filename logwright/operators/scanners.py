@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions.measures import is_error
 from logwright.operators.components import connected_components
-from logwright.operators.hot_groups import with_group_minimum, with_group_size
+from logwright.operators.hot_groups import join_entries, with_group_minimum, with_group_size
 from logwright.workspace import materialize
 
 NOT_FOUND = 404
@@ -19,7 +19,8 @@ def probes(requests: DataFrame) -> DataFrame:
         "endpoint", F.when(not_found, F.col("ip")).alias("ip")
     )
     facts = materialize(facts.distinct())
-    return facts.where("ip IS NOT NULL").join(facts.where("ip IS NULL"), "endpoint", "left_anti")
+    missed, existing = facts.where("ip IS NOT NULL"), facts.where("ip IS NULL").drop("ip")
+    return join_entries(missed, existing, ["endpoint"], "left_anti", facts.count())
 
 
 def scanner_groups(requests: DataFrame) -> DataFrame:
@@ -34,11 +35,11 @@ def scanner_groups(requests: DataFrame) -> DataFrame:
     hubs = materialize(with_group_minimum(probed, ["endpoint"], "ip", "hub", size).drop("endpoint"))
     ties = with_group_minimum(hubs, ["ip"], "hub", "anchor", size)
     roots = connected_components(ties.select("hub", "anchor")).toDF("anchor", "root")
-    members = (
-        hubs.groupBy("ip")
-        .agg(F.min("hub").alias("anchor"), F.count("*").alias("probed_endpoints"))
-        .join(roots, "anchor", "left")
-        .selectExpr("ip", "coalesce(root, anchor) AS group_ip", "probed_endpoints")
+    clients = hubs.groupBy("ip").agg(
+        F.min("hub").alias("anchor"), F.count("*").alias("probed_endpoints")
+    )
+    members = join_entries(clients, roots, ["anchor"], "left", size).selectExpr(
+        "ip", "coalesce(root, anchor) AS group_ip", "probed_endpoints"
     )
     sized = with_group_size(members, ["group_ip"], "group_size", size)
     return sized.select("ip", "group_ip", "group_size", "probed_endpoints")

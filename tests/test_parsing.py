@@ -261,3 +261,12 @@ def test_json_times_may_take_any_iso_form_with_an_offset(spark):
     assert [time for _, time in rows(parsed, "line_id", "timestamp")] == list(times.values())
     requests = parsed.where(F.isnull("rejection_reason"))
     assert set(rows(requests, "ip", "endpoint")) == {("a\nb", "/")}
+
+
+def test_nothing_may_follow_a_json_object(spark):
+    request = '"request":{"method":"GET","target":"/"},"status":200,"bytes":1,"seconds":1'
+    sound = f'{{"time":"2024-01-15T10:15:32Z","client":"a",{request}}}'
+    tails = ["", ",null] junk }", ',{"client":"x"}] }', "] }", " {}", f",{sound}"]
+    parsed = parse_mixed_lines(lines_frame(spark, [sound + tail for tail in tails]))
+    reasons = [reason for _, reason in rows(parsed, "line_id", "rejection_reason")]
+    assert reasons == [None] + ["pattern_mismatch"] * 5
