@@ -11,22 +11,24 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from logwright import filesystem
 from logwright.formats import BUILT_IN
 from logwright.jobs import intake, load, reprocess, retention, summaries
 from logwright.jobs.adhoc import query_archive
-from logwright.jobs.late_safe import load_late_safe
+from logwright.jobs.catch_up import catch_up
+from logwright.jobs.late_safe import late_safe_metrics, load_late_safe
 from logwright.jobs.upgrade import upgrade_metrics
 from logwright.operators.configured import configured_metrics
 from logwright.operators.parsing import parse_requests
 from logwright.plans.catalogue import QUERIES
 from logwright.session import build_session
 from logwright.settings import Settings
-from logwright.sinks.base import Sink
 from logwright.sinks.database import Database
+from logwright.sinks.publication import publish_all
 from logwright.sinks.warehouse import Warehouse
-from logwright.sources.archive import MissingDatesError, RawArchive
+from logwright.sources.archive import MissingDatesError, RawArchive, date_range
 from logwright.sources.datasets import DELIVERIES
-from logwright.streaming import alerts, files, lines, metrics
+from logwright.streaming import alerts, files, lifecycle, lines, metrics
 from logwright.streaming.replay import StreamJob
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,7 @@ STREAMS = {
     "hourly-metrics": metrics.start_hourly_metrics,
     "top-clients": metrics.start_top_clients,
     "error-alerts": alerts.start_error_alerts,
+    "prompt-alerts": lifecycle.start_alert_lifecycle,
     "client-bursts": alerts.start_client_bursts,
 }
 
@@ -50,6 +53,15 @@ class Commands:
         self.options = options
         self.settings = Settings.from_file(options.settings) if options.settings else Settings()
 
+    def __call__(self) -> None:
+        """Run the chosen command, and publish the Parquet tables if it may have changed them."""
+        try:
+            self.options.command(self)
+        finally:
+            sink = vars(self).get("_sink")
+            if isinstance(sink, Warehouse) and filesystem.exists(self._spark, sink.root):
+                self.publish()
+
     def daily(self) -> None:
         """Load one date into the three result tables; by default yesterday in UTC."""
         load.daily_run(self._archive, self._sink, self.options.date, self.settings)
@@ -67,6 +79,26 @@ class Commands:
             signal.signal(signal.SIGTERM, usual_handler)
         report.raise_if_halted()
 
+    def catch_up(self) -> None:
+        """Load the dates whose files are new, late or corrected since this command last ran."""
+        state = f"{self._warehouse.root}/_catch_up"
+        catch_up(self._archive, self._sink, state, self.settings).raise_if_halted()
+
+    def load_archives(self) -> None:
+        """Load a range of dates from all configured archives into one set of tables."""
+        for name in ("archive", "archives"):
+            self._required(name)
+        sources = load.configured_sources(self._spark, self.settings)
+        archived = [day for archive, _ in sources for day in archive.dates()]
+        first = self.options.first or min(archived, default=self.options.last)
+        last = self.options.last or max(archived, default=first)
+        dates = date_range(first, last) if first else []
+        load.load_sources(sources, self._sink, dates, self.settings).raise_if_halted()
+
+    def publish(self) -> None:
+        """Publish the Parquet tables for dashboards. Commands that change them do so themselves."""
+        publish_all(self._warehouse, self.settings.catalog_schema)
+
     def rehearse(self) -> None:
         """Report what a load of some dates would count, without writing any table."""
         report = load.rehearse(self._archive.read(self._dates), self.settings)
@@ -74,7 +106,8 @@ class Commands:
 
     def correct(self) -> None:
         """Replace dates by the corrected files in another folder, and load them again."""
-        corrected = RawArchive(self._spark, self.options.folder).read()
+        delivered = RawArchive(self._spark, self.options.folder, layout=self.settings.layout)
+        corrected = delivered.read(numbered=True)
         report = reprocess.rerun_corrected(corrected, self._archive, self._sink, self.settings)
         report.raise_if_halted()
 
@@ -91,8 +124,8 @@ class Commands:
 
     def summarise(self) -> None:
         """Store the latency and client sketches of some dates, which outlive the raw logs."""
-        summaries.add_latency_summaries(self._warehouse, self._requests(), self._dates)
-        summaries.store_client_sketches(self._warehouse, self._requests())
+        summaries.store_latency_summaries(self._warehouse, self._requests(), self._dates)
+        summaries.store_client_sketches(self._warehouse, self._requests(), self._dates)
 
     def measure(self) -> None:
         """Compute the configured aggregations per date, window and endpoint."""
@@ -105,35 +138,52 @@ class Commands:
         ledger.groupBy("outcome").count().show()
 
     def retain(self) -> None:
-        """Apply the retention periods, and print the folders that may now be deleted."""
+        """Apply the retention periods, and print the files and folders that may now be deleted."""
         terms = self.options.today or datetime.now(UTC).date(), self.settings.retention
-        superseded = retention.purge_dead_letters(self._warehouse, *terms)
-        superseded += retention.roll_up_metrics(self._warehouse, *terms)
+        superseded = retention.purge_dead_letters(self._sink, *terms)
+        superseded += retention.roll_up_metrics(self._sink, *terms)
         if self.settings.cold_archive:
-            cold = RawArchive(self._spark, self.settings.cold_archive, compression="gzip")
+            cold = RawArchive(self._spark, self.settings.cold_archive, "gzip", self.settings.layout)
             superseded += retention.retire_raw_logs(self._archive, cold, *terms)
         print(*superseded, sep="\n")
 
     def upgrade(self) -> None:
         """Add a thin-sample flag, a byte rate and p99 latency to the stored metrics."""
-        upgrade_metrics(self._warehouse, self._requests(), self.settings.window_size_hours)
+        upgrade_metrics(self._sink, self._requests(), self.settings.window_size_hours)
 
     def sql(self) -> None:
-        """Run SQL on requests, rejected_lines, hourly_metrics, rejected_logs and top_ips."""
-        if self.settings.warehouse:
-            self._warehouse.create_views()
+        """Run SQL on the archive's requests and rejected_lines, and on the stored tables."""
+        if self.settings.warehouse or self.settings.database:
+            (self._sink if self.settings.database else self._warehouse).create_views()
+            late_safe_metrics(self._warehouse).createOrReplaceTempView("late_safe_metrics")
+            lifecycle.alert_history(self._warehouse).createOrReplaceTempView("prompt_alerts")
         statement = self.options.statement
-        self._deliver(query_archive(self._archive, statement, self.settings, self._dates))
+        if self.settings.archive:
+            self._deliver(query_archive(self._archive, statement, self.settings, self._live_dates))
+        else:
+            self._deliver(self._spark.sql(statement))
 
     def split_hours(self) -> None:
         """Copy the lines of some dates into a new folder, laid out by their own UTC hour."""
-        archived = self._archive.read(self._dates)
+        archived = self._archive.read(self._live_dates)
         reprocess.write_hourly_layout(archived, self.options.folder, self.settings.log_format)
 
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in the archive."""
         name = self.options.job
-        self._follow(name, STREAMS[name], self._archive.stream(self.options.files_per_batch))
+        starts = filesystem.Journal(self._spark, f"{self._checkpoint(name)}-start")
+        if not starts.version():
+            starts.write(1, {"archive_version": self._archive.version()})
+        version = starts.read(1)["archive_version"]
+        if version != self._archive.version():
+            log.warning("stream %s does not follow corrections made after its first start", name)
+        arriving = self._archive.stream(self.options.files_per_batch, version)
+        self._follow(name, STREAMS[name], arriving)
+
+    def close_alerts(self) -> None:
+        """After the alert streams have ended for good, judge the windows that they left open."""
+        alerts.close_error_alerts(self._warehouse, self._checkpoint("error-alerts"))
+        lifecycle.settle_open_alerts(self._warehouse)
 
     def stream_deliveries(self) -> None:
         """Count the traffic in a growing Parquet table of deliveries, each content once."""
@@ -156,7 +206,7 @@ class Commands:
     @cached_property
     def _archive(self) -> RawArchive:
         root = self._required("archive")
-        return RawArchive(self._spark, root)
+        return RawArchive(self._spark, root, layout=self.settings.layout)
 
     @cached_property
     def _warehouse(self) -> Warehouse:
@@ -164,7 +214,7 @@ class Commands:
         return Warehouse(self._spark, root)
 
     @cached_property
-    def _sink(self) -> Sink:
+    def _sink(self) -> Warehouse | Database:
         if self.settings.database is None:
             return self._warehouse
         database = Database(self._spark, self.settings.database, self._warehouse.quarantine.root)
@@ -173,6 +223,14 @@ class Commands:
 
     @cached_property
     def _dates(self) -> list[date]:
+        """The chosen dates whose lines are all in the archive, and none in the cold one."""
+        retired = {day for day, past in self._archive.history().items() if past.retired}
+        for day in retired.intersection(self._live_dates):
+            log.warning("skipping %s: all but its late files are retired", day)
+        return [day for day in self._live_dates if day not in retired]
+
+    @cached_property
+    def _live_dates(self) -> list[date]:
         first, last = self.options.first or date.min, self.options.last or date.max
         return [day for day in self._archive.dates() if first <= day <= last]
 
@@ -185,10 +243,13 @@ class Commands:
         archived = self._archive.read(self._dates)
         return parse_requests(archived, self.settings.log_format, self.settings.window_size_hours)
 
+    def _checkpoint(self, stream: str) -> str:
+        return f"{self._warehouse.root}/_streams/{stream}"
+
     def _follow(self, name: str, job: StreamJob, arriving: DataFrame) -> None:
         every = self.options.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = f"{self._warehouse.root}/_streams/{name}"
+        checkpoint = self._checkpoint(name)
         job(arriving, self._warehouse, checkpoint, self.settings, **trigger).awaitTermination()
 
     def _deliver(self, result: DataFrame) -> None:
@@ -221,6 +282,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(Commands.daily).add_argument("--date", **day)
     add(Commands.backfill, span)
+    add(Commands.catch_up)
+    add(Commands.load_archives, span)
+    add(Commands.publish)
     add(Commands.rehearse, span, result)
     add(Commands.correct, folder)
     earlier = {"choices": BUILT_IN, "default": "timed", "help": "the format of the earlier loads"}
@@ -237,6 +301,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(Commands.stream, pace)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
+    add(Commands.close_alerts)
     query = add(Commands.query, result)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("folder")
@@ -250,7 +315,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("logwright").setLevel(logging.INFO)
     try:
-        options.command(Commands(options))
+        Commands(options)()
     except JOB_FAILURES as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1

@@ -4,12 +4,21 @@ import json
 import re
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _made_by_this_run: set[str] = set()
 
 
+class File(NamedTuple):
+    """One state of a file: its relative path, its size and when it was written, in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -27,20 +36,50 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """A path as it stands in the URIs of the files below it, from its host or bucket on."""
+    file_system, hadoop_path = _locate(spark, path)
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return f"{uri.getRawAuthority() or ''}{uri.getRawPath()}".rstrip("/")
+
+
 def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths differ only in how they are written."""
     return qualified(spark, first) == qualified(spark, second)
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``root``, that match a glob pattern."""
-    literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
-    file_system, glob = _locate(spark, f"{literal_root}/{pattern}")
+    file_system, glob = _locate(spark, f"{literal(root)}/{pattern}")
     paths = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
     depth = pattern.count("/") + 1
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def list_files(spark: SparkSession, root: str, folder: str = "") -> list[File]:
+    """The files at any depth in a folder of ``root``, without those that Spark takes as hidden."""
+    file_system, glob = _locate(spark, f"{literal(f'{root}/{folder}')}/[!_.]*")
+    files = []
+    for status in file_system.globStatus(glob) or ():
+        path = f"{folder}/{status.getPath().getName()}".lstrip("/")
+        if status.isDirectory():
+            files += list_files(spark, root, path)
+        else:
+            files.append(File(path, status.getLen(), status.getModificationTime()))
+    return files
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder."""
+    file_system, hadoop_path = _locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must not be taken."""
     file_system, target = _locate(spark, path)
@@ -90,19 +129,22 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._version: int | None = None
+        self._version = 0
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:010d}.json"
 
     def version(self) -> int:
-        """The number of the newest record, or 0 without any."""
-        version = self._version
-        if version is None:
-            names = find(self._spark, self._folder, "*.json")
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        while exists(self._spark, self._path(version + 1)):
-            version += 1
+        """The number of the newest record, or 0 without any.
+
+        It is found in doubling and halving steps, since a stream leaves too many records to list.
+        """
+        version, step = self._version, 1
+        while step:
+            if exists(self._spark, self._path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
         self._version = version
         return version
 

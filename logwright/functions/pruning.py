@@ -1,7 +1,4 @@
-"""Filters made of literal dates and windows. Unlike joins, they reach the scan and skip files.
-
-The calendar bounds how many such values there are, so collecting them is safe at any data size.
-"""
+"""Filters made of literal dates and bounds. Unlike joins, they reach the scan and skip files."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -9,6 +6,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwright.functions.clock import DAY, utc_date
+
+# A line's clock may show any year. Windows outside this century are filed under these two dates,
+# so no table has more than 36,527 of them, whatever the logs say.
+BEFORE_CENTURY, AFTER_CENTURY = date(1999, 12, 31), date(2100, 1, 1)
+
+WINDOW_DATE_SQL = (
+    f"least(greatest(date_from_unix_date(INT(floor(unix_seconds(window_start) / {DAY}))), "
+    f"DATE '{BEFORE_CENTURY}'), DATE '{AFTER_CENTURY}')"
+)
+
+
+def window_date(instant: Column | str = "window_start") -> Column:
+    """The date under which a window is stored: its UTC date, kept within the century's bounds."""
+    return F.least(F.greatest(utc_date(instant), F.lit(BEFORE_CENTURY)), F.lit(AFTER_CENTURY))
+
 
 def is_one_of(date_column: str, dates: Iterable[date | str]) -> Column:
     """Whether a date column holds one of ``dates``."""
@@ -17,13 +30,14 @@ def is_one_of(date_column: str, dates: Iterable[date | str]) -> Column:
 
 
 def distinct_dates(rows: DataFrame, date_column: str) -> list[str]:
-    """The values of a date column as sorted ISO text."""
+    """The values of a column of file dates or of ``window_date``s, as sorted ISO text."""
     dates = rows.select(date_column).distinct().selectExpr(f"STRING({date_column})")
     return sorted(row[0] for row in dates.collect())
 
 
-def in_same_windows(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose ``window_start`` occurs among ``others``."""
-    starts = others.selectExpr("unix_seconds(window_start)").distinct().collect()
-    literals = ", ".join(f"timestamp_seconds({row[0]})" for row in starts)
-    return rows.where(f"window_start IN ({literals or 'NULL'})")
+def within_windows_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``window_start`` lies from the first to the last one of ``others``."""
+    seconds = F.unix_seconds("window_start")
+    bounds = others.agg(F.min(seconds), F.max(seconds)).first()
+    first, last = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in bounds)
+    return rows.where(F.col("window_start").between(first, last))

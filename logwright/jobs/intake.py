@@ -116,17 +116,19 @@ def ingest(
         log.info("intake: no new deliveries")
         return known
 
-    fresh = inspect_files(_delivered_since(unseen, since), line_format)
-    everything = known.withColumnRenamed("outcome", "earlier").unionByName(fresh, True)
-    decided = materialize(decide_outcomes(materialize(everything)))
-    changes = decided.where("outcome IS DISTINCT FROM earlier").selectExpr(
+    fresh = materialize(inspect_files(_delivered_since(unseen, since), line_format))
+    rivals = _rivals(known, fresh).withColumnRenamed("outcome", "earlier")
+    redecided = materialize(decide_outcomes(materialize(rivals.unionByName(fresh, True))))
+    unaffected = known.join(redecided, "file_id", "left_anti")
+    decided = redecided.unionByName(unaffected.withColumn("earlier", F.col("outcome")))
+    changes = redecided.where("outcome IS DISTINCT FROM earlier").selectExpr(
         "collect_set(delivery_date)",
         f"collect_set(log_date) FILTER (WHERE outcome = '{ARCHIVED}')",
         f"collect_set(log_date) FILTER (WHERE earlier = '{ARCHIVED}')",
     )
     delivery_dates, gaining, losing = map(set, changes.first())
     unfinished = _claim_dates(ledger.snapshot(), archive, gaining | losing)
-    rewritten = losing | unfinished | gaining.intersection(archive.closed_dates())
+    rewritten = losing | unfinished
     entries = decided.where(is_one_of("delivery_date", delivery_dates))
 
     def set_aside() -> Snapshot:
@@ -145,6 +147,25 @@ def ingest(
     return ledger.read()
 
 
+def lines_of(chosen: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``log_date`` and ``raw_line`` of some inspected deliveries, grouped for writing by date."""
+    bodies = _with_bodies(chosen, deliveries).hint("rebalance", "log_date")
+    return bodies.select("log_date", F.explode(files.body_lines()).alias("raw_line"))
+
+
+def _rivals(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The known deliveries whose outcome can affect, or be affected by, a fresh one.
+
+    Duplicates and defective files stay what they are. An original can lose its content to a fresh
+    delivery, and then or by a fresh delivery under its key, that key can get another newest file.
+    """
+    originals = known.where(F.col("outcome").isin(ARCHIVED, REPLACED))
+    sound = fresh.where("defect IS NULL")
+    challenged = originals.join(sound.select("digest").distinct(), "digest", "left_semi")
+    keys = sound.select("object_key").union(challenged.select("object_key")).distinct()
+    return originals.join(keys, "object_key", "left_semi")
+
+
 def _claim_dates(ledger: Snapshot, archive: RawArchive, dates: set[date]) -> set[date]:
     """Note that these dates are being written, and return those that a failed run left so."""
     claimed, unfinished = (
@@ -163,17 +184,12 @@ def _file_lines(
     decided: DataFrame, deliveries: DataFrame, archive: RawArchive, rewritten: set[date]
 ) -> None:
     """Append the newly archived files, except on ``rewritten`` dates, which are written anew."""
-
-    def lines_of(chosen: DataFrame) -> DataFrame:
-        bodies = _with_bodies(chosen, deliveries).hint("rebalance", "log_date")
-        return bodies.select("log_date", F.explode(files.body_lines()).alias("raw_line"))
-
     archived = decided.where(f"outcome = '{ARCHIVED}'")
     is_new, is_rewritten = F.expr("NOT outcome <=> earlier"), is_one_of("log_date", rewritten)
-    archive.append(lines_of(archived.where(is_new & ~is_rewritten)))
+    archive.append(lines_of(archived.where(is_new & ~is_rewritten), deliveries))
     if rewritten:
-        filled = archive.replace(lines_of(archived.where(is_rewritten)))
-        archive.retire(rewritten.difference(filled))
+        filled = archive.replace(lines_of(archived.where(is_rewritten), deliveries))
+        archive.withdraw(archive.files(rewritten.difference(filled)))
 
 
 def _with_bodies(chosen: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Exact percentiles cannot be merged, but the latency tallies behind them can. They are kept in a
 second table, by the date of their window. A load adds its tallies there and recomputes only the
-endpoint-hours that it touches; the raw logs of earlier loads are never read again.
+endpoint-hours that it touches; the raw logs of earlier loads are never read again. The recomputed
+rows are appended as a new revision of their keys, so a late line does not rewrite its whole date.
 """
 
 from collections.abc import Iterable
@@ -13,16 +14,17 @@ from pyspark.sql import functions as F
 
 from logwright.functions.clock import utc_date
 from logwright.functions.measures import byte_total
-from logwright.functions.pruning import distinct_dates, in_same_windows, is_one_of
+from logwright.functions.pruning import distinct_dates, is_one_of, within_windows_of
 from logwright.operators.metrics import metrics_of_tallies
 from logwright.operators.percentiles import LATENCY, tally
 from logwright.schemas import METRIC_KEY, TableSpec
-from logwright.sinks.table import Snapshot
+from logwright.sinks.table import Dates, Snapshot
 from logwright.sinks.warehouse import Warehouse
 
 _KEY = {"window_start": "TIMESTAMP", "endpoint": "STRING", "status_category": "STRING"}
 _SUMS = {"total_bytes": "BIGINT", "late_count": "BIGINT"}
 _RATES = {"error_rate": "DOUBLE", "avg_response_ms": "DOUBLE", "p95_response_ms": "DOUBLE"}
+_BOOKKEEPING = {"log_date": "DATE", "revision": "BIGINT"}
 _SIBLINGS = ["window_start", "endpoint"]
 
 LATENCY_TALLIES = TableSpec(
@@ -31,14 +33,20 @@ LATENCY_TALLIES = TableSpec(
     date_column="window_date",
     order=("window_start",),
 )
-LATE_SAFE_METRICS = TableSpec(
-    "late_safe_metrics",
-    _KEY | {"request_count": "BIGINT"} | _RATES | _SUMS,
+METRIC_REVISIONS = TableSpec(
+    "late_safe_revisions",
+    _KEY | {"request_count": "BIGINT"} | _RATES | _SUMS | _BOOKKEEPING,
     date_column="window_date",
     order=("endpoint", "window_start"),
 )
 
 
+def late_safe_metrics(warehouse: Warehouse, window_dates: Dates | None = None) -> DataFrame:
+    """The current row of each key, of some window dates or of all."""
+    revisions = warehouse.table(METRIC_REVISIONS).read(window_dates)
+    return _latest(revisions).drop(*_BOOKKEEPING)
+
+
 def load_late_safe(warehouse: Warehouse, requests: DataFrame, dates: Iterable[date]) -> None:
     """Load the requests of some file dates, in place of what a load or a stream took from them.
 
@@ -50,7 +58,7 @@ def load_late_safe(warehouse: Warehouse, requests: DataFrame, dates: Iterable[da
     loaded = set(before.notes.get("log_dates", ()))
 
     may_be_there = dates & loaded or "batches" in before.notes
-    stale = before.scan(None if may_be_there else ()).where(of_dates)
+    stale = before.reached_by(dates).scan(None if may_be_there else ()).where(of_dates)
     stale_dates = distinct_dates(stale, "window_date")
     cleared = before
     if stale_dates:
@@ -59,7 +67,7 @@ def load_late_safe(warehouse: Warehouse, requests: DataFrame, dates: Iterable[da
     after = cleared.adding(tally_requests(requests.where(of_dates)))
     added = after.since(cleared)
     touched = added.read().select(_SIBLINGS).union(stale.select(_SIBLINGS))
-    refresh_metrics(warehouse, after, touched, {*added.dates, *stale_dates})
+    refresh_metrics(warehouse, after, touched, added.dates, stale_dates)
     after.noting(log_dates=sorted(loaded | dates)).commit()
 
 
@@ -80,19 +88,29 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def refresh_metrics(
-    warehouse: Warehouse, tallies: Snapshot, touched: DataFrame, window_dates: Iterable[str]
+    warehouse: Warehouse, tallies: Snapshot, touched: DataFrame, gaining: Dates, losing: Dates = ()
 ) -> None:
     """Recompute and commit the metrics of the windows and endpoints that occur in ``touched``.
 
     All status classes of such a pair are redone together, because they share its error rate.
+    ``gaining`` and ``losing`` are the window dates whose tallies grew and shrank. Only on the
+    latter can keys vanish, so only they are rewritten.
     """
-    before = warehouse.table(LATE_SAFE_METRICS).snapshot()
+    table = warehouse.table(METRIC_REVISIONS).snapshot().compacted(_latest)
     pairs = touched.select(_SIBLINGS).distinct()
-    known = set(window_dates).intersection(before.dates)
-    needed = tallies.read(set(window_dates) - known)
+    known = {*gaining, *losing}.intersection(table.dates)
+    needed = tallies.read({*gaining, *losing} - known)
     if known:
-        revisited = in_same_windows(tallies.read(known), touched).join(pairs, _SIBLINGS, "semi")
+        revisited = within_windows_of(tallies.read(known), touched).join(pairs, _SIBLINGS, "semi")
         needed = needed.unionByName(revisited)
-    fresh = metrics_of_tallies(needed, scope=(), late_count=F.sum("late_count"))
-    untouched = before.read(known).join(pairs, _SIBLINGS, "left_anti")
-    before.without(known).adding(untouched.unionByName(fresh)).commit()
+    further = {"late_count": F.sum("late_count"), "log_date": F.min("log_date")}
+    rows = metrics_of_tallies(needed, (), **further)
+    rows = rows.withColumn("revision", F.lit(table.version + 1))
+    if losing:
+        rows = rows.unionByName(table.read(losing).join(pairs, _SIBLINGS, "left_anti"))
+    table.without(losing).adding(rows).commit()
+
+
+def _latest(revisions: DataFrame) -> DataFrame:
+    values = (name for name in revisions.columns if name not in METRIC_KEY)
+    return revisions.groupBy(*METRIC_KEY).agg(*(F.max_by(v, "revision").alias(v) for v in values))

@@ -8,7 +8,7 @@ from logwright.operators.mixed_formats import parse_mixed_lines
 from logwright.operators.parsing import rejects_of, requests_of
 from logwright.schemas import TableSpec
 from logwright.sinks.warehouse import Warehouse
-from logwright.workspace import new_folder, write_and_read
+from logwright.workspace import materialize, scratch_tables
 
 UNREAD_LINES = TableSpec(
     "quarantine/mixed_lines",
@@ -33,6 +33,7 @@ def fleet_metrics(lines: DataFrame, warehouse: Warehouse, window_hours: int = 1)
     rejected_text = F.expr("IF(rejection_reason IS NULL, NULL, raw_line)")
     narrow = parse_mixed_lines(lines, window_hours).withColumn("raw_line", rejected_text)
     unused = ("ip", "timestamp", "method", "status_code")
-    parsed = write_and_read(narrow.drop(*unused), new_folder(warehouse.spark, "parsed"))
-    warehouse.table(UNREAD_LINES).snapshot().replacing(rejects_of(parsed)).commit()
-    return window_metrics(requests_of(parsed), scope=(), timed_count=timed_count())
+    with scratch_tables(warehouse.spark) as save:
+        parsed = save(narrow.drop(*unused))
+        warehouse.table(UNREAD_LINES).snapshot().replacing(rejects_of(parsed)).commit()
+        return materialize(window_metrics(requests_of(parsed), scope=(), timed_count=timed_count()))

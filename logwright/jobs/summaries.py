@@ -1,4 +1,8 @@
-"""Small mergeable summaries, stored so that percentiles and client counts outlive the raw logs."""
+"""Small mergeable summaries, stored so that percentiles and client counts outlive the raw logs.
+
+Both tables keep each file date's share apart. So summarising a date again, after a repair or after
+late files, replaces just that share, and an unchanged date stays as it was.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +14,12 @@ from logwright.sinks.warehouse import Warehouse
 
 LATENCY_SUMMARIES = TableSpec(
     "latency_summaries",
-    {"window_start": "TIMESTAMP", "endpoint": "STRING", "buckets": "MAP<INT, BIGINT>"},
-    date_column="window_date",
+    {
+        "log_date": "DATE",
+        "window_start": "TIMESTAMP",
+        "endpoint": "STRING",
+        "buckets": "MAP<INT, BIGINT>",
+    },
     order=("endpoint",),
 )
 CLIENT_SKETCHES = TableSpec(
@@ -21,18 +29,21 @@ CLIENT_SKETCHES = TableSpec(
 )
 
 
-def add_latency_summaries(warehouse: Warehouse, requests: DataFrame, dates: Dates) -> None:
-    """Merge the requests of some file dates into the summaries, late ones into earlier windows.
+def store_latency_summaries(warehouse: Warehouse, requests: DataFrame, dates: Dates) -> None:
+    """Replace the latency summaries of some file dates by those of their ``requests``."""
+    _replace(warehouse, LATENCY_SUMMARIES, latency_summaries(requests), list(dates))
+
+
+def store_client_sketches(warehouse: Warehouse, requests: DataFrame, dates: Dates) -> None:
+    """Replace the client sketches of some file dates by those of their ``requests``."""
+    _replace(warehouse, CLIENT_SKETCHES, client_sketches(requests), list(dates))
+
 
-    The table remembers which file dates it holds, and those are skipped.
-    """
-    before = warehouse.table(LATENCY_SUMMARIES).snapshot()
-    summarised = before.notes.get("log_dates", [])
-    if new := sorted(set(map(str, dates)).difference(summarised)):
-        after = before.adding(latency_summaries(requests.where(is_one_of("log_date", new))))
-        after.compacted(1, merge_latency_summaries).noting(log_dates=summarised + new).commit()
+def hourly_latency_summaries(warehouse: Warehouse) -> DataFrame:
+    """One summary per window and endpoint, with the late lines of all file dates merged in."""
+    return merge_latency_summaries(warehouse.read(LATENCY_SUMMARIES))
 
 
-def store_client_sketches(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Replace the sketches of each file date among ``requests``."""
-    warehouse.table(CLIENT_SKETCHES).snapshot().replacing(client_sketches(requests)).commit()
+def _replace(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, dates: list) -> None:
+    snapshot = warehouse.table(spec).snapshot()
+    snapshot.without(dates).adding(rows.where(is_one_of("log_date", dates))).commit()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions.clock import utc_date, utc_hour
 from logwright.functions.measures import STATUS_CATEGORIES, error_requests, hundredths, percent
+from logwright.functions.pruning import window_date
 from logwright.operators.ranking import number_rows, top_rows
 from logwright.schemas import METRIC_KEY
 
@@ -38,7 +39,7 @@ def metrics_slice(
         first, last = map(F.lit, between)
         metrics = metrics.where(F.col("window_start").between(first, last))
         if "window_date" in metrics.columns:
-            metrics = metrics.where(F.col("window_date").between(utc_date(first), utc_date(last)))
+            metrics = metrics.where(F.col("window_date").between(*map(window_date, (first, last))))
     for name, value in (("endpoint", endpoint), ("status_category", status_category)):
         if value is not None:
             metrics = metrics.where(F.col(name) == value)

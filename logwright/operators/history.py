@@ -146,3 +146,39 @@ def error_budget(metrics: DataFrame, allowed_pct: float = 1, period_days: int =
         (percent(errors, requests) / allowed_pct).alias("burn_rate"),
         (period_pct / allowed_pct).alias("budget_used"),
     )
+
+
+def volume_alerts(metrics: DataFrame, min_requests: int = RELIABLE_SAMPLE) -> DataFrame:
+    """The UTC hours in which an endpoint fell silent, or had under half or over twice its traffic.
+
+    Usual is the median of the same hour on the seven dates before, with hours without rows as 0.
+    Hours are judged once the table reaches a week back. Each stored hour offers its traffic to the
+    dates that look back on it, so no calendar of all endpoints and hours is ever built.
+    """
+    hour = F.floor(F.unix_seconds("window_start") / HOUR)
+    first, last = metrics.agg(F.min(hour), F.max(hour)).first()
+    hours = metrics.select("endpoint", "request_count", hour.alias("hour"))
+    # Offers stay within an endpoint's hour of the day, so they need no shuffle of their own.
+    offers = (
+        hours.withColumn("of_day", F.expr("pmod(hour, 24)"))
+        .repartition("endpoint", "of_day")
+        .withColumn("age", F.expr("explode(sequence(0, 7))"))
+        .withColumn("hour", F.expr("hour + 24 * age"))
+        .where(F.col("hour").between(F.lit(first) + 7 * 24, F.lit(last)))
+    )
+    now, *week = (f"sum(IF(age = {age}, request_count, 0))" for age in range(8))
+    judged = offers.groupBy("endpoint", "of_day", "hour").agg(
+        F.expr(f"{now} AS request_count"),
+        F.expr(f"sort_array(array({', '.join(week)}))[3] AS usual_requests"),
+    )
+    findings = judged.selectExpr(
+        "endpoint",
+        f"timestamp_seconds(hour * {HOUR}) AS hour_start",
+        "request_count",
+        "usual_requests",
+        """CASE WHEN request_count = 0 THEN 'silent'
+                WHEN 2 * request_count < usual_requests THEN 'drop'
+                WHEN request_count > 2 * usual_requests THEN 'surge' END AS finding""",
+    )
+    matters = f"greatest(request_count, usual_requests) >= {min_requests}"
+    return findings.where(f"finding IS NOT NULL AND {matters}")

@@ -1,28 +1,34 @@
-"""Single servers that stand out from the fleet: by what they deliver, or by how often they fail."""
+"""Single servers that stand out from the fleet: by their deliveries, errors or load."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwright.functions.measures import is_error
+from logwright.functions.clock import DAY
+from logwright.functions.measures import hundredths, is_error
 
 
-def delivery_gaps(lines: DataFrame, baseline_days: int = 7, low_share: float = 0.5) -> DataFrame:
-    """The dates on which a server delivered no lines, or far fewer than on the days before.
+def delivery_gaps(lines: DataFrame, baseline_files: int = 7, low_share: float = 0.5) -> DataFrame:
+    """The dates on which a server delivered no lines, or far fewer than in its last files.
 
-    A load cannot notice this, as long as other servers deliver. A server is expected from its first
-    date until ``baseline_days`` after its last, or until the newest date of any server.
+    A load cannot notice this, as long as other servers deliver. A server is expected on every date
+    from its first to the newest of any server. ``usual_lines`` is the mean of its last
+    ``baseline_files`` deliveries before the date, so it carries across an outage of any length.
     """
-    newest = lines.agg(F.max("log_date")).first()[0]
-    offers = (
-        lines.groupBy("server_name", "log_date")
-        .count()
-        .withColumn("age", F.expr(f"explode(sequence(0, {baseline_days}))"))
-        .withColumn("log_date", F.date_add("log_date", "age"))
-        .where(F.col("log_date") <= F.lit(newest).cast("date"))
-    )
-    days = offers.groupBy("log_date", "server_name").agg(
-        F.expr("sum(IF(age = 0, count, 0)) AS line_count"),
-        F.expr("avg(IF(age > 0, count, NULL)) AS usual_lines"),
+    newest = F.lit(lines.agg(F.max("log_date")).first()[0]).cast("date")
+    in_time = Window.partitionBy("server_name").orderBy("log_date")
+    last_silent = F.coalesce(F.date_sub(F.lead("log_date").over(in_time), 1), newest)
+    deliveries = lines.groupBy("server_name", "log_date").count().select(
+        "server_name",
+        "count",
+        F.sequence("log_date", last_silent).alias("dates"),
+        F.avg("count").over(in_time.rowsBetween(-baseline_files, -1)).alias("usual_before"),
+        F.avg("count").over(in_time.rowsBetween(1 - baseline_files, 0)).alias("usual_after"),
+    )
+    days = deliveries.select("*", F.posexplode("dates").alias("age", "log_date")).selectExpr(
+        "log_date",
+        "server_name",
+        "IF(age = 0, count, 0) AS line_count",
+        "IF(age = 0, usual_before, usual_after) AS usual_lines",
     )
     return days.where(F.col("line_count") < F.col("usual_lines") * low_share).withColumn(
         "finding", F.expr("IF(line_count = 0, 'missing', 'low')")
@@ -47,3 +53,40 @@ def error_excess(requests: DataFrame) -> DataFrame:
         F.expr(f"{expected} AS expected_errors"),
         F.expr(f"try_divide(sum(errors) - {expected}, sqrt({variance})) AS z_score"),
     )
+
+
+def peak_concurrency(requests: DataFrame) -> DataFrame:
+    """Per server and UTC date, the most requests in flight as one starts, and when that first was.
+
+    Requests start on whole seconds, so each adds one there and takes it away at the first second by
+    which it has ended. A running sum within each date, of at most 86,400 rows however busy the
+    server, finds the peak. A second one over the dates adds what was still in flight at midnight.
+    """
+    start = F.unix_seconds("timestamp")
+    end = start + F.ceil(hundredths("response_time_ms") / 100_000)
+    events = requests.select(
+        "server_name", F.posexplode(F.array(start, end)).alias("ends", "second")
+    )
+    seconds = events.groupBy("server_name", "second").agg(
+        F.expr("count_if(ends = 0) AS started"), F.expr("sum(1 - 2 * ends) AS change")
+    )
+    since_midnight = Window.partitionBy("server_name", "day").orderBy("second")
+    days = (
+        seconds.withColumn("day", F.floor(F.col("second") / DAY))
+        .withColumn("gain", F.sum("change").over(since_midnight))
+        .groupBy("server_name", "day")
+        .agg(
+            F.expr("sum(started) AS request_count"),
+            F.expr("sum(change) AS change"),
+            F.expr("max(IF(started > 0, struct(gain, -second AS earliness), NULL)) AS peak"),
+        )
+    )
+    since_ever = Window.partitionBy("server_name").orderBy("day")
+    carried = F.sum("change").over(since_ever) - F.col("change")
+    return days.withColumn("carried", carried).where("request_count > 0").selectExpr(
+        "server_name",
+        "date_from_unix_date(INT(day)) AS request_date",
+        "request_count",
+        "carried + peak.gain AS peak_in_flight",
+        "timestamp_seconds(-peak.earliness) AS peak_at",
+    )

@@ -36,19 +36,20 @@ def approximate_percentiles(
 
 
 def latency_summaries(requests: DataFrame) -> DataFrame:
-    """Per window and endpoint, a map from logarithmic latency bucket to count. Such maps add up."""
+    """Per file date, window and endpoint, a map from logarithmic latency bucket to count."""
     latency = hundredths(LATENCY)
     bucket = F.when(latency > 0, F.rint(F.log(BUCKET_GROWTH, latency))).otherwise(_ZERO_BUCKET)
-    return _summarise(requests.withColumns({"bucket": bucket.cast("int"), "count": F.lit(1)}))
+    counts = requests.withColumns({"bucket": bucket.cast("int"), "count": F.lit(1)})
+    return _summarise(counts, "log_date", "window_start", "endpoint")
 
 
 def merge_latency_summaries(summaries: DataFrame) -> DataFrame:
-    """One summary for each window and endpoint that has several."""
-    return _summarise(summaries.select("*", F.explode("buckets").alias("bucket", "count")))
+    """One summary for each window and endpoint, by adding up the maps that it has."""
+    counts = summaries.select("*", F.explode("buckets").alias("bucket", "count"))
+    return _summarise(counts, "window_start", "endpoint")
 
 
-def _summarise(counts: DataFrame) -> DataFrame:
-    keys = ("window_start", "endpoint")
+def _summarise(counts: DataFrame, *keys: str) -> DataFrame:
     per_bucket = counts.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
     buckets = F.map_from_entries(F.collect_list(F.struct("bucket", "count")))
     return per_bucket.groupBy(*keys).agg(buckets.alias("buckets"))

@@ -21,14 +21,15 @@ def mergeable_latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily p95 latency per endpoint, merged from stored hourly summaries."""
     warehouse = inputs.new_warehouse(spark, data_dir)
     dates = distinct_dates(read_dataset(spark, data_dir, "access_lines"), "log_date")
-    summaries.add_latency_summaries(warehouse, inputs.requests(spark, data_dir), dates)
+    summaries.store_latency_summaries(warehouse, inputs.requests(spark, data_dir), dates)
     return sketches.daily_latency(warehouse.read(summaries.LATENCY_SUMMARIES))
 
 
 def approx_rolling_unique_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day distinct clients per endpoint, from stored daily sketches."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    summaries.store_client_sketches(warehouse, inputs.requests(spark, data_dir, times=False))
+    dates = distinct_dates(read_dataset(spark, data_dir, "access_lines"), "log_date")
+    summaries.store_client_sketches(warehouse, inputs.requests(spark, data_dir, times=False), dates)
     return sketches.rolling_clients(warehouse.read(summaries.CLIENT_SKETCHES))
 
 

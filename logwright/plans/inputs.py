@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwright.operators.parsing import parse_lines, requests_of
 from logwright.schemas import HOURLY_METRICS, REJECTED_LOGS, TOP_IPS, TableSpec
+from logwright.sinks.base import Sink
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources.archive import RawArchive
 from logwright.sources.datasets import read_dataset
@@ -46,12 +47,17 @@ def new_archive(spark: SparkSession, data_dir: str) -> RawArchive:
 def new_warehouse(spark: SparkSession, data_dir: str, *with_history: TableSpec) -> Warehouse:
     """A warehouse in which the given tables start as copies of the stored ones."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    adopt_history(warehouse, data_dir, *with_history)
+    return warehouse
+
+
+def adopt_history(sink: Sink, data_dir: str, *tables: TableSpec) -> None:
+    """Fill new tables with the rows of the stored ones."""
 
     def copy(spec: TableSpec):
-        return lambda: warehouse.adopt(spec, read_dataset(spark, data_dir, _HISTORY[spec.name]))
+        return lambda: sink.adopt(spec, read_dataset(sink.spark, data_dir, _HISTORY[spec.name]))
 
-    together(spark, *map(copy, with_history))
-    return warehouse
+    together(sink.spark, *map(copy, tables))
 
 
 def archive_and_history(spark: SparkSession, data_dir: str) -> tuple[RawArchive, Warehouse]:

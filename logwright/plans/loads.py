@@ -7,27 +7,37 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.formats import TIMED, TIMED_OR_EXTENDED
-from logwright.jobs import load, reprocess
+from logwright.formats import LOOSE, TIMED, TIMED_OR_EXTENDED
+from logwright.jobs import intake, load, reprocess
+from logwright.jobs.catch_up import catch_up
 from logwright.jobs.reports import report_table
 from logwright.operators.clients import top_clients
 from logwright.operators.dashboards import for_display
 from logwright.operators.metrics import window_metrics
+from logwright.operators.parsing import parse_lines
 from logwright.operators.table_checks import compare_states, contents_by_date
 from logwright.plans import inputs
 from logwright.plans.inputs import RESULT_TABLES, RUN_TIME
 from logwright.schemas import HOURLY_METRICS, REJECTED_LOGS, TOP_IPS
-from logwright.settings import Settings
+from logwright.settings import ArchiveSettings, Settings
+from logwright.sinks import publication
 from logwright.sinks.database import Database, in_memory_database
 from logwright.sinks.warehouse import Warehouse
-from logwright.sources.archive import RawArchive
+from logwright.sources.archive import RawArchive, date_range
 from logwright.sources.datasets import read_dataset
-from logwright.workspace import new_folder, together, write_and_read
+from logwright.sources.layout import Layout
+from logwright.workspace import materialize, new_folder, together, write_and_read
 
 log = logging.getLogger(__name__)
 
 NEXT_RUN_TIME = RUN_TIME + timedelta(days=1)
 
+# The archive that each data set of lines stands for.
+ARCHIVES = {
+    "access_lines": ArchiveSettings("raw-logs"),
+    "mixed_lines": ArchiveSettings("edge/logs", Layout("{day}-{month}-{year}"), LOOSE),
+}
+
 
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics after those of all access lines are merged in by key."""
@@ -53,7 +63,7 @@ def replace_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_unstorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the results of all dates, and list each limit that a set-aside row breaks."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    with load.results_of(read_dataset(spark, data_dir, "access_lines")) as results:
+    with load.results_of(parse_lines(read_dataset(spark, data_dir, "access_lines"))) as results:
         load.store(results, warehouse, RUN_TIME)
     no_window = ("CAST(NULL AS TIMESTAMP)", "CAST(NULL AS STRING)")
     identities = (
@@ -182,6 +192,71 @@ def relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_and_read(metrics, new_folder(spark, "database-export"))
 
 
+def catch_up_run(
+    spark: SparkSession, data_dir: str, late_from: datetime = datetime(2024, 3, 21, tzinfo=UTC)
+) -> DataFrame:
+    """The dates that three catch-up runs take, with corrections and late files after the first."""
+    archive, warehouse = _fresh_start(spark, data_dir)
+    deliveries = read_dataset(spark, data_dir, "log_files")
+    decided = intake.decide_outcomes(materialize(intake.inspect_files(deliveries)))
+    sound = materialize(decided.where(F.col("outcome") == intake.ARCHIVED))
+    is_late = F.col("delivered_at") >= F.lit(late_from)
+
+    def run(number: int) -> DataFrame:
+        report = catch_up(archive, warehouse, f"{warehouse.root}/_catch_up", run_time=RUN_TIME)
+        stored = contents_by_date({HOURLY_METRICS.name: warehouse.read(HOURLY_METRICS)})
+        return report.to_frame(spark).join(stored, "log_date", "left").selectExpr(
+            f"{number} AS run_no",
+            "log_date",
+            "lines_ingested",
+            "lines_parsed",
+            "outcome",
+            "coalesce(row_count, 0) AS metric_rows",
+            "coalesce(request_total, 0) AS request_total",
+        )
+
+    archive.append(intake.lines_of(sound.where(~is_late), deliveries))
+    first = run(1)
+    archive.replace(read_dataset(spark, data_dir, "resent_lines"))
+    archive.append(intake.lines_of(sound.where(is_late), deliveries))
+    return first.union(run(2)).union(run(3))
+
+
+def multi_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics after two archives with different layouts and formats are loaded as one."""
+    settings = Settings(archive=new_folder(spark, "bucket"), archives=tuple(ARCHIVES.values()))
+    sources = load.configured_sources(spark, settings)
+    warehouse = inputs.new_warehouse(spark, data_dir)
+    for name, (archive, _) in zip(ARCHIVES, sources):
+        archive.append(read_dataset(spark, data_dir, name))
+    if dates := [day for archive, _ in sources for day in archive.dates()]:
+        load.load_sources(
+            sources, warehouse, date_range(min(dates), max(dates)), settings, RUN_TIME
+        )
+    return for_display(warehouse.read(HOURLY_METRICS).drop("loaded_at"))
+
+
+def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard with plain SQL finds per table and date, after a load and after a rerun."""
+    archive, warehouse = _fresh_start(spark, data_dir)
+
+    def as_a_dashboard(location: str) -> DataFrame:
+        newest = spark.sql(f"SELECT max_by(sql, edition) FROM json.`{location}/*.json`")
+        return spark.sql(newest.first()[0])
+
+    def edition(number: int) -> DataFrame:
+        publication.publish_all(warehouse)
+        places = {spec.name: publication.location(warehouse, spec) for spec in RESULT_TABLES}
+        tables = {name: as_a_dashboard(place) for name, place in places.items()}
+        return contents_by_date(tables).select(F.lit(number).alias("edition"), "*")
+
+    load.backfill(archive, warehouse, run_time=RUN_TIME)
+    first = edition(1)
+    corrected = read_dataset(spark, data_dir, "resent_lines")
+    reprocess.rerun_corrected(corrected, archive, warehouse, run_time=NEXT_RUN_TIME)
+    return first.union(edition(2))
+
+
 def _fresh_start(spark: SparkSession, data_dir: str) -> tuple[RawArchive, Warehouse]:
     return inputs.new_archive(spark, data_dir), inputs.new_warehouse(spark, data_dir)
 

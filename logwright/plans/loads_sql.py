@@ -1,6 +1,7 @@
 """The results of the load queries, as DuckDB SQL. The ids of new rows are free, and left out."""
 
 from logwright.plans import lines_sql as lines
+from logwright.plans.archive_sql import INGEST_LOG_FILES, WITH_FILES
 from logwright.plans.clients_sql import RANKING
 from logwright.plans.lines_sql import STORED_METRICS, WITH_REQUESTS, metrics, utc
 from logwright.plans.parsing_sql import DEAD_LETTERS
@@ -37,7 +38,7 @@ def _contents(metric_rows: str, letters: str, ranking: str) -> str:
     GROUP BY table_name, log_date)"""
 
 
-_WITH_BATCHES = f"""{WITH_REQUESTS},
+_BATCHES = f"""
     hourly AS MATERIALIZED {metrics("requests")},
     letters AS (
         SELECT raw_line, arg_min(rejection_reason, line_id) AS rejection_reason, log_date
@@ -47,6 +48,7 @@ _WITH_BATCHES = f"""{WITH_REQUESTS},
     ranking AS (
         SELECT ip, request_count, unique_endpoints, avg_response_ms, log_date FROM {RANKING}
         WHERE length(ip) <= 45 AND avg_response_ms < 1e8)"""
+_WITH_BATCHES = f"{WITH_REQUESTS}, {_BATCHES}"
 
 _ALL_METRICS = _upserted(STORED_METRICS, "hourly", _RUN_TIME)
 _ALL_LETTERS = f"""(
@@ -139,3 +141,58 @@ REPROCESS_FORMAT_CHANGE = f"""{WITH_REQUESTS},
     GROUP BY log_date, valid_before"""
 
 RELATIONAL_LOAD = f"{_WITH_BATCHES} SELECT * FROM {_last_by_key('hourly')}"
+
+MULTI_ARCHIVE_RUN = f"""
+    WITH requests AS (
+        FROM {lines.requests()} UNION ALL FROM {lines.requests("mixed_lines", lines.LOOSE)})
+    SELECT * FROM {_last_by_key(metrics("requests"))}"""
+
+_SECOND_EDITION = _contents(
+    _upserted("first_metrics", "hourly", "true"),
+    "(SELECT raw_line, log_date FROM first_letters UNION SELECT raw_line, log_date FROM letters)",
+    "(FROM ranking UNION ALL FROM first_ranking ANTI JOIN ranking USING (log_date))",
+)
+
+PUBLISH_DASHBOARD_TABLES = f"""{_WITH_BATCHES},
+    first_metrics AS MATERIALIZED (SELECT *, false AS refreshed FROM {_last_by_key("hourly")}),
+    first_letters AS MATERIALIZED (FROM letters),
+    first_ranking AS MATERIALIZED (FROM ranking)
+    SELECT 1 AS edition, * FROM {_FIRST_LOAD}
+    UNION ALL (
+        WITH parsed AS MATERIALIZED {lines.parsed("resent_lines")},
+        requests AS (SELECT * FROM parsed WHERE rejection_reason IS NULL), {_BATCHES}
+        SELECT 2, * FROM {_SECOND_EDITION})"""
+
+
+def _metrics_of_run(number: int) -> str:
+    return metrics(f"(FROM taken WHERE run_no = {number} AND rejection_reason IS NULL)")
+
+
+CATCH_UP_RUN = f"""{WITH_FILES},
+    sound AS MATERIALIZED (
+        SELECT log_date, unnest(lines) AS raw_line, {utc("delivered_at")} >= '2024-03-21' AS late
+        FROM files WHERE file_id IN (SELECT file_id FROM ({INGEST_LOG_FILES})
+                                     WHERE outcome = 'archived')),
+    at_first AS (
+        SELECT log_date, raw_line FROM access_lines
+        UNION ALL SELECT log_date, raw_line FROM sound WHERE NOT late),
+    arrived AS (
+        SELECT log_date, raw_line FROM resent_lines
+        UNION ALL SELECT log_date, raw_line FROM sound WHERE late),
+    texts AS (
+        SELECT 1 AS run_no, * FROM at_first
+        UNION ALL SELECT 2, * FROM arrived
+        UNION ALL SELECT 2, * FROM at_first SEMI JOIN arrived USING (log_date)
+                                            ANTI JOIN resent_lines USING (log_date)),
+    taken AS MATERIALIZED {lines.parsed("texts")},
+    loaded AS MATERIALIZED (SELECT *, false AS refreshed FROM {_last_by_key(_metrics_of_run(1))}),
+    reloaded AS MATERIALIZED {_metrics_of_run(2)},
+    stored AS (
+        SELECT run_no, log_date, count(*) AS size, sum(request_count)::BIGINT AS total
+        FROM (SELECT 1 AS run_no, * FROM loaded
+              UNION ALL SELECT 2, * FROM {_upserted("loaded", "reloaded", "true")})
+        GROUP BY run_no, log_date)
+    SELECT run_no, log_date, count(*) AS lines_ingested, count(ip) AS lines_parsed,
+        IF(lines_parsed > 0, 'loaded', 'no_valid_lines') AS outcome,
+        coalesce(size, 0) AS metric_rows, coalesce(total, 0) AS request_total
+    FROM taken LEFT JOIN stored USING (run_no, log_date) GROUP BY run_no, log_date, size, total"""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.functions.pruning import distinct_dates
-from logwright.jobs.late_safe import LATE_SAFE_METRICS, load_late_safe
+from logwright.jobs import late_safe
 from logwright.jobs.mixed_fleet import fleet_metrics
 from logwright.operators import audits, configured, incidents, latency
 from logwright.operators.metrics import window_metrics
@@ -52,8 +52,8 @@ def late_safe_metrics(
     earlier = {day for day in dates if day < second_load_from}
     warehouse, requests = inputs.new_warehouse(spark, data_dir), parse_requests(lines)
     for load in (earlier, dates - earlier):
-        load_late_safe(warehouse, requests, load)
-    return warehouse.read(LATE_SAFE_METRICS)
+        late_safe.load_late_safe(warehouse, requests, load)
+    return late_safe.late_safe_metrics(warehouse)
 
 
 def reconcile_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,3 +32,13 @@ def outage_ticket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each endpoint uses up the server errors that 99 percent availability allows."""
     return history.error_budget(read_dataset(spark, data_dir, "stored_metrics"))
+
+
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's daily peak of requests in flight at once, for capacity planning."""
+    return servers.peak_concurrency(inputs.requests(spark, data_dir))
+
+
+def traffic_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which an endpoint fell silent, or its traffic halved or doubled."""
+    return history.volume_alerts(read_dataset(spark, data_dir, "stored_metrics"))

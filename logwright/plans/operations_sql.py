@@ -23,9 +23,11 @@ SERVER_DELIVERY_GAPS = """
     calendar AS (
         SELECT unnest(generate_series(min(log_date), max(log_date), INTERVAL 1 DAY))::DATE AS day
         FROM files),
+    recent AS (
+        SELECT day, server_name, lines FROM calendar JOIN files ON files.log_date < day
+        QUALIFY row_number() OVER (PARTITION BY day, server_name ORDER BY log_date DESC) <= 7),
     usual AS (
-        SELECT day AS log_date, server_name, avg(lines) AS usual_lines
-        FROM calendar JOIN files ON day - files.log_date BETWEEN 1 AND 7 GROUP BY day, server_name)
+        SELECT day AS log_date, server_name, avg(lines) AS usual_lines FROM recent GROUP BY ALL)
     SELECT log_date, server_name, coalesce(lines, 0) AS line_count, usual_lines,
         IF(lines IS NULL, 'missing', 'low') AS finding
     FROM usual LEFT JOIN files USING (log_date, server_name) WHERE 2 * line_count < usual_lines"""
@@ -62,3 +64,37 @@ ERROR_BUDGET_BURN = f"""
     FROM days today JOIN days past
         ON today.endpoint = past.endpoint AND today.window_date - past.window_date BETWEEN 0 AND 27
     GROUP BY ALL"""
+
+PEAK_CONCURRENCY = f"""{WITH_REQUESTS},
+    spans AS (SELECT *, second::HUGEINT * 100000 AS began, began + h AS ended FROM requests),
+    moments AS (
+        SELECT server_name, "timestamp", began AS moment, 1 AS change FROM spans
+        UNION ALL SELECT server_name, NULL, ended, -1 FROM spans),
+    loads AS (
+        SELECT *, sum(change) OVER (PARTITION BY server_name ORDER BY moment)::BIGINT AS in_flight
+        FROM moments)
+    SELECT server_name, "timestamp"::DATE AS request_date, count(*) AS request_count,
+        max(in_flight) AS peak_in_flight,
+        first("timestamp" ORDER BY in_flight DESC, "timestamp") AS peak_at
+    FROM loads WHERE change = 1 GROUP BY server_name, request_date"""
+
+TRAFFIC_VOLUME_ALERTS = f"""
+    WITH traffic AS (
+        SELECT endpoint, date_trunc('hour', window_start) AS hour_start, sum(request_count) AS total
+        FROM {STORED_METRICS} GROUP BY ALL),
+    candidates AS (
+        SELECT DISTINCT endpoint, hour_start + to_days(ahead::INT) AS hour_start
+        FROM traffic, range(8) days(ahead)),
+    judged AS (
+        SELECT c.*, max(coalesce(total, 0)) FILTER (back = 0)::BIGINT AS request_count,
+            quantile_disc(coalesce(total, 0), 0.5) FILTER (back > 0)::BIGINT AS usual_requests
+        FROM candidates c CROSS JOIN range(8) days(back) LEFT JOIN traffic t
+            ON t.endpoint = c.endpoint AND t.hour_start = c.hour_start - to_days(back::INT)
+        GROUP BY c.endpoint, c.hour_start)
+    SELECT *, CASE WHEN request_count = 0 THEN 'silent'
+                   WHEN request_count < usual_requests / 2 THEN 'drop'
+                   WHEN request_count > usual_requests * 2 THEN 'surge' END AS finding
+    FROM judged
+    WHERE finding IS NOT NULL AND (request_count >= 20 OR usual_requests >= 20)
+        AND hour_start >= (SELECT min(hour_start) + INTERVAL 168 HOUR FROM traffic)
+        AND hour_start <= (SELECT max(hour_start) FROM traffic)"""

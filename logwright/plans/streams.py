@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.jobs.late_safe import LATE_SAFE_METRICS
+from logwright.jobs.late_safe import late_safe_metrics
 from logwright.plans import inputs
 from logwright.schemas import REJECTED_LOGS
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources.datasets import read_dataset
-from logwright.streaming import alerts, files, lines, metrics
+from logwright.streaming import alerts, files, lifecycle, lines, metrics
 from logwright.streaming.replay import StreamJob, replay_log_files, replay_rows
 
 
@@ -33,33 +33,41 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly metrics once every line has arrived."""
     warehouse = inputs.new_warehouse(spark, data_dir)
     _replay_as_written(data_dir, metrics.start_hourly_metrics, warehouse)
-    return warehouse.read(LATE_SAFE_METRICS).drop("late_count")
+    return late_safe_metrics(warehouse).drop("late_count")
 
 
 def stream_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ranking of each date's ten busiest clients once every line has arrived."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    _replay_as_written(data_dir, metrics.start_top_clients, warehouse)
+    _replay_as_written(data_dir, _state_per_core(spark, metrics.start_top_clients), warehouse)
     return warehouse.read(metrics.LIVE_RANKING)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters that the stream adds to those already stored."""
     warehouse = inputs.new_warehouse(spark, data_dir, REJECTED_LOGS)
-    table = warehouse.table(REJECTED_LOGS)
-    history = table.snapshot()
+    last_stored = warehouse.table(REJECTED_LOGS).snapshot().notes.get("last_id", 0)
     _replay_as_written(data_dir, lines.start_dead_letters, warehouse)
-    return table.snapshot().since(history).read().select("log_date", "raw_line", "rejection_reason")
+    added = warehouse.read(REJECTED_LOGS).where(F.col("id") > last_stored)
+    return added.select("log_date", "raw_line", "rejection_reason")
 
 
 def stream_rolling_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on endpoints that fail within a sliding quarter of an hour."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    job = partial(alerts.start_error_alerts, state_partitions=spark.sparkContext.defaultParallelism)
+    job = _state_per_core(spark, alerts.start_error_alerts)
     alerts.close_error_alerts(warehouse, checkpoint=_replay_by_date(data_dir, job, warehouse))
     return warehouse.read(alerts.ERROR_ALERTS)
 
 
+def stream_alert_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error alerts that single lines raised, and whether their whole windows confirmed them."""
+    warehouse = inputs.new_warehouse(spark, data_dir)
+    _replay_by_date(data_dir, lifecycle.start_alert_lifecycle, warehouse)
+    lifecycle.settle_open_alerts(warehouse)
+    return lifecycle.alert_history(warehouse)
+
+
 def stream_client_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on clients with 20 or more requests within any minute."""
     warehouse = inputs.new_warehouse(spark, data_dir)
@@ -71,10 +79,15 @@ def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic in all delivered files, with repeated content counted once."""
     warehouse = inputs.new_warehouse(spark, data_dir)
     deliveries = read_dataset(spark, data_dir, "log_files")
-    replay_rows(deliveries, F.unix_seconds("delivered_at"), files.start_file_intake, warehouse)
+    job = _state_per_core(spark, files.start_file_intake)
+    replay_rows(deliveries, F.unix_seconds("delivered_at"), job, warehouse)
     return files.delivered_traffic(warehouse)
 
 
+def _state_per_core(spark: SparkSession, job: StreamJob) -> StreamJob:
+    return partial(job, state_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _replay_as_written(data_dir: str, job: StreamJob, warehouse: Warehouse) -> str:
     access_lines = read_dataset(warehouse.spark, data_dir, "access_lines")
     return replay_rows(access_lines, F.col("line_id"), job, warehouse)

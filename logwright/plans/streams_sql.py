@@ -24,9 +24,24 @@ STREAM_DEAD_LETTERS = f"""{WITH_REQUESTS}
     FROM {DEAD_LETTERS} ANTI JOIN stored_rejects USING (log_date, raw_line)
     WHERE length(rejection_reason) <= 200 GROUP BY log_date, raw_line"""
 
-STREAM_ROLLING_ERROR_ALERTS = f"""{_WITH_TIMELY},
+_WITH_SPREAD = f"""{_WITH_TIMELY},
     spread AS (
-        SELECT *, {lines.floored("second", 300)} - unnest([0, 300, 600]) AS opens FROM timely)
+        SELECT *, {lines.floored("second", 300)} - unnest([0, 300, 600]) AS opens FROM timely)"""
+
+STREAM_ALERT_LIFECYCLE = f"""{_WITH_SPREAD},
+    running AS (
+        SELECT {instant("opens")} AS window_start, endpoint, log_date, line_id AS raised_line_id,
+            count(*) OVER so_far AS requests_at_raise, {ERRORS} OVER so_far AS errors_at_raise,
+            count(*) OVER whole AS request_count, {ERRORS} OVER whole AS error_count
+        FROM spread
+        WINDOW whole AS (PARTITION BY opens, endpoint),
+            so_far AS (PARTITION BY opens, endpoint ORDER BY log_date, line_id))
+    SELECT * EXCLUDE (log_date),
+        IF(5 * error_count >= request_count, 'confirmed', 'withdrawn') AS outcome
+    FROM running WHERE errors_at_raise >= 5 AND 5 * errors_at_raise >= requests_at_raise
+    QUALIFY requests_at_raise = min(requests_at_raise) OVER (PARTITION BY window_start, endpoint)"""
+
+STREAM_ROLLING_ERROR_ALERTS = f"""{_WITH_SPREAD}
     SELECT {instant("opens")} AS window_start, {instant("opens + 900")} AS window_end, endpoint,
         count(*) AS request_count, {ERRORS} AS error_count,
         100.0::DOUBLE * error_count / request_count AS error_rate

@@ -21,10 +21,11 @@ class TableSpec:
 
     Attributes:
         columns: the SQL type of each column. ``VARCHAR`` and ``DECIMAL`` sizes are its limits.
-        date_column: the partition column. ``window_date`` is the UTC date of ``window_start``.
+        date_column: the partition column. ``window_date`` is derived from ``window_start``.
         order: the sort order within a date, which lets filters on these columns skip row groups.
         optional: the columns that may be null.
         years: the first and last year that its timestamps may lie in, if they are limited.
+        takes_nul: whether its text may hold the character U+0000.
         folder_per_date: false where a date has so few rows that a load's dates should share files.
         shuffled: false where rows arrive grouped by date, and are too many to shuffle again.
     """
@@ -35,6 +36,7 @@ class TableSpec:
     order: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     years: tuple[int, int] | None = None
+    takes_nul: bool = True
     folder_per_date: bool = True
     shuffled: bool = True
 
@@ -88,6 +90,7 @@ DAILY_METRICS = replace(
     name="daily_metrics",
     columns={name: HOURLY_METRICS.columns[name] for name in METRIC_KEY + METRIC_MEASURES},
     optional=("error_rate", "avg_response_ms", "p95_response_ms"),
+    folder_per_date=False,
 )
 
 REJECTED_LOGS = TableSpec(

@@ -29,9 +29,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str | int | None) -> Iterator[None]:
     """Change a session setting for the length of a block. A value of ``None`` changes nothing."""
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, usual if value is None else value)
+    usual = spark.conf.get(setting, None)
+    if value is not None:
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        if usual is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, usual)

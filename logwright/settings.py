@@ -10,6 +10,7 @@ from typing import Any
 from logwright.formats import BUILT_IN, TIMED, LineFormat
 from logwright.operators.clients import TOP_CLIENTS
 from logwright.operators.configured import STANDARD_MEASURES, Measure
+from logwright.sources.layout import PARTITIONED, Layout
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,36 @@ class DatabaseSettings:
     user: str | None = None
     password_variable: str | None = None
     metrics_table: str = "hourly_metrics"
+    daily_table: str = "daily_metrics"
     rejected_table: str = "rejected_logs"
     ranking_table: str = "top_ips"
     connections: int = 8
 
 
+@dataclass(frozen=True)
+class ArchiveSettings:
+    """One of several archives that are loaded together, under a ``prefix`` of their common root."""
+
+    prefix: str
+    layout: Layout = PARTITIONED
+    log_format: LineFormat = TIMED
+
+
 @dataclass(frozen=True)
 class Settings:
     """What to read, how to parse and measure it, and where to store the results."""
 
     archive: str | None = None
+    layout: Layout = PARTITIONED
+    archives: tuple[ArchiveSettings, ...] = ()
     cold_archive: str | None = None
     warehouse: str | None = None
+    catalog_schema: str | None = None
     batch_date: date | None = None
     window_size_hours: int = 1
     top_clients: int = TOP_CLIENTS
+    # A date and an hour to either side, which lets a file's timely lines come in any order.
+    alert_wait_minutes: int = 26 * 60
     log_format: LineFormat = TIMED
     aggregations: tuple[Measure, ...] = STANDARD_MEASURES
     retention: Retention = Retention()
@@ -55,7 +71,7 @@ class Settings:
     spark: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for name in ("window_size_hours", "top_clients"):
+        for name in ("window_size_hours", "top_clients", "alert_wait_minutes"):
             value = getattr(self, name)
             if not isinstance(value, int) or value < 1:
                 raise ValueError(f"{name} must be a positive whole number, not {value!r}")
@@ -63,15 +79,7 @@ class Settings:
     @classmethod
     def from_mapping(cls, values: dict[str, Any]) -> "Settings":
         """Check plain values and build settings. Raises ``ValueError`` for anything unknown."""
-        readers = {
-            "batch_date": lambda day: None if day == "yesterday" else date.fromisoformat(str(day)),
-            "log_format": _line_format,
-            "aggregations": lambda listed: tuple(_build(Measure, item) for item in listed),
-            "retention": lambda section: _build(Retention, section),
-            "database": lambda section: _build(DatabaseSettings, section),
-        }
-        typed = {name: readers[name](values[name]) for name in readers if name in values}
-        return _build(cls, values | typed)
+        return _build(cls, values)
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Settings":
@@ -88,8 +96,18 @@ class Settings:
 
 
 def _build(kind: type, values: dict[str, Any]) -> Any:
+    readers = {
+        "batch_date": lambda day: None if day == "yesterday" else date.fromisoformat(str(day)),
+        "layout": Layout,
+        "log_format": _line_format,
+        "archives": lambda listed: tuple(_build(ArchiveSettings, item) for item in listed),
+        "aggregations": lambda listed: tuple(_build(Measure, item) for item in listed),
+        "retention": lambda section: _build(Retention, section),
+        "database": lambda section: _build(DatabaseSettings, section),
+    }
+    typed = {name: readers[name](values[name]) for name in readers if name in values}
     try:
-        return kind(**values)
+        return kind(**values | typed)
     except TypeError as error:
         known = ", ".join(item.name for item in fields(kind))
         raise ValueError(f"{kind.__name__} takes {known}, but got {', '.join(values)}") from error

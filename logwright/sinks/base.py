@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.functions.clock import utc_date
+from logwright.functions.pruning import window_date
 from logwright.schemas import HOURLY_METRICS, METRIC_KEY, REJECTED_LOGS, TOP_IPS, TableSpec
 from logwright.sinks.quarantine import Quarantine, is_unstorable
 from logwright.workspace import scratch_tables, together
@@ -54,8 +54,6 @@ class Sink(ABC):
     The ``stage_*`` methods read their batch several times, so it should be a saved result.
     """
 
-    metric_limits = HOURLY_METRICS
-
     def __init__(self, spark: SparkSession, quarantine_root: str):
         self.spark = spark
         self.quarantine = Quarantine(spark, quarantine_root)
@@ -64,6 +62,14 @@ class Sink(ABC):
     def read(self, spec: TableSpec) -> DataFrame:
         """The committed rows of one of the three tables."""
 
+    @abstractmethod
+    def create_views(self) -> None:
+        """Offer the result tables and the daily metrics to ``spark.sql`` by their usual names."""
+
+    @abstractmethod
+    def adopt(self, spec: TableSpec, history: DataFrame) -> None:
+        """Fill a new table with rows that were stored elsewhere, keeping their ids and times."""
+
     @abstractmethod
     def _merge_metrics(self, batch: Storable) -> Commit: ...
 
@@ -73,14 +79,18 @@ class Sink(ABC):
     @abstractmethod
     def _replace_ranking(self, batch: Storable) -> Commit: ...
 
+    @abstractmethod
     def metrics_spec(self) -> TableSpec:
         """The columns that the metrics table has at present."""
-        return HOURLY_METRICS
+
+    def limits(self, spec: TableSpec) -> TableSpec:
+        """A table with any further limits that this kind of sink has."""
+        return spec
 
     def stage_metrics(self, metrics: DataFrame, run_time: datetime) -> StagedLoad:
         """Prepare the upsert of metric rows. Raises ``ValueError`` if a date repeats a key."""
         unique = ("log_date", *METRIC_KEY)
-        return self._stage(self.metric_limits, metrics, run_time, self._merge_metrics, unique)
+        return self._stage(HOURLY_METRICS, metrics, run_time, self._merge_metrics, unique)
 
     def stage_dead_letters(self, dead_letters: DataFrame, run_time: datetime) -> StagedLoad:
         """Prepare the insert of dead letters. Of equal ones, the lowest ``line_id`` is kept."""
@@ -121,12 +131,20 @@ class Sink(ABC):
         write: Callable[[Storable], Commit],
         unique: tuple[str, ...] = (),
     ) -> StagedLoad:
+        spec = self.limits(spec)
         unstorable = is_unstorable(spec)
-        log_date = F.col("log_date")
-        table_date = utc_date("window_start") if spec.date_column == "window_date" else log_date
-        day = F.when(unstorable, log_date).otherwise(table_date).cast("string")
-        # Two counters per calendar date are all that leaves the executors.
-        tally = batch.groupBy(day.alias("day"), unstorable.alias("refused")).count().collect()
+        keys = batch.withColumns({"refused": unstorable, "rows": F.lit(1)})
+        if unique:
+            keys = keys.groupBy(*unique).agg(
+                F.max("refused").alias("refused"), F.count("*").alias("rows")
+            )
+        table_date = window_date() if spec.date_column == "window_date" else F.col("log_date")
+        day = F.when(F.col("refused"), F.col("log_date")).otherwise(table_date).cast("string")
+        # A few counters per stored date are all that leaves the executors.
+        counters = F.expr("sum(rows) AS count"), F.expr("count_if(rows > 1) AS repeated")
+        tally = keys.groupBy(day.alias("day"), "refused").agg(*counters).collect()
+        if repeated := sum(row.repeated for row in tally):
+            raise ValueError(f"{repeated} keys for {spec.name} occur more than once in a date")
         fitting = {row.day: row["count"] for row in tally if not row.refused}
         refused = {row.day: row["count"] for row in tally if row.refused}
         if None in refused:
@@ -138,10 +156,6 @@ class Sink(ABC):
         def store() -> Commit:
             return write(Storable(batch.where(~unstorable), sorted(fitting), run_time))
 
-        def check_keys() -> None:
-            if unique and (repeated := batch.groupBy(*unique).count().where("count > 1").count()):
-                raise ValueError(f"{repeated} keys for {spec.name} occur more than once in a date")
-
-        commits = filter(None, together(self.spark, set_aside, store, check_keys))
+        commits = filter(None, together(self.spark, set_aside, store))
         quarantined = sum(refused.values())
         return StagedLoad(spec.name, sum(fitting.values()) + quarantined, quarantined, [*commits])

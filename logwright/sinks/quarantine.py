@@ -21,6 +21,10 @@ def _rules(spec: TableSpec) -> list[tuple[str, str, str]]:
         if length := re.fullmatch(r"VARCHAR\((\d+)\)", sql_type):
             too_long = f"octet_length({name}) > {length[1]} AND length({name}) > {length[1]}"
             rules.append((name, "too_long", f"{name} IS NOT NULL AND {too_long}"))
+        if spec.spark_types[name] == "STRING" and not spec.takes_nul:
+            rules.append(
+                (name, "nul_character", f"{name} IS NOT NULL AND contains({name}, chr(0))")
+            )
         if sql_type.startswith("DECIMAL"):
             overflows = f"try_cast({name} AS {sql_type}) IS NULL"
             rules.append((name, "out_of_range", f"{name} IS NOT NULL AND {overflows}"))
@@ -45,6 +49,12 @@ def violations(spec: TableSpec) -> Column:
     return F.expr(f"array_compact(array({findings}))")
 
 
+def offenders_among(spec: TableSpec, batch: DataFrame) -> DataFrame:
+    """The rows that break a limit of a table, as its quarantine holds them."""
+    offenders = batch.where(is_unstorable(spec))
+    return offenders.select(*spec.data_columns, violations(spec).alias("violations"))
+
+
 class Quarantine:
     """For each stored table, a table without limits that holds its offending rows."""
 
@@ -65,7 +75,7 @@ class Quarantine:
     def stage(self, spec: TableSpec, batch: DataFrame, log_dates: Dates) -> Snapshot:
         """Write the offenders of a batch that are not there yet, so that a rerun adds none."""
         snapshot = self.table(spec).snapshot()
-        offenders = batch.where(is_unstorable(spec)).select(*spec.data_columns)
+        offenders = offenders_among(spec, batch)
         if not set(snapshot.dates).isdisjoint(log_dates):
-            offenders = offenders.exceptAll(snapshot.read(log_dates).drop("violations"))
-        return snapshot.adding(offenders.withColumn("violations", violations(spec)))
+            offenders = offenders.exceptAll(snapshot.read(log_dates))
+        return snapshot.adding(offenders)

@@ -3,7 +3,8 @@
 Overwriting partitions in place leaves a torn table if a job dies halfway. So Spark writes each
 change to a new folder, ``data/load=<id>/<date column>=<date>``, and a small record in ``_commits``
 then lists the folders that make up the table. Dates that a change does not touch are neither read
-nor rewritten.
+nor rewritten. Windows far from their file's date come from wrong clocks, which may show thousands
+of dates. Such strays share one folder per load.
 """
 
 from __future__ import annotations
@@ -11,26 +12,46 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright import filesystem
-from logwright.functions.clock import utc_date
-from logwright.functions.pruning import distinct_dates, is_one_of
+from logwright.functions.pruning import AFTER_CENTURY, WINDOW_DATE_SQL, distinct_dates, window_date
 from logwright.schemas import TableSpec, ddl
 from logwright.workspace import write_and_read
 
 Dates = Iterable[date | str]
 
 
+# A date's parts are merged once more than this many have been merged equally often.
+MERGE_FAN_IN = 16
+# A folder of this size is worth opening by itself, and is not merged again.
+FULL_PART_BYTES = 128 << 20
+
+_NEAR_DAYS = 7
+_STRAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FULL = -1
+
+
 class Part(NamedTuple):
-    """The rows that one load wrote for one date."""
+    """The rows that one load wrote for one date, and how often they have been merged."""
 
     date: str
     load: str
+    is_stray: bool = False
+    merges: int = 0
+
+
+class Selection(NamedTuple):
+    """Folders to read together, and as SQL their rows' date and the condition for being current."""
+
+    folders: list[str]
+    date: str
+    condition: str
 
 
 class Table:
@@ -60,10 +81,18 @@ class Table:
         names = filesystem.find(self.spark, self.data_folder, self.folder_name(Part("*", "*")))
         return sorted({f"{self.data_folder}/{name}" for name in names} - self.snapshot().folders)
 
+    def folder(self, part: Part) -> str:
+        """Where a part's files lie."""
+        return f"{self.data_folder}/{self.folder_name(part)}"
+
     def folder_name(self, part: Part) -> str:
-        """Where a part's files lie, relative to the data folder."""
-        date_folder = f"/{self.spec.date_column}={part.date}" if self.spec.folder_per_date else ""
-        return f"load={part.load}{date_folder}"
+        """A part's folder, relative to the data folder."""
+        date_folder = f"/{self.spec.date_column}={_STRAY_FOLDER if part.is_stray else part.date}"
+        return f"load={part.load}{date_folder if self.spec.folder_per_date else ''}"
+
+    def has_own_folder(self, part: Part) -> bool:
+        """Whether a part's folder holds no other date."""
+        return self.spec.folder_per_date and not part.is_stray
 
 
 @dataclass(frozen=True)
@@ -87,11 +116,32 @@ class Snapshot:
     @property
     def folders(self) -> set[str]:
         """The folders that hold the rows."""
-        return {f"{self.table.data_folder}/{self.table.folder_name(part)}" for part in self.parts}
+        return set(map(self.table.folder, self.parts))
 
     def dates_before(self, cutoff: date) -> list[str]:
-        """The dates with rows that are earlier than ``cutoff``. Years past 9999 carry a plus."""
-        return [day for day in self.dates if day < str(cutoff) and not day.startswith("+")]
+        """The dates that hold only rows earlier than ``cutoff``. Years past 9999 carry a plus."""
+        limit = str(min(cutoff, AFTER_CENTURY))
+        return [day for day in self.dates if day < limit and not day.startswith("+")]
+
+    def reached_by(self, log_dates: Dates) -> Snapshot:
+        """Only the parts of a table of windows that can hold rows of these file dates."""
+        reach = [timedelta(days) for days in range(-_NEAR_DAYS, _NEAR_DAYS + 1)]
+        near = {str(date.fromisoformat(str(day)) + step) for day in log_dates for step in reach}
+        parts = (p for p in self.parts if p.date in near or not self.table.has_own_folder(p))
+        return replace(self, parts=frozenset(parts))
+
+    def selections(self) -> list[Selection]:
+        """How to read the rows. A shared folder may hold dates that were replaced since."""
+        table, by_date = self.table, self.table.spec.date_column
+        whole = frozenset(filter(table.has_own_folder, self.parts))
+        found = [Selection(sorted(map(table.folder_name, whole)), by_date, "true")] if whole else []
+        if shared := sorted(self.parts - whole):
+            day = WINDOW_DATE_SQL if table.spec.folder_per_date else by_date
+            dates = ", ".join(dict.fromkeys(f"DATE '{part.date}'" for part in shared))
+            names = ", ".join(f"'{part.load}{part.date}'" for part in shared)
+            condition = f"{day} IN ({dates}) AND concat(load, STRING({day})) IN ({names})"
+            found.append(Selection(sorted(set(map(table.folder_name, shared))), day, condition))
+        return found
 
     def scan(self, dates: Dates | None = None) -> DataFrame:
         """Like ``read``, but always with the partition column, on which filters prune folders."""
@@ -99,15 +149,16 @@ class Snapshot:
         types = self.types | {by_date: "DATE"}
         wanted = self if dates is None else self.since(self.without(dates))
         if not wanted.parts:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
-            return table.spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = table.spark.read.schema(ddl(types | {"load": "STRING"}))
-        rows = reader.option("basePath", table.data_folder).parquet(*sorted(wanted.folders))
-        if not table.spec.folder_per_date:
-            parts = ", ".join(f"'{part.load}{part.date}'" for part in sorted(wanted.parts))
-            in_parts = F.expr(f"concat(load, STRING({by_date})) IN ({parts})")
-            rows = rows.where(is_one_of(by_date, wanted.dates) & in_parts)
-        return rows.selectExpr(*types)
+            return table.spark.sql(no_rows_sql(types))
+
+        def rows_of(selection: Selection) -> DataFrame:
+            reader = table.spark.read.schema(ddl(types | {"load": "STRING"}))
+            folders = (f"{table.data_folder}/{folder}" for folder in selection.folders)
+            rows = reader.option("basePath", table.data_folder).parquet(*folders)
+            columns = (f"{selection.date} AS {name}" if name == by_date else name for name in types)
+            return rows.where(selection.condition).selectExpr(*columns)
+
+        return reduce(DataFrame.union, map(rows_of, wanted.selections()))
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of some dates, or of all."""
@@ -127,11 +178,26 @@ class Snapshot:
         written = self._write(rows)
         return replace(self, parts=self.without(part.date for part in written).parts | written)
 
-    def compacted(self, max_loads: int, fold: Callable[[DataFrame], DataFrame]) -> Snapshot:
-        """Rewrite, through ``fold``, the dates that are spread over more than ``max_loads``."""
-        loads = Counter(part.date for part in self.parts)
-        crowded = [day for day, count in loads.items() if count > max_loads]
-        return self.replacing(fold(self.read(crowded))) if crowded else self
+    def compacted(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Snapshot:
+        """Merge, through ``fold``, the small parts of dates that have many.
+
+        Only parts that were merged equally often are merged with each other. So after n loads a row
+        has been rewritten about log n times, and a date has about that many times ``MERGE_FAN_IN``.
+        """
+        table, parts = self.table, self.parts
+        peers = Counter(part._replace(load="") for part in parts if part.merges != _FULL)
+        crowded = {part for part in parts if peers[part._replace(load="")] > MERGE_FAN_IN}
+        full = {
+            part
+            for part in filter(table.has_own_folder, crowded)
+            if filesystem.size_of(table.spark, table.folder(part)) >= FULL_PART_BYTES
+        }
+        parts = parts - crowded | {part._replace(merges=_FULL) for part in full}
+        for merges in {part.merges for part in crowded - full}:
+            small = frozenset(part for part in crowded - full if part.merges == merges)
+            merged = self._write(fold(replace(self, parts=small).read()))
+            parts |= {part._replace(merges=merges + 1) for part in merged}
+        return replace(self, parts=parts)
 
     def since(self, earlier: Snapshot) -> Snapshot:
         """Only the rows that were written after an earlier snapshot."""
@@ -152,15 +218,32 @@ class Snapshot:
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items())
         typed = rows.selectExpr(*casts)
         if by_date not in self.types:
-            typed = typed.withColumn(by_date, utc_date("window_start"))
+            day = window_date()
+            if spec.folder_per_date and "log_date" in self.types:
+                day = F.when(F.abs(F.date_diff(day, "log_date")) <= _NEAR_DAYS, day)
+            typed = typed.withColumn(by_date, day)
         if spec.shuffled:
             # Rebalancing splits a large date over many tasks and gives a small one a single file.
             typed = typed.hint("rebalance", by_date).sortWithinPartitions(by_date, *spec.order)
-        folder = filesystem.unique_folder(self.table.data_folder, "load=")
-        if spec.folder_per_date:
-            typed.write.partitionBy(by_date).parquet(folder)
-            names = filesystem.find(self.table.spark, folder, f"{by_date}=*")
-            dates = [name.partition("=")[2] for name in names]
-        else:
+        # The letter keeps readers that infer types from taking a load's name for a number.
+        folder = filesystem.unique_folder(self.table.data_folder, "load=n")
+        load = folder.rpartition("=")[2]
+        if not spec.folder_per_date:
             dates = distinct_dates(write_and_read(typed, folder), by_date)
-        return frozenset(Part(day, folder.rpartition("=")[2]) for day in dates)
+            return frozenset(Part(day, load) for day in dates)
+        typed.write.partitionBy(by_date).parquet(folder)
+        names = filesystem.find(self.table.spark, folder, f"{by_date}=*")
+        parts = {Part(name.partition("=")[2], load) for name in names}
+        if by_date not in self.types and Part(_STRAY_FOLDER, load) in parts:
+            parts.remove(Part(_STRAY_FOLDER, load))
+            reader = self.table.spark.read.schema("window_start TIMESTAMP")
+            strays = reader.parquet(f"{folder}/{by_date}={_STRAY_FOLDER}")
+            dates = distinct_dates(strays.select(window_date().alias(by_date)), by_date)
+            parts |= {Part(day, load, is_stray=True) for day in dates}
+        return frozenset(parts)
+
+
+def no_rows_sql(types: dict[str, str]) -> str:
+    """A statement that gives these columns and no row."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+    return f"SELECT {nulls} LIMIT 0"

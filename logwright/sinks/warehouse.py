@@ -1,9 +1,10 @@
 """The result tables as date-partitioned Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright.schemas import (
+    DAILY_METRICS,
     HOURLY_METRICS,
     METRIC_KEY,
     REJECTED_LOGS,
@@ -36,12 +37,10 @@ class Warehouse(Sink):
         return UPGRADED_METRICS if upgraded else HOURLY_METRICS
 
     def create_views(self) -> None:
-        """Offer the three tables to ``spark.sql`` under their names."""
-        for spec in (HOURLY_METRICS, REJECTED_LOGS, TOP_IPS):
+        for spec in (HOURLY_METRICS, DAILY_METRICS, REJECTED_LOGS, TOP_IPS):
             self.table(spec).snapshot().scan().createOrReplaceTempView(spec.name)
 
     def adopt(self, spec: TableSpec, history: DataFrame) -> None:
-        """Create a table from rows that were stored elsewhere, keeping their ids and times."""
         empty = self.table(spec).snapshot(version=0)
         _noting_last_id(empty.adding(history), empty).commit()
 
@@ -65,6 +64,7 @@ class Warehouse(Sink):
         before = self.table(REJECTED_LOGS).snapshot()
         if not batch.dates:
             return before.commit
+        before = before.compacted()
         new = batch.rows.join(before.read(batch.dates), ["log_date", "raw_line"], "left_anti")
         stamped = _with_ids(new, before).withColumn("rejected_at", F.lit(batch.run_time))
         return _noting_last_id(before.adding(stamped), before).commit
@@ -78,9 +78,15 @@ class Warehouse(Sink):
 
 
 def _with_ids(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Number rows above every id used so far. Each task has its own range, so there are gaps."""
+    """Number distinct rows above every id used so far, using up hardly more ids than rows.
+
+    A hash deals the rows evenly to lanes, and the lanes take turns.
+    """
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("lane", F.expr(f"pmod(xxhash64(*), {lanes})"))
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*rows.columns)).cast("long") - 1
     first_id = snapshot.notes.get("last_id", 0) + 1
-    return rows.withColumn("id", F.monotonically_increasing_id() + first_id)
+    return dealt.withColumn("id", first_id + turn * lanes + F.col("lane"))
 
 
 def _noting_last_id(after: Snapshot, before: Snapshot) -> Snapshot:

@@ -1,31 +1,40 @@
-"""The raw archive: UTF-8 text files in ``year=YYYY/month=MM/day=DD`` folders.
+"""The raw archive: UTF-8 text files in one folder per date.
 
 Files are never changed or overwritten. A corrected date is written beside the original, under
-``_revisions``, and one small record there then points readers to it. The same record marks the
-dates that were retired to another archive.
+``_revisions``. One small record there then adds the correction and names the very files that it
+supersedes. The same record names the files that were retired to another archive. A file that
+arrives later, even under an old name, is in no such list, and is read like any other.
 """
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright import filesystem
-from logwright.functions.text import BYTE_ORDER_MARK, byte_slice
+from logwright.filesystem import File
+from logwright.functions.text import BYTE_ORDER_MARK
+from logwright.operators.parsing import dead_letter_text
+from logwright.sources.layout import PARTITIONED, Layout
 
 log = logging.getLogger(__name__)
 
-_DAY_FOLDERS = "year=*/month=*/day=*"
-_DAY_FOLDER = re.compile(r"year=(\d{4})/month=(\d\d)/day=(\d\d)")
-_LINE = ("make_date(INT(year), INT(month), INT(day)) AS log_date", "value AS raw_line")
+_REVISIONS = "_revisions"
+_PARTITION_DATE = "make_date(INT(year), INT(month), INT(day))"
 _READING_ORDER = (
     "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS step)"
 )
+_NO_LINES = """SELECT DATE(NULL) AS log_date, STRING(NULL) AS raw_line,
+    struct('' AS file_name, 0L AS file_block_start, 0L AS step) AS line_id LIMIT 0"""
+
+Files = dict[date, list[File]]
+
+day_folder = PARTITIONED.folder
 
 
 class MissingDatesError(FileNotFoundError):
@@ -36,6 +45,22 @@ class MissingDatesError(FileNotFoundError):
         self.dates = dates
 
 
+class DateHistory(NamedTuple):
+    """What has become of a date's files.
+
+    Attributes:
+        revision: the folder of its current correction, relative to the archive.
+        superseded: the files that no longer count.
+        copies: the files of another archive that its retired lines went to.
+        retired: whether those copies still belong to the date, as they do until it is corrected.
+    """
+
+    revision: str | None = None
+    superseded: Iterable[File] = ()
+    copies: Iterable[str] = ()
+    retired: bool = False
+
+
 def date_range(first: date, last: date) -> list[date]:
     """The calendar dates from ``first`` to ``last``, both included."""
     if last < first:
@@ -43,11 +68,6 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 
-def day_folder(day: date) -> str:
-    """The folder of a date, relative to the archive's root."""
-    return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
-
-
 def folder_columns(day: Column) -> dict[str, Column]:
     """The zero-padded folder names of a date column."""
 
@@ -67,141 +87,225 @@ def write_text(
 ) -> None:
     """Add each ``raw_line`` to a text file in its folder, such that it reads back unchanged.
 
+    Lines that have a ``line_id`` are range-sorted by it, so that file names and positions keep
+    their order. Others are not shuffled.
+
     Readers drop a byte-order mark at the start of a file. The rare lines that begin with one are
-    therefore written to files of their own, which open with an extra mark for the reader to drop.
+    counted on the way, and written to files of their own that open with an extra mark.
     """
-    rows = lines.withColumns(folders).select("raw_line", *folders)
-    has_mark = F.col("raw_line").startswith(BYTE_ORDER_MARK)
+    order = ["line_id"] if "line_id" in lines.columns else []
+    rows = lines.withColumns(folders).select("raw_line", *folders, *order)
+    has_mark = F.coalesce(F.col("raw_line").startswith(BYTE_ORDER_MARK), F.lit(False))
 
     def append(part: DataFrame, text: Column) -> None:
         writer = part.select(text.alias("value"), *folders).write.partitionBy(*folders)
         writer.mode("append").option("maxRecordsPerFile", 0).text(root, compression=compression)
 
-    append(rows.where(F.isnull("raw_line") | ~has_mark), F.coalesce("raw_line", F.lit("")))
-    if rows.where(has_mark).count():
+    seen = Observation()
+    spread = rows.repartitionByRange(*folders, *order) if order else rows
+    plain = spread.observe(seen, F.count_if(has_mark).alias("marks")).where(~has_mark)
+    append(plain.sortWithinPartitions(*folders, *order), F.coalesce("raw_line", F.lit("")))
+    if seen.get["marks"]:
+        # Lines that make the same dead letter share a file, so their order holds there too.
         tasks = lines.sparkSession.sparkContext.defaultParallelism
-        marked = rows.where(has_mark).withColumn("task", F.pmod(F.hash("raw_line"), F.lit(tasks)))
-        place = F.row_number().over(Window.partitionBy(*folders, "task").orderBy("raw_line"))
-        extra_mark = F.when(place == 1, BYTE_ORDER_MARK).otherwise("")
-        append(marked.repartitionById(tasks, "task"), F.concat(extra_mark, "raw_line"))
+        task = F.pmod(F.hash(dead_letter_text()), F.lit(tasks))
+        marked = rows.where(has_mark).withColumn("task", task).repartitionById(tasks, "task")
+        place = F.row_number().over(
+            Window.partitionBy(*folders, "task").orderBy(*order, "raw_line")
+        )
+        append(marked, F.concat(F.when(place == 1, BYTE_ORDER_MARK).otherwise(""), "raw_line"))
 
 
 class RawArchive:
     """Lines by the date of their file, on any Hadoop file system."""
 
-    def __init__(self, spark: SparkSession, root: str, compression: str = "none"):
+    def __init__(
+        self, spark: SparkSession, root: str, compression: str = "none", layout: Layout = PARTITIONED
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.compression = compression
-        self._revisions = f"{self.root}/_revisions"
-        self._journal = filesystem.Journal(spark, self._revisions)
-
-    def _dates_under(self, base: str) -> list[date]:
-        dates = []
-        for folder in filesystem.find(self.spark, base, _DAY_FOLDERS):
-            if match := _DAY_FOLDER.fullmatch(folder):
-                try:
-                    dates.append(date(*map(int, match.groups())))
-                except ValueError:
-                    continue
-        return dates
+        self.layout = layout
+        self._journal = filesystem.Journal(spark, f"{self.root}/{_REVISIONS}")
 
-    def _bases(self) -> dict[date, str]:
-        """For each date, the folder under which its current files lie."""
-        bases = dict.fromkeys(self._dates_under(self.root), self.root)
-        for day, revision in self._journal.read(self._journal.version()).items():
-            bases[date.fromisoformat(day)] = revision and f"{self._revisions}/{revision}"
-        return {day: base for day, base in bases.items() if base}
+    def version(self) -> int:
+        """A number that rises with each correction and retirement."""
+        return self._journal.version()
 
-    def _point(self, dates: Iterable[date], revision: str | None) -> None:
-        if changes := dict.fromkeys(map(str, dates), revision):
-            version = self._journal.version()
-            self._journal.write(version + 1, self._journal.read(version) | changes)
+    def history(self, version: int | None = None) -> dict[date, DateHistory]:
+        """The dates that were corrected or retired, by now or by an earlier ``version``."""
+        record = self._journal.read(self.version() if version is None else version)
+        return {
+            date.fromisoformat(day): DateHistory(revision, {File(*file) for file in files}, *rest)
+            for day, (revision, files, *rest) in record.items()
+        }
 
     def dates(self) -> list[date]:
-        """The dates that have a folder, ascending."""
-        return sorted(self._bases())
-
-    def closed_dates(self) -> list[date]:
-        """The dates that were replaced or retired. Only ``replace`` changes what they hold."""
-        return sorted(map(date.fromisoformat, self._journal.read(self._journal.version())))
+        """The dates that have a folder, ascending, unless all their files are superseded."""
+        history = self.history()
+        folders = filesystem.find(self.spark, self.root, self.layout.glob)
+        found = set(filter(None, map(self.layout.date_of, folders)))
+        doubtful = [day for day, past in history.items() if day in found or past.revision]
+        return sorted(found - history.keys() | self.files(doubtful).keys())
 
     def available(self, dates: Iterable[date]) -> list[date]:
-        """Those of ``dates`` that have a folder. The others are logged as missing."""
-        wanted, archived = set(dates), self._bases().keys()
-        for day in sorted(wanted - archived):
+        """Those of ``dates`` that the archive has. The others are logged as missing."""
+        wanted = set(dates)
+        present = {day for day, paths in self._paths(wanted).items() if paths}
+        for day in sorted(wanted - present):
             log.warning("no log file in %s for %s", self.root, day)
-        return sorted(wanted & archived)
+        return sorted(present)
 
-    def has_files(self, day: date) -> bool:
-        """Whether a date has a log file, even an empty one."""
-        base = self._bases().get(day)
-        return bool(base and filesystem.find(self.spark, f"{base}/{day_folder(day)}", "[!_.]*"))
+    def files(self, dates: Iterable[date]) -> Files:
+        """The current files, even empty ones, of those of ``dates`` that have any."""
+        history = self.history()
+        current = {day: self._current(day, history.get(day, DateHistory())) for day in dates}
+        return {day: files for day, files in current.items() if files}
 
     def read(self, dates: Iterable[date] | None = None, numbered: bool = False) -> DataFrame:
         """``log_date`` and ``raw_line`` of the given dates, or of all. No other folder is opened.
 
         With ``numbered`` there is also a ``line_id`` that sorts by file name and position.
-        Raises ``MissingDatesError`` if a date has no folder.
+        Raises ``MissingDatesError`` if the archive lacks a date.
         """
-        bases = self._bases()
-        wanted = sorted(bases if dates is None else set(dates))
-        if missing := [day for day in wanted if day not in bases]:
+        paths = self._paths(self.dates() if dates is None else sorted(set(dates)))
+        if missing := [day for day in paths if not paths[day]]:
             raise MissingDatesError(self.root, missing)
-        folders = defaultdict(list)
-        for day in wanted:
-            folders[bases[day]].append(f"{bases[day]}/{day_folder(day)}")
-        columns = (*_LINE, f"{_READING_ORDER} AS line_id") if numbered else _LINE
-        opened = (self.spark.read.option("basePath", base).text(folders[base]) for base in folders)
-        # Folders without any file give a scan without partition columns.
-        scans = [scan for scan in opened if "day" in scan.columns]
-        if not scans:
-            nothing = self.spark.range(0).selectExpr(
-                "CAST(NULL AS DATE) AS log_date", "CAST(id AS STRING) AS raw_line", "id AS line_id"
-            )
-            return nothing if numbered else nothing.drop("line_id")
-        return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
+        return self._scan([path for day in paths for path in paths[day]], numbered)
+
+    def read_files(self, files: Files) -> DataFrame:
+        """Like ``read``, but for exactly these files, whatever else arrives meanwhile."""
+        return self._scan([file.path for day in files for file in files[day]], numbered=False)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """``log_date`` and ``raw_line`` of the files that arrive, as a stream."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+    def stream(self, files_per_batch: int | None = None, version: int | None = None) -> DataFrame:
+        """As a stream, the lines that ``read`` gives now, followed by those that arrive later.
+
+        A stream cannot take lines back, so it does not follow later corrections. Resume it with the
+        ``version`` at which it first started, or it would add them to the lines that they replace.
+        """
+        history = self.history(version)
+        revisions = [f"{p.revision}/{day_folder(day)}" for day, p in history.items() if p.revision]
+        # By default Spark ignores a file a week older than the newest, as a late copy may be.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The date is cut from the path, since partitions cannot be discovered in an empty archive.
-        folder = F.substring_index("_metadata.file_path", "/year=", -1)
-        fields = byte_slice(folder, 1, 4), byte_slice(folder, 12, 2), byte_slice(folder, 19, 2)
-        arriving = reader.text(f"{self.root}/year=????/month=??/day=??").select(
-            F.concat_ws("-", *fields).try_cast("date").alias("log_date"),
-            F.col("value").alias("raw_line"),
-        )
-        return arriving.where("log_date IS NOT NULL")
+        arriving = reader.text(f"{self.root}/{{{','.join([self.layout.glob, *revisions])}}}")
+
+        path = self._relative_path()
+        day = self.layout.date_at(path)
+        if revisions:
+            revised = PARTITIONED.date_at(F.substring_index(path, "/", -4))
+            day = F.when(path.startswith(_REVISIONS), revised).otherwise(day)
+        if superseded := [" ".join(map(str, f)) for p in history.values() for f in p.superseded]:
+            name = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+            state = "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")
+            arriving = arriving.where(~F.concat_ws(" ", name, *state).isin(superseded))
+        lines = arriving.select(day.alias("log_date"), F.col("value").alias("raw_line"))
+        return lines.where("log_date IS NOT NULL")
 
     def append(self, lines: DataFrame) -> None:
-        """Add lines to the folders of their ``log_date``. A null line becomes an empty one.
-
-        Nothing is shuffled: each task writes one file for each date that it holds.
-        """
-        write_text(lines, self.root, folder_columns(F.col("log_date")), self.compression)
+        """Add lines to the folders of their ``log_date``. A null line becomes an empty one."""
+        if self.layout == PARTITIONED:
+            self._write(lines, self.root)
+            return
+        draft = filesystem.unique_folder(self.root, "_draft-")
+        self._write(lines, draft)
+        for file in filesystem.list_files(self.spark, draft):
+            folder = self.layout.folder(PARTITIONED.date_of(file.path))
+            target = f"{self.root}/{folder}/{file.path.rpartition('/')[2]}"
+            filesystem.publish(self.spark, f"{draft}/{file.path}", target)
+        filesystem.remove_own(self.spark, [draft])
 
     def replace(self, lines: DataFrame) -> list[date]:
-        """Make these lines the whole content of their dates, all at once, and return the dates."""
-        base = filesystem.unique_folder(self._revisions, "lines-")
-        write_text(lines, base, folder_columns(F.col("log_date")), self.compression)
-        dates = self._dates_under(base)
-        self._point(dates, base.rpartition("/")[2])
+        """Put these lines in place of all files of their dates, at once, and return the dates."""
+        base = filesystem.unique_folder(f"{self.root}/{_REVISIONS}", "lines-")
+        self._write(lines, base)
+        folders = filesystem.find(self.spark, base, PARTITIONED.glob)
+        dates = list(filter(None, map(PARTITIONED.date_of, folders)))
+        correction = {"revision": base.removeprefix(f"{self.root}/"), "retired": False}
+        self._record(self.files(dates), dict.fromkeys(dates, correction))
         return dates
 
-    def retire(self, dates: Iterable[date]) -> None:
-        """Take dates out of the archive, all at once."""
-        self._point(dates, None)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of replaced and retired dates that still take up storage."""
-        current = self._bases()
-        revisions = filesystem.find(self.spark, self._revisions, "lines-*")
-        return [
-            f"{base}/{day_folder(day)}"
-            for base in (self.root, *(f"{self._revisions}/{name}" for name in revisions))
-            for day in self._dates_under(base)
-            if current.get(day) != base
-        ]
+    def withdraw(self, files: Files) -> None:
+        """Take files out of the archive, all at once."""
+        self._record(files, {})
+
+    def retire(self, files: Files, copies: Files) -> None:
+        """Withdraw files, and note the ``copies`` in another archive that now hold their dates."""
+        paths = {day: [copy.path for copy in copies.get(day, ())] for day in files}
+        self._record(files, {day: {"copies": paths[day], "retired": True} for day in files})
+
+    def superseded_files(self) -> list[str]:
+        """The replaced and retired files that still take up storage."""
+        return sorted(
+            f"{self.root}/{file.path}"
+            for past in self.history().values()
+            for file in self._still_there(past.superseded)
+        )
+
+    def _write(self, lines: DataFrame, base: str) -> None:
+        write_text(lines, base, folder_columns(F.col("log_date")), self.compression)
+
+    def _record(self, superseded: Files, changes: dict[date, dict]) -> None:
+        version = self.version()
+        history = self.history(version)
+        for day in superseded.keys() | changes.keys():
+            past = history.get(day, DateHistory())
+            files = self._still_there(past.superseded).union(superseded.get(day, ()))
+            history[day] = past._replace(superseded=files, **changes.get(day, {}))
+        if superseded or changes:
+            record = {
+                str(day): p._replace(superseded=sorted(p.superseded)) for day, p in history.items()
+            }
+            self._journal.write(version + 1, record)
+
+    def _list(self, folders: Iterable[str]) -> set[File]:
+        listings = (filesystem.list_files(self.spark, self.root, folder) for folder in folders)
+        return set().union(*listings)
+
+    def _still_there(self, files: Iterable[File]) -> set[File]:
+        return self._list({file.path.rpartition("/")[0] for file in files}).intersection(files)
+
+    def _current(self, day: date, past: DateHistory) -> list[File]:
+        revised = [f"{past.revision}/{day_folder(day)}"] if past.revision else []
+        return sorted(self._list([self.layout.folder(day), *revised]).difference(past.superseded))
+
+    def _paths(self, dates: Iterable[date]) -> dict[date, list[str]]:
+        """What to read for each date: its folder, or single files where some are superseded."""
+        history = self.history()
+
+        def paths_of(day: date) -> list[str]:
+            if day in history:
+                return [file.path for file in self._current(day, history[day])]
+            folder = self.layout.folder(day)
+            return [folder] if filesystem.exists(self.spark, f"{self.root}/{folder}") else []
+
+        return {day: paths_of(day) for day in dates}
+
+    def _relative_path(self) -> Column:
+        """The URL-encoded path of a line's file, from the archive's root on."""
+        root = filesystem.uri_path(self.spark, self.root)
+        return F.substring_index("_metadata.file_path", f"{root}/", -1)
+
+    def _scan(self, paths: list[str], numbered: bool) -> DataFrame:
+        by_base = defaultdict(list)
+        for path in paths:
+            revision = path.split("/")[:2] if path.startswith(_REVISIONS) else []
+            by_base["/".join([self.root, *revision])].append(
+                filesystem.literal(f"{self.root}/{path}")
+            )
+        columns = ["log_date", "raw_line", "line_id"] if numbered else ["log_date", "raw_line"]
+        scans = []
+        for base, targets in by_base.items():
+            if base == self.root and self.layout != PARTITIONED:
+                scan = self.spark.read.text(targets, recursiveFileLookup=True)
+                day = self.layout.date_at(self._relative_path())
+            else:
+                scan = self.spark.read.option("basePath", base).text(targets)
+                day = F.expr(_PARTITION_DATE)
+                # Folders without any file give a scan without partition columns.
+                if "day" not in scan.columns:
+                    continue
+            values = day, F.col("value"), F.expr(_READING_ORDER)
+            scans.append(scan.select(*(value.alias(name) for name, value in zip(columns, values))))
+        return reduce(DataFrame.union, scans or [self.spark.sql(_NO_LINES).select(columns)])

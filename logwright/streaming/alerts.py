@@ -5,20 +5,19 @@ Both count timely requests only.
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwright.functions.clock import DAY, HOUR, MINUTE, floor_to, utc_date
+from logwright.functions.clock import HOUR, MINUTE, floor_to, utc_date
 from logwright.functions.measures import is_error, percent
-from logwright.functions.pruning import in_same_windows
+from logwright.functions.pruning import within_windows_of
 from logwright.operators.parsing import parse_requests
 from logwright.schemas import TableSpec
-from logwright.session import overridden
 from logwright.settings import Settings
 from logwright.sinks.table import Snapshot
 from logwright.sinks.warehouse import Warehouse
-from logwright.streaming.batches import CLOCK_TOLERANCE, Batch, is_timely, start_batches
+from logwright.streaming.batches import Batch, is_timely, start_batches, state_on_disk
 
 # An endpoint is failing with this many errors that make up this share of a window's requests.
 ALERT_WINDOW, ALERT_SLIDE = "15 minutes", "5 minutes"
@@ -66,22 +65,20 @@ def start_error_alerts(
     warehouse: Warehouse,
     checkpoint: str,
     settings: Settings = Settings(),
-    disorder_seconds: int = DAY + 2 * CLOCK_TOLERANCE,
     state_partitions: int | None = None,
     **trigger: Any,
 ) -> StreamingQuery:
     """Write an alert for each failing endpoint and sliding window, once, when the window is final.
 
-    A window is final when the watermark, ``disorder_seconds`` behind the newest request, passes it.
-    The default allows any order within a file date; lines that arrive promptly allow much less.
-    The first start fixes ``state_partitions``, by default at the session's shuffle partitions.
+    A window is final when the watermark, ``settings.alert_wait_minutes`` behind the newest request,
+    passes it.
     """
     table = warehouse.table(ERROR_ALERTS)
     counts = (
         parse_requests(lines, settings.log_format)
         .where(is_timely())
         .select("timestamp", "endpoint", is_error().cast("int").alias("failed"))
-        .withWatermark("timestamp", f"{disorder_seconds} seconds")
+        .withWatermark("timestamp", f"{settings.alert_wait_minutes} minutes")
         .groupBy(F.window("timestamp", ALERT_WINDOW, ALERT_SLIDE), "endpoint")
         .agg(F.count("*").alias("request_count"), F.sum("failed").alias("error_count"))
     )
@@ -91,7 +88,7 @@ def start_error_alerts(
             # Spark saves a batch's state only as its rows are consumed.
             batch.rows.count()
 
-    with overridden(lines.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+    with state_on_disk(lines.sparkSession, state_partitions):
         return start_batches(_alerts_among(counts), checkpoint, handle, [table], trigger)
 
 
@@ -106,10 +103,14 @@ def close_error_alerts(warehouse: Warehouse, checkpoint: str) -> None:
     before.adding(unwritten).commit()
 
 
+def is_failing(requests: Column, errors: Column) -> Column:
+    """Whether an endpoint's counts in a window call for an alert."""
+    return (errors >= ALERT_ERRORS) & (errors * 100 >= requests * ALERT_ERROR_PCT)
+
+
 def _alerts_among(counts: DataFrame) -> DataFrame:
     requests, errors = F.col("request_count"), F.col("error_count")
-    failing = counts.where((errors >= ALERT_ERRORS) & (errors * 100 >= requests * ALERT_ERROR_PCT))
-    return failing.select(
+    return counts.where(is_failing(requests, errors)).select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "endpoint",
@@ -136,7 +137,7 @@ def start_client_bursts(
     def alert(whole: Snapshot, added: Snapshot) -> None:
         counts, earlier = added.read(), whole.since(added)
         if revisited := set(added.dates).intersection(earlier.dates):
-            context = in_same_windows(earlier.read(revisited), counts)
+            context = within_windows_of(earlier.read(revisited), counts)
             touched = counts.select(_CLIENT_HOUR).distinct()
             counts = counts.unionByName(context.join(touched, _CLIENT_HOUR, "left_semi"))
         before = bursts.snapshot()

@@ -1,26 +1,30 @@
 """Exactly-once table changes from micro-batches, which Spark may hand over more than once."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwright.filesystem import remove_own
 from logwright.functions.clock import DAY, HOUR, midnight_seconds
+from logwright.session import overridden
 from logwright.sinks.table import Snapshot, Table
 
-# A date that has received more loads than this is rewritten as one.
-MAX_LOADS_PER_DATE = 32
-
 # Files that a stream has superseded stay readable for this many further commits.
 READER_GRACE_COMMITS = 20
 
 # How far outside its file's date a request may lie and still be timely.
 CLOCK_TOLERANCE = HOUR
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -47,12 +51,11 @@ class Batch:
         taken = before.notes.get("batches", {})
         if taken.get(self.stream, -1) >= self.number:
             return False
+        before = before.compacted(fold)
         after = before.adding(rows).noting(batches=taken | {self.stream: self.number})
         if after.parts != before.parts:
             derive(after, after.since(before))
-        compact = after.compacted(MAX_LOADS_PER_DATE, fold)
-        compact.commit()
-        remove_own(table.spark, after.folders - before.folders - compact.folders)
+        after.commit()
         return True
 
 
@@ -62,6 +65,7 @@ def start_batches(
     handle: Callable[[Batch], Any],
     tables: Sequence[Table],
     trigger: dict[str, Any],
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch, and clear away what it supersedes in ``tables``."""
 
@@ -72,7 +76,29 @@ def start_batches(
             _release_superseded(table)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return (writer.trigger(**trigger) if trigger else writer).start(outputMode=output_mode)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, and save only its changes.
+
+    A stream's first start fixes its state ``partitions``, by default at the shuffle partitions.
+    """
+    with (
+        _starting,
+        overridden(spark, "spark.sql.shuffle.partitions", partitions),
+        overridden(spark, f"{_STATE_STORE}.providerClass", _ROCKS_DB),
+        overridden(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        yield
+
+
+def with_line_id(lines: DataFrame) -> DataFrame:
+    """Lines that come without a ``line_id``, as from text files, numbered in reading order."""
+    if "line_id" in lines.columns:
+        return lines
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _release_superseded(table: Table) -> None:

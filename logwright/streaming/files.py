@@ -11,11 +11,10 @@ from logwright.functions.measures import byte_total
 from logwright.operators.parsing import parse_requests
 from logwright.schemas import TableSpec
 from logwright.settings import Settings
-from logwright.sinks.table import Snapshot
 from logwright.sinks.warehouse import Warehouse
 from logwright.sources import deliveries as files
-from logwright.streaming.batches import Batch, start_batches
-from logwright.workspace import together
+from logwright.streaming.batches import Batch, start_batches, state_on_disk
+from logwright.workspace import scratch_tables, together
 
 _KEY = {"window_start": "TIMESTAMP", "status_category": "STRING"}
 TRAFFIC_TALLIES = TableSpec(
@@ -24,12 +23,6 @@ TRAFFIC_TALLIES = TableSpec(
     date_column="window_date",
     folder_per_date=False,
 )
-TAKEN_CONTENT = TableSpec(
-    "taken_content",
-    {"digest": "BINARY", "file_id": "BIGINT", "delivery_date": "DATE"},
-    date_column="delivery_date",
-    folder_per_date=False,
-)
 UNREADABLE_FILES = TableSpec(
     "quarantine/streamed_deliveries",
     {
@@ -50,41 +43,43 @@ def start_file_intake(
     warehouse: Warehouse,
     checkpoint: str,
     settings: Settings = Settings(),
+    state_partitions: int | None = None,
     **trigger: Any,
 ) -> StreamingQuery:
     """Tally the requests of each distinct file body once, however often and late it comes.
 
-    Content is remembered for good, as digests in a table. They are committed after the tallies, so
-    a repeated batch picks the same content as its first attempt did.
+    Content is remembered for good, as digests in Spark's state store. A batch looks up only its
+    own.
     """
-    tables = [warehouse.table(spec) for spec in (TRAFFIC_TALLIES, TAKEN_CONTENT, UNREADABLE_FILES)]
-    traffic, taken, unreadable = tables
+    traffic, unreadable = warehouse.table(TRAFFIC_TALLIES), warehouse.table(UNREADABLE_FILES)
+    checked = deliveries.withColumns(
+        {"defect": files.defect(), "delivery_date": utc_date("delivered_at")}
+    )
+    # Every unreadable file is set aside, so each stands for itself.
+    identity = F.nvl2(
+        "defect", F.col("file_id").cast("string").cast("binary"), files.content_digest()
+    )
+    novel = checked.withColumn("identity", identity).dropDuplicates(["identity"])
 
-    def take_in(batch: Batch, readable: DataFrame) -> None:
-        firsts = readable.groupBy(files.content_digest().alias("digest")).agg(
-            F.min("file_id").alias("file_id"), F.min("delivery_date").alias("delivery_date")
+    def traffic_in(bodies: DataFrame) -> DataFrame:
+        lines = bodies.select(F.explode(files.body_lines()).alias("raw_line"))
+        requests = parse_requests(lines, settings.log_format, settings.window_size_hours)
+        return _merge_traffic(
+            requests.selectExpr(*_KEY, "1 request_count", "bytes_sent total_bytes")
         )
 
-        def count(whole: Snapshot, added: Snapshot) -> None:
-            bodies = readable.join(added.read(), "file_id", "left_semi")
-            lines = bodies.select(F.explode(files.body_lines()).alias("raw_line"))
-            requests = parse_requests(lines, settings.log_format, settings.window_size_hours)
-            each = requests.selectExpr(*_KEY, "1 AS request_count", "bytes_sent AS total_bytes")
-            batch.append_once(traffic, _merge_traffic(each), fold=_merge_traffic)
-
-        batch.append_once(taken, firsts.join(taken.read(), "digest", "left_anti"), count)
-
     def handle(batch: Batch) -> None:
-        checked = batch.rows.withColumns(
-            {"defect": files.defect(), "delivery_date": utc_date("delivered_at")}
-        )
-        together(
-            warehouse.spark,
-            lambda: take_in(batch, checked.where("defect IS NULL")),
-            lambda: batch.append_once(unreadable, checked.where("defect IS NOT NULL")),
-        )
-
-    return start_batches(deliveries, checkpoint, handle, tables, trigger)
+        with scratch_tables(warehouse.spark) as save:
+            taken = save(batch.rows)
+            counted = traffic_in(taken.where("defect IS NULL"))
+            together(
+                warehouse.spark,
+                lambda: batch.append_once(traffic, counted, fold=_merge_traffic),
+                lambda: batch.append_once(unreadable, taken.where("defect IS NOT NULL")),
+            )
+
+    with state_on_disk(deliveries.sparkSession, state_partitions):
+        return start_batches(novel, checkpoint, handle, [traffic, unreadable], trigger)
 
 
 def delivered_traffic(warehouse: Warehouse) -> DataFrame:

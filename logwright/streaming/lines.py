@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from logwright.operators.parsing import dead_letters_of, parse_lines, rejects_of, requests_of
 from logwright.schemas import REJECTED_LOGS, TableSpec
 from logwright.settings import Settings
+from logwright.sinks.publication import publish
+from logwright.sinks.quarantine import is_unstorable, offenders_among
 from logwright.sinks.warehouse import Warehouse
-from logwright.streaming.batches import Batch, start_batches
-from logwright.workspace import together
+from logwright.streaming.batches import Batch, start_batches, with_line_id
+from logwright.workspace import scratch_tables, together
 
 REQUESTS = TableSpec(
     "requests",
@@ -47,12 +49,16 @@ def start_routing(
 
     def handle(batch: Batch) -> None:
         parsed = parse_lines(batch.rows, settings.log_format, settings.window_size_hours)
-        judged = parse_lines(batch.rows, settings.log_format, times=False)
-        together(
-            warehouse.spark,
-            lambda: batch.append_once(requests, requests_of(parsed)),
-            lambda: batch.append_once(rejected, rejects_of(judged)),
-        )
+        rejected_text = F.when(F.isnotnull("rejection_reason"), F.col("raw_line"))
+        parsed = parsed.withColumn("raw_line", rejected_text).persist()
+        try:
+            together(
+                warehouse.spark,
+                lambda: batch.append_once(requests, requests_of(parsed)),
+                lambda: batch.append_once(rejected, rejects_of(parsed)),
+            )
+        finally:
+            parsed.unpersist()
 
     return start_batches(lines, checkpoint, handle, [requests, rejected], trigger)
 
@@ -66,13 +72,24 @@ def start_dead_letters(
 ) -> StreamingQuery:
     """Add malformed lines to the dead-letter table, each text at most once per date.
 
-    The table itself is the memory of what was seen, so a repeated batch adds nothing.
+    The table itself is the memory of what was seen, so a repeated batch adds nothing. Lines over
+    its limits are all set aside, also equal ones, and the batch's number keeps them from doubling.
     """
+    tables = [warehouse.table(REJECTED_LOGS), warehouse.quarantine.table(REJECTED_LOGS)]
+
+    def store(letters: DataFrame) -> None:
+        fitting = letters.where(~is_unstorable(REJECTED_LOGS))
+        warehouse.stage_dead_letters(fitting, datetime.now(UTC)).commit()
+        publish(warehouse, REJECTED_LOGS, settings.catalog_schema)
 
     def handle(batch: Batch) -> None:
-        letters = dead_letters_of(parse_lines(batch.rows, settings.log_format, times=False))
-        if "line_id" not in letters.columns:
-            letters = letters.withColumn("line_id", F.monotonically_increasing_id())
-        warehouse.insert_dead_letters(letters, datetime.now(UTC))
+        parsed = parse_lines(with_line_id(batch.rows), settings.log_format, times=False)
+        with scratch_tables(warehouse.spark) as save:
+            letters = save(dead_letters_of(parsed))
+            together(
+                warehouse.spark,
+                lambda: store(letters),
+                lambda: batch.append_once(tables[1], offenders_among(REJECTED_LOGS, letters)),
+            )
 
-    return start_batches(lines, checkpoint, handle, [warehouse.table(REJECTED_LOGS)], trigger)
+    return start_batches(lines, checkpoint, handle, tables, trigger)

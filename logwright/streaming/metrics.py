@@ -1,7 +1,7 @@
 """Keep the hourly metrics and the daily client ranking current, however late lines arrive.
 
-No watermark can close a window here, and exact percentiles and distinct counts need more than a
-running total. So the state is a table of tallies, of which a batch reads only the dates it touches.
+No watermark can close a window or a date here. The metrics need exact percentiles, so their state
+is a table of tallies. The ranking needs running totals only, which Spark's state store keeps.
 """
 
 from typing import Any
@@ -10,21 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logwright.functions.measures import hundredths, rounded_mean
+from logwright.functions.pruning import distinct_dates
 from logwright.jobs import late_safe
-from logwright.operators.clients import client_tallies, profile_of_tallies, rank_clients
+from logwright.operators.clients import PROFILE_MEASURES, rank_clients
 from logwright.operators.parsing import parse_requests
-from logwright.operators.ranking import top_per_group
 from logwright.schemas import TableSpec
 from logwright.settings import Settings
 from logwright.sinks.table import Snapshot
 from logwright.sinks.warehouse import Warehouse
-from logwright.streaming.batches import Batch, start_batches
+from logwright.streaming.batches import Batch, start_batches, state_on_disk
+from logwright.workspace import scratch_tables
 
 _CLIENT = {"log_date": "DATE", "ip": "STRING"}
-CLIENT_TALLIES = TableSpec(
-    "client_tallies",
-    _CLIENT | {"endpoint": "STRING", "request_count": "BIGINT", "latency_hundredths": "DOUBLE"},
-)
 LIVE_RANKING = TableSpec(
     "live_top_ips",
     _CLIENT
@@ -56,7 +54,7 @@ def start_hourly_metrics(
         counted = late_safe.tally_requests(requests)
         batch.append_once(tallies, counted, refresh, late_safe.merge_tallies)
 
-    tables = [tallies, warehouse.table(late_safe.LATE_SAFE_METRICS)]
+    tables = [tallies, warehouse.table(late_safe.METRIC_REVISIONS)]
     return start_batches(lines, checkpoint, handle, tables, trigger)
 
 
@@ -65,25 +63,35 @@ def start_top_clients(
     warehouse: Warehouse,
     checkpoint: str,
     settings: Settings = Settings(),
+    state_partitions: int | None = None,
     **trigger: Any,
 ) -> StreamingQuery:
-    """After each batch, replace the ranking of the dates that it touched."""
-    tallies, ranking = warehouse.table(CLIENT_TALLIES), warehouse.table(LIVE_RANKING)
+    """After each batch, replace the ranking of the dates that it touched.
 
-    def rerank(whole: Snapshot, added: Snapshot) -> None:
-        days = whole.read(added.dates)
-        totals = days.groupBy(*_CLIENT).agg(F.sum("request_count").alias("total"))
-        leaders = top_per_group(totals, ["log_date"], [F.desc("total"), "ip"], settings.top_clients)
-        profiles = profile_of_tallies(_merge_client_tallies(days.join(leaders, [*_CLIENT], "semi")))
-        ranking.snapshot().replacing(rank_clients(profiles, settings.top_clients)).commit()
+    Counts only rise, so the new leaders are among the old ones and the clients of the batch.
+    """
+    ranking = warehouse.table(LIVE_RANKING)
 
     def handle(batch: Batch) -> None:
-        counted = client_tallies(parse_requests(batch.rows, settings.log_format, times=False))
-        batch.append_once(tallies, counted, rerank, _merge_client_tallies)
-
-    return start_batches(lines, checkpoint, handle, [tallies, ranking], trigger)
-
-
-def _merge_client_tallies(tallies: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("request_count", "latency_hundredths"))
-    return tallies.groupBy(*_CLIENT, "endpoint").agg(*sums)
+        with scratch_tables(warehouse.spark) as save:
+            challengers = save(rank_clients(batch.rows, settings.top_clients))
+            before = ranking.snapshot()
+            both = challengers.unionByName(before.read(distinct_dates(challengers, "log_date")))
+            newest = (F.max_by(name, "request_count").alias(name) for name in PROFILE_MEASURES)
+            profiles = both.groupBy(*_CLIENT).agg(*newest)
+            before.replacing(rank_clients(profiles, settings.top_clients)).commit()
+
+    profiles = _running_profiles(parse_requests(lines, settings.log_format, times=False))
+    with state_on_disk(lines.sparkSession, state_partitions):
+        return start_batches(profiles, checkpoint, handle, [ranking], trigger, "update")
+
+
+def _running_profiles(requests: DataFrame) -> DataFrame:
+    """Client profiles as a streaming aggregate, in which a first visit counts an endpoint."""
+    each = requests.select(*_CLIENT, hundredths("response_time_ms").alias("latency"))
+    first_visits = requests.select(*_CLIENT, "endpoint").dropDuplicates()
+    return each.unionByName(first_visits, allowMissingColumns=True).groupBy(*_CLIENT).agg(
+        F.count("latency").alias("request_count"),
+        F.count("endpoint").alias("unique_endpoints"),
+        rounded_mean(F.sum("latency"), F.count("latency")).alias("avg_response_ms"),
+    )

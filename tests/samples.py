@@ -77,7 +77,7 @@ def object_key(day: date = DAY, name: str = "web") -> str:
 
 def put_file(archive: RawArchive, day: date, content: list[str] | bytes, name="server.log") -> Path:
     """Place a log file in a local archive, as a server's shipper would."""
-    path = Path(archive.root, day_folder(day), name)
+    path = Path(archive.root, archive.layout.folder(day), name)
     path.parent.mkdir(parents=True, exist_ok=True)
     text = content if isinstance(content, bytes) else "".join(f"{x}\n" for x in content).encode()
     path.write_bytes(text)

@@ -8,13 +8,16 @@ import pytest
 from logwright import cli
 from logwright.formats import TIMED
 from logwright.jobs import summaries
-from logwright.jobs.late_safe import LATE_SAFE_METRICS
+from logwright.jobs.late_safe import late_safe_metrics
 from logwright.operators.sketches import daily_latency, rolling_clients
 from logwright.schemas import DAILY_METRICS, HOURLY_METRICS, REJECTED_LOGS, TOP_IPS
 from logwright.settings import Settings
 from logwright.sinks.database import Database, in_memory_database
 from logwright.sources.archive import RawArchive
+from logwright.sources.layout import Layout
+from logwright.streaming.alerts import ERROR_ALERTS
 from logwright.streaming.files import delivered_traffic
+from logwright.streaming.lifecycle import alert_history
 from logwright.streaming.metrics import LIVE_RANKING
 from tests.samples import (
     DAY,
@@ -23,6 +26,7 @@ from tests.samples import (
     NEXT_DAY,
     at,
     line,
+    lines_frame,
     object_key,
     put_file,
     rows,
@@ -72,6 +76,9 @@ def test_yaml_settings_may_fold_a_pattern_over_several_lines(tmp_path):
         {"aggregations": [{"name": "n", "func": "mode", "column": "ip"}]},
         {"retention": {"raw_log_days": -1}},
         {"archive": None},
+        {"layout": "{year}/{month}"},
+        {"archives": [{"prefix": "edge", "layout": "{day}"}]},
+        {"alert_wait_minutes": 0},
     ],
 )
 def test_bad_settings_end_with_status_2(run, settings):
@@ -116,10 +123,61 @@ def test_a_database_in_the_settings_receives_the_load(run, spark, tmp_path):
         assert Database(spark, settings, str(tmp_path)).read(HOURLY_METRICS).count() == 4
 
 
+def test_sql_upgrade_and_retention_work_on_the_configured_database(run, spark, tmp_path, warehouse):
+    def answer(sql: str, **settings) -> list[tuple]:
+        folder = tmp_path / f"answer-{len(sql)}"
+        assert run("sql", sql, "--output", folder, **settings) == 0
+        return rows(spark.read.parquet(str(folder)))
+
+    with in_memory_database(spark) as settings:
+        database = {"url": settings.url, "metrics_table": "traffic", "daily_table": "days"}
+        assert run("backfill", database=database) == run("upgrade", database=database) == 0
+        assert answer(
+            "SELECT max(p99_response_ms) FROM hourly_metrics", database=database
+        ) == [(2000,)]
+        assert run("retain", "--today", "2030-01-01", database=database) == 0
+        tables = ("hourly_metrics", "daily_metrics", "rejected_logs")
+        sizes = ", ".join(f"(SELECT count(*) FROM {name}) AS {name}" for name in tables)
+        assert answer(f"SELECT {sizes}", database=database, archive=None) == [(0, 4, 0)]
+    assert warehouse.read(DAILY_METRICS).isEmpty()
+
+
+def test_catching_up_keeps_the_catalogs_views_current(run, spark, archive):
+    spark.sql("CREATE SCHEMA weblogs")
+    assert run("catch-up", catalog_schema="weblogs") == 0
+    put_file(archive, DAY, [line("late")], "late.log")
+    assert run("catch-up", catalog_schema="weblogs") == 0
+    dashboard = spark.newSession()
+    assert rows(dashboard.sql("SELECT sum(request_count) FROM weblogs.hourly_metrics")) == [(9,)]
+    assert dashboard.table("weblogs.top_ips").count() == 4
+
+
+def test_several_configured_archives_load_as_one(run, spark, tmp_path, warehouse):
+    edge = RawArchive(spark, str(tmp_path / "edge/logs"), layout=Layout("{day}.{month}.{year}"))
+    put_file(edge, DAY, [line("edge", seconds='"-" "agent" 0.5')])
+    second = {"prefix": "edge/logs", "layout": edge.layout.template, "log_format": "extended"}
+    assert run(
+        "load-archives", archive=str(tmp_path), archives=[{"prefix": "archive"}, second]
+    ) == 0
+    assert values(warehouse.read(TOP_IPS), "ip") == ["10.0.0.1", "10.0.0.2", "10.0.0.3", "edge"]
+
+
+def test_alerts_wait_as_long_as_configured_and_can_be_closed(run, archive, warehouse):
+    outages = [line(time=at(hour, 7), target="/down", status=500) for hour in (12, 14)]
+    put_file(archive, DAY, outages * 5, "outages.log")
+    for job in ("error-alerts", "prompt-alerts"):
+        assert run("stream", job, alert_wait_minutes=10) == 0
+    assert warehouse.read(ERROR_ALERTS).count() == 3
+    assert values(alert_history(warehouse), "outcome") == [None] * 3 + ["confirmed"] * 3
+    assert run("close-alerts") == 0
+    assert warehouse.read(ERROR_ALERTS).count() == 6
+    assert values(alert_history(warehouse), "outcome") == ["confirmed"] * 6
+
+
 def test_retention_prints_what_may_be_deleted(run, tmp_path, warehouse, capsys):
     run("backfill")
     assert run("retain", "--today", "2030-01-01", cold_archive=str(tmp_path / "cold")) == 0
-    assert capsys.readouterr().out.strip().endswith("archive/year=2024/month=01/day=15")
+    assert capsys.readouterr().out.strip().endswith("archive/year=2024/month=01/day=15/server.log")
     assert warehouse.read(REJECTED_LOGS).isEmpty() and warehouse.read(DAILY_METRICS).count() == 4
 
 
@@ -130,7 +188,7 @@ def test_ingested_files_reach_streams_and_late_safe_loads(run, tmp_path, warehou
     assert run("stream", "top-clients", "--files-per-batch", 1, top_clients=1) == 0
     assert values(warehouse.read(LIVE_RANKING), "ip") == ["10.0.0.1", "late"]
     assert run("late-safe") == 0
-    assert sum(values(warehouse.read(LATE_SAFE_METRICS), "late_count")) == 1
+    assert sum(values(late_safe_metrics(warehouse), "late_count")) == 1
 
 
 def test_deliveries_can_be_followed_as_a_stream(run, tmp_path, warehouse):
@@ -150,13 +208,26 @@ def test_summaries_take_each_date_once_and_merge_late_lines(run, archive, wareho
     assert run("summarise") == 0
     put_file(archive, NEXT_DAY, GOLDEN_DAY[:1])
     assert run("summarise") == 0
-    stored = warehouse.read(summaries.LATENCY_SUMMARIES)
+    stored = summaries.hourly_latency_summaries(warehouse)
     assert stored.count() == 2
     assert rows(daily_latency(stored), "endpoint", "request_count") == [("/a", 7), ("/b", 2)]
     clients = rolling_clients(warehouse.read(summaries.CLIENT_SKETCHES))
     assert rows(clients)[-1] == (NEXT_DAY, "/a", 1, 1, 3)
 
 
+def test_a_repaired_date_replaces_its_share_of_the_summaries(run, spark, archive, warehouse):
+    def requests_after_summarising() -> list[int]:
+        assert run("summarise") == 0
+        return values(daily_latency(warehouse.read(summaries.LATENCY_SUMMARIES)), "request_count")
+
+    put_file(archive, NEXT_DAY, ["garbage"])
+    assert requests_after_summarising() == [2, 6]
+    archive.replace(lines_frame(spark, {NEXT_DAY: [GOLDEN_DAY[0], line(time=at(day=NEXT_DAY))]}))
+    assert requests_after_summarising() == requests_after_summarising() == [1, 2, 7]
+    archive.replace(lines_frame(spark, {NEXT_DAY: ["garbage"]}))
+    assert requests_after_summarising() == [2, 6]
+
+
 def test_measures_and_named_queries_are_printed(run, awkward_dir, capsys):
     assert run("measure", aggregations=[{"name": "sent", "func": "sum", "column": "bytes"}]) == 0
     assert "1050" in capsys.readouterr().out

@@ -39,7 +39,8 @@ def explain(capsys):
         ("latency_trend", 1),
         ("hourly_metrics", 2),
         ("configured_metrics", 2),
-        ("latency_percentiles", 2),
+        ("traffic_volume_alerts", 1),
+        ("peak_concurrency", 3),
         ("client_profile", 2),
         ("client_sessions", 2),
         ("clipped_latency_baseline", 2),
@@ -109,6 +110,8 @@ def test_too_many_incidents_to_broadcast_give_the_same_result(
     "name, statements",
     [
         ("slowest_routes", metrics_sql),
+        ("latency_percentiles", metrics_sql),
+        ("latency_regressions", metrics_sql),
         ("incident_impact", metrics_sql),
         ("scanner_groups", clients_sql),
         ("duplicate_deliveries", archive_sql),

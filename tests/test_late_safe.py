@@ -1,6 +1,8 @@
+from datetime import timedelta
+
 import pytest
 
-from logwright.jobs.late_safe import LATE_SAFE_METRICS, LATENCY_TALLIES, load_late_safe
+from logwright.jobs.late_safe import LATENCY_TALLIES, late_safe_metrics, load_late_safe
 from tests.samples import DAY, GOLDEN_DAY, NEXT_DAY, at, line, requests_frame, rows
 
 FILES = {DAY: GOLDEN_DAY[:4], NEXT_DAY: [GOLDEN_DAY[3], GOLDEN_DAY[5], line(target="/late-only")]}
@@ -17,7 +19,7 @@ BOTH_DAYS = [
 def test_the_result_does_not_depend_on_the_loads(spark, warehouse, loads):
     for dates in loads:
         load_late_safe(warehouse, requests_frame(spark, FILES), dates)
-    assert rows(warehouse.read(LATE_SAFE_METRICS)) == BOTH_DAYS
+    assert rows(late_safe_metrics(warehouse)) == BOTH_DAYS
 
 
 def test_a_corrected_date_withdraws_its_earlier_lines_even_after_a_crash(
@@ -28,7 +30,18 @@ def test_a_corrected_date_withdraws_its_earlier_lines_even_after_a_crash(
     with failing_commit(LATENCY_TALLIES):
         load_late_safe(warehouse, corrected, [NEXT_DAY])
     load_late_safe(warehouse, corrected, [NEXT_DAY])
-    assert rows(warehouse.read(LATE_SAFE_METRICS)) == [
+    assert rows(late_safe_metrics(warehouse)) == [
         (at(10), "/a", "2xx", 4, 0.0, 40.0, 89.5, 1000, 0),
         (at(day=NEXT_DAY), "/api/items", "2xx", 1, 0.0, 123.0, 123.0, 512, 0),
     ]
+
+
+def test_a_reload_finds_its_wrong_clocks_without_opening_all_history(spark, warehouse):
+    long_ago = DAY - timedelta(100)
+    files = {long_ago: [line(time=at(day=long_ago))], DAY: [line(), line(time=at(day=long_ago))]}
+    for day in files:
+        load_late_safe(warehouse, requests_frame(spark, files), [day])
+    reached = warehouse.table(LATENCY_TALLIES).snapshot().reached_by([DAY])
+    assert rows(reached.read(), "log_date") == [(DAY,), (DAY,)]
+    load_late_safe(warehouse, requests_frame(spark, [line()]), [DAY])
+    assert rows(late_safe_metrics(warehouse), "request_count", "late_count") == [(1, 0), (1, 0)]

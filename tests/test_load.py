@@ -1,26 +1,33 @@
 """Whole loads. Those that take ``sink`` run against Parquet tables and against a database."""
 
+import json
 from dataclasses import replace
-from datetime import timedelta, timezone
+from datetime import date, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from logwright.jobs import load
+from logwright.formats import LOOSE, TIMED
+from logwright.jobs import load, retention
+from logwright.jobs.catch_up import catch_up
 from logwright.jobs.reprocess import rerun_corrected
 from logwright.jobs.upgrade import upgrade_metrics
 from logwright.operators.clients import top_clients
 from logwright.operators.metrics import window_metrics
 from logwright.operators.parsing import dead_letters_of, parse_lines
 from logwright.operators.table_checks import compare_states
-from logwright.schemas import HOURLY_METRICS, REJECTED_LOGS, TOP_IPS
+from logwright.schemas import DAILY_METRICS, HOURLY_METRICS, REJECTED_LOGS, TOP_IPS
 from logwright.settings import DatabaseSettings, Settings
+from logwright.sinks import publication
 from logwright.sinks.database import Database, in_memory_database
+from logwright.sinks.quarantine import offenders_among
 from logwright.sinks.warehouse import Warehouse
-from logwright.sources.archive import day_folder
+from logwright.sources.archive import RawArchive, day_folder
+from logwright.sources.datasets import SCHEMAS, read_dataset
 from tests.samples import (
     DAY,
     GOLDEN_DAY,
@@ -170,6 +177,110 @@ def test_of_lines_that_share_their_start_the_first_gives_the_reason(archive, war
     assert values(warehouse.read(REJECTED_LOGS), "rejection_reason") == ["invalid_field:status=777"]
 
 
+def test_the_lowest_line_id_gives_the_reason_however_lines_are_ordered(spark, archive, sink):
+    starts = [f"{mark}10.0.0.{host}" for mark in ("", "\ufeff") for host in range(10)]
+    statuses = (777, *range(600, 630))
+    texts = [
+        line(ip, target="/" + "p" * 600, status=status) for status in statuses for ip in starts
+    ]
+    shuffled = lines_frame(spark, [*texts, line()]).repartition(5).sortWithinPartitions(F.rand(1))
+    archive.append(shuffled)
+    load.daily_run(archive, sink, DAY)
+    rerun_corrected(shuffled.withColumn("log_date", F.lit(NEXT_DAY)), archive, sink)
+    assert values(sink.read(REJECTED_LOGS), "rejection_reason") == ["invalid_field:status=777"] * 40
+
+
+def test_a_backfill_stores_the_same_dead_letters_as_a_load_from_the_table(
+    spark, awkward_dir, archive, sink, tmp_path
+):
+    lines = read_dataset(spark, awkward_dir, "access_lines")
+    direct = Warehouse(spark, str(tmp_path / "direct"))
+    load.load_dead_letters(lines, direct, FIRST_RUN)
+    archive.append(lines)
+    load.backfill(archive, sink)
+    assert contents(sink)[1] == contents(direct)[1]
+
+
+def test_ids_grow_with_the_rows_and_not_with_the_tasks(spark, warehouse):
+    for batch in range(3):
+        lines = lines_frame(spark, [f"garbage {batch} {number}" for number in range(1000)])
+        warehouse.insert_dead_letters(dead_letters_of(parse_lines(lines.repartition(6))), FIRST_RUN)
+    ids = set(values(warehouse.read(REJECTED_LOGS), "id"))
+    assert len(ids) == 3000 and max(ids) < 4000
+
+
+def test_a_thousand_wrong_clocks_share_one_folder_and_lose_no_row(archive, warehouse):
+    days = [date(1999, 1, 1) + timedelta(9 * step) for step in range(1000)] + [date(9999, 1, 1)]
+    put_file(archive, DAY, [line(), *(line(time=at(day=day)) for day in days)])
+    load.daily_run(archive, warehouse, DAY)
+    table = warehouse.table(HOURLY_METRICS)
+    assert len(table.snapshot().folders) == 2 and table.read().count() == 1002
+
+    put_file(archive, days[500], [line(time=at(hour, day=days[500])) for hour in (0, 0, 1)])
+    put_file(archive, NEXT_DAY, [line(time=at(day=days[0]))] * 3)
+    load.load_dates(archive, warehouse, [days[500], NEXT_DAY])
+    assert rows(table.read().groupBy("request_count").count()) == [(1, 1001), (2, 1), (3, 1)]
+
+
+def test_catching_up_takes_exactly_the_changed_dates(spark, archive, warehouse, tmp_path):
+    def taken(**options) -> list[tuple]:
+        report = catch_up(archive, warehouse, str(tmp_path / "state"), **options)
+        return [day[:3] for day in report.days]
+
+    put_file(archive, DAY, GOLDEN_DAY)
+    put_file(archive, NEXT_DAY, ["garbage"])
+    with pytest.raises(load.LoadStopped):
+        taken(should_stop=lambda table_name: table_name == TOP_IPS.name)
+    assert taken() == [(DAY, "loaded", 12), (NEXT_DAY, "no_valid_lines", 1)]
+    assert taken() == []
+    put_file(archive, DAY, [line()], "late.log")
+    assert taken() == [(DAY, "loaded", 13)]
+    archive.replace(lines_frame(spark, {NEXT_DAY: [line()]}))
+    assert taken() == [(NEXT_DAY, "loaded", 1)]
+
+
+def test_several_archives_form_one_day_in_any_order(spark, archive, tmp_path):
+    edge = RawArchive(spark, str(tmp_path / "edge"))
+    long = "/" + "p" * 600
+    put_file(archive, DAY, [line(status="ok"), line(target=long, status=777)])
+    put_file(edge, DAY, [line(seconds="1e-3"), line(target=long, status=888)])
+    put_file(edge, NEXT_DAY, ["garbage"])
+    sources = [load.Source(archive, TIMED), load.Source(edge, LOOSE)]
+    sinks = [Warehouse(spark, str(tmp_path / name)) for name in ("forwards", "backwards")]
+    for ordered, sink in zip((sources, sources[::-1]), sinks):
+        report = load.load_sources(ordered, sink, [DAY, NEXT_DAY])
+        assert [day[:4] for day in report.days] == [
+            (DAY, "loaded", 4, 1), (NEXT_DAY, "no_valid_lines", 1, 0)
+        ]
+        assert report.missing == {archive.root: [NEXT_DAY], edge.root: []}
+    assert contents(sinks[0]) == contents(sinks[1])
+    reasons = values(sinks[0].read(REJECTED_LOGS), "rejection_reason")
+    assert reasons == ["invalid_field:status=777", "pattern_mismatch"]
+
+
+def test_a_reader_without_this_package_gets_each_published_row_once(spark, archive, warehouse):
+    def newest_edition(spec) -> dict:
+        return json.loads(
+            max(Path(publication.location(warehouse, spec)).glob("*.json")).read_text()
+        )
+
+    publication.publish_all(warehouse)
+    assert spark.sql(newest_edition(TOP_IPS)["sql"]).columns == [*TOP_IPS.columns]
+    put_file(archive, DAY, [*GOLDEN_DAY, *(line(time=at(day=date(y, 1, 1))) for y in (1970, 2010))])
+    put_file(archive, NEXT_DAY, [line(time=at(day=date(2010, 1, 1))), "garbage"])
+    for dates in ([DAY, NEXT_DAY], [NEXT_DAY]):
+        load.load_dates(archive, warehouse, dates)
+    warehouse.stage_ranking(top_clients(requests_frame(spark, [line("uncommitted")])), FIRST_RUN)
+    for spec in TABLES:
+        assert publication.publish(warehouse, spec) == publication.publish(warehouse, spec) == 2
+        assert rows(
+            spark.newSession().sql(newest_edition(spec)["sql"])
+        ) == rows(warehouse.read(spec))
+    parts = newest_edition(TOP_IPS)["parts"]
+    selects = ("FROM '{folder}/*.parquet' WHERE log_date = '{date}'".format_map(p) for p in parts)
+    assert len(duckdb.sql(" UNION ALL ".join(selects))) == warehouse.read(TOP_IPS).count() == 4
+
+
 def test_halted_dates_store_nothing_and_do_not_stop_the_others(archive, warehouse):
     absent, bare, empty, invalid, sound = (DAY + timedelta(days) for days in range(5))
     Path(archive.root, day_folder(bare)).mkdir(parents=True)
@@ -213,14 +324,14 @@ def test_the_rerun_check_notices_changed_rows(archive, warehouse):
     ]
 
 
-def test_loads_go_on_after_the_metrics_table_is_upgraded(spark, archive, warehouse):
+def test_loads_go_on_after_the_metrics_table_is_upgraded(spark, archive, sink):
     put_file(archive, DAY, GOLDEN_DAY)
     put_file(archive, NEXT_DAY, [line(target="/c", size=360)] * 20)
-    load.daily_run(archive, warehouse, DAY)
-    assert upgrade_metrics(warehouse, requests_frame(spark, GOLDEN_DAY[:4]))
-    assert not upgrade_metrics(warehouse, requests_frame(spark, GOLDEN_DAY))
-    load.daily_run(archive, warehouse, NEXT_DAY)
-    successes = warehouse.read(HOURLY_METRICS).where("status_category < '4'")
+    load.daily_run(archive, sink, DAY)
+    assert upgrade_metrics(sink, requests_frame(spark, GOLDEN_DAY[:4]))
+    assert not upgrade_metrics(sink, requests_frame(spark, GOLDEN_DAY))
+    load.daily_run(archive, sink, NEXT_DAY)
+    successes = sink.read(HOURLY_METRICS).where("status_category < '4'")
     added = ("endpoint", "sample_size_warning", "bytes_per_second", "p99_response_ms")
     assert rows(successes, *added) == [
         ("/a", True, 1000 / 3600, 97.9),
@@ -253,3 +364,46 @@ def test_a_failed_database_load_is_rolled_back_whole(spark, database):
 def test_unusable_database_settings_are_refused(spark, tmp_path, settings):
     with pytest.raises(ValueError):
         Database(spark, settings, str(tmp_path))
+
+
+def test_a_database_rolls_up_both_tables_or_neither_and_counts_nothing_twice(archive, database):
+    def requests() -> list[int]:
+        tables = (database.read(spec) for spec in (HOURLY_METRICS, DAILY_METRICS))
+        return [sum(values(table, "request_count")) for table in tables]
+
+    today = date(2026, 1, 16)
+    put_file(archive, DAY, [*GOLDEN_DAY, line(time=at(day=NEXT_DAY))])
+    load.daily_run(archive, database, DAY)
+    database._transact("ALTER TABLE daily_metrics ADD CONSTRAINT few CHECK (request_count < 4)")
+    with pytest.raises(Py4JJavaError):
+        retention.roll_up_metrics(database, today)
+    assert requests() == [9, 0]
+    database._transact("ALTER TABLE daily_metrics DROP CONSTRAINT few")
+    retention.roll_up_metrics(database, today)
+    put_file(archive, today, [line(time=at(23), target="/a")])
+    load.daily_run(archive, database, today)
+    for _ in range(2):
+        retention.roll_up_metrics(database, today)
+        assert requests() == [1, 9] and database.read(DAILY_METRICS).count() == 4
+
+
+def test_new_rows_get_ids_above_those_of_an_adopted_history(spark, sink):
+    schema = SCHEMAS["stored_rejects"]
+    sink.adopt(
+        REJECTED_LOGS, spark.createDataFrame([(n, "old", "x", DAY, None) for n in (1, 70)], schema)
+    )
+    sink.insert_dead_letters(
+        dead_letters_of(parse_lines(lines_frame(spark, ["old", "new"]))), FIRST_RUN
+    )
+    assert rows(
+        sink.read(REJECTED_LOGS), "least(id, 71)", "raw_line"
+    ) == [(1, "old"), (70, "old"), (71, "new")]
+
+
+def test_text_that_postgresql_refuses_is_set_aside(spark, tmp_path):
+    letters = dead_letters_of(parse_lines(lines_frame(spark, ["with \x00", "without"])))
+    for product, expected in (("postgresql", [("raw_line", "nul_character")]), ("derby", [])):
+        limits = Database(spark, DatabaseSettings(f"jdbc:{product}:x"), str(tmp_path)).limits
+        assert rows(
+            offenders_among(limits(REJECTED_LOGS), letters), "inline(violations)"
+        ) == expected

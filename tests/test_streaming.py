@@ -1,18 +1,21 @@
 """Streams that crash inside a batch, or are handed a finished batch again."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from logwright.jobs.late_safe import LATE_SAFE_METRICS, LATENCY_TALLIES, load_late_safe
+from logwright.jobs.late_safe import LATENCY_TALLIES, late_safe_metrics, load_late_safe
 from logwright.operators.clients import top_clients
 from logwright.operators.metrics import window_metrics
 from logwright.schemas import REJECTED_LOGS
 from logwright.settings import Settings
+from logwright.sinks import table
+from logwright.sinks.table import Snapshot
 from logwright.sources import datasets
-from logwright.streaming import alerts, batches, files, lines, metrics
+from logwright.streaming import alerts, batches, files, lifecycle, lines, metrics
 from tests.samples import (
     DAY,
     DELIVERIES,
@@ -77,6 +80,13 @@ def test_dead_letters_are_stored_once_per_date(deliver, warehouse, checkpoint):
     assert warehouse.quarantine.table(REJECTED_LOGS).read().count() == 1
 
 
+def test_equal_offenders_are_all_set_aside_however_the_batches_fall(deliver, warehouse, checkpoint):
+    for copies in (2, 1):
+        deliver(lines.start_dead_letters, [line(time="?" * 200)] * copies)
+        forget_last_batch(checkpoint)
+    assert warehouse.quarantine.table(REJECTED_LOGS).read().count() == 3
+
+
 def test_live_metrics_equal_the_batch_result(spark, deliver, warehouse, checkpoint, failing_commit):
     deliver(metrics.start_hourly_metrics, GOLDEN_DAY[::2])
     with failing_commit(LATENCY_TALLIES):
@@ -85,27 +95,63 @@ def test_live_metrics_equal_the_batch_result(spark, deliver, warehouse, checkpoi
     forget_last_batch(checkpoint)
     deliver(metrics.start_hourly_metrics, ["only garbage"])
     expected = window_metrics(requests_frame(spark, GOLDEN_DAY), scope=())
-    assert rows(warehouse.read(LATE_SAFE_METRICS).drop("late_count")) == rows(expected)
+    assert rows(late_safe_metrics(warehouse).drop("late_count")) == rows(expected)
 
 
 def test_a_load_replaces_what_the_stream_took_from_its_date(spark, deliver, warehouse):
     deliver(metrics.start_hourly_metrics, GOLDEN_DAY)
     load_late_safe(warehouse, requests_frame(spark, GOLDEN_DAY[:2]), [DAY])
-    assert values(warehouse.read(LATE_SAFE_METRICS), "request_count") == [2]
+    assert values(late_safe_metrics(warehouse), "request_count") == [2]
 
 
-def test_a_client_rises_with_its_earlier_requests(spark, deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(batches, "MAX_LOADS_PER_DATE", 1)
+def test_a_client_rises_with_its_earlier_requests(
+    spark, deliver, warehouse, checkpoint, monkeypatch
+):
     monkeypatch.setattr(batches, "READER_GRACE_COMMITS", 0)
     arrivals = [[line("a"), line("a"), line("b")], [line("b", target="/other")], [line("b")]]
     for texts in arrivals:
         deliver(metrics.start_top_clients, texts, settings=Settings(top_clients=1))
+        forget_last_batch(checkpoint)
     expected = top_clients(requests_frame(spark, sum(arrivals, [])), limit=1)
     assert rows(expected) == [(DAY, "b", 1, 3, 2, 123.0)]
     assert rows(warehouse.read(metrics.LIVE_RANKING)) == rows(expected)
-    assert len(warehouse.table(metrics.CLIENT_TALLIES).snapshot().parts) == 1
     assert warehouse.table(metrics.LIVE_RANKING).superseded_folders() == []
-    assert warehouse.table(metrics.CLIENT_TALLIES).superseded_folders() == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lines.start_routing,
+        lines.start_dead_letters,
+        metrics.start_hourly_metrics,
+        metrics.start_top_clients,
+    ],
+)
+def test_many_small_batches_open_few_folders_and_rewrite_few_rows(
+    archive, warehouse, checkpoint, monkeypatch, job
+):
+    monkeypatch.setattr(table, "MERGE_FAN_IN", 2)
+    written, opened = Counter(), []
+    write, selections = Snapshot._write, Snapshot.selections
+
+    def counting_write(snapshot, new_rows):
+        parts = write(snapshot, new_rows)
+        for folder in set(map(snapshot.table.folder, parts)):
+            written[snapshot.table.root] += pq.read_table(folder, partitioning=None).num_rows
+        return parts
+
+    monkeypatch.setattr(Snapshot, "_write", counting_write)
+    monkeypatch.setattr(
+        Snapshot, "selections", lambda s: opened.append(len(s.folders)) or selections(s)
+    )
+    for hour in range(12):
+        put_file(archive, DAY, [line(f"client-{hour}", at(hour)), f"garbage {hour}"], f"{hour}.log")
+    arriving = archive.stream(files_per_batch=1)
+    query = job(arriving, warehouse, str(checkpoint), Settings(top_clients=1), availableNow=True)
+    query.awaitTermination()
+    # Rewriting the date in each batch would take 78 rows, and never merging would open 11 folders.
+    assert 12 <= max(written.values()) <= 3 * 12
+    assert max(opened, default=0) <= 5
 
 
 def test_error_alerts_are_written_once_when_final(deliver, warehouse, checkpoint):
@@ -131,6 +177,34 @@ def test_error_alerts_are_written_once_when_final(deliver, warehouse, checkpoint
         assert starts()[3:] == [at(9, 55, day=later), at(10, 0, day=later), at(10, 5, day=later)]
 
 
+def test_an_alert_is_raised_by_its_line_and_judged_when_its_window_is_complete(
+    deliver, warehouse, checkpoint, failing_commit, monkeypatch
+):
+    def requests(statuses: list[int], target: str = "/a", day=DAY) -> list[str]:
+        return [line(time=at(10, 7, day=day), target=target, status=status) for status in statuses]
+
+    def history() -> list[tuple]:
+        found = lifecycle.alert_history(warehouse)
+        assert found.count() == 3 * found.select("endpoint").distinct().count()
+        return rows(found.drop("window_start").distinct())
+
+    monkeypatch.setattr(lifecycle, "CHUNK_LINES", 4)
+    job, later = lifecycle.start_alert_lifecycle, DAY + timedelta(2)
+    deliver(job, requests([200] * 21 + [500] * 4))
+    assert history() == []
+    # The fifth error is one of 26 requests, under a fifth. The sixth is one of 30, exactly a fifth.
+    with failing_commit(lifecycle.WINDOW_COUNTS):
+        deliver(job, requests([500, 200, 200, 200, 404, 200]))
+    deliver(job)
+    assert history() == [("/a", 4, 30, 6, None, None, None)]
+    forget_last_batch(checkpoint)
+    deliver(job, requests([500] * 6, "/b", later), later)
+    assert history() == [("/a", 4, 30, 6, 31, 6, "withdrawn"), ("/b", 4, 5, 5, None, None, None)]
+    for _ in range(2):
+        lifecycle.settle_open_alerts(warehouse)
+        assert history()[1] == ("/b", 4, 5, 5, 6, 6, "confirmed")
+
+
 def test_a_burst_is_found_across_batches_and_midnight(deliver, warehouse, failing_commit):
     midnight = at(day=NEXT_DAY)
 
@@ -161,7 +235,7 @@ def test_delivered_content_counts_once_across_restarts(
 
     one, two = line().encode(), f"{line()}\n{line()}".encode()
     run((1, object_key(), at(), one), (2, object_key(), at(), one), (3, "bad key", at(), two))
-    with failing_commit(files.TAKEN_CONTENT):
+    with failing_commit(files.TRAFFIC_TALLIES):
         very_late_copy = (4, object_key(NEXT_DAY), at(day=DAY + timedelta(999)), one)
         run(very_late_copy, (5, object_key(), at(), two))
     run()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logwright import filesystem, workspace
 from logwright.schemas import TableSpec
+from logwright.sinks import table as tables
 from logwright.sinks.table import Table
 from tests.samples import DAY, NEXT_DAY, rows
 
@@ -79,14 +80,32 @@ def test_no_change_makes_no_commit(table, frame):
     assert table.snapshot().version == 1
 
 
-def test_compaction_folds_only_crowded_dates(table, frame):
+def test_compaction_folds_only_crowded_dates(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 1)
     snapshot = table.snapshot().adding(frame((DAY, 1), (NEXT_DAY, 1), (NEXT_DAY, 1)))
     snapshot = snapshot.adding(frame((DAY, 2)))
     total = F.sum("n").alias("n")
-    compact = snapshot.compacted(1, lambda part: part.groupBy("log_date").agg(total))
+    compact = snapshot.compacted(lambda part: part.groupBy("log_date").agg(total))
     assert rows(compact.read()) == [(DAY, 3), (NEXT_DAY, 1), (NEXT_DAY, 1)]
 
 
+def test_full_parts_are_never_rewritten(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FAN_IN", 1)
+    monkeypatch.setattr(tables, "FULL_PART_BYTES", 1)
+    table = Table(spark, str(tmp_path), TableSpec("numbers", {"log_date": "DATE", "n": "INT"}))
+    snapshot = table.snapshot().adding(frame((DAY, 1))).adding(frame((DAY, 2)))
+    assert snapshot.compacted().folders == snapshot.folders
+
+
+def test_the_newest_record_is_found_without_visiting_all(spark, tmp_path, monkeypatch):
+    for version in range(1, 3001):
+        (tmp_path / f"{version:010d}.json").touch()
+    probes, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda *place: probes.append(place) or exists(*place))
+    assert filesystem.Journal(spark, str(tmp_path)).version() == 3000
+    assert len(probes) < 50
+
+
 def test_only_folders_made_by_this_run_are_ever_removed(spark, tmp_path):
     foreign, own = tmp_path / "foreign", Path(filesystem.unique_folder(str(tmp_path), "own-"))
     foreign.mkdir()
