@@ -123,7 +123,7 @@ def train(
 
 
 def _both_directions(segments: np.ndarray) -> np.ndarray:
-    """Rows of the embedding by step, direction and segment. The second direction reads backwards."""
+    """Rows of the embedding by step, direction and segment. Direction 1 reads backwards."""
     forwards = segments.T.astype(np.intp)
     return np.ascontiguousarray(np.stack([forwards, forwards[::-1] + 256], axis=1))
 

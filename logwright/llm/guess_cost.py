@@ -156,4 +156,5 @@ def _keyboard_walks(password: str) -> Iterator[Part]:
 def _sequences(password: str) -> Iterator[Part]:
     steps = [ord(other) - ord(one) for one, other in pairwise(password)]
     for start, end in _stretches(steps, lambda step: abs(step) == 1 and step):
-        yield Part("sequence", start, end, brute_force_bits(password[start]) + log2(2 * (end - start)))
+        bits = brute_force_bits(password[start]) + log2(2 * (end - start))
+        yield Part("sequence", start, end, bits)

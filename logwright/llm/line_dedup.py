@@ -43,7 +43,9 @@ def winnow(docs: DataFrame, min_lines: int, gram: int) -> DataFrame:
     lines, grams = F.col("lines"), F.col("grams")
 
     def hashed(line, number):
-        return F.when(line.rlike(WORD), F.struct(number.alias("no"), F.xxhash64(line).alias("hash")))
+        return F.when(
+            line.rlike(WORD), F.struct(number.alias("no"), F.xxhash64(line).alias("hash"))
+        )
 
     def gram_hash(start):
         return F.xxhash64(F.slice(lines, start + 1, gram)["hash"])

@@ -64,7 +64,7 @@ def search_index(
     block_rows: int = 8192,
     settings: GraphSettings = GraphSettings(),
 ) -> DataFrame:
-    """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact inner product in double precision, and ties go to the smaller id. A query
     never finds its own id. Queries that share an id share one list, with the best of their matches.

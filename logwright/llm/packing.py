@@ -89,7 +89,8 @@ def pack_documents(
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of that
     document, its ``ids`` as little-endian unsigned 32-bit integers, and its ``offset`` in the
-    sequence ``sequence_id``. ``relevance`` is its score for that sequence's seed, null for the seed.
+    sequence ``sequence_id``. ``relevance`` is its score for that sequence's seed, null for the
+    seed.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
     id. Equal scores go to the smaller id. Exact copies of a document already in the window are used

@@ -45,7 +45,9 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarra
     waiting = np.random.default_rng(0).permutation(np.delete(np.arange(len(points)), centre))
     while len(waiting):
         new, waiting = np.split(waiting, [min(len(points) - len(waiting), _BATCH)])
-        _, visited = beam_search(points, edges, centre, points[new], settings.build_width, closeness)
+        _, visited = beam_search(
+            points, edges, centre, points[new], settings.build_width, closeness
+        )
         edges[new, : settings.degree] = robust_prune(points, new, visited, settings)
         _add_reverse_edges(points, edges, new, settings)
 

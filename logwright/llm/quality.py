@@ -62,10 +62,10 @@ def score_quality(
 ) -> DataFrame:
     """Report each document's counts, its two distances, ``base_failed`` and the verdict ``kept``.
 
-    References are made per ``lang`` from ``reference_docs``, by default from all of ``docs``. A null
-    language is a language of its own. A distance is null, and fails nothing, if the text is empty or
-    its language has no reference. A null text is empty, and so fails the base rules. Rows are judged
-    one by one, so null and repeated ids change nothing.
+    References are made per ``lang`` from ``reference_docs``, by default from all of ``docs``. A
+    null language is a language of its own. A distance is null, and fails nothing, if the text is
+    empty or its language has no reference. A null text is empty, and so fails the base rules. Rows
+    are judged one by one, so null and repeated ids change nothing.
     """
     return _judged(docs, rules, reference_docs).drop("row")
 
@@ -78,7 +78,7 @@ def drop_low_quality(
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``lang``: the ``usual_chars`` shares, the ``common`` words and their ``usual_words`` counts.
+    """Per ``lang``: ``usual_chars`` shares, ``common`` words and their ``usual_words`` counts.
 
     A class's usual share is its median over the documents, which junk in the corpus hardly moves.
     Shares are rounded first, so the median needs a bounded tally. Common words consist of letters,
@@ -91,7 +91,9 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     words = texts.select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").count()
     # Each word also counts under the null word, whose total then ranks first in its language.
-    with_total = words.select("lang", "count", F.explode(F.array("word", F.lit(None))).alias("word"))
+    with_total = words.select(
+        "lang", "count", F.explode(F.array("word", F.lit(None))).alias("word")
+    )
     eligible = with_total.where(F.col("word").isNull() | F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
     counts = eligible.groupBy("lang", "word").agg(F.sum("count").alias("uses"))
     leaders = top_per_group(counts, ["lang"], [F.desc("uses"), "word"], rules.common_words + 1)
@@ -117,7 +119,9 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     def excess_bits(p, q):
         return F.when(p == 0, 0.0).otherwise(p * F.log2(2 * p / (p + q)))
 
-    terms = F.zip_with(shares(left), shares(right), lambda p, q: excess_bits(p, q) + excess_bits(q, p))
+    terms = F.zip_with(
+        shares(left), shares(right), lambda p, q: excess_bits(p, q) + excess_bits(q, p)
+    )
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
@@ -160,7 +164,8 @@ def _with_common_word_uses(rows: DataFrame) -> DataFrame:
 
     def leading(holds):
         def advance(count, stride):
-            return F.when(holds(F.get("in_order", count + stride - 1)), count + stride).otherwise(count)
+            further = count + stride
+            return F.when(holds(F.get("in_order", further - 1)), further).otherwise(count)
 
         return F.aggregate("strides", F.lit(0), advance)
 

@@ -29,7 +29,8 @@ FORMS = {
 }
 
 # Contexts that announce a credential: a setting, an option, a header, a sentence and a URL.
-_NAME = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)"
+_KEY_NAME = r"(?:api|access|private)[_-]?key"
+_NAME = rf"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|{_KEY_NAME})"
 _VALUE = r"""["']?([^\x00-\x20"']*[^\x00-\x20"'.,;])"""
 _CONTEXTS = (
     rf"""(?i:{_NAME}(?:_key)?)["']? *(?:=>|:=|[:=]) *{_VALUE}""",
@@ -39,8 +40,8 @@ _CONTEXTS = (
 # Stand-ins that documentation uses for credentials, and passwords that are tried first.
 _PLACEHOLDERS = """
     password secret token key api admin test example sample your here change changeme default dummy
-    placeholder redacted hidden none null true false empty required user root guest login pass welcome
-    letmein qwerty access private string value enter insert replace
+    placeholder redacted hidden none null true false empty required user root guest login pass
+    welcome letmein qwerty access private string value enter insert replace
 """.split()
 
 _KINDS = (*FORMS, GUESSED_KIND)
@@ -64,7 +65,9 @@ def ranked_words(docs: DataFrame, size: int) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
-def scan_secrets(docs: DataFrame, min_bits: float = 30.0, dictionary_size: int = 50_000) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, min_bits: float = 30.0, dictionary_size: int = 50_000
+) -> DataFrame:
     """Report ``doc_id`` and ``findings``, ordered by start and then by kind as in ``FORMS``.
 
     A finding has a ``kind``, and a ``start`` and exclusive ``end`` in code points. One of ``FORMS``

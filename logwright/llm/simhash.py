@@ -43,8 +43,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Report ``doc_id``, ``fingerprint`` as a long, and ``component_id``.
 
-    That is the smallest id reachable over links of at most ``max_distance`` differing bits. Null and
-    wordless texts have fingerprint zero and link like any other. Every row is reported, also a
+    That is the smallest id reachable over links of at most ``max_distance`` differing bits. Null
+    and wordless texts have fingerprint zero and link like any other. Every row is reported, also a
     repeated one. A null id links too, and names a component only if that has no other id.
     """
     prints = _fingerprints(docs, shingle_words)
@@ -108,7 +108,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """The smallest identity in the component of each fingerprint that is not one document's alone."""
+    """The least identity in each fingerprint's component, where that has several documents."""
     firsts = prints.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*"))
     distinct = materialize(firsts.toDF("fingerprint", "first", "rows"))
     roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))

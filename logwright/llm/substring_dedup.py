@@ -29,9 +29,10 @@ from logwright.workspace import materialize
 def dedup_substrings(docs: DataFrame, window: int = 35, block_bytes: int = 1 << 20) -> DataFrame:
     """Report ``doc_id``, ``n_words``, ``n_removed``, and as ``text`` the words left, space-joined.
 
-    A word goes if it lies in a window of ``window`` words that also starts anywhere else, in its own
-    document or another. All occurrences go, and windows are judged on the input. A null text has no
-    words. Ids play no part, so they may be null, and a repeated row is a copy like any other.
+    A word goes if it lies in a window of ``window`` words that also starts anywhere else, in its
+    own document or another. All occurrences go, and windows are judged on the input. A null text
+    has no words. Ids play no part, so they may be null, and a repeated row is a copy like any
+    other.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -71,7 +72,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 writer.write_batch(batch)
             yield pa.record_batch({"documents": [sink.getvalue().to_pybytes()]})
 
-    packed = map_batches(docs.select(doc_id(), text_bytes()), compress_documents, "documents BINARY")
+    packed = map_batches(
+        docs.select(doc_id(), text_bytes()), compress_documents, "documents BINARY"
+    )
     return materialize(packed.withColumn("block", F.monotonically_increasing_id()))
 
 

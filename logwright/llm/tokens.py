@@ -31,7 +31,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, name: str, end_id: int, folder: str | None = None) -> "Vocabulary":
-        """Read a JSON file of the tokenizers library from a folder, by default ``TOKENIZER_DIR``."""
+        """Read a tokenizer's JSON file from a folder, by default ``TOKENIZER_DIR``."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
         size = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id) + 1
         return cls(definition, size, end_id)

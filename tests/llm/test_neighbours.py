@@ -22,7 +22,9 @@ def assert_recall(rows: list, expected: dict, least: float) -> None:
     assert len(rows) == len(expected)
     hits = [row for row in rows if (row.query_id, row.vec_id) in expected]
     assert len(hits) >= least * len(expected)
-    assert all(row.score == pytest.approx(expected[row.query_id, row.vec_id], 1e-12) for row in hits)
+    assert all(
+        row.score == pytest.approx(expected[row.query_id, row.vec_id], 1e-12) for row in hits
+    )
     by_rank = sorted(rows, key=lambda row: (row.query_id, row.rank))
     assert by_rank == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
@@ -67,9 +69,13 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (3, [2, 5]), (1, [2, -1]), (1, [2, -1]), (2, [-1, 0]), (20, [1, 1, 1])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("-inf")]]
     rows = [*usable, (None, [9, 9]), *((40, vector) for vector in unusable)]
-    floats = [(key, vector and [x if x is None else float(x) for x in vector]) for key, vector in rows]
+    floats = [
+        (key, vector and [x if x is None else float(x) for x in vector]) for key, vector in rows
+    ]
     table = spark.createDataFrame(floats, SCHEMA).selectExpr("*", "1 AS vector", "2 AS shard")
     index, asking = build_index(table), table.where("vec_id % 20 = 0")
-    assert unordered(search_index(index, asking, k=20)) == [(0, 1, 1, 2), (0, 2, 3, 2), (0, 3, 2, -1)]
+    assert unordered(search_index(index, asking, k=20)) == [
+        (0, 1, 1, 2), (0, 2, 3, 2), (0, 3, 2, -1)
+    ]
     assert search_index(index, table.limit(0), k=20).isEmpty()
     assert search_index(build_index(table.limit(0)), asking, k=20).isEmpty()

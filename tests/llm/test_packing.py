@@ -14,7 +14,9 @@ from logwright.llm.tasks import offsets_of
 from logwright.llm.tokens import Vocabulary
 from tests.llm.corpora import ODD_ROWS, documents
 
-TOPICS = ["cat dog horse cow pig goat", "red blue green pink black white", "one two six ten five nine"]
+TOPICS = [
+    "cat dog horse cow pig goat", "red blue green pink black white", "one two six ten five nine"
+]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,9 @@ def test_index_scores_equal_the_bm25_formula():
 
     def term_score(term, text):
         idf = math.log(1 + (100 - frequencies[term] + 0.5) / (frequencies[term] + 0.5))
-        return idf * text.count(term) * 2.2 / (text.count(term) + 1.2 * (0.25 + 0.75 * len(text) / 5))
+        return idf * text.count(term) * 2.2 / (
+            text.count(term) + 1.2 * (0.25 + 0.75 * len(text) / 5)
+        )
 
     index = InvertedIndex(np.concatenate(texts), offsets_of([len(text) for text in texts]), bm25)
     all_terms = [sum(term_score(term, text) for term in (0, 1, 2)) for text in texts]

@@ -37,7 +37,9 @@ def test_distances_computed_by_hand(spark):
 
 
 def test_references_are_made_per_language(spark):
-    rows = [document(0, "b a b | | | c. b a d"), document(1, "Z Z", None), document(2, None, "mute")]
+    rows = [
+        document(0, "b a b | | | c. b a d"), document(1, "Z Z", None), document(2, None, "mute")
+    ]
     rules = QualityRules(common_words=2, char_guard=1)
     found = {row.lang: row for row in language_references(documents(spark, rows), rules).collect()}
     assert found.keys() == {"xx", None}
@@ -67,7 +69,9 @@ def test_the_base_rules_at_their_limits(spark):
 
 def test_odd_rows_with_a_broadcast_and_with_a_salted_join(odd_docs, no_docs, monkeypatch):
     rows = score_quality(odd_docs).collect()
-    assert unordered(row[:7] for row in rows) == unordered(base_counts(*row[:2]) for row in ODD_ROWS)
+    assert unordered(row[:7] for row in rows) == unordered(
+        base_counts(*row[:2]) for row in ODD_ROWS
+    )
     assert all(row.kept is False for row in rows if row.base_failed)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     kept = drop_low_quality(odd_docs).collect()

@@ -35,18 +35,24 @@ def brute_force(rows: list) -> list[tuple]:
     groups = components(distinct, near_pairs(distinct, 4))
 
     def smallest(group):
-        return min((key for key, value in prints if value in group and key is not None), default=None)
+        return min(
+            (key for key, value in prints if value in group and key is not None), default=None
+        )
 
     return unordered((key, f"{value:016x}", smallest(groups[value])) for key, value in prints)
 
 
 @pytest.mark.parametrize("distance, short_list", [(4, 16), (4, 0.01), (4, 0), (0, 0), (7, 16)])
-def test_links_connect_what_all_pairs_do_at_every_key_width(spark, monkeypatch, distance, short_list):
+def test_links_connect_what_all_pairs_do_at_every_key_width(
+    spark, monkeypatch, distance, short_list
+):
     chance = random.Random(distance)
     values = [chance.getrandbits(64) for _ in range(20)]
     while len(values) < 500:
         flipped = chance.sample(range(8), chance.randint(1, 8))
-        values.append(chance.choice(values) ^ sum(1 << 8 * at + chance.randrange(8) for at in flipped))
+        values.append(
+            chance.choice(values) ^ sum(1 << 8 * at + chance.randrange(8) for at in flipped)
+        )
     prints = {value - 2**63 for value in values}
     monkeypatch.setattr(simhash, "_SHORT_LIST", short_list)
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint LONG")

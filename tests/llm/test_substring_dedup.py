@@ -49,8 +49,17 @@ def test_anchors_are_far_fewer_than_windows():
 
 
 def test_a_repeat_of_exactly_one_window_goes_everywhere_and_a_shorter_one_stays(spark):
-    passage, shorter = ([f"{stem}{at}" for at in range(size)] for stem, size in (("p", 35), ("s", 34)))
-    texts = [["a", *passage, "b"], [*passage, "c"], ["d", *shorter], [*shorter, "e"], passage[:20], passage[20:]]
+    passage, shorter = (
+        [f"{stem}{at}" for at in range(size)] for stem, size in (("p", 35), ("s", 34))
+    )
+    texts = [
+        ["a", *passage, "b"],
+        [*passage, "c"],
+        ["d", *shorter],
+        [*shorter, "e"],
+        passage[:20],
+        passage[20:],
+    ]
     result = dedup_substrings(documents(spark, ["\t".join(text) for text in texts])).collect()
     assert {row.doc_id: row.text for row in result if row.n_removed} == {0: "a b", 1: "c"}
 
@@ -71,5 +80,7 @@ def test_odd_rows(spark, odd_docs, no_docs):
 
 
 def test_the_query_equals_brute_force(spark, sample_dir, sample):
-    digests = ((*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in brute_force(sample))
+    digests = (
+        (*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in brute_force(sample)
+    )
     assert unordered(queries.substring_dedup(spark, sample_dir)) == unordered(digests)

@@ -105,7 +105,9 @@ def test_the_query_equals_the_library(spark, sample_dir, sample):
     tokenizer = Tokenizer.from_str(Vocabulary.load(queries.STORAGE_TOKENIZER, 1).definition)
     encoded = [np.array(tokenizer.encode(row.text).ids + [1], "<u4") for row in sample]
     starts = accumulate(map(len, encoded), initial=0)
-    expected = zip((row.doc_id for row in sample), starts, map(len, encoded), map(zlib.crc32, encoded))
+    expected = zip(
+        (row.doc_id for row in sample), starts, map(len, encoded), map(zlib.crc32, encoded)
+    )
     result = queries.token_files(spark, sample_dir)
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert unordered(result) == unordered(expected)
