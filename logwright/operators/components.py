@@ -4,6 +4,8 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 of edges never grows, and the number of steps grows only with the logarithm of a chain's length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,13 @@ from logwright.operators.hot_groups import with_group_minimum
 from logwright.workspace import materialize
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(
+    pairs: DataFrame, with_minimum: Callable[..., DataFrame] = with_group_minimum
+) -> DataFrame:
     """``node`` and ``root`` for a two-column table of edges.
 
-    The root is the smallest node of a component. Roots themselves have no row.
+    The root is the smallest node of a component. Roots themselves have no row. ``with_minimum`` may
+    split the edges of a busy node in another way than ``with_group_minimum`` does.
     """
     ordered = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(ordered.where("high != low").distinct())
@@ -22,7 +27,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         ends, unsettled = _progress(edges)
         if not unsettled:
             return edges.toDF("node", "root")
-        edges = materialize(_small_star(_large_star(edges, ends), ends))
+        around = with_minimum(_both_ways(edges), ["node"], "other", "smallest", ends)
+        below = with_minimum(_large_star(around), ["high"], "low", "smallest", ends)
+        edges = materialize(_small_star(below))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -37,14 +44,12 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
     return nodes.selectExpr("sum(degree)", "count_if(degree > 1 AND smallest < node)").first()
 
 
-def _large_star(edges: DataFrame, ends: int) -> DataFrame:
+def _large_star(around: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
-    around = with_group_minimum(_both_ways(edges), ["node"], "other", "smallest", ends)
     larger = around.where("other > node")
     return larger.selectExpr("other AS high", "least(node, smallest) AS low").distinct()
 
 
-def _small_star(edges: DataFrame, ends: int) -> DataFrame:
+def _small_star(below: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    below = with_group_minimum(edges, ["high"], "low", "smallest", ends)
     return below.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()

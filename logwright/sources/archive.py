@@ -120,7 +120,11 @@ class RawArchive:
     """Lines by the date of their file, on any Hadoop file system."""
 
     def __init__(
-        self, spark: SparkSession, root: str, compression: str = "none", layout: Layout = PARTITIONED
+        self,
+        spark: SparkSession,
+        root: str,
+        compression: str = "none",
+        layout: Layout = PARTITIONED,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
