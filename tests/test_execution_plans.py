@@ -123,3 +123,10 @@ def test_groups_too_large_for_one_task_give_the_same_result(
     monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", 5)
     expected = run_sql(getattr(statements, name.upper()), awkward_dir)
     assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["dead_letter_templates", "rejection_breakdown"])
+def test_salted_joins_give_the_same_result(spark, awkward_dir, monkeypatch, name):
+    unsalted = QUERIES[name](spark, awkward_dir).toArrow()
+    monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", 5)
+    assert_same_table(QUERIES[name](spark, awkward_dir), unsalted)
