@@ -82,7 +82,7 @@ def _later_lines(docs: DataFrame, min_lines: int, gram: int) -> DataFrame:
     runs = materialize(counted.where("uses > 1").select(F.inline(extensions)))
     matched = with_group_total(runs, ["run"], F.min, F.col("place"), "earliest", ["place"])
     later = matched.where("place > earliest").groupBy(F.col("place.identity").alias("identity"))
-    numbers = F.flatten(F.collect_list(F.sequence("place.first", "last")))
+    numbers = F.flatten(F.collect_set(F.sequence("place.first", "last")))
     return later.agg(F.array_distinct(numbers).alias("removed"))
 
 

@@ -205,7 +205,7 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
 
 def _too_far(distance: str, maximum: float, draws: str, guard: int, bins: int) -> Column:
-    """Even a faithful sample diverges by about (bins - 1) / (8 ln 2 draws), which is allowed for."""
+    """A faithful sample diverges by about (bins - 1) / (8 ln 2 draws), which is allowed for."""
     chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), draws)
     exceeds = F.col(distance) ** 2 > maximum**2 + chance
     return F.coalesce((F.col(draws) >= guard) & exceeds, F.lit(False))
@@ -234,8 +234,9 @@ def _judged(docs: DataFrame, rules: QualityRules, reference_docs: DataFrame | No
     odd_chars = _too_far(
         "char_distance", rules.max_char_distance, "n_chars", rules.char_guard, len(_BINS)
     )
+    word_bins = rules.common_words + 1
     odd_words = _too_far(
-        "word_distance", rules.max_word_distance, "n_words", rules.word_guard, rules.common_words + 1
+        "word_distance", rules.max_word_distance, "n_words", rules.word_guard, word_bins
     )
     counts = {
         "n_words": n_words,

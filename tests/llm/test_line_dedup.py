@@ -2,8 +2,9 @@ import random
 
 import pytest
 
-from logwright.llm import queries
+from logwright.llm import queries, queries_sql
 from logwright.llm.line_dedup import dedup_lines, drop_repeated_lines, winnow
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import ODD_ROWS, document, documents, prose, unordered, words_of
 
 
@@ -61,3 +62,8 @@ def test_the_filter_drops_only_emptied_documents_and_keeps_all_columns(odd_docs)
     assert left.columns == odd_docs.columns
     expected = [(doc_id, text) for doc_id, _, _, text in brute_force(ODD_ROWS) if doc_id != 4]
     assert unordered(left.select("doc_id", "text")) == unordered(expected)
+
+
+def test_the_query_equals_its_sql(spark, sample_dir):
+    expected = run_sql(queries_sql.LINE_DEDUP, sample_dir)
+    assert_same_table(queries.line_dedup(spark, sample_dir), expected)

@@ -49,7 +49,7 @@ def test_references_are_made_per_language(spark):
 
 
 def test_each_distance_rejects_its_junk_but_not_below_the_guards(spark):
-    unusual_words = " ".join(word + "x" for word in words_of(prose(2, 900)))
+    unusual_words = prose(2, 900).translate(str.maketrans("aeiouéklmnrstv", "bcdfgèhjpqwxyz"))
     tiny = "A B C D E F G H I J"
     texts = [prose(0, 300), prose(1, 300).upper(), unusual_words, tiny, "too few words"]
     clean = documents(spark, [prose(seed, 300) for seed in range(10, 30)])

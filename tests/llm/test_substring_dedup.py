@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logwright.llm import queries
+from logwright.llm import queries, queries_sql
 from logwright.llm.recompression import anchors
 from logwright.llm.substring_dedup import dedup_substrings
 from logwright.llm.tasks import run_starts, scramble
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import ODD_ROWS, document, documents, unordered, words_of
 
 
@@ -84,3 +85,8 @@ def test_the_query_equals_brute_force(spark, sample_dir, sample):
         (*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in brute_force(sample)
     )
     assert unordered(queries.substring_dedup(spark, sample_dir)) == unordered(digests)
+
+
+def test_the_query_equals_its_sql(spark, sample_dir):
+    expected = run_sql(queries_sql.SUBSTRING_DEDUP, sample_dir)
+    assert_same_table(queries.substring_dedup(spark, sample_dir), expected)
