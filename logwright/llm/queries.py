@@ -7,6 +7,7 @@ texts, spans or token ids, its query gives digests by which two runs can be comp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright import filesystem
 from logwright.llm.language import identify_languages, is_held_out, train_language_model
 from logwright.llm.line_dedup import dedup_lines
 from logwright.llm.mixing import Recipe, plan_mix
@@ -25,10 +26,19 @@ END_ID = 1
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 STORAGE_TOKENIZER = "word_bpe_49k.json"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    A single small file is one row group, which only one core could work on, so it is dealt out.
+    """
+    path = f"{data_dir}/documents.parquet"
+    docs = spark.read.parquet(path)
+    if len(docs.inputFiles()) == 1 and filesystem.size_of(spark, path) <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
 
 
 def with_ids_checksum(rows: DataFrame) -> DataFrame:
