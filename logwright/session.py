@@ -19,11 +19,29 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, files are cheap to open and to list, and small tasks cheap to start.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName("logwright")
-    return builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+    if is_local(spark):
+        per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        for name, value in (LOCAL_DEFAULTS | per_core).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
