@@ -27,9 +27,12 @@ class Network(NamedTuple):
 
 
 def segments_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All segments of some texts, one per row, and the offsets of each text's rows."""
+    """All segments of some texts, one per row, and the offsets of each text's rows.
+
+    A-Z are put in lower case, since a sample has too few capitals to learn them apart.
+    """
     counts = [max(-(-len(text) // SEGMENT), 1) for text in texts]
-    padded = (text.ljust(count * SEGMENT, bytes([PAD])) for text, count in zip(texts, counts))
+    padded = (text.lower().ljust(n * SEGMENT, bytes([PAD])) for text, n in zip(texts, counts))
     return np.frombuffer(b"".join(padded), np.uint8).reshape(-1, SEGMENT), offsets_of(counts)
 
 
