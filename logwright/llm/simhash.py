@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.corpus import identity, packed_row, positions, text_bytes
-from logwright.llm.skew import with_group_total, with_lookup
+from logwright.llm.skew import salted_lookup, with_group_total
 from logwright.llm.tasks import Batches, map_batches, offsets_of
 from logwright.operators.components import connected_components
 from logwright.operators.ranking import top_per_group
@@ -47,10 +47,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     and wordless texts have fingerprint zero and link like any other. Every row is reported, also a
     repeated one. A null id links too, and names a component only if that has no other id.
     """
-    prints = _fingerprints(docs, shingle_words)
-    linked = with_lookup(prints, _leaders(prints, max_distance), "fingerprint", ["identity"])
-    linked = linked.withColumn("leader", F.coalesce("leader", "identity"))
-    return linked.selectExpr(
+    return _with_leader(_fingerprints(docs, shingle_words), max_distance).selectExpr(
         "IF(identity.unnamed, NULL, identity.id) AS doc_id",
         "fingerprint",
         "IF(leader.unnamed, NULL, leader.id) AS component_id",
@@ -61,8 +58,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """One row of ``docs`` for each component of ``simhash_groups``: one with its smallest id."""
-    prints = _fingerprints(docs, shingle_words)
-    linked = with_lookup(prints, _leaders(prints, max_distance), "fingerprint", ["identity"])
+    linked = _with_leader(_fingerprints(docs, shingle_words), max_distance)
     followers = linked.where("identity != leader").select("identity").distinct()
     rows = docs.select(packed_row(), identity())
     single = top_per_group(rows, ["identity"], [F.xxhash64(F.col("row").cast("string"))], 1)
@@ -107,16 +103,22 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(map_batches(texts, hash_texts, schema))
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """The least identity in each fingerprint's component, where that has several documents."""
-    firsts = prints.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*"))
+def _with_leader(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add the least identity in each document's component. Equal fingerprints are one node."""
+    firsts = prints.groupBy("fingerprint").agg(F.min("identity"), F.count("*"))
     distinct = materialize(firsts.toDF("fingerprint", "first", "rows"))
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
+    links = near_links(distinct.select("fingerprint"), max_distance)
+    roots = connected_components(links, _with_salted_minimum)
     roots = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     members = distinct.join(roots, "fingerprint", "left").where("root IS NOT NULL OR rows > 1")
-    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-    led = with_group_total(members, ["root"], F.min, F.col("first"), "leader", ["fingerprint"])
-    return led.select("fingerprint", "leader")
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    led = _with_salted_minimum(members, ["root"], "first", "leader").select("fingerprint", "leader")
+    linked = salted_lookup(prints, led, "fingerprint", ["identity"])
+    return linked.withColumn("leader", F.coalesce("leader", "identity"))
+
+
+def _with_salted_minimum(rows: DataFrame, group: list[str], value: str, name: str, *_) -> DataFrame:
+    return with_group_total(rows, group, F.min, F.col(value), name, spread_by=[value])
 
 
 def _key_masks(fingerprints: int, max_distance: int) -> list[int]:

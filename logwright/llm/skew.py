@@ -10,9 +10,13 @@ from logwright.workspace import materialize
 BROADCAST_BYTES = 16 << 20
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows)))
 
 
 def with_group_total(
@@ -39,16 +43,27 @@ def with_lookup(
 ) -> DataFrame:
     """Left-join a table that has one row per ``key``. A null key matches the null key.
 
-    The table is broadcast if its measured size allows. Otherwise ``rows`` is salted by the columns
-    ``spread_by``, and each entry is copied only to the salts at which its key occurs.
+    The table is broadcast if its measured size allows, and goes through ``salted_lookup``
+    otherwise.
     """
-    entries = materialize(lookup.withColumnRenamed(key, "entry_key"))
+    entries = materialize(lookup)
     size = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    same_key = F.col(key).eqNullSafe(F.col("entry_key"))
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(entries), same_key, "left").drop("entry_key")
+    if size > BROADCAST_BYTES:
+        return salted_lookup(rows, entries, key, spread_by)
+    entries = F.broadcast(entries.withColumnRenamed(key, "entry_key"))
+    return rows.join(entries, F.col(key).eqNullSafe(F.col("entry_key")), "left").drop("entry_key")
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """``with_lookup`` for a table that grows with the rows.
+
+    Those are salted by the columns ``spread_by``, and an entry is copied only to its key's salts.
+    """
     salted = rows.withColumn("salt", _salt(rows, spread_by))
+    same_key = F.col(key).eqNullSafe(F.col("entry_key"))
     wanted = salted.select(key, F.col("salt").alias("entry_salt")).distinct()
-    copies = wanted.join(entries, same_key).drop(key)
+    copies = wanted.join(lookup.withColumnRenamed(key, "entry_key"), same_key).drop(key)
     joined = salted.join(copies, same_key & (F.col("salt") == F.col("entry_salt")), "left")
     return joined.drop("salt", "entry_key", "entry_salt")
