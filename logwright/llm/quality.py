@@ -62,10 +62,11 @@ def score_quality(
 ) -> DataFrame:
     """Report each document's counts, its two distances, ``base_failed`` and the verdict ``kept``.
 
-    References are made per ``lang`` from ``reference_docs``, by default from all of ``docs``. A
-    null language is a language of its own. A distance is null, and fails nothing, if the text is
-    empty or its language has no reference. A null text is empty, and so fails the base rules. Rows
-    are judged one by one, so null and repeated ids change nothing.
+    References are made per ``lang`` from ``reference_docs``, by default from all of ``docs``. Texts
+    with a null language may be in any, so they share a reference for their characters but have none
+    for their words. A distance is null, and fails nothing, if the text is empty or has no
+    reference. A null text is empty, and so fails the base rules. Rows are judged one by one, so
+    null and repeated ids change nothing.
     """
     return _judged(docs, rules, reference_docs).drop("row")
 
@@ -89,7 +90,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     medians = (F.median(F.rint(F.col(name) / F.col("n_chars") * 10_000)) for name in _BINS)
     chars = measured.groupBy("lang").agg(F.array(*medians).alias("usual_chars"))
 
-    words = texts.select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").count()
+    each_word = texts.where("lang IS NOT NULL").select("lang", F.explode(_words()).alias("word"))
+    words = each_word.groupBy("lang", "word").count()
     # Each word also counts under the null word, whose total then ranks first in its language.
     with_total = words.select(
         "lang", "count", F.explode(F.array("word", F.lit(None))).alias("word")

@@ -44,7 +44,7 @@ def test_references_are_made_per_language(spark):
     found = {row.lang: row for row in language_references(documents(spark, rows), rules).collect()}
     assert found.keys() == {"xx", None}
     assert (found["xx"].common, found["xx"].usual_words) == (["b", "a"], [3, 2, 5])
-    assert (found[None].common, found[None].usual_words) == (["Z"], [2, 0])
+    assert (found[None].common, found[None].usual_words) == (None, None)
     assert found[None].usual_chars == [0, 3333, 0, 6667, 0, 0, 0, 0, 0]
 
 
