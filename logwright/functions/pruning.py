@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwright.functions.clock import DAY, utc_date
+from logwright.functions.clock import DAY, HOUR, utc_date
 
 # A line's clock may show any year. Windows outside this century are filed under these two dates,
 # so no table has more than 36,527 of them, whatever the logs say.
@@ -17,6 +17,8 @@ WINDOW_DATE_SQL = (
     f"DATE '{BEFORE_CENTURY}'), DATE '{AFTER_CENTURY}')"
 )
 
+_HOUR_SLOTS = 127
+
 
 def window_date(instant: Column | str = "window_start") -> Column:
     """The date under which a window is stored: its UTC date, kept within the century's bounds."""
@@ -36,8 +38,19 @@ def distinct_dates(rows: DataFrame, date_column: str) -> list[str]:
 
 
 def within_windows_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose ``window_start`` lies from the first to the last one of ``others``."""
+    """The rows whose ``window_start`` occurs among ``others``, and perhaps some more.
+
+    Hours take turns in a fixed number of slots, and only each slot's first and last window are
+    collected. So the filter is short, yet one late line does not bring in all the hours since.
+    """
     seconds = F.unix_seconds("window_start")
-    bounds = others.agg(F.min(seconds), F.max(seconds)).first()
-    first, last = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in bounds)
-    return rows.where(F.col("window_start").between(first, last))
+    slots = others.groupBy(F.pmod(F.floor(seconds / HOUR), F.lit(_HOUR_SLOTS)))
+    bounds = slots.agg(F.min(seconds), F.max(seconds)).collect()
+    spans: list[list[int]] = []
+    for first, last in sorted(row[1:] for row in bounds):
+        if spans and first <= spans[-1][1] + HOUR:
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+    between = "window_start BETWEEN timestamp_seconds({}) AND timestamp_seconds({})"
+    return rows.where(" OR ".join(between.format(*span) for span in spans) or "false")

@@ -2,6 +2,7 @@ from datetime import timedelta
 
 import pytest
 
+from logwright.functions.pruning import within_windows_of
 from logwright.jobs.late_safe import LATENCY_TALLIES, late_safe_metrics, load_late_safe
 from tests.samples import DAY, GOLDEN_DAY, NEXT_DAY, at, line, requests_frame, rows
 
@@ -45,3 +46,18 @@ def test_a_reload_finds_its_wrong_clocks_without_opening_all_history(spark, ware
     assert rows(reached.read(), "log_date") == [(DAY,), (DAY,)]
     load_late_safe(warehouse, requests_frame(spark, [line()]), [DAY])
     assert rows(late_safe_metrics(warehouse), "request_count", "late_count") == [(1, 0), (1, 0)]
+
+
+def test_the_window_filter_is_short_and_loses_nothing_but_skips_the_hours_between(spark):
+    hours = spark.range(-5000, 5000).selectExpr(
+        "id", "timestamp_seconds(id * 3600) AS window_start"
+    )
+    assert rows(within_windows_of(hours, hours.where("id IN (-4000, 7, 8, 30)")), "id") == [
+        (-4000,),
+        (7,),
+        (8,),
+        (30,),
+    ]
+    scattered = hours.where("id % 3 = 0")
+    assert scattered.exceptAll(within_windows_of(hours, scattered)).isEmpty()
+    assert within_windows_of(hours, hours.limit(0)).isEmpty()
