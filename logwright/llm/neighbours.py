@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.corpus import positions
-from logwright.llm.pruned_graph import NO_NODE, GraphSettings, beam_search, build_graph
+from logwright.llm.pruned_graph import (
+    NO_NODE,
+    GraphSettings,
+    beam_search,
+    build_graph,
+    single_precision,
+)
 from logwright.llm.tasks import offsets_of, ranges, ship_package
 from logwright.operators.ranking import top_per_group
 from logwright.workspace import materialize
@@ -124,14 +130,15 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     """The best ``k`` rows of one shard for each query of a block."""
     vectors, edges = _matrix(nodes["vector"]), _matrix(nodes["edges"])
-    entries = np.flatnonzero(nodes["is_entry"])
+    points, entries = single_precision(vectors), np.flatnonzero(nodes["is_entry"])
     copies = nodes["vec_ids"].combine_chunks()
     ids, id_offsets = copies.flatten().to_numpy(), offsets_of(copies.value_lengths())
     width = max(settings.search_width, k + 1)
     for first in range(0, block.num_rows, _QUERIES_AT_ONCE):
         some = block.slice(first, _QUERIES_AT_ONCE)
         queries, query_ids = _matrix(some["vector"]), some["vec_id"].to_numpy()
-        beams, _ = beam_search(vectors, edges, entries, queries, width)
+        directions = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+        beams, _ = beam_search(points, edges, entries, directions, width)
         asking, found = np.nonzero(beams != NO_NODE)[0], beams[beams != NO_NODE]
         scores = (queries[asking] * vectors[found]).sum(axis=1)
         # Of a node's sorted ids, only the first k besides the query's own can be among the nearest.

@@ -14,6 +14,8 @@ NO_NODE = -1
 
 _BATCH = 256
 _EXPANDED_AT_ONCE = 4
+# A beam entry is one sortable integer: its cost, its node plus one, and whether it is unexpanded.
+_NO_ENTRY = np.iinfo(np.int32).max << 32
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarra
     points = vectors / np.abs(vectors).max()
     squares = np.maximum(np.square(points).sum(axis=1), 1e-200)
     points /= squares[:, None]
-    points -= np.median(points, axis=0)
+    points = single_precision(points - np.median(points, axis=0))
     closeness = -np.square(points).sum(axis=1) / 2
     centre = closeness.argmax(keepdims=True)
 
@@ -55,6 +57,12 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarra
     return np.column_stack([edges, ring]), np.union1d(centre, np.argsort(squares)[-8:])
 
 
+def single_precision(vectors: np.ndarray) -> np.ndarray:
+    """Vectors for finding the way: scaled alike, so that products of usual ones fit 32 bits."""
+    usual = np.median(np.abs(vectors).max(axis=1)) or 1.0
+    return np.clip(vectors / usual, -1e15, 1e15).astype(np.float32)
+
+
 def beam_search(
     points: np.ndarray,
     edges: np.ndarray,
@@ -69,31 +77,31 @@ def beam_search(
     are expanded until none is left unexpanded. Both results are padded with ``NO_NODE``.
     """
     rows = np.arange(len(queries))[:, None]
-    beam, scores = np.full((len(queries), width), NO_NODE), np.full((len(queries), width), -np.inf)
-    is_open = np.zeros(beam.shape, bool)
+    beam = np.full((len(queries), width), _NO_ENTRY)
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, NO_NODE] = True
     proposed, visited = np.tile(entries, (len(queries), 1)), []
     while True:
-        proposed.sort(axis=1)
-        is_new = ~seen[rows, proposed] & (np.diff(proposed, axis=1, prepend=NO_NODE) != 0)
-        asking, nodes = np.nonzero(is_new)[0], proposed[is_new]
-        seen[asking, nodes] = True
-        products = np.einsum("ij,ij->i", queries.take(asking, axis=0), points.take(nodes, axis=0))
-        new_scores = np.full(proposed.shape, -np.inf)
-        new_scores[is_new] = products if bias is None else products + bias[nodes]
-
-        scores = np.hstack([scores, new_scores])
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :width]
-        scores, beam = scores[rows, best], np.hstack([beam, proposed])[rows, best]
-        is_open = np.hstack([is_open, is_new])[rows, best]
+        fresh = np.sort(np.where(seen[rows, proposed], NO_NODE, proposed), axis=1)
+        fresh = fresh[:, np.argmax(fresh.max(axis=0) != NO_NODE) :]
+        seen[rows, fresh] = True
+        scores = (points.take(fresh, axis=0) @ queries[:, :, None])[:, :, 0]
+        if bias is not None:
+            scores += bias.take(fresh)
+        bits = np.negative(scores).view(np.int32)
+        costs = np.where(bits < 0, bits ^ 0x7FFFFFFF, bits).astype(np.int64)
+        is_new = np.diff(fresh, axis=1, prepend=NO_NODE) != 0
+        offered = np.where(is_new, costs << 32 | (fresh + 1) << 1 | 1, _NO_ENTRY)
+        beam = np.sort(np.hstack([beam, offered]), axis=1)[:, :width]
+
+        is_open, nodes = beam & 1 == 1, ((beam & 0xFFFFFFFF) >> 1) - 1
         if not is_open.any():
-            return beam, np.hstack(visited)
+            return nodes, np.hstack(visited)
         places = np.argsort(~is_open, axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
-        expanded = np.where(is_open[rows, places], beam[rows, places], NO_NODE)
-        is_open[rows, places] = False
+        expanded = np.where(is_open[rows, places], nodes[rows, places], NO_NODE)
+        beam[rows, places] &= ~1
         visited.append(expanded)
-        proposed = np.where(expanded[..., None] == NO_NODE, NO_NODE, edges[expanded])
+        proposed = np.where(expanded[..., None] == NO_NODE, NO_NODE, edges.take(expanded, axis=0))
         proposed = proposed.reshape(len(queries), -1)
 
 
@@ -106,10 +114,9 @@ def robust_prune(
     candidate is chosen first. Then come those whose distances differ by less than ``alpha`` times.
     """
     rows = np.arange(len(nodes))
-    arms = points[candidates] - points[nodes, None]
+    arms = points.take(candidates, axis=0) - points[nodes, None]
     products = arms @ arms.mT
-    lengths = np.einsum("ijj->ij", products)
-    between = np.maximum(lengths[:, :, None] + lengths[:, None, :] - 2 * products, 1e-300)
+    lengths = np.einsum("ijj->ij", products).astype(float)
     nearness = np.argsort(np.argsort(lengths, axis=1, kind="stable"), axis=1)
     occlusion = np.where(candidates == NO_NODE, np.inf, 0.0)
     chosen = np.full((len(nodes), settings.degree), NO_NODE, np.int32)
@@ -117,7 +124,8 @@ def robust_prune(
         tier = (occlusion >= 1).astype(np.int64) + (occlusion >= settings.alpha**2)
         pick = (tier * candidates.shape[1] + nearness).argmin(axis=1)
         chosen[:, slot] = np.where(tier[rows, pick] < 2, candidates[rows, pick], NO_NODE)
-        np.maximum(occlusion, lengths / between[rows, pick], out=occlusion)
+        to_pick = lengths + lengths[rows, pick, None] - 2 * products[rows, pick]
+        np.maximum(occlusion, lengths / np.maximum(to_pick, 1e-100), out=occlusion)
         occlusion[rows, pick] = np.inf
     return chosen
 
