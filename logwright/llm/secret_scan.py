@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logwright.llm.corpus import doc_id, whole_text
 from logwright.llm.guess_cost import LONGEST_WORD, SHORTEST_WORD, cheapest_parts, total_bits
 from logwright.llm.tasks import Batches, map_batches
+from logwright.workspace import materialize
 
 GUESSED_KIND = "credential"
 # Each kind of secret that its form gives away: a pattern, and the least length of its value.
@@ -44,6 +45,7 @@ _PLACEHOLDERS = """
     welcome letmein qwerty access private string value enter insert replace
 """.split()
 
+_BANDS_PER_DOUBLING = 8
 _KINDS = (*FORMS, GUESSED_KIND)
 _ANY_CANDIDATE = "|".join([*(pattern for pattern, _ in FORMS.values()), *_CONTEXTS])
 _FINDING = pa.struct(
@@ -58,11 +60,21 @@ _FINDING = pa.struct(
 
 
 def ranked_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` words that the most documents use, in lower case and in that order."""
+    """The ``size`` words that the most documents use, in lower case and in that order.
+
+    A histogram of the counts first shows how common a word must be to have a chance. Without that,
+    every task would send its own ``size`` best words.
+    """
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(rf"\p{{L}}{{{SHORTEST_WORD},}}"), 0)
     uses = docs.select(F.explode(F.array_distinct(words)).alias("word"))
-    counts = uses.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = materialize(uses.where(F.length("word") <= LONGEST_WORD).groupBy("word").count())
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    lowest_band, above = 0, 0
+    for lowest_band, words_in_band in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if (above := above + words_in_band) >= size:
+            break
+    contenders = counts.where(band >= lowest_band)
+    return [row.word for row in contenders.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 def scan_secrets(
