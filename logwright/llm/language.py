@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm import gru
-from logwright.llm.corpus import computed_once, doc_id, packed_row, whole_text
+from logwright.llm.corpus import computed_once, doc_id, packed_row, uniform_draw, whole_text
+from logwright.llm.skew import with_lookup
 from logwright.llm.tasks import by_size, ship_package
-from logwright.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -26,12 +26,14 @@ class LanguageModel:
     network: gru.Network | None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each UTF-8 text and its pooled probability. Null gives ``und``."""
+        """Each UTF-8 text's likeliest language and its pooled probability. Null gives ``und``."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         known = texts.drop_null()
         if self.network is not None and len(known):
             batches = by_size([pa.record_batch({"text": known})], "text", _BATCH_BYTES)
-            pooled = [gru.pooled_probabilities(self.network, b["text"].to_pylist()) for b in batches]
+            pooled = [
+                gru.pooled_probabilities(self.network, b["text"].to_pylist()) for b in batches
+            ]
             pooled, rows = np.concatenate(pooled), np.flatnonzero(texts.is_valid())
             best[rows], score[rows] = pooled.argmax(axis=1), pooled.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
@@ -47,18 +49,20 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on at most ``max_examples`` excerpts of ``excerpt_chars``.
 
-    Languages take turns to contribute a document, and a hash of the text picks both the documents
-    and the excerpts, so reruns agree. Rows without a language or without a letter teach nothing.
-    More languages than a handful need more ``units`` and ``steps``.
+    Each language gets an equal part of the sample. Hashes pick the documents, within the tasks that
+    read them, and the excerpts, so reruns agree. Rows without a language or without a letter teach
+    nothing. More languages than a handful need more ``units`` and ``steps``.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text())
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    lot = F.xxhash64("text")
-    start = F.pmod(lot, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int")
-    excerpt = F.substring("text", start + 1, excerpt_chars).cast("binary")
-    excerpts = rows.select("lang", lot.alias("lot"), excerpt.alias("excerpt"))
-    ranked = top_per_group(excerpts, ["lang"], ["lot"], max_examples)
-    sample = ranked.orderBy("rank_no", "lang").limit(max_examples).collect()
+    language = F.col("lang").cast("string").alias("lang")
+    lot = uniform_draw(doc_id(), whole_text()).alias("lot")
+    rows = labelled.select(language, whole_text(), lot).where("lang IS NOT NULL")
+    sizes = rows.groupBy("lang").count()
+    turn = F.col("lot") * F.col("count")
+    drawn = with_lookup(rows, sizes, "lang", ["lot"]).where(turn * sizes.count() < max_examples)
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1)
+    excerpt = F.substring("text", start + 1, excerpt_chars).cast("binary").alias("excerpt")
+    excerpts = drawn.where(F.col("text").rlike(_LETTER)).select(turn.alias("turn"), "lang", excerpt)
+    sample = excerpts.distinct().orderBy(*excerpts.columns).limit(max_examples).collect()
     if not sample:
         return LanguageModel((), None)
     languages = sorted({row.lang for row in sample})
@@ -71,8 +75,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Report ``doc_id``, ``lang_pred`` and its ``score`` from 0 to 1, from every byte of the text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text for a model that
-    learned nothing. A tie goes to the language that sorts first. Only the text is looked at, so null
-    and repeated ids change nothing.
+    learned nothing. A tie goes to the language that sorts first. Only the text is looked at, so
+    null and repeated ids change nothing.
     """
     return _predicted(docs, model).select("doc_id", "prediction.*")
 
