@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.corpus import doc_id, uniform_draw, whole_text
+from logwright.llm.skew import shuffle_partitions
 from logwright.llm.tasks import (
     Batches,
     by_size,
@@ -181,8 +182,10 @@ def _with_shard(encoded: DataFrame, topic_tokens: np.ndarray, shard_tokens: int)
     # There are no more topics than entries in the vocabulary.
     topics = F.broadcast(encoded.sparkSession.createDataFrame(pa.table(extents)))
     place = F.col("first") + F.col("draw") * F.col("size")
-    shard = F.floor(place / shard_tokens).alias("shard")
-    return encoded.join(topics, "topic").select(shard, "doc_id", "ids")
+    shard = F.floor(place / shard_tokens).cast("int").alias("shard")
+    sharded = encoded.join(topics, "topic").select(shard, "doc_id", "ids")
+    # Shards go to the tasks in turn, where a hash would give some tasks several times their share.
+    return sharded.repartitionById(shuffle_partitions(encoded), "shard")
 
 
 def _greedy_order(
