@@ -15,7 +15,7 @@ from logwright.llm.tasks import offsets_of, pack, unpack
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_PIECES = 600_000
-_PIECES_PER_CALL = 500
+_PIECES_PER_CALL = 250
 # No piece can contain this, since texts are always cut between a space and a letter.
 _SEPARATOR = "<cut here>"
 _PROBE = "A  cat's\tΣ é,́ x.\nIt'll 12 345!\n\n b   c \n　d... (e), 字 f_g\r\n h "
@@ -73,6 +73,11 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _as_list(binaries: pa.Array) -> list[bytes]:
+    """The way through numpy is ten times as fast as ``to_pylist``."""
+    return binaries.to_numpy(zero_copy_only=False).tolist()
+
+
 class _Encoder:
     """Cuts texts into pieces of about a word, and remembers a bounded number of their encodings.
 
@@ -113,7 +118,7 @@ class _Encoder:
         data, offsets = unpack(texts)
         cuts = _cuts(data, offsets)
         pieces = pack(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._look_up(_as_list(pieces.dictionary)), pa.large_binary())
         ids, piece_offsets = unpack(encoded.take(pieces.indices), ID_TYPE)
         return ids, piece_offsets[np.searchsorted(cuts, offsets)]
 
@@ -126,7 +131,7 @@ class _Encoder:
             ids = self._ids(_SEPARATOR.encode().join([b"", *new, b""]).decode(errors="replace"))
             is_separator = ids == self._separator_id
             offsets = np.flatnonzero(is_separator) - np.arange(len(new) + 1)
-            found = pack(ids[~is_separator], offsets).to_pylist()
+            found = _as_list(pack(ids[~is_separator], offsets))
             for index, piece_ids in zip(indexes, found):
                 encoded[index] = piece_ids
             if len(self._known) < _REMEMBERED_PIECES:
