@@ -65,7 +65,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Compressed Arrow streams of whole documents, with numbers that the checkpoint fixes."""
 
     def compress_documents(batches: Batches) -> Batches:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
         for batch in by_size(batches, "text", block_bytes):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
