@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.corpus import identity, packed_row, positions, text_bytes
-from logwright.llm.skew import salted_lookup, with_group_total
-from logwright.llm.tasks import Batches, map_batches, offsets_of
+from logwright.llm.skew import salted_lookup, with_group_total, with_lookup
+from logwright.llm.tasks import Batches, by_size, map_batches, offsets_of
 from logwright.operators.components import connected_components
 from logwright.operators.ranking import top_per_group
 from logwright.workspace import materialize
@@ -25,6 +25,7 @@ _SEED = 42
 _BYTES = 8
 # The average length of an index list beyond which its key gets another byte.
 _SHORT_LIST = 16
+_MEMBERS_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -76,16 +77,17 @@ def near_links(prints: DataFrame, max_distance: int, chunk_size: int = 512) -> D
     postings = prints.select("fingerprint", F.explode(masks).alias("mask"))
     key = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key")
     postings = postings.select("fingerprint", key)
-    sized = with_group_total(postings, ["key"], F.sum, F.lit(1), "length", ["fingerprint"])
+    long_lists = postings.groupBy("key").count().where(F.col("count") > chunk_size)
+    sized = with_lookup(postings, long_lists, "key", spread_by=["fingerprint"])
 
-    chunks = F.ceil(F.col("length") / chunk_size).cast("int")
+    chunks = F.coalesce(F.ceil(F.col("count") / chunk_size).cast("int"), F.lit(1))
     own = F.pmod(F.hash("fingerprint"), chunks)
     tile = F.transform(positions(chunks), lambda other: F.sort_array(F.array(own, other)))
     tiles = sized.select("fingerprint", "key", F.explode(tile).alias("tile")).groupBy("key", "tile")
     lists = tiles.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
 
     def link(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in by_size(batches, "members", _MEMBERS_AT_ONCE):
             yield _spanning_links(batch["members"], max_distance)
 
     return map_batches(lists.select("members"), link, "a LONG, b LONG")

@@ -44,10 +44,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batches:
-    """Regroup rows, in order, into batches that end once ``column`` holds ``limit`` bytes."""
+    """Regroup rows, in order, into batches of about ``limit`` bytes or elements of ``column``."""
     waiting, room = [], limit
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        ends = offsets_of(length(batch[column]).fill_null(0).to_numpy() + 1)
         first = 0
         while first < batch.num_rows:
             last = min(int(np.searchsorted(ends, ends[first] + room)), batch.num_rows)
