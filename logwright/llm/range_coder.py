@@ -49,8 +49,10 @@ class _Successors:
         """Gain two points for a hit, lose one for a miss, and give up the guess below zero."""
         hit = self.guess == ids
         confidence = np.minimum(self.confidence + hit * np.int32(3) - 1, _MAX_CONFIDENCE)
-        kept = self.guess << _CONFIDENCE_BITS | confidence
-        self._entries[self._contexts] = np.where(confidence < 0, ids << _CONFIDENCE_BITS, kept)
+        # All ones where the guess is given up. Masks are several times as fast as branches here.
+        lost = confidence >> 31
+        guess = self.guess ^ (self.guess ^ ids) & lost
+        self._entries[self._contexts] = guess << _CONFIDENCE_BITS | confidence & ~lost
         return hit
 
 
@@ -76,7 +78,8 @@ class _Mixture:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each lane's id."""
-        start, width = self._scale * self._starts.take(ids), self._scale * self._widths.take(ids)
+        rows = ids.astype(np.intp)
+        start, width = self._scale * self._starts.take(rows), self._scale * self._widths.take(rows)
         for order, mass in (self._first, self._first_mass), (self._second, self._second_mass):
             start += mass * (order.guess < ids)
             width += mass * (order.guess == ids)
@@ -113,7 +116,7 @@ class _Mixture:
 
     def _tally_recent(self) -> None:
         ids, states, winners = map(np.concatenate, zip(*self._recent))
-        self._counts += np.bincount(ids[winners == 0], minlength=len(self._counts))
+        self._counts += np.bincount(ids.compress(winners == 0), minlength=len(self._counts))
         self._wins += np.bincount(states * 3 + winners, minlength=self._wins.size).reshape(-1, 3)
         self._recent = []
 
