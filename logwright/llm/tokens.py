@@ -1,13 +1,15 @@
 """Token ids of whole texts, with each distinct word encoded once instead of at every use."""
 
 import os
+import re
+import struct
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from logwright.llm.tasks import offsets_of, pack, unpack
 
@@ -15,9 +17,8 @@ from logwright.llm.tasks import offsets_of, pack, unpack
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_PIECES = 600_000
-_PIECES_PER_CALL = 250
-# No piece can contain this, since texts are always cut between a space and a letter.
-_SEPARATOR = "<cut here>"
+_LATIN_LETTERS = "".join(char for char in map(chr, range(0x180)) if char.lower().isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _PROBE = "A  cat's\tΣ é,́ x.\nIt'll 12 345!\n\n b   c \n　d... (e), 字 f_g\r\n h "
 
 
@@ -50,6 +51,8 @@ def _byte_set(*groups) -> np.ndarray:
 
 
 _LETTER = _byte_set(range(0x41, 0x5B), range(0x61, 0x7B))
+# The second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3.
+_ENDS_ACCENTED_LETTER = _byte_set(set(range(0x80, 0xC0)) - {0x97, 0xB7})
 _PRINTABLE = _byte_set(range(0x21, 0x7F))
 _PUNCTUATION = _byte_set(b'!"#$%&()*+,-.')
 # First bytes of UTF-8 characters that cannot be white space.
@@ -66,81 +69,72 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before = padded[places - 1] * ~is_cut[places]
     after = padded[places + 1] * ~is_cut[places + 1]
     space_before_word = (byte == ord(" ")) & _OPENS_WORD.take(after)
-    mark_after_word = _PUNCTUATION.take(byte) & _LETTER.take(before)
+    after_accent = _ENDS_ACCENTED_LETTER.take(before) & (padded[places - 2] == 0xC3)
+    mark_after_word = _PUNCTUATION.take(byte) & (_LETTER.take(before) | after_accent)
     line_break = (byte == ord("\n")) & _PRINTABLE.take(before)
     is_cut[places[space_before_word | mark_after_word | line_break]] = True
     is_cut[places[line_break & _OPENS_WORD.take(after)] + 1] = True
     return np.flatnonzero(is_cut)
 
 
-def _as_list(binaries: pa.Array) -> list[bytes]:
-    """The way through numpy is ten times as fast as ``to_pylist``."""
-    return binaries.to_numpy(zero_copy_only=False).tolist()
-
-
 class _Encoder:
     """Cuts texts into pieces of about a word, and remembers a bounded number of their encodings.
 
-    A tokenizer that encodes a probe differently in pieces is given whole texts instead.
+    A plain word is spelled as the tokenizer would, letter by letter, and goes straight to its
+    model. A tokenizer that encodes a probe differently in this way is given whole texts instead.
     """
 
     def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
-        self._tokenizer = self._parse(definition)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([_PROBE, *(f"a {token} b{token}c" for token in added)])
-        expected = self._encode_whole(probe)[0]
-        self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._cuts_are_safe = np.array_equal(self._encode_in_pieces(probe)[0], expected)
-        if not self._cuts_are_safe:
-            self._tokenizer = self._parse(definition)
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
+        self._spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, _LATIN_LETTERS, *(f"a {token} b{token}c" for token in added)])
+        in_pieces, whole = self._encode_in_pieces(probe), self._encode_whole(probe)
+        self._pieces_are_safe = np.array_equal(in_pieces[0], whole[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode_in_pieces(texts) if self._cuts_are_safe else self._encode_whole(texts)
+        return self._encode_in_pieces(texts) if self._pieces_are_safe else self._encode_whole(texts)
 
-    @staticmethod
-    def _parse(definition: str) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _spelled(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids(text or "") for text in texts.to_pylist()]
+        encoded = [np.array(self._ids(text or ""), ID_TYPE) for text in texts.to_pylist()]
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
     def _encode_in_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = unpack(texts)
         cuts = _cuts(data, offsets)
         pieces = pack(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(_as_list(pieces.dictionary)), pa.large_binary())
-        ids, piece_offsets = unpack(encoded.take(pieces.indices), ID_TYPE)
+        # The way through numpy is ten times as fast as ``to_pylist``.
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self._known.get(piece) or self._encode_piece(piece) for piece in distinct]
+        in_order = pa.array(encoded, pa.large_binary()).take(pieces.indices)
+        ids, piece_offsets = unpack(in_order, ID_TYPE)
         return ids, piece_offsets[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            indexes = missing[first : first + _PIECES_PER_CALL]
-            new = [pieces[index] for index in indexes]
-            ids = self._ids(_SEPARATOR.encode().join([b"", *new, b""]).decode(errors="replace"))
-            is_separator = ids == self._separator_id
-            offsets = np.flatnonzero(is_separator) - np.arange(len(new) + 1)
-            found = _as_list(pack(ids[~is_separator], offsets))
-            for index, piece_ids in zip(indexes, found):
-                encoded[index] = piece_ids
-            if len(self._known) < _REMEMBERED_PIECES:
-                self._known.update(zip(new, found))
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._ids(text)
+        encoded = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._known) < _REMEMBERED_PIECES:
+            self._known[piece] = encoded
         return encoded
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from logwright.llm import queries
+from logwright.llm import queries, tokens
 from logwright.llm.range_coder import CorruptBlock, decode_block, encode_block
 from logwright.llm.token_files import read_token_files, write_token_files
 from logwright.llm.tokens import Vocabulary
@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_ROWS, unordered
 
 FRAGMENTS = [
     *" \n\t\r.,!'\"-*aAsz7éÉΣİ字🙂 \u0085̸́  　\x00\x1c<=",
-    *("'s", "'ll", "  ", "\n\n", "<|endoftext|>", "<cut here>", " here>", "<cut"),
+    *("'s", "'ll", "  ", "\n\n", "<|endoftext|>", *"×÷ßſÿĲŉªµ"),
 ]
 
 
@@ -37,6 +37,7 @@ def assert_encodes_like_the_library(vocabulary: Vocabulary, examples: int) -> No
 
 
 def test_encoding_in_pieces_equals_the_library(vocabulary):
+    assert tokens._encoder(vocabulary.definition)._pieces_are_safe
     assert_encodes_like_the_library(vocabulary, examples=500)
 
 
