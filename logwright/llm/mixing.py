@@ -1,7 +1,7 @@
 """Mix the sources of a corpus to target weights, by repeating and thinning their documents.
 
 A source's rate is its target divided by its size. Each of its documents is taken floor(rate) times,
-and once more if a hash of the document falls below the rate's fraction. No Python runs on rows.
+and once more if a seeded hash of it falls below the rate's fraction. No Python runs on rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,26 +24,31 @@ class Recipe:
     dealt to the sources in code point order, null last, and starts again when it runs out. The
     sources share ``budget`` times the corpus's words. No source is repeated more than
     ``max_repeats`` times; what it cannot supply is shared among the others by weight.
+
+    A few long documents can throw a small source far off its target. So each source uses that one
+    of ``seeds`` whose draws come nearest. With one seed, a document's draw never depends on the
+    others.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_repeats: int = 3
-    seed: int = 0
+    seeds: Sequence[int] = range(32)
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_repeats) < 0:
-            raise ValueError("a recipe needs weights, and none of its amounts may be negative")
+        if not weights or not self.seeds or min(*weights, self.budget, self.max_repeats) < 0:
+            raise ValueError("a recipe needs weights and seeds, and no amount may be negative")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Report how often the mix takes each document, also where that is never.
 
-    The columns are ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and
-    ``target``, and ``copies``. A null text has size 0, and the null source is a source like any
-    other. A source without words has target 0 and no copies. The draw depends on seed, id and text
-    alone, so reruns agree, null ids are drawn too, and repeated rows share their fate.
+    The columns are ``doc_id``, ``source``, ``size`` in words, the source's ``source_size``,
+    ``target`` and ``seed``, and ``copies``. A null text has size 0, and the null source is a source
+    like any other. A source without words has target 0 and no copies. A draw is fixed by seed, id
+    and text, so reruns agree, null ids are drawn too, and repeated rows share their fate. Of
+    equally good seeds the smallest is used.
     """
     return _planned(docs, recipe).drop("row")
 
@@ -55,11 +60,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def source_targets(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each ``source`` with its ``source_size`` and ``target``, both in words."""
-    sizes = docs.groupBy(_source()).agg(F.sum(_size()).alias("source_size"))
-    sources = _weighted(sizes, recipe.weights)
-    supply = F.col("source_size") * recipe.max_repeats
-    share = F.col("weight") * _words_per_weight(sources, supply, recipe.budget)
-    return sources.select("source", "source_size", F.least(share, supply).alias("target"))
+    return _targets(docs.select(_source(), _size()), recipe)
 
 
 def _source() -> Column:
@@ -70,13 +71,31 @@ def _size() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
 
 
-def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    draw = uniform_draw(F.lit(recipe.seed), doc_id(), whole_text()).alias("draw")
-    drawn = docs.select(packed_row(), doc_id(), _source(), _size(), draw)
-    rated = with_lookup(drawn, source_targets(docs, recipe), "source", spread_by=["draw"])
+def _copies() -> Column:
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    copies = F.floor(rate).cast("int") + (F.col("draw") < rate - F.floor(rate)).cast("int")
-    return rated.withColumn("copies", copies).drop("draw")
+    is_drawn = uniform_draw(F.col("seed"), F.col("digest")) < rate - F.floor(rate)
+    return F.floor(rate).cast("int") + is_drawn.cast("int")
+
+
+def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    digest = F.xxhash64(doc_id(), whole_text()).alias("digest")
+    rows = docs.select(packed_row(), doc_id(), _source(), _size(), digest)
+    sizes = materialize(rows.select("source", "size", "digest"))
+    rated = with_lookup(sizes, _targets(sizes, recipe), "source", spread_by=["digest"])
+    source = ["source", "source_size", "target"]
+    tried = rated.withColumn("seed", F.explode(F.lit(list(recipe.seeds))))
+    taken = tried.groupBy(*source, "seed").agg(F.sum(F.col("size") * _copies()).alias("taken"))
+    nearest = F.expr("min(struct(abs(taken - target) AS miss, seed)).seed AS seed")
+    seeded = with_lookup(rows, taken.groupBy(source).agg(nearest), "source", spread_by=["digest"])
+    return seeded.withColumn("copies", _copies()).drop("digest")
+
+
+def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = _weighted(totals, recipe.weights)
+    supply = F.col("source_size") * recipe.max_repeats
+    share = F.col("weight") * _words_per_weight(sources, supply, recipe.budget)
+    return sources.select("source", "source_size", F.least(share, supply).alias("target"))
 
 
 def _weighted(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,10 +41,11 @@ def test_sources_come_near_their_targets_however_rows_are_partitioned(spark):
     source = F.expr("IF(id % 3 = 0, 'hot', CAST(id % 7 AS STRING))").alias("source")
     text = F.repeat(F.lit("w "), (F.col("id") % 11).cast("int")).alias("text")
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text, source)
-    plan = plan_mix(docs, queries.TRAINING_MIX)
+    one_draw = replace(queries.TRAINING_MIX, seeds=[0])
+    plan = plan_mix(docs, one_draw)
     for row in plan.groupBy("source", "target").agg(F.expr("sum(size * copies) AS n")).collect():
         assert row.n == pytest.approx(row.target, rel=0.05)
-    assert plan.exceptAll(plan_mix(docs.repartition(5), queries.TRAINING_MIX)).isEmpty()
+    assert plan.exceptAll(plan_mix(docs.repartition(5), one_draw)).isEmpty()
 
 
 def test_the_query_takes_whole_copies_next_to_the_rate_without_python(spark, sample_dir, sample):
@@ -56,6 +58,16 @@ def test_the_query_takes_whole_copies_next_to_the_rate_without_python(spark, sam
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_even_sources_of_fifty_documents_come_near_their_targets_and_reruns_agree(
+    spark, sample_dir
+):
+    docs = queries.read_documents(spark, sample_dir)
+    plan = plan_mix(docs, queries.TRAINING_MIX)
+    for row in plan.groupBy("source", "target").agg(F.expr("sum(size * copies) AS n")).collect():
+        assert row.n == pytest.approx(row.target, rel=0.1)
+    assert unordered(plan) == unordered(plan_mix(docs.repartition(3), queries.TRAINING_MIX))
+
+
 def test_odd_rows_with_a_broadcast_and_with_a_salted_join(odd_docs, no_docs, monkeypatch):
     plan = plan_mix(odd_docs, queries.TRAINING_MIX).collect()
     sizes = ((row.doc_id, len(words_of(row.text))) for row in ODD_ROWS)
