@@ -19,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_PIECES = 600_000
 _LATIN_LETTERS = "".join(char for char in map(chr, range(0x180)) if char.lower().isalpha())
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
-_PROBE = "A  cat's\tΣ é,́ x.\nIt'll 12 345!\n\n b   c \n　d... (e), 字 f_g\r\n h "
+_PROBE = "A  cat's\tΣ é,\u0301 x.\nIt'll 12 345!\n\n b \u00a0 c \n\u3000d... (e), 字 f_g\r\n h "
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,6 @@ ODD_ROWS = [
     document(8, "x" * 20_000),
     document(9, "again " * 400),
     document(10, "12 34 !! ?? 56"),
-    document(11, "Ünï code 字 🙂 a\x00b \x1c \x85 İ K\r\nline <|endoftext|>"),
+    document(11, "Ünï\u00a0code 字 🙂 a\x00b \x1c \x85 İ\u2028K\r\nline <|endoftext|>"),
     document(2**62, prose(3, 60) + "\n" + prose(7, 20)),
 ]

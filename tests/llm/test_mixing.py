@@ -19,8 +19,8 @@ def targets(docs, recipe) -> dict:
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    docs = corpus_of(spark, {None: 300, "b": 300, "Z": 300, "🙂": 300, "￮": 300})
-    expected = {"Z": 500, "b": 200, "￮": 100, "🙂": 500, None: 200}
+    docs = corpus_of(spark, {None: 300, "b": 300, "Z": 300, "🙂": 300, "\uffee": 300})
+    expected = {"Z": 500, "b": 200, "\uffee": 100, "🙂": 500, None: 200}
     assert targets(docs, queries.TRAINING_MIX) == pytest.approx(expected)
 
 

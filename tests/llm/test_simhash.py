@@ -42,7 +42,9 @@ def brute_force(rows: list) -> list[tuple]:
     return unordered((key, f"{value:016x}", smallest(groups[value])) for key, value in prints)
 
 
-@pytest.mark.parametrize("distance, short_list", [(4, 16), (4, 0.01), (4, 0), (0, 0), (7, 16)])
+@pytest.mark.parametrize(
+    "distance, short_list", [(4, 16), (4, 1), (4, 0.001), (4, 0), (0, 0), (7, 16)]
+)
 def test_links_connect_what_all_pairs_do_at_every_key_width(
     spark, monkeypatch, distance, short_list
 ):

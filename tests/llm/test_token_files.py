@@ -17,7 +17,7 @@ from logwright.llm.tokens import Vocabulary
 from tests.llm.corpora import ODD_ROWS, unordered
 
 FRAGMENTS = [
-    *" \n\t\r.,!'\"-*aAsz7éÉΣİ字🙂 \u0085̸́  　\x00\x1c<=",
+    *" \n\t\r.,!'\"-*aAsz7éÉΣİ字🙂\u00a0\u0085\u0301\u0338\u1680\u2003\u3000\x00\x1c<=",
     *("'s", "'ll", "  ", "\n\n", "<|endoftext|>", *"×÷ßſÿĲŉªµ"),
 ]
 
