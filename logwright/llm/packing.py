@@ -30,7 +30,7 @@ from logwright.llm.tasks import (
 from logwright.llm.tokens import ID_TYPE, Vocabulary
 from logwright.workspace import materialize
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 2 << 20
 _PIECES = (
     "doc_id LONG, start LONG, length LONG, ids BINARY, doc_tokens LONG, sequence_id LONG, "
     "offset LONG, relevance DOUBLE"
