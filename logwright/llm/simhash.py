@@ -1,12 +1,10 @@
-"""Near-duplicate documents by SimHash, linked through an inverted index of positional bytes.
+"""Near-duplicate documents by SimHash.
 
-Fingerprints that differ in at most d bits agree in at least 8 - d of their eight bytes. The index
-lists the fingerprints that have given bytes at given positions. Within each list, the shared bytes
-of a pair are tallied, pairs that reach 8 - d are kept, and their bit distance is verified. A task
-passes on only a spanning forest of its links, so no group of copies is ever expanded into pairs.
+Documents with equal fingerprints are one node, ``byte_index`` links the nodes that differ in few
+bits, and the connected components of those links are the groups of near copies.
 """
 
-from itertools import combinations, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +12,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.llm.corpus import identity, packed_row, positions, text_bytes
-from logwright.llm.skew import salted_lookup, with_group_total, with_lookup
-from logwright.llm.tasks import Batches, by_size, map_batches, offsets_of
+from logwright.llm.byte_index import near_links
+from logwright.llm.corpus import identity, packed_row, text_bytes
+from logwright.llm.skew import salted_lookup, with_group_total
+from logwright.llm.tasks import Batches, map_batches
 from logwright.operators.components import connected_components
 from logwright.operators.ranking import top_per_group
 from logwright.workspace import materialize
 
 _SEED = 42
-_BYTES = 8
-# The average length of an index list beyond which its key gets another byte.
-_SHORT_LIST = 16
-_MEMBERS_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -66,33 +61,6 @@ def drop_near_duplicates(
     return single.join(followers, "identity", "left_anti").select("row.*")
 
 
-def near_links(prints: DataFrame, max_distance: int, chunk_size: int = 512) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect the same distinct ``fingerprint``s as all near pairs would.
-
-    A list of more than ``chunk_size`` is split into chunks, and each two of those meet in a tile.
-    """
-    if not 0 <= max_distance < _BYTES:
-        raise ValueError(f"byte matches are guaranteed only for distances below {_BYTES}")
-    masks = F.lit(_key_masks(prints.count(), max_distance)).cast("array<long>")
-    postings = prints.select("fingerprint", F.explode(masks).alias("mask"))
-    key = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("key")
-    postings = postings.select("fingerprint", key)
-    long_lists = postings.groupBy("key").count().where(F.col("count") > chunk_size)
-    sized = with_lookup(postings, long_lists, "key", spread_by=["fingerprint"])
-
-    chunks = F.coalesce(F.ceil(F.col("count") / chunk_size).cast("int"), F.lit(1))
-    own = F.pmod(F.hash("fingerprint"), chunks)
-    tile = F.transform(positions(chunks), lambda other: F.sort_array(F.array(own, other)))
-    tiles = sized.select("fingerprint", "key", F.explode(tile).alias("tile")).groupBy("key", "tile")
-    lists = tiles.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
-
-    def link(batches: Batches) -> Batches:
-        for batch in by_size(batches, "members", _MEMBERS_AT_ONCE):
-            yield _spanning_links(batch["members"], max_distance)
-
-    return map_batches(lists.select("members"), link, "a LONG, b LONG")
-
-
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def hash_texts(batches: Batches) -> Batches:
         for batch in batches:
@@ -121,50 +89,3 @@ def _with_leader(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _with_salted_minimum(rows: DataFrame, group: list[str], value: str, name: str, *_) -> DataFrame:
     return with_group_total(rows, group, F.min, F.col(value), name, spread_by=[value])
-
-
-def _key_masks(fingerprints: int, max_distance: int) -> list[int]:
-    """The byte positions of each index, as bit masks.
-
-    One byte leaves lists of a 256th of the corpus, so a larger corpus is keyed by several bytes at
-    once. A near pair's first w equal bytes lie within its first d + w, so no pair is lost.
-    """
-    width = 1
-    while width < _BYTES - max_distance and fingerprints > _SHORT_LIST * 256**width:
-        width += 1
-    choices = combinations(range(max_distance + width), width)
-    masks = [sum(0xFF << 8 * position for position in choice) for choice in choices]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
-
-
-def _spanning_links(lists: pa.ListArray, max_distance: int) -> pa.RecordBatch:
-    """Compare each member with those 1, 2, ... places further on, in all lists at once."""
-    members = lists.flatten().to_numpy()
-    lengths = lists.value_lengths().to_numpy()
-    list_ends = np.repeat(offsets_of(lengths)[1:], lengths)
-    distinct, nodes = np.unique(members, return_inverse=True)
-    parents = np.arange(len(distinct))
-    places = np.arange(len(members))
-    for gap in range(1, lengths.max(initial=0)):
-        places = places[places + gap < list_ends[places]]
-        difference = (members[places] ^ members[places + gap]).view(np.uint64)
-        shared_bytes = np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))
-        kept = np.flatnonzero(shared_bytes >= _BYTES - max_distance)
-        near = places[kept[np.bitwise_count(difference[kept]) <= max_distance]]
-        _unite(parents, nodes[near], nodes[near + gap])
-    children = np.flatnonzero(parents != np.arange(len(parents)))
-    return pa.record_batch({"a": distinct[children], "b": distinct[_roots(parents, children)]})
-
-
-def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    roots = parents[nodes]
-    while not np.array_equal(above := parents[roots], roots):
-        parents[nodes] = roots = above
-    return roots
-
-
-def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    while len(left):
-        left, right = _roots(parents, left), _roots(parents, right)
-        left, right = left[left != right], right[left != right]
-        parents[np.maximum(left, right)] = np.minimum(left, right)

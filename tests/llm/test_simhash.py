@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from logwright.llm import queries, simhash
-from logwright.llm.simhash import drop_near_duplicates, near_links, simhash_groups
+from logwright.llm import byte_index, queries
+from logwright.llm.byte_index import near_links
+from logwright.llm.simhash import drop_near_duplicates, simhash_groups
 from tests.llm.corpora import ODD_ROWS, unordered, words_of
 
 
@@ -56,7 +57,7 @@ def test_links_connect_what_all_pairs_do_at_every_key_width(
             chance.choice(values) ^ sum(1 << 8 * at + chance.randrange(8) for at in flipped)
         )
     prints = {value - 2**63 for value in values}
-    monkeypatch.setattr(simhash, "_SHORT_LIST", short_list)
+    monkeypatch.setattr(byte_index, "_SHORT_LIST", short_list)
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint LONG")
     links = set(map(tuple, near_links(table, distance, chunk_size=6).collect()))
     assert components(prints, links) == components(prints, near_pairs(prints, distance))
@@ -70,6 +71,42 @@ def test_a_dense_group_yields_links_in_proportion_to_its_size(spark):
     assert len(set(components(prints, set(links)).values())) == 1
 
 
+def near_copies(seed: int, count: int, noise: float) -> set[int]:
+    """Made-up fingerprints of edited copies of one text, whose close votes flip most often."""
+    chance = np.random.default_rng(seed)
+    votes = chance.normal(size=64) + noise * chance.normal(size=(count, 64))
+    return set(np.packbits(votes > 0, axis=1).view(np.int64).ravel().tolist())
+
+
+def test_stragglers_and_rival_groups_of_long_lists_keep_their_links(spark):
+    groups = near_copies(1, 900, 0.3) | near_copies(2, 500, 0.15) | near_copies(3, 100, 9)
+    prints = {value | 0xFF for value in groups}
+    table = spark.createDataFrame([(value,) for value in prints], "fingerprint LONG")
+    links = set(map(tuple, near_links(table, 4, chunk_size=32).collect()))
+    assert components(prints, links) == components(prints, near_pairs(prints, 4))
+
+
+def test_the_work_on_a_group_of_near_copies_grows_about_as_the_group_does(spark, monkeypatch):
+    make_tiles, compared = byte_index._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        pairs = tiles.selectExpr("sum(size(seekers) * (size(core) + size(others)))").first()[0]
+        compared.append(pairs or 0)
+        return tiles
+
+    def comparisons_each(prints: set[int]) -> float:
+        compared.clear()
+        table = spark.createDataFrame([(value,) for value in prints], "fingerprint LONG")
+        near_links(table, 4, chunk_size=128)
+        return sum(compared) / len(prints)
+
+    monkeypatch.setattr(byte_index, "_tiles", counted_tiles)
+    few, many = near_copies(1, 10_000, 0.15), near_copies(1, 150_000, 0.15)
+    assert len(many) > 5 * len(few)
+    assert comparisons_each(many) < 2 * comparisons_each(few)
+
+
 def test_the_query_equals_brute_force(spark, sample_dir, sample):
     assert unordered(queries.simhash_dedup(spark, sample_dir)) == brute_force(sample)
 
