@@ -7,10 +7,12 @@ A row takes no part if its id is null, or its vector is null, zero or has a null
 component. Rows equal in id and vector count once. Only vectors of one length are compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ _NODES = (
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 128
 
+# Gives each of some query vectors a row of candidate nodes, padded with ``NO_NODE``.
+Finder = Callable[[np.ndarray], np.ndarray]
+
 
 def build_index(
     vectors: DataFrame, shard_rows: int = 8192, settings: GraphSettings = GraphSettings()
@@ -75,9 +80,41 @@ def search_index(
     The score is the exact inner product in double precision, and ties go to the smaller id. A query
     never finds its own id. Queries that share an id share one list, with the best of their matches.
     """
+    finder_for = partial(_beam_finder, width=max(settings.search_width, k + 1))
+    return _search_shards(index, queries, k, block_rows, finder_for)
+
+
+def search_exhaustively(
+    index: DataFrame, queries: DataFrame, k: int, block_rows: int = 8192
+) -> DataFrame:
+    """What ``search_index`` should find, by scoring every node for every query."""
+    return _search_shards(index, queries, k, block_rows, partial(_exact_finder, k=k))
+
+
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings = GraphSettings()
+) -> float:
+    """The share of the true ``k`` nearest rows that ``search_index`` finds, or 1 without any.
+
+    Use it to choose the ``search_width`` for a new kind of vectors.
+    """
+    found = search_index(index, queries, k, settings=settings).withColumn("is_found", F.lit(1))
+    pair = ["query_id", "vec_id"]
+    true = search_exhaustively(index, queries, k).select(pair).distinct()
+    judged = true.join(found.select(*pair, "is_found").distinct(), pair, "left")
+    return judged.selectExpr("nvl(avg(nvl(is_found, 0)), 1D)").first()[0]
+
 
+def _search_shards(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    block_rows: int,
+    finder_for: Callable[[pa.Table], Finder],
+) -> DataFrame:
     def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        found = _search(nodes.sort_by("node"), block, k, settings) if nodes.num_rows else []
+        nodes = nodes.sort_by("node")
+        found = _search(nodes, block, k, finder_for(nodes)) if nodes.num_rows else []
         return pa.Table.from_batches(found, _MATCHES)
 
     ship_package(index.sparkSession)
@@ -125,21 +162,37 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths), values.ravel())
 
 
-def _search(
-    nodes: pa.Table, block: pa.Table, k: int, settings: GraphSettings
-) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` rows of one shard for each query of a block."""
-    vectors, edges = _matrix(nodes["vector"]), _matrix(nodes["edges"])
-    points, entries = single_precision(vectors), np.flatnonzero(nodes["is_entry"])
-    copies = nodes["vec_ids"].combine_chunks()
+def _beam_finder(nodes: pa.Table, width: int) -> Finder:
+    points, edges = single_precision(_matrix(nodes["vector"])), _matrix(nodes["edges"])
+    entries = np.flatnonzero(nodes["is_entry"])
+
+    def find(queries: np.ndarray) -> np.ndarray:
+        directions = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+        return beam_search(points, edges, entries, directions, width)[0]
+
+    return find
+
+
+def _exact_finder(nodes: pa.Table, k: int) -> Finder:
+    """Proposes one node more than ``k``, since one may be the query's own."""
+    by_first_id = np.argsort(pc.list_element(nodes["vec_ids"], 0).to_numpy())
+    vectors = _matrix(nodes["vector"])[by_first_id]
+
+    def find(queries: np.ndarray) -> np.ndarray:
+        return by_first_id[np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, : k + 1]]
+
+    return find
+
+
+def _search(nodes: pa.Table, block: pa.Table, k: int, find: Finder) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` rows among one shard's candidates, for each query of a block."""
+    vectors, copies = _matrix(nodes["vector"]), nodes["vec_ids"].combine_chunks()
     ids, id_offsets = copies.flatten().to_numpy(), offsets_of(copies.value_lengths())
-    width = max(settings.search_width, k + 1)
     for first in range(0, block.num_rows, _QUERIES_AT_ONCE):
         some = block.slice(first, _QUERIES_AT_ONCE)
         queries, query_ids = _matrix(some["vector"]), some["vec_id"].to_numpy()
-        directions = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
-        beams, _ = beam_search(points, edges, entries, directions, width)
-        asking, found = np.nonzero(beams != NO_NODE)[0], beams[beams != NO_NODE]
+        candidates = find(queries)
+        asking, found = np.nonzero(candidates != NO_NODE)[0], candidates[candidates != NO_NODE]
         scores = (queries[asking] * vectors[found]).sum(axis=1)
         # Of a node's sorted ids, only the first k besides the query's own can be among the nearest.
         counts = np.minimum(np.diff(id_offsets)[found], k + 1)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from logwright.llm import queries
-from logwright.llm.neighbours import build_index, search_index
+from logwright.llm.neighbours import build_index, measure_recall, search_exhaustively, search_index
 from logwright.llm.pruned_graph import NO_NODE, GraphSettings, robust_prune
 from tests.llm.corpora import unordered
 
@@ -58,6 +58,20 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
     assert_recall(found.collect(), brute_force(vectors), least=0.95)
 
 
+def test_measured_recall_is_the_share_of_brute_force_that_a_search_finds(spark):
+    vectors = np.random.default_rng(2).integers(-3, 4, size=(1500, 24)).astype(np.float32)
+    vectors[::7] = vectors[0]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    poor = GraphSettings(degree=3, build_width=4, search_width=1)
+    index, asking = build_index(table, 800, poor), table.where("vec_id % 20 = 0")
+    expected = brute_force(vectors)
+    assert_recall(search_exhaustively(index, asking, 20, block_rows=40).collect(), expected, 1)
+    found = search_index(index, asking, 20, settings=poor).collect()
+    share = sum((row.query_id, row.vec_id) in expected for row in found) / len(expected)
+    assert share < 0.9 and measure_recall(index, asking, 20, poor) == pytest.approx(share)
+    assert measure_recall(index, asking.limit(0), 20) == 1
+
+
 def test_the_query_reaches_its_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").orderBy("vec_id").collect()
