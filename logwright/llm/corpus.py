@@ -23,6 +23,11 @@ def text_bytes() -> Column:
     return whole_text().cast("binary").alias("text")
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text, joined by one space."""
+    return F.trim(F.regexp_replace(text, rf"[\t\n\x0B\f\r]{SPACE}*| {SPACE}+", " "))
+
+
 def uniform_draw(*seeds: Column) -> Column:
     """A number from 0 up to 1 that is fixed by a hash of the seeds."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / 2**53

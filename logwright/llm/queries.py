@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright import filesystem
+from logwright.llm.corpus import single_spaced
 from logwright.llm.language import identify_languages, is_held_out, train_language_model
 from logwright.llm.line_dedup import dedup_lines
 from logwright.llm.mixing import Recipe, plan_mix
@@ -81,7 +82,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in repeated 35-word windows, and a digest of the rest."""
     cleaned = dedup_substrings(read_documents(spark, data_dir), window=35)
-    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+    return cleaned.withColumn("kept_sha256", F.sha2(single_spaced(F.col("text")), 256)).drop("text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ Both rounds are plain aggregations that report only the keys seen once. So a pas
 of documents share is one partial count per task, and is never joined or gathered.
 """
 
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +22,29 @@ from pyspark.sql import functions as F
 
 from logwright.llm.corpus import doc_id, text_bytes
 from logwright.llm.recompression import anchors, window_digests
-from logwright.llm.tasks import Batches, by_size, map_batches, offsets_of, ranges, run_starts
+from logwright.llm.tasks import (
+    Batches,
+    by_size,
+    map_batches,
+    offsets_of,
+    pack,
+    ranges,
+    run_starts,
+    unpack,
+)
 from logwright.workspace import materialize
 
 
 def dedup_substrings(docs: DataFrame, window: int = 35, block_bytes: int = 1 << 20) -> DataFrame:
-    """Report ``doc_id``, ``n_words``, ``n_removed``, and as ``text`` the words left, space-joined.
+    """Report ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` that is left.
 
     A word goes if it lies in a window of ``window`` words that also starts anywhere else, in its
-    own document or another. All occurrences go, and windows are judged on the input. A null text
-    has no words. Ids play no part, so they may be null, and a repeated row is a copy like any
-    other.
+    own document or another. All occurrences go, and windows are judged on the input. A word takes
+    the white space after it along. All other lines and indents stay, so a text without repeats
+    comes back unchanged.
+
+    A null text counts as empty. Ids play no part, so they may be null, and a repeated row is a copy
+    like any other.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -87,15 +99,24 @@ def _seen_once(stretches: DataFrame, *key: str) -> DataFrame:
     return counted.where("uses = 1").select(*address)
 
 
+def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The first byte of each word, in texts that lie end to end."""
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    after_gap = np.append(True, is_space)
+    after_gap[text_starts] = True
+    return np.flatnonzero(after_gap[:-1] & ~is_space)
+
+
 class _Block:
     """The words of one block, in a row. A window is known by the place of its first word."""
 
     def __init__(self, row: pa.StructScalar, window: int):
         documents = pa.ipc.open_stream(row["documents"].as_buffer()).read_next_batch()
         self._number, self._window = row["block"].as_py(), window
-        self._doc_ids = documents["doc_id"]
-        self._words = [text.split() for text in documents["text"].to_pylist()]
-        self._offsets = offsets_of([len(words) for words in self._words])
+        self._doc_ids, self._texts = documents["doc_id"], documents["text"]
+        self._bytes, self._text_starts = unpack(self._texts)
+        self._word_starts = _word_starts(self._bytes, self._text_starts)
+        self._offsets = np.searchsorted(self._word_starts, self._text_starts)
 
     def anchor_stretches(self) -> pa.RecordBatch:
         """One row for each stretch of consecutive windows that have the same anchor."""
@@ -122,19 +143,24 @@ class _Block:
         covers = np.zeros(self._offsets[-1] + 1, np.int32)
         covers[repeated] += 1
         covers[repeated + self._window] -= 1
-        stays = np.split(np.cumsum(covers[:-1]) == 0, self._offsets[1:-1])
-        kept = [list(compress(words, flags.tolist())) for words, flags in zip(self._words, stays)]
+        removed = np.flatnonzero(np.cumsum(covers[:-1]))
+        removed_before = np.searchsorted(removed, self._offsets)
+        starts = self._word_starts[removed]
+        next_words = np.append(self._word_starts, len(self._bytes))[removed + 1]
+        text_ends = np.repeat(self._text_starts[1:], np.diff(removed_before))
+        lengths = np.minimum(next_words, text_ends) - starts
+        left = np.delete(self._bytes, ranges(starts, lengths))
         documents = {
             "doc_id": self._doc_ids,
             "n_words": np.diff(self._offsets),
-            "n_removed": np.diff(self._offsets) - [len(words) for words in kept],
-            "text": pa.array(map(b" ".join, kept), pa.binary()),
+            "n_removed": np.diff(removed_before),
+            "text": pack(left, self._text_starts - offsets_of(lengths)[removed_before]),
         }
         return pa.table(documents)
 
     def _hashes(self) -> np.ndarray:
-        hashes = map(xxhash.xxh3_64_intdigest, chain.from_iterable(self._words))
-        return np.fromiter(hashes, np.uint64, self._offsets[-1])
+        words = chain.from_iterable(map(bytes.split, self._texts.to_pylist()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, self._offsets[-1])
 
     def _windows(self, cleared: pa.Table | None = None) -> np.ndarray:
         """The windows that lie within one document and in no cleared stretch."""

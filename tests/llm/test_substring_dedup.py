@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -25,7 +26,8 @@ def brute_force(rows: list, window: int = 35) -> list[tuple]:
         words = words_of(row.text)
         starts = (at for at, content in enumerate(windows(words)) if uses[content] > 1)
         removed = {place for at in starts for place in range(at, at + window)}
-        kept = " ".join(word for place, word in enumerate(words) if place not in removed)
+        indent, *spaced = re.split(r"(?<!\S)(?=\S)", row.text or "", flags=re.ASCII)
+        kept = indent + "".join(word for place, word in enumerate(spaced) if place not in removed)
         results.append((row.doc_id, len(words), len(removed), kept))
     return unordered(results)
 
@@ -62,7 +64,13 @@ def test_a_repeat_of_exactly_one_window_goes_everywhere_and_a_shorter_one_stays(
         passage[20:],
     ]
     result = dedup_substrings(documents(spark, ["\t".join(text) for text in texts])).collect()
-    assert {row.doc_id: row.text for row in result if row.n_removed} == {0: "a b", 1: "c"}
+    assert {row.doc_id: row.text for row in result if row.n_removed} == {0: "a\tb", 1: "c"}
+
+
+def test_lines_and_indents_outside_a_repeat_stay(spark):
+    texts = ["Title\n\n  x y\nz\n\nlast line\n", " x y z ", "  clean\r\n\ttext ", "é x y z"]
+    rows = dedup_substrings(documents(spark, texts).coalesce(1), window=3).orderBy("doc_id")
+    assert [row.text for row in rows.collect()] == ["Title\n\n  last line\n", " ", texts[2], "é "]
 
 
 @pytest.mark.parametrize("window", [1, 4, 12, 35])
@@ -82,7 +90,8 @@ def test_odd_rows(spark, odd_docs, no_docs):
 
 def test_the_query_equals_brute_force(spark, sample_dir, sample):
     digests = (
-        (*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in brute_force(sample)
+        (*counts, hashlib.sha256(" ".join(words_of(text)).encode()).hexdigest())
+        for *counts, text in brute_force(sample)
     )
     assert unordered(queries.substring_dedup(spark, sample_dir)) == unordered(digests)
 
