@@ -31,9 +31,11 @@ from logwright.llm.tokens import ID_TYPE, Vocabulary
 from logwright.workspace import materialize
 
 _BATCH_BYTES = 2 << 20
+# Choosing a neighbour looks at every document of a shard, so tiny ones must not crowd it.
+_SHARD_DOCUMENTS = 1 << 15
 _PIECES = (
     "doc_id LONG, start LONG, length LONG, ids BINARY, doc_tokens LONG, sequence_id LONG, "
-    "offset LONG, relevance DOUBLE"
+    "offset LONG, relevance DOUBLE, row_id LONG"
 )
 
 
@@ -91,7 +93,7 @@ def pack_documents(
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of that
     document, its ``ids`` as little-endian unsigned 32-bit integers, and its ``offset`` in the
     sequence ``sequence_id``. ``relevance`` is its score for that sequence's seed, null for the
-    seed.
+    seed. The pieces of one input row share a ``row_id``, which tells copies of a document apart.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
     id. Equal scores go to the smaller id. Exact copies of a document already in the window are used
@@ -100,17 +102,18 @@ def pack_documents(
     """
     stored_type = np.min_scalar_type(vocabulary.size - 1)
     encoded = _encode(docs, vocabulary, stored_type)
-    frequencies, topic_tokens = _term_statistics(encoded, vocabulary.size, stored_type)
-    bm25 = Bm25.of_corpus(frequencies, frequencies[vocabulary.end_id], topic_tokens.sum())
+    least_room = shard_tokens // _SHARD_DOCUMENTS
+    frequencies, tokens, room = _term_statistics(encoded, vocabulary.size, stored_type, least_room)
+    bm25 = Bm25.of_corpus(frequencies, frequencies[vocabulary.end_id], tokens.sum())
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids, offsets = unpack(shard["ids"], stored_type)
         order, scores = zip(*_greedy_order(ids, offsets, bm25, window, query_terms))
         placed = shard.take(np.array(order)).append_column("score", pa.array(scores, pa.float64()))
-        return _cut_into_windows(placed, stored_type, window, first_sequence=key[0].as_py() << 32)
+        return _cut_into_windows(placed, stored_type, window, first_id=key[0].as_py() << 32)
 
-    sharded = _with_shard(encoded, topic_tokens, shard_tokens)
+    sharded = _with_shard(encoded, room, shard_tokens)
     return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
@@ -155,30 +158,37 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, stored_type: np.dtype) -> D
     return materialize(encoded.withColumn("draw", uniform_draw(F.monotonically_increasing_id())))
 
 
-def _term_statistics(encoded: DataFrame, size: int, stored_type: np.dtype) -> np.ndarray:
-    """The documents per term and the tokens per topic: two rows as long as the vocabulary."""
+def _term_statistics(
+    encoded: DataFrame, size: int, stored_type: np.dtype, least_room: int
+) -> np.ndarray:
+    """Three rows as long as the vocabulary: documents per term, and tokens and room per topic.
+
+    In a shard, a document takes the room of its tokens, and at least ``least_room``.
+    """
 
     def tally(batches: Batches) -> Batches:
-        documents, tokens = np.zeros((2, size), np.int64)
+        documents, tokens, room = tallied = np.zeros((3, size), np.int64)
         for batch in by_size(batches, "ids", _BATCH_BYTES):
             ids, offsets = unpack(batch["ids"], stored_type)
             documents += np.bincount(_postings(ids, offsets)[0], minlength=size)
-            np.add.at(tokens, batch["topic"].to_numpy(), np.diff(offsets))
-        used = np.flatnonzero(documents + tokens)
-        yield pa.record_batch({"entry": used, "documents": documents[used], "tokens": tokens[used]})
+            topics, lengths = batch["topic"].to_numpy(), np.diff(offsets)
+            np.add.at(tokens, topics, lengths)
+            np.add.at(room, topics, np.maximum(lengths, least_room))
+        used = np.flatnonzero(tallied.any(axis=0))
+        yield pa.record_batch([used, *tallied[:, used]], ["entry", "documents", "tokens", "room"])
 
-    schema = "entry LONG, documents LONG, tokens LONG"
+    schema = "entry LONG, documents LONG, tokens LONG, room LONG"
     tallies = map_batches(encoded.select("ids", "topic"), tally, schema)
-    entries, *totals = tallies.groupBy("entry").sum("documents", "tokens").toArrow().columns
-    statistics = np.zeros((2, size), np.int64)
+    entries, *totals = tallies.groupBy("entry").sum("documents", "tokens", "room").toArrow().columns
+    statistics = np.zeros((3, size), np.int64)
     statistics[:, entries.to_numpy()] = [total.to_numpy() for total in totals]
     return statistics
 
 
-def _with_shard(encoded: DataFrame, topic_tokens: np.ndarray, shard_tokens: int) -> DataFrame:
+def _with_shard(encoded: DataFrame, topic_room: np.ndarray, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end and cut that line evenly, so a large topic spans many shards."""
-    used = np.flatnonzero(topic_tokens)
-    extents = {"topic": used, "first": offsets_of(topic_tokens)[used], "size": topic_tokens[used]}
+    used = np.flatnonzero(topic_room)
+    extents = {"topic": used, "first": offsets_of(topic_room)[used], "size": topic_room[used]}
     # There are no more topics than entries in the vocabulary.
     topics = F.broadcast(encoded.sparkSession.createDataFrame(pa.table(extents)))
     place = F.col("first") + F.col("draw") * F.col("size")
@@ -216,7 +226,7 @@ def _greedy_order(
 
 
 def _cut_into_windows(
-    placed: pa.Table, stored_type: np.dtype, window: int, first_sequence: int
+    placed: pa.Table, stored_type: np.dtype, window: int, first_id: int
 ) -> pa.Table:
     ids, offsets = unpack(placed["ids"], stored_type)
     cuts = np.union1d(offsets, np.arange(0, len(ids), window))
@@ -228,8 +238,9 @@ def _cut_into_windows(
         "length": np.diff(cuts),
         "ids": pack(ids.astype(ID_TYPE), cuts),
         "doc_tokens": np.diff(offsets)[owners],
-        "sequence_id": first_sequence + starts // window,
+        "sequence_id": first_id + starts // window,
         "offset": starts % window,
         "relevance": pa.array(placed["score"].to_numpy()[owners], mask=starts % window == 0),
+        "row_id": first_id + owners,
     }
     return pa.table(pieces)

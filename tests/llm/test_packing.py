@@ -12,7 +12,7 @@ from logwright.llm import queries
 from logwright.llm.packing import Bm25, InvertedIndex, assemble_sequences, pack_documents
 from logwright.llm.tasks import offsets_of
 from logwright.llm.tokens import Vocabulary
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, document, documents, prose
 
 TOPICS = [
     "cat dog horse cow pig goat", "red blue green pink black white", "one two six ten five nine"
@@ -107,3 +107,18 @@ def test_the_query_covers_every_token_with_little_padding(spark, sample_dir, sam
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : reached[piece.doc_id]])
     assert reached == {doc_id: len(tokens) for doc_id, tokens in ids.items()}
     assert len(sequences_of(pieces, 2048)) == math.ceil(reached.total() / 2048)
+
+
+def test_copies_of_a_document_can_be_told_apart_and_put_together_again(spark, vocabulary):
+    copies = documents(spark, [document(7, prose(1, 101))] * 3)
+    wholes = defaultdict(bytes)
+    for piece in pack_documents(copies, vocabulary, window=64).orderBy("start").collect():
+        wholes[piece.row_id] += piece.ids
+    assert len(wholes) == 3 and len(set(wholes.values())) == 1
+
+
+def test_a_flood_of_empty_documents_is_spread_over_shards(spark, vocabulary):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'' AS text")
+    shards = pack_documents(docs, vocabulary).selectExpr("shiftright(sequence_id, 32) AS shard")
+    sizes = [size for _, size in shards.groupBy("shard").count().collect()]
+    assert sum(sizes) == 120_000 and max(sizes) < 40_000
