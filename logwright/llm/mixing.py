@@ -50,12 +50,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     and text, so reruns agree, null ids are drawn too, and repeated rows share their fate. Of
     equally good seeds the smallest is used.
     """
-    return _planned(docs, recipe).drop("row")
+    sizes = _measured(docs)
+    return _with_copies(sizes, _seeded_targets(sizes, recipe))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``plan_mix`` says."""
-    return _planned(docs, recipe).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    rows = docs.select(packed_row(), _source(), _digest())
+    planned = _with_copies(rows, _seeded_targets(_measured(docs), recipe))
+    return planned.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def source_targets(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -71,23 +74,33 @@ def _size() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
 
 
+def _digest() -> Column:
+    return F.xxhash64(doc_id(), whole_text()).alias("digest")
+
+
 def _copies() -> Column:
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     is_drawn = uniform_draw(F.col("seed"), F.col("digest")) < rate - F.floor(rate)
     return F.floor(rate).cast("int") + is_drawn.cast("int")
 
 
-def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    digest = F.xxhash64(doc_id(), whole_text()).alias("digest")
-    rows = docs.select(packed_row(), doc_id(), _source(), _size(), digest)
-    sizes = materialize(rows.select("source", "size", "digest"))
+def _measured(docs: DataFrame) -> DataFrame:
+    """All that a plan needs to know of each document, from one reading of the texts."""
+    return materialize(docs.select(doc_id(), _source(), _size(), _digest()))
+
+
+def _with_copies(rows: DataFrame, seeded_targets: DataFrame) -> DataFrame:
+    seeded = with_lookup(rows, seeded_targets, "source", spread_by=["digest"])
+    return seeded.withColumn("copies", _copies()).drop("digest")
+
+
+def _seeded_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     rated = with_lookup(sizes, _targets(sizes, recipe), "source", spread_by=["digest"])
     source = ["source", "source_size", "target"]
     tried = rated.withColumn("seed", F.explode(F.lit(list(recipe.seeds))))
     taken = tried.groupBy(*source, "seed").agg(F.sum(F.col("size") * _copies()).alias("taken"))
     nearest = F.expr("min(struct(abs(taken - target) AS miss, seed)).seed AS seed")
-    seeded = with_lookup(rows, taken.groupBy(source).agg(nearest), "source", spread_by=["digest"])
-    return seeded.withColumn("copies", _copies()).drop("digest")
+    return taken.groupBy(source).agg(nearest)
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
