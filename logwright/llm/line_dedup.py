@@ -2,11 +2,16 @@
 
 Winnowing is from Schleimer, Wilkerson and Aiken (2003). Every ``gram`` consecutive lines have a
 hash, and the smallest hash in each stretch of ``min_lines`` lines is a fingerprint. Equal stretches
-choose the same one, so no repeat of that length is missed. Positions that share a fingerprint are
-extended to the left and right, and those that still agree are matched with the earliest among
-them. That takes one minimum per run, never a comparison of all pairs of its occurrences.
+choose the same one, so no repeat of that length is missed. A run of fewer lines but many words
+must hold a long line, so each long line is a fingerprint too, and its stretches need no other.
+Positions that share a fingerprint are extended to the left and right, and those that still agree
+are matched with the earliest among them. That takes one minimum per run, never a comparison of all
+pairs of its occurrences.
 """
 
+from functools import partial
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,39 +19,55 @@ from logwright.llm.corpus import WORD, computed_once, doc_id, identity, packed_r
 from logwright.llm.skew import with_group_total
 from logwright.workspace import materialize
 
+# A repeat of over 50 words is a copied passage, however few lines it fills.
+PASSAGE_WORDS = 51
+
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, gram: int = 2) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = 3, gram: int = 2, min_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """Report ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is left.
 
-    A line goes if it lies in a run of ``min_lines`` lines that also starts earlier: in a document
-    with a smaller id, or higher up in its own. Lines end at LF and are compared by 64-bit hashes.
-    Blank lines neither count for a run nor break it, and they go if they lie inside one.
+    A line goes if it lies in a run of at least ``min_lines`` lines or ``min_words`` words that also
+    starts earlier: in a document with a smaller id, or higher up in its own. Lines end at LF and
+    are compared by 64-bit hashes. Blank lines neither count for a run nor break it, and they go if
+    they lie inside one.
 
     A null text has no lines and stays null. Null ids come last, and texts that share an id are
     ordered by their hash. Rows equal in id and text are one document, and get the same result.
     """
-    return _cleaned(docs, min_lines, gram).drop("row")
+    return _cleaned(docs, min_lines, gram, min_words).drop("row")
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram: int = 2) -> DataFrame:
     """The rows of ``docs`` with the texts of ``dedup_lines``. One that loses all its words goes."""
-    cleaned = _cleaned(docs, min_lines, gram)
+    cleaned = _cleaned(docs, min_lines, gram, inf)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def winnow(docs: DataFrame, min_lines: int, gram: int) -> DataFrame:
-    """Each ``fingerprint`` of each document, with the lines ``around`` it that a run may cover."""
+def winnow(docs: DataFrame, min_lines: int, gram: int, long_words: float = inf) -> DataFrame:
+    """Each ``fingerprint`` of each document, with the lines ``around`` it that a run may cover.
+
+    It lies ``at`` an index among those. A line is long if it has at least ``long_words`` words.
+    """
     if not 1 <= gram <= min_lines:
         raise ValueError("gram must lie between 1 and min_lines")
     window = min_lines - gram + 1
-    lines, grams = F.col("lines"), F.col("grams")
+    lines, grams, long_lines = F.col("lines"), F.col("grams"), F.col("long_lines")
 
     def hashed(line, number):
+        words = F.regexp_count(line, F.lit(WORD)).alias("words")
         return F.when(
-            line.rlike(WORD), F.struct(number.alias("no"), F.xxhash64(line).alias("hash"))
+            line.rlike(WORD), F.struct(number.alias("no"), F.xxhash64(line).alias("hash"), words)
         )
 
+    def is_long(place):
+        return lines[place]["words"] >= long_words
+
+    def has_no_long_line(start):
+        return ~F.exists(F.sequence(start, start + min_lines - 1), is_long)
+
     def gram_hash(start):
         return F.xxhash64(F.slice(lines, start + 1, gram)["hash"])
 
@@ -54,31 +75,55 @@ def winnow(docs: DataFrame, min_lines: int, gram: int) -> DataFrame:
         choices = F.slice(grams, start + 1, window)
         return start + F.array_position(choices, F.array_min(choices)).cast("int") - 1
 
-    def fingerprint(place):
-        first = F.greatest(place - window + 1, F.lit(0))
-        around = F.slice(lines, first + 1, place - first + min_lines)
-        return F.struct(grams[place].alias("fingerprint"), around.alias("around"))
+    def fingerprint(value, place, first):
+        around = F.slice(lines, first + 1, place - first + min_lines).alias("around")
+        return F.struct(value.alias("fingerprint"), around, (place - first).alias("at"))
+
+    def of_gram(place):
+        return fingerprint(grams[place], place, F.greatest(place - window + 1, F.lit(0)))
+
+    def of_long_line(place, index):
+        # A run is found through its first long line, so it need not reach back to another.
+        first = F.greatest(place - min_lines + 1, F.get(long_lines, index - 1) + 1, F.lit(0))
+        return fingerprint(lines[place]["hash"], place, first)
 
     split = F.split(F.col("text").cast("string"), "\n")
     rows = docs.where(F.col("text").isNotNull()).select(identity(), split.alias("split"))
     rows = computed_once(rows, lines=F.array_compact(F.transform("split", hashed)))
-    rows = computed_once(rows, grams=F.transform(positions(F.size(lines) - gram + 1), gram_hash))
-    chosen = F.array_distinct(F.transform(positions(F.size(grams) - window + 1), window_minimum))
-    return rows.select("identity", F.inline(F.transform(chosen, fingerprint)))
+    rows = computed_once(
+        rows,
+        grams=F.transform(positions(F.size(lines) - gram + 1), gram_hash),
+        long_lines=F.filter(positions(F.size(lines)), is_long),
+    )
+    stretches = F.filter(positions(F.size(grams) - window + 1), has_no_long_line)
+    chosen = F.array_distinct(F.transform(stretches, window_minimum))
+    prints = F.concat(F.transform(chosen, of_gram), F.transform(long_lines, of_long_line))
+    return rows.select("identity", F.inline(prints))
 
 
-def _later_lines(docs: DataFrame, min_lines: int, gram: int) -> DataFrame:
+def _later_lines(docs: DataFrame, min_lines: int, gram: int, min_words: int) -> DataFrame:
     """The numbers of the lines to be ``removed``, for each document that has any."""
-    prints = materialize(winnow(docs, min_lines, gram))
+    # A run that reaches ``min_words`` in under ``min_lines`` lines has a line at least this long.
+    long_words = min_words / max(min_lines - 1, 1)
+    prints = materialize(winnow(docs, min_lines, gram, long_words))
     counted = with_group_total(prints, ["fingerprint"], F.sum, F.lit(1), "uses", ["identity"])
 
-    def extended(start):
-        run = F.slice("around", start + 1, min_lines)
+    def counts(length, start):
+        words = sum(F.col("around")[start + step]["words"] for step in range(length))
+        is_enough = F.lit(length == min_lines) | (words >= min_words)
+        return F.col("at").between(start, start + length - 1) & is_enough
+
+    def extended(length, start):
+        run = F.slice("around", start + 1, length)
         place = F.struct("identity", run[0]["no"].alias("first"))
-        last = run[min_lines - 1]["no"]
+        last = run[length - 1]["no"]
         return F.struct(run["hash"].alias("run"), place.alias("place"), last.alias("last"))
 
-    extensions = F.transform(positions(F.size("around") - min_lines + 1), extended)
+    def runs_of(length):
+        starts = F.filter(positions(F.size("around") - length + 1), partial(counts, length))
+        return F.transform(starts, partial(extended, length))
+
+    extensions = F.concat(*map(runs_of, range(1, min_lines + 1)))
     runs = materialize(counted.where("uses > 1").select(F.inline(extensions)))
     matched = with_group_total(runs, ["run"], F.min, F.col("place"), "earliest", ["place"])
     later = matched.where("place > earliest").groupBy(F.col("place.identity").alias("identity"))
@@ -86,9 +131,9 @@ def _later_lines(docs: DataFrame, min_lines: int, gram: int) -> DataFrame:
     return later.agg(F.array_distinct(numbers).alias("removed"))
 
 
-def _cleaned(docs: DataFrame, min_lines: int, gram: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_lines: int, gram: int, min_words: int) -> DataFrame:
     rows = docs.select(packed_row(), doc_id(), identity())
-    rows = rows.join(_later_lines(docs, min_lines, gram), "identity", "left")
+    rows = rows.join(_later_lines(docs, min_lines, gram, min_words), "identity", "left")
     text, lines, removed = F.col("row.text").cast("string"), F.col("lines"), F.col("removed")
     kept = F.transform(F.array_except(positions(F.size(lines)), removed), lambda no: lines[no])
     rows = computed_once(rows, lines=F.split(text, "\n"))

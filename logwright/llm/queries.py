@@ -48,7 +48,7 @@ def with_ids_checksum(rows: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier."""
+    """Each document without the runs of three lines or over 50 words that occurred earlier."""
     return dedup_lines(read_documents(spark, data_dir))
 
 

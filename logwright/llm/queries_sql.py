@@ -6,12 +6,15 @@ LINE_DEDUP = f"""
     WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents),
     lines AS (SELECT doc_id, generate_subscripts(lines, 1) AS no, unnest(lines) AS line FROM split),
     runs AS (
-        SELECT doc_id, no AS first_no, lead(no, 2) OVER text AS last_no,
-            [line, lead(line) OVER text, lead(line, 2) OVER text] AS run
-        FROM lines WHERE regexp_matches(line, '{_WORD}')
-        WINDOW text AS (PARTITION BY doc_id ORDER BY no)),
+        SELECT doc_id, size, no AS first_no, (list(no) OVER ahead)[size] AS last_no,
+            (list(line) OVER ahead)[:size] AS run
+        FROM lines, (VALUES (1), (2), (3)) AS sizes(size) WHERE regexp_matches(line, '{_WORD}')
+        WINDOW ahead AS (
+            PARTITION BY doc_id, size ORDER BY no ROWS BETWEEN 0 PRECEDING AND 2 FOLLOWING)),
     later AS (
-        SELECT * FROM runs WHERE last_no IS NOT NULL
+        SELECT * FROM runs
+        WHERE last_no IS NOT NULL
+            AND (size = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '{_WORD}')) > 50)
         QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_no) > 1),
     removed AS (
         SELECT DISTINCT doc_id, unnest(generate_series(first_no, last_no)) AS no, true AS goes

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -8,14 +9,17 @@ from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import ODD_ROWS, document, documents, prose, unordered, words_of
 
 
-def brute_force(rows: list, min_lines: int = 3) -> list[tuple]:
+def brute_force(rows: list, min_lines: int = 3, min_words: int = 51) -> list[tuple]:
     seen, results = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda d: (d[0] is None, d[0] or 0)):
         lines = [] if text is None else text.split("\n")
         numbers = [no for no, line in enumerate(lines) if words_of(line)]
         removed = set()
-        for start in range(len(numbers) - min_lines + 1):
-            run = numbers[start : start + min_lines]
+        for start, length in product(range(len(numbers)), range(1, min_lines + 1)):
+            run = numbers[start : start + length]
+            words = sum(len(words_of(lines[no])) for no in run)
+            if len(run) < length or (length < min_lines and words < min_words):
+                continue
             if (content := tuple(lines[no] for no in run)) in seen:
                 removed.update(range(run[0], run[-1] + 1))
             seen.add(content)
@@ -43,6 +47,38 @@ def test_runs_over_few_distinct_lines_equal_brute_force(spark, min_lines, gram):
     assert unordered(result) == brute_force(rows, min_lines)
 
 
+def test_one_or_two_repeated_lines_go_if_they_have_over_fifty_words(spark):
+    def line(seed, words):
+        return prose(seed, words, per_line=words)
+
+    going = [line(1, 51), f"{line(2, 25)}\n\n{line(3, 26)}", f"{line(4, 60)}\n{line(5, 2)}"]
+    staying = [line(6, 50), f"{line(7, 24)}\n{line(8, 26)}"]
+    framed = [f"before {at}\n{text}\nafter {at}" for at, text in enumerate(going + staying)]
+    twice = f"{line(9, 70)}\nbetween\n{line(9, 70)}"
+    docs = documents(spark, [*going, *staying, *framed, *going, twice])
+    assert [(row.n_removed, row.text) for row in sorted(dedup_lines(docs).collect())] == [
+        *((0, text) for text in going + staying),
+        (1, "before 0\nafter 0"),
+        (3, "before 1\nafter 1"),
+        (2, "before 2\nafter 2"),
+        *((0, text) for text in framed[3:]),
+        (1, ""),
+        (3, ""),
+        (2, ""),
+        (1, f"{line(9, 70)}\nbetween"),
+    ]
+
+
+@pytest.mark.parametrize("min_lines, gram, min_words", [(2, 2, 30), (3, 2, 51), (5, 3, 80)])
+def test_runs_of_long_and_short_lines_equal_brute_force(spark, min_lines, gram, min_words):
+    chance = random.Random(min_lines)
+    lines = [" ".join("w" * words) for words in (0, 1, 2, 19, 20, 25, 26, 50, 51)]
+    texts = ("\n".join(chance.choices(lines, k=chance.randrange(12))) for _ in range(80))
+    rows = [document(at, text) for at, text in enumerate(texts)]
+    result = dedup_lines(documents(spark, rows), min_lines, gram, min_words)
+    assert unordered(result) == brute_force(rows, min_lines, min_words)
+
+
 def test_only_window_minima_are_fingerprints(spark):
     prints = winnow(documents(spark, [prose(1, 8000)]), min_lines=10, gram=2)
     assert prints.count() == pytest.approx(1000 * 2 / (9 + 1), rel=0.2)
