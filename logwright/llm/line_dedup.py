@@ -39,9 +39,11 @@ def dedup_lines(
     return _cleaned(docs, min_lines, gram, min_words).drop("row")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram: int = 2, min_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """The rows of ``docs`` with the texts of ``dedup_lines``. One that loses all its words goes."""
-    cleaned = _cleaned(docs, min_lines, gram, inf)
+    cleaned = _cleaned(docs, min_lines, gram, min_words)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 

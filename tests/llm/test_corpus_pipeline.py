@@ -32,5 +32,15 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert unordered(corpus_pipeline.run(spark, str(tmp_path))) == unordered(pieces)
 
 
+def test_a_long_line_shared_by_different_documents_is_passed_on_once(spark, tmp_path):
+    shared = prose(30, 60, per_line=60)
+    texts = [f"{prose(31, 40)}\n{shared}", f"{prose(32, 40)}\n{shared}\n{prose(33, 40)}", shared]
+    left = corpus_pipeline.line_dedup(spark, documents(spark, texts), str(tmp_path))
+    expected = [texts[0], f"{prose(32, 40)}\n{prose(33, 40)}"]
+    assert unordered(left.select("doc_id", "text", "n_chars")) == [
+        (at, text, len(text)) for at, text in enumerate(expected)
+    ]
+
+
 def test_an_empty_corpus_passes_every_stage(spark, no_docs, tmp_path):
     assert stage_outputs(spark, no_docs, tmp_path) == [[]] * 5
