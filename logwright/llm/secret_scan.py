@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.corpus import doc_id, whole_text
@@ -38,16 +38,17 @@ _CONTEXTS = (
     rf"(?i:--{_NAME}|\bbearer|pass(?:word|phrase) (?:is|was)) +{_VALUE}",
     r"://[^\x00-\x20/:@]+:([^\x00-\x20/@]+)@",
 )
-# Stand-ins that documentation uses for credentials, and passwords that are tried first.
+# Words that stand for or in front of credentials, and passwords that are tried first.
 _PLACEHOLDERS = """
     password secret token key api admin test example sample your here change changeme default dummy
     placeholder redacted hidden none null true false empty required user root guest login pass
-    welcome letmein qwerty access private string value enter insert replace
+    welcome letmein qwerty access private string value enter insert replace bearer
 """.split()
 
 _BANDS_PER_DOUBLING = 8
 _KINDS = (*FORMS, GUESSED_KIND)
 _ANY_CANDIDATE = "|".join([*(pattern for pattern, _ in FORMS.values()), *_CONTEXTS])
+_RATED = (FORMS["assign"][0], *_CONTEXTS)
 _FINDING = pa.struct(
     {
         "kind": pa.string(),
@@ -62,11 +63,14 @@ _FINDING = pa.struct(
 def ranked_words(docs: DataFrame, size: int) -> list[str]:
     """The ``size`` words that the most documents use, in lower case and in that order.
 
+    A document does not count for the words in its own credential values, wherever else it repeats
+    them. So a secret cannot make itself a common word, however often its document is copied.
+
     A histogram of the counts first shows how common a word must be to have a chance. Without that,
     every task would send its own ``size`` best words.
     """
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(rf"\p{{L}}{{{SHORTEST_WORD},}}"), 0)
-    uses = docs.select(F.explode(F.array_distinct(words)).alias("word"))
+    words = F.array_except(_letter_runs("text"), _letter_runs("values"))
+    uses = _with_credential_values(docs).select(F.explode(words).alias("word"))
     counts = materialize(uses.where(F.length("word") <= LONGEST_WORD).groupBy("word").count())
     band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
     lowest_band, above = 0, 0
@@ -129,6 +133,29 @@ def find_secrets(text: str, ranks: Mapping[str, int], min_bits: float) -> list[d
     return sorted(findings, key=lambda finding: (finding["start"], _KINDS.index(finding["kind"])))
 
 
+def _letter_runs(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(column), F.lit(rf"\p{{L}}{{{SHORTEST_WORD},}}"), 0)
+
+
+def _with_credential_values(docs: DataFrame) -> DataFrame:
+    """Each ``text``, and the ``values`` in it that ``find_secrets`` may rate, joined by spaces."""
+
+    def values_of(text: str) -> str:
+        return " ".join(match[1] for pattern in _RATED for match in _matches(pattern, text))
+
+    def extract(batches: Batches) -> Batches:
+        for batch in batches:
+            suspects = pc.match_substring_regex(batch["text"], "|".join(_RATED)).to_pylist()
+            values = [
+                values_of(text.as_py()) if is_suspect else ""
+                for text, is_suspect in zip(batch["text"], suspects)
+            ]
+            yield batch.append_column("values", pa.array(values, pa.string()))
+
+    texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
+    return map_batches(texts, extract, "text STRING, values STRING")
+
+
 def _matches(pattern: str, text: str) -> Iterator[re.Match]:
     return re.finditer(pattern, text, re.ASCII)
 
