@@ -33,6 +33,8 @@ from logwright.workspace import materialize
 _BATCH_BYTES = 2 << 20
 # Choosing a neighbour looks at every document of a shard, so tiny ones must not crowd it.
 _SHARD_DOCUMENTS = 1 << 15
+# A term in this share of a shard's documents is added up faster as a full row than as a list.
+_COMMON_SHARE = 1 / 8
 _PIECES = (
     "doc_id LONG, start LONG, length LONG, ids BINARY, doc_tokens LONG, sequence_id LONG, "
     "offset LONG, relevance DOUBLE, row_id LONG"
@@ -65,20 +67,33 @@ class InvertedIndex:
         damping = bm25.saturation * (1 + bm25.length_weight * (relative_lengths - 1))
         gain = (bm25.idf * (bm25.saturation + 1)).take(terms)
         self._weights = gain * counts / (counts + damping.take(self._documents))
-        self._starts = offsets_of(np.bincount(terms, minlength=len(bm25.idf)))
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the seed's terms of highest tf-idf."""
+        self._sizes = np.bincount(terms, minlength=len(bm25.idf))
+        self._starts = offsets_of(self._sizes)
+        self._is_common = self._sizes >= _COMMON_SHARE * len(relative_lengths)
+        common = np.flatnonzero(self._is_common).tolist()
+        self._rows = {term: self._sum_of_lists(np.array([term])) for term in common}
+
+    def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
+        """Every document's score for all the seed's terms, or for so many of highest tf-idf."""
         ids = np.sort(self._ids[self._offsets[seed] : self._offsets[seed + 1]])
         firsts = run_starts(ids)
         terms = ids[firsts].astype(np.intp)
-        importance = np.diff(firsts, append=len(ids)) * self._idf[terms]
-        if len(terms) > query_terms:
+        if query_terms is not None and len(terms) > query_terms:
+            importance = np.diff(firsts, append=len(ids)) * self._idf[terms]
             terms = terms[np.argpartition(-importance, query_terms)[:query_terms]]
-        lists = list(map(slice, self._starts[terms].tolist(), self._starts[terms + 1].tolist()))
-        documents = np.concatenate([self._documents[postings] for postings in lists])
-        weights = np.concatenate([self._weights[postings] for postings in lists])
-        return np.bincount(documents, weights, len(self._offsets) - 1)
+        is_common = self._is_common[terms]
+        scores = self._sum_of_lists(terms[~is_common])
+        for term in terms[is_common].tolist():
+            scores += self._rows[term]
+        return scores
+
+    def _sum_of_lists(self, terms: np.ndarray) -> np.ndarray:
+        sizes = self._sizes[terms]
+        postings = np.repeat(self._starts[terms + 1] - sizes.cumsum(), sizes)
+        postings += np.arange(len(postings))
+        documents, weights = self._documents.take(postings), self._weights.take(postings)
+        # Without any posting, the count would come back as integers.
+        return np.bincount(documents, weights, len(self._offsets) - 1).astype(float, copy=False)
 
 
 def pack_documents(
@@ -86,7 +101,7 @@ def pack_documents(
     vocabulary: Vocabulary,
     window: int = 2048,
     shard_tokens: int = 2_000_000,
-    query_terms: int = 16,
+    query_terms: int | None = None,
 ) -> DataFrame:
     """Report the pieces into which documents are cut. Each token id lies in exactly one.
 
@@ -94,6 +109,7 @@ def pack_documents(
     document, its ``ids`` as little-endian unsigned 32-bit integers, and its ``offset`` in the
     sequence ``sequence_id``. ``relevance`` is its score for that sequence's seed, null for the
     seed. The pieces of one input row share a ``row_id``, which tells copies of a document apart.
+    A seed's query is all its terms, unless ``query_terms`` asks for only those of highest tf-idf.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated
     id. Equal scores go to the smaller id. Exact copies of a document already in the window are used
@@ -199,7 +215,7 @@ def _with_shard(encoded: DataFrame, topic_room: np.ndarray, shard_tokens: int) -
 
 
 def _greedy_order(
-    ids: np.ndarray, offsets: np.ndarray, bm25: Bm25, window: int, query_terms: int
+    ids: np.ndarray, offsets: np.ndarray, bm25: Bm25, window: int, query_terms: int | None
 ) -> Iterator[tuple[int, float]]:
     """A shard's documents in the order in which they enter windows, each with its score."""
     index = InvertedIndex(ids, offsets, bm25)

@@ -67,6 +67,28 @@ def test_windows_are_filled_with_their_seeds_neighbours(spark, vocabulary):
         assert neighbours == sorted(neighbours, key=lambda piece: -piece.relevance)
 
 
+def test_rare_and_common_terms_all_count_for_a_score():
+    chance = random.Random(1)
+    texts = [[*chance.choices(range(9), k=6), *chance.choices(range(400), k=n)] for n in range(60)]
+    frequencies = np.bincount([term for text in texts for term in set(text)], minlength=400)
+    bm25 = Bm25.of_corpus(frequencies, len(texts), sum(map(len, texts)))
+
+    def score(seed, text):
+        damping = 1.2 * (0.25 + 0.75 * len(text) / bm25.average_length)
+        return sum(bm25.idf[t] * 2.2 * text.count(t) / (text.count(t) + damping) for t in set(seed))
+
+    index = InvertedIndex(np.concatenate(texts), offsets_of([len(text) for text in texts]), bm25)
+    for at, seed in enumerate(texts):
+        assert index.scores(at) == pytest.approx([score(seed, text) for text in texts])
+
+
+def test_a_neighbour_that_shares_only_the_seeds_lesser_terms_is_found(spark, vocabulary):
+    seed = f" {' '.join(TOPICS)}" * 2 + " river lake"
+    docs = documents(spark, [seed, " table chair", " river lake"])
+    (sequence,) = sequences_of(pack_documents(docs, vocabulary, window=64).collect(), 64)
+    assert [piece.doc_id for piece in sequence] == [0, 2, 1]
+
+
 def test_copies_do_not_share_a_window(spark, vocabulary):
     docs = documents(spark, [topical_text(number % 3) for number in range(9)])
     for sequence in sequences_of(pack_documents(docs, vocabulary, window=48).collect(), 48):
