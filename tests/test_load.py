@@ -407,3 +407,31 @@ def test_text_that_postgresql_refuses_is_set_aside(spark, tmp_path):
         assert rows(
             offenders_among(limits(REJECTED_LOGS), letters), "inline(violations)"
         ) == expected
+
+
+def test_a_load_profiles_only_the_clients_that_it_ranks(spark, monkeypatch):
+    profiled = set()
+
+    def recording(requests, limit):
+        profiled.update(rows(requests, "log_date", "ip"))
+        return top_clients(requests, limit)
+
+    monkeypatch.setattr(load, "top_clients", recording)
+    files = {DAY: [line(ip) for ip in "dccba"], NEXT_DAY: [line(ip) for ip in "abbdd"]}
+    parsed = parse_lines(lines_frame(spark, files))
+    with load.results_of(parsed, Settings(top_clients=2)) as results:
+        assert rows(results.ranking) == rows(top_clients(requests_frame(spark, files), 2))
+    assert profiled == {(DAY, "a"), (DAY, "c"), (NEXT_DAY, "b"), (NEXT_DAY, "d")}
+
+
+def test_a_load_reports_its_counts_without_grouping_the_requests_again(spark, monkeypatch):
+    lines = lines_frame(spark, {DAY: GOLDEN_DAY, NEXT_DAY: ["garbage", None]})
+    settings, summary = Settings(top_clients=2), load.run_summary
+    expected = load.rehearse(lines, settings).days
+
+    def from_verdicts(parsed, *rest):
+        return summary(parsed.select("log_date", "rejection_reason"), *rest)
+
+    monkeypatch.setattr(load, "run_summary", from_verdicts)
+    with load.results_of(parse_lines(lines), settings) as results:
+        assert sorted(results.days) == expected
