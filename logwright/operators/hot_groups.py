@@ -9,7 +9,7 @@ must not be null.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # How many narrow rows of one group a single task may be given.
@@ -19,6 +19,11 @@ ROWS_PER_TASK = 500_000
 _SALTS_PER_TASK = 16
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use all cores, and to give each at most ``ROWS_PER_TASK`` on average."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
 def with_group_minimum(
     rows: DataFrame, group: Sequence[str], value: str, name: str, row_count: int
 ) -> DataFrame:

@@ -1,10 +1,14 @@
 """Single servers that stand out from the fleet: by their deliveries, errors or load."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwright.functions.clock import DAY
+from logwright.functions.clock import DAY, MINUTE
 from logwright.functions.measures import hundredths, is_error
+from logwright.operators import hot_groups
+
+# A day is a whole number of these slots.
+_SLOT = 10 * MINUTE
 
 
 def delivery_gaps(lines: DataFrame, baseline_files: int = 7, low_share: float = 0.5) -> DataFrame:
@@ -55,38 +59,52 @@ def error_excess(requests: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrency(requests: DataFrame) -> DataFrame:
+def peak_concurrency(requests: DataFrame, row_count: int | None = None) -> DataFrame:
     """Per server and UTC date, the most requests in flight as one starts, and when that first was.
 
     Requests start on whole seconds, so each adds one there and takes it away at the first second by
-    which it has ended. A running sum within each date, of at most 86,400 rows however busy the
-    server, finds the peak. A second one over the dates adds what was still in flight at midnight.
+    which it has ended. Running sums find the peak of each ten-minute slot and then of each date. A
+    last one over the dates adds what was still in flight at midnight.
+
+    A task holds the seconds of its slots in memory, so the number of tasks follows ``row_count``, a
+    bound on the requests. Without it they are counted first.
     """
+    row_count = requests.count() if row_count is None else row_count
+    tasks = hot_groups.task_count(requests.sparkSession, 2 * row_count)
     start = F.unix_seconds("timestamp")
     end = start + F.ceil(hundredths("response_time_ms") / 100_000)
     events = requests.select(
         "server_name", F.posexplode(F.array(start, end)).alias("ends", "second")
     )
-    seconds = events.groupBy("server_name", "second").agg(
-        F.expr("count_if(ends = 0) AS started"), F.expr("sum(1 - 2 * ends) AS change")
+    seconds = (
+        events.withColumn("slot", F.floor(F.col("second") / _SLOT))
+        .repartition(tasks, "server_name", "slot")
+        .groupBy("server_name", "slot", "second")
+        .agg(F.expr("count_if(ends = 0) AS request_count"), F.expr("sum(1 - 2 * ends) AS change"))
     )
-    since_midnight = Window.partitionBy("server_name", "day").orderBy("second")
-    days = (
-        seconds.withColumn("day", F.floor(F.col("second") / DAY))
-        .withColumn("gain", F.sum("change").over(since_midnight))
-        .groupBy("server_name", "day")
-        .agg(
-            F.expr("sum(started) AS request_count"),
-            F.expr("sum(change) AS change"),
-            F.expr("max(IF(started > 0, struct(gain, -second AS earliness), NULL)) AS peak"),
-        )
-    )
-    since_ever = Window.partitionBy("server_name").orderBy("day")
-    carried = F.sum("change").over(since_ever) - F.col("change")
+    slots = _peaks(seconds.withColumn("gain", F.col("change")), "second", "slot")
+    days = _peaks(slots.withColumn("day", F.floor(F.col("slot") * _SLOT / DAY)), "slot", "day")
+    carried = _change_before("day", "server_name")
     return days.withColumn("carried", carried).where("request_count > 0").selectExpr(
         "server_name",
         "date_from_unix_date(INT(day)) AS request_date",
         "request_count",
-        "carried + peak.gain AS peak_in_flight",
-        "timestamp_seconds(-peak.earliness) AS peak_at",
+        "carried + gain AS peak_in_flight",
+        "timestamp_seconds(second) AS peak_at",
+    )
+
+
+def _peaks(spans: DataFrame, span: str, longer_span: str) -> DataFrame:
+    """Merge spans of time. A span's load peaks at its ``second``, by ``gain`` over its opening."""
+    gain = _change_before(span, "server_name", longer_span) + F.col("gain")
+    merged = spans.withColumn("gain", gain).groupBy("server_name", longer_span).agg(
+        F.expr("max(IF(request_count > 0, struct(gain, -second AS earliness), NULL)) AS peak"),
+        F.expr("sum(request_count) AS request_count"),
+        F.expr("sum(change) AS change"),
     )
+    return merged.selectExpr("* EXCEPT (peak)", "peak.gain", "-peak.earliness AS second")
+
+
+def _change_before(span: str, *within: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(span).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("change").over(so_far) - F.col("change")

@@ -36,7 +36,8 @@ def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's daily peak of requests in flight at once, for capacity planning."""
-    return servers.peak_concurrency(inputs.requests(spark, data_dir))
+    line_count = read_dataset(spark, data_dir, "access_lines").count()
+    return servers.peak_concurrency(inputs.requests(spark, data_dir), line_count)
 
 
 def traffic_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reports on a few rows at their thresholds and boundaries, with answers worked out by hand."""
 
 import math
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from logwright.operators import (
     dashboards,
     health,
     history,
+    hot_groups,
     incidents,
     latency,
     servers,
@@ -290,3 +292,16 @@ def test_rankings_of_stored_rows_break_their_ties(spark):
         ("c", 3, DAY),
         ("c", 2, DAY),
     ]
+
+
+def test_peaks_span_slots_and_their_tasks_grow_with_the_requests(fleet, monkeypatch, capsys):
+    spans = [(at(23) + timedelta(seconds=20 * step), "1300") for step in range(300)]
+    requests = parse_requests(fleet((DAY, "web", line(time=t, seconds=took)) for t, took in spans))
+    monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", 2)
+    peaks = servers.peak_concurrency(requests)
+    peaks.explain()
+    assert re.search(r"hashpartitioning\(server_name.*, 300\)", capsys.readouterr().out)
+    assert rows(peaks) == [
+        ("web", DAY, 180, 65, at(23, 21, 20)),
+        ("web", NEXT_DAY, 120, 65, at(day=NEXT_DAY)),
+    ]
