@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from logwright.jobs import load
 from logwright.jobs.adhoc import query_archive
 from logwright.operators import hot_groups, incidents
 from logwright.operators.dashboards import metrics_slice
+from logwright.operators.metrics import window_metrics
 from logwright.operators.mixed_formats import parse_mixed_lines
 from logwright.plans import archive_sql, clients_sql, inputs, metrics_sql, operations_sql
 from logwright.plans.catalogue import QUERIES
@@ -130,3 +132,20 @@ def test_salted_joins_give_the_same_result(spark, awkward_dir, monkeypatch, name
     unsalted = QUERIES[name](spark, awkward_dir).toArrow()
     monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", 5)
     assert_same_table(QUERIES[name](spark, awkward_dir), unsalted)
+
+
+@pytest.mark.parametrize("rows_per_task, shuffles", [(hot_groups.ROWS_PER_TASK, 1), (1, 2)])
+def test_a_load_shuffles_requests_once_unless_a_window_would_overfill_a_task(
+    spark, awkward_dir, explain, monkeypatch, rows_per_task, shuffles
+):
+    frames = []
+
+    def recording(*args, **options):
+        frames.append(window_metrics(*args, **options))
+        return frames[-1]
+
+    monkeypatch.setattr(load, "window_metrics", recording)
+    monkeypatch.setattr(hot_groups, "ROWS_PER_TASK", rows_per_task)
+    with load.results_of(inputs.parsed_lines(spark, awkward_dir)) as results:
+        assert explain(frames[0]).count("Exchange") == shuffles
+        assert rows(results.metrics) == rows(window_metrics(inputs.requests(spark, awkward_dir)))
