@@ -228,7 +228,7 @@ def multi_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = load.configured_sources(spark, settings)
     warehouse = inputs.new_warehouse(spark, data_dir)
     for name, (archive, _) in zip(ARCHIVES, sources):
-        archive.append(read_dataset(spark, data_dir, name))
+        inputs.fill_archive(archive, read_dataset(spark, data_dir, name))
     if dates := [day for archive, _ in sources for day in archive.dates()]:
         load.load_sources(
             sources, warehouse, date_range(min(dates), max(dates)), settings, RUN_TIME
