@@ -100,6 +100,7 @@ class Snapshot:
     """One state of a table. Each change gives a new snapshot, which nobody sees until ``commit``.
 
     ``notes`` are small facts that must change together with the rows, such as the last id used.
+    ``rebalances`` is false for a write whose rows arrive grouped by date.
     """
 
     table: Table
@@ -107,6 +108,7 @@ class Snapshot:
     types: dict[str, str]
     parts: frozenset[Part]
     notes: dict[str, Any]
+    rebalances: bool = True
 
     @property
     def dates(self) -> list[str]:
@@ -178,7 +180,7 @@ class Snapshot:
 
         Rows that arrive ``grouped`` by date are not shuffled again.
         """
-        written = self._write(rows, grouped)
+        written = replace(self, rebalances=not grouped)._write(rows)
         return replace(self, parts=self.without(part.date for part in written).parts | written)
 
     def compacted(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Snapshot:
@@ -216,7 +218,7 @@ class Snapshot:
         if record != self.table.journal.read(self.version):
             self.table.journal.write(self.version + 1, record)
 
-    def _write(self, rows: DataFrame, grouped: bool = False) -> frozenset[Part]:
+    def _write(self, rows: DataFrame) -> frozenset[Part]:
         spec, by_date = self.table.spec, self.table.spec.date_column
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items())
         typed = rows.selectExpr(*casts)
@@ -227,7 +229,7 @@ class Snapshot:
             typed = typed.withColumn(by_date, day)
         if spec.shuffled:
             # Rebalancing splits a large date over many tasks and gives a small one a single file.
-            typed = typed if grouped else typed.hint("rebalance", by_date)
+            typed = typed.hint("rebalance", by_date) if self.rebalances else typed
             typed = typed.sortWithinPartitions(by_date, *spec.order)
         # The letter keeps readers that infer types from taking a load's name for a number.
         folder = filesystem.unique_folder(self.table.data_folder, "load=n")
