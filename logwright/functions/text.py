@@ -19,6 +19,11 @@ def byte_slice(text: Column | str, position: Column | int, length: Column | int)
     return F.substring(column.cast("binary"), position, length).cast("string")
 
 
+def is_ascii(text: Column) -> Column:
+    """Whether all bytes are ASCII. Read as Latin-1, which is done in bulk, others grow to two."""
+    return F.octet_length(F.decode(text.cast("binary"), "ISO-8859-1")) == F.octet_length(text)
+
+
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end; null counts as empty."""
     filled = F.coalesce(text, F.lit(""))

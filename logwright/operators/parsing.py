@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logwright.formats import FIELDS, PLAIN_LINE, TIMED, LineFormat
 from logwright.functions import clock, numbers
 from logwright.functions.measures import status_category
-from logwright.functions.text import byte_slice, endpoint_of, strip
+from logwright.functions.text import byte_slice, endpoint_of, is_ascii, strip
 
 REQUEST_COLUMNS = (
     "ip",
@@ -71,8 +71,9 @@ def dead_letter_text() -> Column:
 
 def may_share_dead_letter() -> Column:
     """False only where no other text has this line's ``dead_letter_text``, by a cut or a repair."""
-    text = F.make_valid_utf8(F.coalesce("raw_line", F.lit("")))
-    return (F.octet_length(text) >= DEAD_LETTER_LENGTH) | text.contains("\N{REPLACEMENT CHARACTER}")
+    line = F.coalesce("raw_line", F.lit(""))
+    looks_repaired = ~is_ascii(line) & F.make_valid_utf8(line).contains("\N{REPLACEMENT CHARACTER}")
+    return (F.octet_length(line) >= DEAD_LETTER_LENGTH) | looks_repaired
 
 
 def dead_letters_of(parsed: DataFrame) -> DataFrame:

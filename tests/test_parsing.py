@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from logwright.formats import LOOSE, TIMED, TIMED_OR_EXTENDED, LineFormat
 from logwright.functions.clock import MONTHS
 from logwright.operators.mixed_formats import parse_mixed_lines, with_format
-from logwright.operators.parsing import REQUEST_COLUMNS, dead_letters_of, parse_lines
+from logwright.operators.parsing import (
+    REQUEST_COLUMNS,
+    dead_letters_of,
+    may_share_dead_letter,
+    parse_lines,
+)
 from tests.samples import DAY, at, line, lines_frame, put_file, rows, values
 
 MISMATCH = "pattern_mismatch"
@@ -270,3 +275,18 @@ def test_nothing_may_follow_a_json_object(spark):
     parsed = parse_mixed_lines(lines_frame(spark, [sound + tail for tail in tails]))
     reasons = [reason for _, reason in rows(parsed, "line_id", "rejection_reason")]
     assert reasons == [None] + ["pattern_mismatch"] * 5
+
+
+def test_only_cut_or_repaired_lines_may_share_a_dead_letter(spark):
+    own = [None, b"", b"\x00\x7f", b"x" * 499, "caf\xe9 \U0001f600".encode()]
+    shared = [b"x" * 500, b"\x80", b"caf\xc3", b"a\xed\xa0\x80b", "\ufffd".encode()]
+    lines = spark.createDataFrame([*enumerate(shared + own)], "line_id INT, raw_line BINARY")
+    lines = lines.withColumn("raw_line", F.col("raw_line").cast("string"))
+    assert values(lines.where(may_share_dead_letter()), "line_id") == [*range(len(shared))]
+    assert lines.where(~may_share_dead_letter()).count() == len(own)
+
+
+def test_ascii_lines_are_not_repaired_to_see_if_they_share_a_dead_letter(spark, monkeypatch):
+    monkeypatch.setattr(F, "make_valid_utf8", lambda text: F.raise_error(text).cast("string"))
+    lines = lines_frame(spark, [line(), None, "x" * 500])
+    assert values(lines.where(may_share_dead_letter()), "line_id") == [2]

@@ -1,6 +1,10 @@
 """How metric rows are checked against the stored limits and merged into the Parquet table."""
 
+import re
+
+import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from logwright.operators.metrics import window_metrics
 from logwright.schemas import HOURLY_METRICS, TableSpec
@@ -20,6 +24,27 @@ def test_an_upsert_shuffles_its_rows_once(spark, warehouse, monkeypatch, capsys)
     assert stored == [(1, at(1)), (1, at(1)), (2, at(1)), (3, at(2))]
 
 
+def test_the_check_for_repeated_keys_shuffles_no_endpoints(spark, warehouse, monkeypatch, capsys):
+    metrics = materialize(window_metrics(requests_frame(spark, GOLDEN_DAY)))
+    collect = type(metrics).collect
+    monkeypatch.setattr(type(metrics), "collect", lambda frame: frame.explain() or collect(frame))
+    assert warehouse.upsert_metrics(metrics, at(1)) == 4
+    shuffles = re.findall("Exchange.*", capsys.readouterr().out)
+    assert shuffles and not any("endpoint" in shuffle for shuffle in shuffles)
+
+
+def test_keys_with_one_hash_count_as_repeated_only_if_they_are_equal(spark, warehouse, monkeypatch):
+    metrics = materialize(window_metrics(requests_frame(spark, GOLDEN_DAY)))
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
+    with pytest.raises(ValueError, match="^1 keys"):
+        warehouse.upsert_metrics(metrics.union(metrics.where("endpoint = '/b'")), at(1))
+    unfilled = metrics.withColumn("total_bytes", F.expr("nullif(total_bytes, 0)"))
+    staged = warehouse.stage_metrics(unfilled, at(1))
+    staged.commit()
+    assert (staged.offered, staged.quarantined) == (4, 1)
+    assert values(warehouse.read(HOURLY_METRICS), "request_count") == [1, 2, 4]
+
+
 def test_a_number_fits_a_decimal_column_exactly_if_its_rounded_value_does(spark):
     fitting = [-999.994, -900.0, 0.0, 900.01, 999.994]
     refused = [-999.995, 999.995, 1e300, float("inf"), float("-inf"), float("nan")]
